@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -39,6 +39,12 @@ def value_rules(table: Table) -> list[ValueRule]:
     return rules
 
 
+def breaks_a_rule(table: Table, columns: Collection[str]) -> str:
+    """Whether a row breaks any value rule on the given columns; never null."""
+    conditions = [rule.broken for rule in value_rules(table) if rule.column in columns]
+    return f"(({' OR '.join(conditions)}) IS TRUE)"
+
+
 def value_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Count the rows that break each value rule on the given columns, in one pass per table."""
 
@@ -60,23 +66,6 @@ def value_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return union_all(count(table, rows) for table, rows in tables.items())
 
 
-def _unique_values(tables: Mapping[Table, DataFrame]) -> tuple[DataFrame, dict[str, str], int]:
-    """The non-null values of all unique columns, each with the number of its ``rule``.
-
-    Also gives the expressions that name a rule's table and column, and the number of rules.
-    """
-    rules = [(table, column) for table in tables for column in (table.key, *table.unique_codes)]
-    values = union_all(
-        tables[table].selectExpr(f"{number} AS rule", f"bigint({column}) AS value")
-        for number, (table, column) in enumerate(rules)
-    )
-    names = {
-        "table_name": f"{array_of(table.name for table, _ in rules)}[rule]",
-        "column_name": f"{array_of(column for _, column in rules)}[rule]",
-    }
-    return values.where("value IS NOT NULL"), names, len(rules)
-
-
 def _with_every_rule(counts: DataFrame, rules: int) -> DataFrame:
     """Add an empty count for each rule, so that rules with nothing to check are reported too."""
     empty = counts.sparkSession.range(rules, numPartitions=1)
@@ -85,14 +74,20 @@ def _with_every_rule(counts: DataFrame, rules: int) -> DataFrame:
 
 def repeated_values(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """For each primary key and unique code: how many values repeat, and in how many extra rows."""
-    values, names, rules = _unique_values(tables)
-    figures = {
-        "checked_rows": "sum(count)",
-        "repeated_values": "count_if(count > 1)",
-        "surplus_rows": "sum(count) - count(value)",
-    }
-    per_value = _with_every_rule(values.groupBy("rule", "value").count(), rules)
-    return per_value.groupBy("rule").agg(*named(**names, **figures)).drop("rule")
+    rules = [(table, column) for table in tables for column in (table.key, *table.unique_codes)]
+    values = union_all(
+        tables[table].selectExpr(f"{number} AS rule", f"bigint({column}) AS value")
+        for number, (table, column) in enumerate(rules)
+    )
+    figures = named(
+        table_name=f"{array_of(table.name for table, _ in rules)}[rule]",
+        column_name=f"{array_of(column for _, column in rules)}[rule]",
+        checked_rows="sum(count)",
+        repeated_values="count_if(count > 1)",
+        surplus_rows="sum(count) - count(value)",
+    )
+    per_value = values.where("value IS NOT NULL").groupBy("rule", "value").count()
+    return _with_every_rule(per_value, len(rules)).groupBy("rule").agg(*figures).drop("rule")
 
 
 def orphan_keys(rows: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
@@ -121,36 +116,57 @@ def orphan_keys(rows: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataF
     return _with_every_rule(per_value, len(keys)).groupBy("rule").agg(*figures).drop("rule")
 
 
-def _stop_on(findings: DataFrame, problem: str, details: Sequence[str]) -> None:
+def key_summary(tables: Mapping[Table, DataFrame], with_foreign_keys: bool = True) -> DataFrame:
+    """Per table: its rows, distinct keys and highest key, and the keys that others miss in it.
+
+    Keys travel as bits of 64-bit words. For dense keys that is a 64th of the shuffle that
+    grouping by key would need, which makes this cheap enough to follow every load.
+    """
+    keys = [table.key for table in tables]
+
+    def mentions(own: int, table: Table) -> DataFrame:
+        named_keys = set(table.columns) if with_foreign_keys else {table.key}
+        values = ", ".join(key if key in named_keys else "NULL" for key in keys)
+        cells = tables[table].selectExpr(f"posexplode(array({values})) AS (rule, value)")
+        return cells.selectExpr("rule", "value", f"rule = {own} AS own")
+
+    bit = "shiftleft(1L, int(value & 63))"
+    words = (
+        union_all(mentions(number, table) for number, table in enumerate(tables))
+        .where("value IS NOT NULL")
+        .groupBy("rule", *named(word="shiftright(value, 6)"))
+        .agg(
+            *named(
+                count="count_if(own)",
+                highest="max(if(own, value, NULL))",
+                held=f"bit_or(if(own, {bit}, 0L))",
+                mentioned=f"bit_or({bit})",
+            )
+        )
+    )
+    figures = named(
+        table_name=f"{array_of(table.name for table in tables)}[rule]",
+        row_count="sum(count)",
+        distinct_keys="coalesce(sum(bit_count(held)), 0)",
+        max_key="coalesce(max(highest), 0)",
+        missing_keys="coalesce(sum(bit_count(mentioned ^ held)), 0)",
+    )
+    return _with_every_rule(words, len(keys)).groupBy("rule").agg(*figures).drop("rule")
+
+
+def _stop_on(findings: DataFrame, problem: str) -> None:
     """Raise if there are findings. There is at most one for each declared rule."""
-    found = [" ".join(map(str, row)) for row in findings.select(*details).collect()]
+    found = sorted(str(row.asDict()) for row in findings.collect())
     if found:
-        raise RuleViolation(f"{problem}: {'; '.join(sorted(found))}")
+        raise RuleViolation("\n".join([f"{problem}:", *found]))
 
 
 def require_valid_values(tables: Mapping[Table, DataFrame]) -> None:
     """Stop the job if any row breaks a value rule."""
-    findings = value_violations(tables)
-    _stop_on(findings.where("violations > 0"), "invalid values", findings.columns)
-
-
-def require_unique_keys(tables: Mapping[Table, DataFrame]) -> None:
-    """Stop the job if a primary key or unique code repeats.
-
-    Values are shuffled as bits of 64-bit words, which makes dense keys 64 times cheaper to
-    check: a word that took more rows than it has bits set has seen a value twice.
-    """
-    values, names, _ = _unique_values(tables)
-    words = (
-        values.selectExpr("rule", "shiftright(value, 6) AS word", "int(value & 63) AS bit")
-        .groupBy("rule", "word")
-        .agg(*named(surplus="count(*) - bit_count(bit_or(shiftleft(1L, bit)))"))
-    )
-    findings = words.where("surplus > 0").groupBy("rule").agg(*named(**names, rows="sum(surplus)"))
-    _stop_on(findings, "repeated keys", [*names, "rows"])
+    _stop_on(value_violations(tables).where("violations > 0"), "values break the rules")
 
 
-def require_members(rows: DataFrame, dimensions: Mapping[Table, DataFrame]) -> None:
-    """Stop the job if a foreign key has no member."""
-    findings = orphan_keys(rows, dimensions).where("orphan_rows > 0")
-    _stop_on(findings, "keys without a member", ["column_name", "orphan_rows"])
+def require_sound_keys(tables: Mapping[Table, DataFrame]) -> None:
+    """Stop the job if a primary key repeats, or a foreign key has no member."""
+    unsound = key_summary(tables).where("distinct_keys < row_count OR missing_keys > 0")
+    _stop_on(unsound, "keys repeat or have no member")

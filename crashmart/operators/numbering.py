@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashmart.functions.expressions import named, ordering
+from crashmart.operators.ranking import over
 from crashmart.runtime.scratch import Scratch
 
 # Up to this stored size, one task sorts a table sooner than a shuffle could spread it.
@@ -27,7 +28,7 @@ def with_running_total(
     scratch: Scratch,
     one_task_bytes: int = ONE_TASK_BYTES,
 ) -> DataFrame:
-    """Add the sum of ``weight`` over each row and all before it in a unique, nulls-last order.
+    """Add the sum of ``weight`` over each row and all before it in ``order``, nulls last.
 
     A table that is not known to be small is cut into sorted ranges. Each is summed on its own,
     and only the ranges' totals, one per shuffle partition, meet in one task.
@@ -58,32 +59,39 @@ def number_sorted(
     return numbered.withColumn(name, F.expr(f"{name} + {after}"))
 
 
+def block_of(order: Sequence[str]) -> dict[str, str]:
+    """The columns that name a row's block: the run of nearby positions in which it lies."""
+    *leading, position = order
+    return {name: name for name in leading} | {"_block": f"shiftright({position}, {BLOCK_BITS})"}
+
+
 class LoadOrder:
     """Numbers for rows that already have unique positions, with gaps of any size.
 
-    ``order`` ends in an integer column, such as ``record_id`` or ``file_name, record_no``.
-    Nearby positions form a block, which therefore has a bounded size whatever the data. Only
-    the blocks' sizes are sorted globally, and the rows are shuffled once, by block. The numbers
-    depend on nothing but the positions, so a repeated task or job arrives at the same ones.
+    ``order`` ends in an integer column, such as ``record_id`` or ``file_name, record_no``. Since
+    positions are unique, a block has a bounded size whatever the data. Only the blocks' sizes are
+    sorted globally, and the rows are shuffled once, by block. The numbers depend on nothing but
+    the positions, so a repeated task or job arrives at the same ones.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], scratch: Scratch) -> None:
+    def __init__(self, counts: DataFrame, order: Sequence[str], scratch: Scratch) -> None:
+        """Start from a stored ``count`` of the rows by ``block_of(order)``, or by anything finer."""
         self.columns = tuple(order)
-        *leading, self._position = order
-        self._block = [*leading, "_block"]
-        sizes = scratch.keep(self._in_blocks(rows).groupBy(*self._block).agg(*named(_rows="count(*)")))
-        ends = with_running_total(sizes, self._block, "_rows", "_end", scratch)
-        self._starts = ends.selectExpr(*self._block, "_end - _rows AS _start")
+        self._block = block_of(order)
+        ends = with_running_total(counts, list(self._block), "count", "_end", scratch)
+        self._starts = ends.groupBy(*self._block).agg(*named(_start="max(_end) - sum(count)"))
 
-    def _in_blocks(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"shiftright({self._position}, {BLOCK_BITS}) AS _block")
+    @classmethod
+    def of(cls, rows: DataFrame, order: Sequence[str], scratch: Scratch) -> LoadOrder:
+        """Count the rows in each block first."""
+        return cls(scratch.keep(rows.groupBy(*named(**block_of(order))).count()), order, scratch)
 
     def number(self, rows: DataFrame, name: str, after: int = 0) -> DataFrame:
-        """Number the same rows, whatever columns they have gained since, from ``after + 1``."""
-        within = f"row_number() OVER (PARTITION BY {', '.join(self._block)} ORDER BY {self._position})"
+        """Number the counted rows, whatever columns they have gained since, from ``after + 1``."""
+        within = f"row_number() {over(list(self._block), self.columns[-1])}"
         return (
-            self._in_blocks(rows)
+            rows.selectExpr("*", f"{self._block['_block']} AS _block")
             .selectExpr("*", f"{within} AS _within")
-            .join(self._starts, self._block)
+            .join(self._starts, list(self._block))
             .selectExpr(*rows.columns, f"_start + _within + {after} AS {name}")
         )

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 
 from crashmart.functions.codes import IS_KEPT
 from crashmart.functions.dates import PLAUSIBLE_YEARS, real_date
 from crashmart.functions.expressions import array_of, inline_rows, literal, named
+from crashmart.functions.numbers import row_hash
 from crashmart.model.records import CODE_COLUMNS, VICTIM_COUNTS
 from crashmart.plans.dimensions import DERIVATIONS, OBSERVED_DIMENSIONS
 
@@ -76,11 +75,6 @@ def calendar_consistency(records: DataFrame) -> DataFrame:
     )
 
 
-def row_hash(values: Iterable[str]) -> str:
-    """A hash of integers or flags in which a null counts, and so does its position."""
-    return f"xxhash64({', '.join(f'coalesce(bigint({value}), {2**32})' for value in values)})"
-
-
 def estimate_sizes(records: DataFrame, file: str = "source_file") -> DataFrame:
     """Estimate the members of each observed dimension, and the distinct accidents.
 

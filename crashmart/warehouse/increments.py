@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashmart.functions.codes import IS_KEPT
-from crashmart.functions.expressions import literal, named
+from crashmart.functions.expressions import named
 from crashmart.model.records import CODE_COLUMNS
 from crashmart.model.tables import DIMENSIONS, FACT, PLACE, TABLES, Table
-from crashmart.operators.constraints import require_valid_values
+from crashmart.operators.constraints import breaks_a_rule, require_valid_values
 from crashmart.operators.unions import union_all, with_numbers
 from crashmart.plans.dimensions import key_members, natural_keys
-from crashmart.plans.facts import RECORD_ORDER, build_fact, fact_measures, fact_order
+from crashmart.plans.facts import RECORD_ORDER, build_fact
 from crashmart.runtime.concurrency import run_for_each, run_together
 from crashmart.runtime.scratch import Scratch
-from crashmart.warehouse.journal import APPEND, REVISION
-from crashmart.warehouse.load import fingerprint, verify_keys
+from crashmart.warehouse.batch import inspect_batch
+from crashmart.warehouse.journal import APPEND, REVISION, Entry
 from crashmart.warehouse.store import YEAR, Warehouse
 
 
@@ -31,15 +31,6 @@ class Intake(NamedTuple):
     added: int = 0
 
 
-class _Increment(NamedTuple):
-    """A batch that is checked and ready to be written."""
-
-    members: dict[Table, DataFrame]
-    facts: DataFrame
-    intake: dict[Table, Intake]
-    highest_keys: dict[str, int]
-
-
 def append_records(
     warehouse: Warehouse, records: DataFrame, order: Sequence[str] = RECORD_ORDER
 ) -> dict[Table, Intake]:
@@ -49,25 +40,22 @@ def append_records(
     stopped halfway gets the same fact ids again and adds just what is missing.
     """
     journal = warehouse.journal
-    batch = fingerprint(records, order)
-    if journal.holds(batch):
-        return dict.fromkeys(TABLES, Intake())
-
-    last, highest = journal.last(), _highest_keys(warehouse)
-    resumed = last is not None and (last.job, last.batch) == (APPEND, batch)
-    if resumed:
-        highest[FACT.key] = last.highest_keys[FACT.key]
     with Scratch(warehouse.spark) as scratch:
-        increment = _prepare(warehouse, records, order, highest, scratch)
-        entry = journal.start(APPEND, batch, highest)
-        _append_members(warehouse, increment)
-        facts = increment.facts
+        increment = _Increment(warehouse, records, order, scratch)
+        if journal.holds(increment.batch.name):
+            return dict.fromkeys(TABLES, Intake())
+
+        last = journal.last()
+        resumed = last is not None and (last.job, last.batch) == (APPEND, increment.batch.name)
         if resumed:
-            stored = warehouse.read(FACT).where(f"{FACT.key} > {highest[FACT.key]}")
+            increment.highest[FACT.key] = last.highest_keys[FACT.key]
+        entry = journal.start(APPEND, increment.batch.name, increment.highest)
+        facts = increment.store_members()
+        if resumed:
+            stored = warehouse.read(FACT).where(f"{FACT.key} > {increment.highest[FACT.key]}")
             facts = facts.join(stored, FACT.key, "left_anti")
         warehouse.append(FACT, facts)
-    verify_keys(warehouse, facts_after=highest[FACT.key])
-    journal.advance(entry, highest_keys=increment.highest_keys)
+    increment.finish(entry)
     return increment.intake
 
 
@@ -80,105 +68,89 @@ def reload_year(
     ignored. Only that year's files are rewritten, and the new facts get unused ids.
     """
     with Scratch(warehouse.spark) as scratch:
-        typed = scratch.keep(with_numbers(reissue, CODE_COLUMNS).select(*order, *CODE_COLUMNS))
+        typed = scratch.keep(with_numbers(reissue, CODE_COLUMNS).selectExpr(*order, *CODE_COLUMNS))
         records = typed.where(f"{IS_KEPT} AND anio = {year}")
-        states, batch, highest = run_together(
+        states, increment = run_together(
             warehouse.spark,
-            lambda: sorted(records.selectExpr("collect_set(edo)").first()[0]),
-            partial(fingerprint, records, order),
-            partial(_highest_keys, warehouse),
+            lambda: sorted(row.edo for row in records.select("edo").distinct().collect()),
+            partial(_Increment, warehouse, records, order, scratch),
         )
         if not states:
             return []
-        increment = _prepare(warehouse, records, order, highest, scratch)
         places = warehouse.read(PLACE).where(F.col("cve_edo").isin(states))
         of_year = warehouse.read(FACT).where(f"{YEAR} = {year}")
         remaining = of_year.join(places, PLACE.key, "left_anti")
 
-        entry = warehouse.journal.start(REVISION, batch)
-        _append_members(warehouse, increment)
-        warehouse.replace_years(remaining.unionByName(increment.facts))
-    verify_keys(warehouse, facts_after=highest[FACT.key])
-    warehouse.journal.advance(entry, highest_keys=increment.highest_keys)
+        entry = warehouse.journal.start(REVISION, increment.batch.name)
+        warehouse.replace_years(remaining.unionByName(increment.store_members()))
+    increment.finish(entry)
     return states
 
 
-def _highest_keys(warehouse: Warehouse) -> dict[str, int]:
-    """The highest value in use for each key, from the journal if it knows them.
-
-    Foreign keys count too: a new member must not adopt a fact whose own member is missing.
-    """
-    last = warehouse.journal.last()
-    if last and last.finished and last.highest_keys:
-        return last.highest_keys
-    keys = [table.key for table in TABLES]
-    in_use = [warehouse.read(table).select(table.key) for table in DIMENSIONS]
-    in_use.append(warehouse.read(FACT).select(*keys))
-    highest = named(**{key: f"greatest(max({key}), 0)" for key in keys})
-    return union_all(in_use).agg(*highest).first().asDict()
-
-
-def _prepare(
-    warehouse: Warehouse,
-    records: DataFrame,
-    order: Sequence[str],
-    highest: dict[str, int],
-    scratch: Scratch,
-) -> _Increment:
-    spark = warehouse.spark
-    matched, numbering, _ = run_together(
-        spark,
-        lambda: run_for_each(spark, DIMENSIONS, partial(_match_members, warehouse, records, scratch)),
-        partial(fact_order, records, order, scratch),
-        lambda: require_valid_values({FACT: fact_measures(records)}),
-    )
-    new_facts = records.where(IS_KEPT).select(*named(**{FACT.key: "bigint(NULL)"}))
-    intake = _count_intake({**matched, FACT: new_facts})
-
-    members, lookups = {}, dict(matched)
-    for table, incoming in matched.items():
-        if intake[table].added:
-            unknown = incoming.where(f"{table.key} IS NULL").drop(table.key)
-            new = key_members(unknown, table, scratch, highest[table.key])
-            members[table] = _with_stored_state_names(warehouse, new) if table is PLACE else new
-            known = incoming.where(f"{table.key} IS NOT NULL")
-            lookups[table] = known.unionByName(new.select(*incoming.columns))
-    if members:
-        require_valid_values(members)
-    facts = build_fact(records, lookups, numbering, highest[FACT.key])
-    return _Increment(members, facts, intake, {t.key: highest[t.key] + intake[t].added for t in TABLES})
-
-
-def _match_members(
-    warehouse: Warehouse, records: DataFrame, scratch: Scratch, table: Table
-) -> DataFrame:
-    """The batch's distinct members, each with its lowest stored key or with null.
-
-    Grouping both sides together takes one shuffle, and lets null match null.
-    """
-    stored = warehouse.read(table).select(table.key, *table.natural_key)
-    found = named(**{table.key: f"min({table.key})"}, incoming=f"bool_or({table.key} IS NULL)")
-    both = union_all([natural_keys(records, table), stored]).groupBy(*table.natural_key)
-    return scratch.keep(both.agg(*found).where("incoming").drop("incoming"))
-
-
-def _count_intake(incoming: dict[Table, DataFrame]) -> dict[Table, Intake]:
-    keys = union_all(
-        rows.select(*named(name=literal(table.name), key=table.key))
-        for table, rows in incoming.items()
-    )
-    counts = keys.groupBy("name").agg(*named(reused="count(key)", added="count_if(key IS NULL)"))
-    found = {row.name: Intake(row.reused, row.added) for row in counts.collect()}
-    return {table: found.get(table.name, Intake()) for table in incoming}
-
-
-def _with_stored_state_names(warehouse: Warehouse, places: DataFrame) -> DataFrame:
-    """Spell a state as the warehouse does, since reports group by the name."""
-    names = warehouse.read(PLACE).groupBy("cve_edo").agg(*named(stored="min_by(nom_estado, sk_lugar)"))
-    spelled = F.expr("coalesce(stored, nom_estado)")
-    return places.join(names, "cve_edo", "left").withColumn("nom_estado", spelled).drop("stored")
+class _Increment:
+    """A batch that has been checked, and matched against the stored members."""
 
-
-def _append_members(warehouse: Warehouse, increment: _Increment) -> None:
-    members = increment.members
-    run_for_each(warehouse.spark, members, lambda table: warehouse.append(table, members[table]))
+    def __init__(
+        self, warehouse: Warehouse, records: DataFrame, order: Sequence[str], scratch: Scratch
+    ) -> None:
+        self._warehouse, self._records, self._scratch = warehouse, records, scratch
+        self.batch, self.highest, matches = run_together(
+            warehouse.spark,
+            partial(inspect_batch, records, order, scratch),
+            warehouse.highest_keys,
+            partial(run_for_each, warehouse.spark, DIMENSIONS, self._match),
+        )
+        self._members = {table: members for table, (members, _) in matches.items()}
+        self.intake = {table: intake for table, (_, intake) in matches.items()}
+        self.intake[FACT] = Intake(added=sum(self.batch.facts_per_year.values()))
+
+    def _match(self, table: Table) -> tuple[DataFrame, Intake]:
+        """The batch's distinct members, each with its lowest stored key or, if new, with null.
+
+        Grouping both sides together takes one shuffle, and lets null match null.
+        """
+        key, is_new = table.key, f"{table.key} IS NULL"
+        stored = self._warehouse.read(table).selectExpr(key, *table.natural_key)
+        members = self._scratch.keep(
+            union_all([natural_keys(self._records, table), stored])
+            .groupBy(*table.natural_key)
+            .agg(*named(**{key: f"min({key})"}, incoming=f"bool_or({is_new})"))
+            .where("incoming")
+            .drop("incoming")
+        )
+        invalid = f"{is_new} AND {breaks_a_rule(table, table.natural_key)}"
+        counts = members.selectExpr(f"count({key})", f"count_if({is_new})", f"count_if({invalid})")
+        reused, added, refused = counts.first()
+        if refused:
+            require_valid_values({table: members.where(is_new).drop(key)})
+        return members, Intake(reused, added)
+
+    def store_members(self) -> DataFrame:
+        """Append the new members, and return the batch's facts, which may now be written."""
+        lookups = run_for_each(self._warehouse.spark, DIMENSIONS, self._store_new)
+        return build_fact(self._records, lookups, self.batch.numbering, self.highest[FACT.key])
+
+    def _store_new(self, table: Table) -> DataFrame:
+        members = self._members[table]
+        if not self.intake[table].added:
+            return members
+        unknown = members.where(f"{table.key} IS NULL").drop(table.key)
+        new = key_members(unknown, table, self._scratch, self.highest[table.key])
+        self._warehouse.append(table, self._with_stored_names(new) if table is PLACE else new)
+
+        added = self._warehouse.read(table).where(f"{table.key} > {self.highest[table.key]}")
+        known = members.where(f"{table.key} IS NOT NULL")
+        return known.unionByName(added.selectExpr(table.key, *table.natural_key))
+
+    def _with_stored_names(self, places: DataFrame) -> DataFrame:
+        """Spell a state as the warehouse does, since reports group by the name."""
+        oldest_name = named(stored="min_by(nom_estado, sk_lugar)")
+        names = self._warehouse.read(PLACE).groupBy("cve_edo").agg(*oldest_name)
+        spelled = F.expr("coalesce(stored, nom_estado)")
+        return places.join(names, "cve_edo", "left").withColumn("nom_estado", spelled)
+
+    def finish(self, entry: Entry) -> None:
+        """Check the new keys as they were stored, and close the journal's entry."""
+        self._warehouse.verify_keys(facts_after=self.highest[FACT.key])
+        highest = {t.key: self.highest[t.key] + self.intake[t].added for t in TABLES}
+        self._warehouse.journal.advance(entry, highest_keys=highest)
