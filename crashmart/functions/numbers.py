@@ -11,8 +11,8 @@ NUMBER_PATTERN = r" *([+-]?[0-9]+)(?:\.[0-9]+)? *"
 
 def text_to_int(text: str) -> str:
     """The whole part of a number in text; null for other text and beyond 32 bits."""
-    digits = rf"regexp_extract({text}, r'\A{NUMBER_PATTERN}\z', 1)"
-    return f"try_cast(nullif({digits}, '') AS INT)"
+    whole_part = f"try_cast(substring_index({text}, '.', 1) AS INT)"
+    return rf"if({text} RLIKE r'\A{NUMBER_PATTERN}\z', {whole_part}, NULL)"
 
 
 def row_total(counts: Iterable[str]) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 from crashmart.functions.expressions import named
 
 
-def lookup_key(rows: DataFrame, members: DataFrame, key: str, on: Mapping[str, str]) -> DataFrame:
-    """Add the ``key`` of each row's member, or null if it has none. Null matches null.
+def lookup_key(
+    rows: DataFrame, members: DataFrame, key: str, on: Mapping[str, str], nullable: Collection[str]
+) -> DataFrame:
+    """Add the ``key`` of each row's member, or null if it has none.
 
-    ``on`` maps the columns that identify a member to expressions over ``rows``.
+    ``on`` maps the columns that identify a member to expressions over ``rows``. In the
+    ``nullable`` ones, null matches null.
     """
     candidates = members.select(key, *named(**{f"_{column}": column for column in on}))
-    matches = " AND ".join(f"({value}) <=> _{column}" for column, value in on.items())
+    matches = " AND ".join(
+        f"({value}) {'<=>' if column in nullable else '='} _{column}"
+        for column, value in on.items()
+    )
     return rows.join(candidates, F.expr(matches), "left").drop(*(f"_{column}" for column in on))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +66,7 @@ def block_of(order: Sequence[str]) -> dict[str, str]:
     return {name: name for name in leading} | {"_block": f"shiftright({position}, {BLOCK_BITS})"}
 
 
+@dataclass(frozen=True)
 class LoadOrder:
     """Numbers for rows that already have unique positions, with gaps of any size.
 
@@ -74,24 +76,39 @@ class LoadOrder:
     the positions, so a repeated task or job arrives at the same ones.
     """
 
-    def __init__(self, counts: DataFrame, order: Sequence[str], scratch: Scratch) -> None:
-        """Start from a stored ``count`` of the rows by ``block_of(order)``, or by anything finer."""
-        self.columns = tuple(order)
-        self._block = block_of(order)
-        ends = with_running_total(counts, list(self._block), "count", "_end", scratch)
-        self._starts = ends.groupBy(*self._block).agg(*named(_start="max(_end) - sum(count)"))
+    order: tuple[str, ...]
+    blocks: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str], scratch: Scratch) -> LoadOrder:
-        """Count the rows in each block first."""
-        return cls(scratch.keep(rows.groupBy(*named(**block_of(order))).count()), order, scratch)
-
-    def number(self, rows: DataFrame, name: str, after: int = 0) -> DataFrame:
-        """Number the counted rows, whatever columns they have gained since, from ``after + 1``."""
-        within = f"row_number() {over(list(self._block), self.columns[-1])}"
-        return (
-            rows.selectExpr("*", f"{self._block['_block']} AS _block")
-            .selectExpr("*", f"{within} AS _within")
-            .join(self._starts, list(self._block))
-            .selectExpr(*rows.columns, f"_start + _within + {after} AS {name}")
-        )
+        """The numbering of all ``rows``."""
+        counts = scratch.keep(rows.groupBy(*named(**block_of(order))).count())
+        return cls.from_counts(counts, order, scratch)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, order: Sequence[str], scratch: Scratch) -> LoadOrder:
+        """The same, from a stored ``count`` of the rows by ``block_of(order)``."""
+        block = list(block_of(order))
+        ends = with_running_total(counts, block, "count", "_end", scratch)
+        return cls(tuple(order), ends.selectExpr(*block, "_end - count AS _start", "_end"))
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """What rows have to keep between ``locate`` and ``number``."""
+        return *self.order, "_block", "_start"
+
+    def covering(self, first: int, last: int) -> LoadOrder:
+        """Only the blocks that hold any of the rows from the ``first`` to the ``last``."""
+        return replace(self, blocks=self.blocks.where(f"_end >= {first} AND _start < {last}"))
+
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Tell the counted rows where their block starts. Rows of other blocks drop out."""
+        block = block_of(self.order)
+        in_blocks = rows.selectExpr("*", f"{block['_block']} AS _block")
+        return in_blocks.join(self.blocks.drop("_end"), list(block))
+
+    def number(self, located: DataFrame, name: str, after: int = 0) -> DataFrame:
+        """Add the numbers, where the first of all rows gets ``after + 1``."""
+        within = over(list(block_of(self.order)), self.order[-1])
+        numbered = located.selectExpr("*", f"_start + row_number() {within} + {after} AS {name}")
+        return numbered.drop("_block", "_start")

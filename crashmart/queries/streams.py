@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crashmart.model.records import CODE_COLUMNS, DEATH_COUNTS, INJURY_COUNTS
 from crashmart.plans.audits import member_usage
 from crashmart.queries import sql_parts as sql
 from crashmart.runtime.scratch import Scratch
@@ -17,6 +18,15 @@ from crashmart.streaming import deliveries, feed, records
 from crashmart.streaming.replay import replay_deliveries, replay_rows
 from crashmart.warehouse.store import Warehouse
 
+# A replay copies the history into an inbox, so it leaves out the columns that a job doesn't read.
+_DATE_AND_PLACE = ("anio", "mes", "dia", "edo", "mpio")
+_COMBINATION = ("diasemana", "hora", "urbana", "suburbana", "causaacci")
+
+
+def _messages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    envelope = ("folio", "revision", "sent_at", "withdrawn")
+    return read_feed(spark, data_dir).select(*envelope, *_DATE_AND_PLACE, *DEATH_COUNTS, *columns)
+
 
 def _replayed(history: DataFrame, start: Callable[[DataFrame, str], StreamingQuery]) -> str:
     """Run a job over all of ``history``, and return the folder with its result."""
@@ -38,7 +48,7 @@ def stream_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the records into an empty warehouse, and sum up its facts per year and state."""
     warehouse = Warehouse(spark, Scratch(spark).path("warehouse")).reset()
     _replayed(
-        read_records(spark, data_dir),
+        read_records(spark, data_dir).select("record_id", *CODE_COLUMNS),
         lambda stream, folder: records.start_warehouse_build(stream, warehouse, folder),
     )
     return member_usage(warehouse.star())
@@ -55,7 +65,8 @@ FROM {sql.CLEAN} WHERE {sql.KEPT} GROUP BY anio, edo
 
 def stream_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fatality rate and rank of every combination, kept current as the records arrive."""
-    folder = _replayed(read_records(spark, data_dir), records.start_hotspots)
+    history = read_records(spark, data_dir).select(*_DATE_AND_PLACE, *_COMBINATION, *DEATH_COUNTS)
+    folder = _replayed(history, records.start_hotspots)
     return records.read_hotspots(spark, folder)
 
 
@@ -69,7 +80,7 @@ WHERE total_accidentes >= 30
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """First reports per state and accident day, despite repeated and very late messages."""
-    folder = _replayed(read_feed(spark, data_dir), feed.start_daily_counts)
+    folder = _replayed(_messages(spark, data_dir), feed.start_daily_counts)
     return feed.read_daily_counts(spark, folder)
 
 
@@ -83,7 +94,7 @@ WHERE edo BETWEEN 1 AND 32 AND fecha IS NOT NULL GROUP BY edo, fecha
 
 def stream_weekly_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sliding seven-day count of the fatal accidents notified in each state."""
-    folder = _replayed(read_feed(spark, data_dir), feed.start_weekly_watch)
+    folder = _replayed(_messages(spark, data_dir), feed.start_weekly_watch)
     return feed.read_weekly_watch(spark, folder)
 
 
@@ -97,7 +108,7 @@ GROUP BY edo, desde
 
 def stream_fatal_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each correction that turns a non-fatal accident into a fatal one."""
-    folder = _replayed(read_feed(spark, data_dir), feed.start_fatal_escalations)
+    folder = _replayed(_messages(spark, data_dir), feed.start_fatal_escalations)
     return feed.read_fatal_escalations(spark, folder)
 
 
@@ -115,7 +126,8 @@ WHERE later.deaths > 0 AND earlier.deaths <= 0
 
 def stream_corrected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per state and cause that stay right as reports are revised, moved and withdrawn."""
-    folder = _replayed(read_feed(spark, data_dir), feed.start_corrected_totals)
+    history = _messages(spark, data_dir, "causaacci", *INJURY_COUNTS)
+    folder = _replayed(history, feed.start_corrected_totals)
     return feed.read_corrected_totals(spark, folder)
 
 

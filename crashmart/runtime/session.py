@@ -1,8 +1,9 @@
-"""The Spark session of the command line."""
+"""Sessions and their settings."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,3 +15,16 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """
     builder = SparkSession.builder.appName("crashmart").config("spark.ui.enabled", "false")
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session has no value of its own for, and take them back."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

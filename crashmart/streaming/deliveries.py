@@ -15,6 +15,12 @@ from crashmart.streaming.runner import start, watch_folder
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Session settings for many small deliveries. By default, Spark lists each in its own task."""
+    tasks = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+
+
 def watch_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
     """A growing listing of the files in ``inbox``; their contents are not read here.
 

@@ -14,7 +14,6 @@ from crashmart.model.star import ACCIDENT_COUNTS
 from crashmart.operators.ranking import rank_by
 from crashmart.plans.facts import RECORD_ORDER
 from crashmart.plans.reports import MIN_ACCIDENTS, with_rate
-from crashmart.runtime.scratch import Scratch
 from crashmart.streaming.runner import start_batches
 from crashmart.streaming.snapshots import Snapshots
 from crashmart.warehouse.increments import append_records
@@ -35,8 +34,12 @@ def start_warehouse_build(
     """
 
     def store(batch: DataFrame, _: int) -> None:
-        with Scratch(warehouse.spark) as scratch:
-            append_records(warehouse, scratch.keep(batch))
+        try:
+            # Several jobs read the batch at once, so it is cached before they start.
+            if batch.persist().count():
+                append_records(warehouse, batch)
+        finally:
+            batch.unpersist()
 
     return start_batches(records.select(*RECORD_ORDER, *CODE_COLUMNS), store, folder, every)
 

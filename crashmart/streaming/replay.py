@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashmart.runtime import files
 from crashmart.runtime.scratch import Scratch
+from crashmart.runtime.session import default_settings
 from crashmart.sources.deliveries import unpack_archive
-from crashmart.streaming.deliveries import watch_deliveries
+from crashmart.streaming.deliveries import listing_settings, watch_deliveries
 from crashmart.streaming.runner import watch_folder
 
 WAVES = 3
@@ -34,12 +35,13 @@ def replay_rows(rows: DataFrame, job: Job, waves: int = WAVES) -> None:
 
 def replay_deliveries(archive: DataFrame, job: Job, waves: int = WAVES) -> None:
     """Stream all files of an archive through a job that takes a listing."""
-    with Scratch(archive.sparkSession) as scratch:
+    spark = archive.sparkSession
+    with Scratch(spark) as scratch, default_settings(spark, listing_settings(spark)):
         waiting, inbox = scratch.path("waiting"), scratch.path("inbox")
         in_waves = archive.selectExpr("*", f"pmod(xxhash64(file_name), {waves}) AS wave")
         unpack_archive(in_waves, waiting, scratch, partition_by=("wave", "file_year"))
         for _ in _land(scratch, waiting, inbox, waves):
-            job(watch_deliveries(scratch.spark, inbox)).awaitTermination()
+            job(watch_deliveries(spark, inbox)).awaitTermination()
 
 
 def _land(scratch: Scratch, waiting: str, inbox: str, waves: int) -> Iterator[int]:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from crashmart.runtime.session import default_settings
+
 # No message is ever too late to count, so state is never evicted and must not live on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -18,19 +19,6 @@ _STATE_ON_DISK = {
 }
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has no value of its own for, and take them back."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def watch_folder(
     spark: SparkSession,
     folder: str,
@@ -48,7 +36,7 @@ def start(
 ) -> StreamingQuery:
     """Start a job that works off what has arrived and stops or, given an interval, keeps going."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _defaults(spark, _STATE_ON_DISK):
+    with default_settings(spark, _STATE_ON_DISK):
         return writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger).start()
 
 

@@ -16,10 +16,10 @@ from crashmart.model.tables import DIMENSIONS, FACT, PLACE, TABLES, Table
 from crashmart.operators.constraints import breaks_a_rule, require_valid_values
 from crashmart.operators.unions import union_all, with_numbers
 from crashmart.plans.dimensions import key_members, natural_keys
-from crashmart.plans.facts import RECORD_ORDER, build_fact
+from crashmart.plans.facts import RECORD_ORDER
 from crashmart.runtime.concurrency import run_for_each, run_together
 from crashmart.runtime.scratch import Scratch
-from crashmart.warehouse.batch import inspect_batch
+from crashmart.warehouse.batch import Batch
 from crashmart.warehouse.journal import APPEND, REVISION, Entry
 from crashmart.warehouse.store import YEAR, Warehouse
 
@@ -50,11 +50,8 @@ def append_records(
         if resumed:
             increment.highest[FACT.key] = last.highest_keys[FACT.key]
         entry = journal.start(APPEND, increment.batch.name, increment.highest)
-        facts = increment.store_members()
-        if resumed:
-            stored = warehouse.read(FACT).where(f"{FACT.key} > {increment.highest[FACT.key]}")
-            facts = facts.join(stored, FACT.key, "left_anti")
-        warehouse.append(FACT, facts)
+        members = increment.store_members()
+        increment.batch.store_facts(warehouse, members, increment.highest[FACT.key], resumed)
     increment.finish(entry)
     return increment.intake
 
@@ -82,7 +79,8 @@ def reload_year(
         remaining = of_year.join(places, PLACE.key, "left_anti")
 
         entry = warehouse.journal.start(REVISION, increment.batch.name)
-        warehouse.replace_years(remaining.unionByName(increment.store_members()))
+        reissued = increment.batch.facts(increment.store_members(), increment.highest[FACT.key])
+        warehouse.replace_years(remaining.unionByName(reissued))
     increment.finish(entry)
     return states
 
@@ -96,13 +94,13 @@ class _Increment:
         self._warehouse, self._records, self._scratch = warehouse, records, scratch
         self.batch, self.highest, matches = run_together(
             warehouse.spark,
-            partial(inspect_batch, records, order, scratch),
+            partial(Batch.inspect, records, order, scratch),
             warehouse.highest_keys,
             partial(run_for_each, warehouse.spark, DIMENSIONS, self._match),
         )
         self._members = {table: members for table, (members, _) in matches.items()}
         self.intake = {table: intake for table, (_, intake) in matches.items()}
-        self.intake[FACT] = Intake(added=sum(self.batch.facts_per_year.values()))
+        self.intake[FACT] = Intake(added=self.batch.size)
 
     def _match(self, table: Table) -> tuple[DataFrame, Intake]:
         """The batch's distinct members, each with its lowest stored key or, if new, with null.
@@ -125,10 +123,9 @@ class _Increment:
             require_valid_values({table: members.where(is_new).drop(key)})
         return members, Intake(reused, added)
 
-    def store_members(self) -> DataFrame:
-        """Append the new members, and return the batch's facts, which may now be written."""
-        lookups = run_for_each(self._warehouse.spark, DIMENSIONS, self._store_new)
-        return build_fact(self._records, lookups, self.batch.numbering, self.highest[FACT.key])
+    def store_members(self) -> dict[Table, DataFrame]:
+        """Append the new members, and return all of the batch's members with their keys."""
+        return run_for_each(self._warehouse.spark, DIMENSIONS, self._store_new)
 
     def _store_new(self, table: Table) -> DataFrame:
         members = self._members[table]

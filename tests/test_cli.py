@@ -5,7 +5,7 @@ import pytest
 from crashmart.cli import main
 from crashmart.model.records import CODE_COLUMNS
 from crashmart.model.tables import FACT
-from crashmart.sources.jdbc import embedded_database
+from crashmart.sources.derby import embedded_database
 from tests.support.builders import ORDINARY
 from tests.support.compare import sorted_rows
 from tests.support.dbf_files import accident_file

@@ -70,14 +70,18 @@ def test_load_order_is_dense_across_gaps_and_files(spark, scratch, configure, br
     positions = [-(2**63), *range(-9_000, 30_000, 7), 2**40, 2**63 - 1]
     ordered = list(product(["Z", "a", "á"], positions))
     table = inline_table(spark, ordered[::-1], "file STRING, position BIGINT").repartition(7)
-    numbered = LoadOrder.of(table, ["file", "position"], scratch).number(table, "id", after=10)
-    assert sorted_rows(numbered) == [(*row, number) for number, row in enumerate(ordered, start=11)]
+    order = LoadOrder.of(table, ["file", "position"], scratch)
+    expected = [(*row, number) for number, row in enumerate(ordered, start=11)]
+    assert sorted_rows(order.number(order.locate(table), "id", after=10)) == expected
+
+    part = set(rows(order.number(order.covering(2, 6_000).locate(table), "id", after=10)))
+    assert set(expected[1:6_000]) <= part < set(expected[1:8_000])
 
 
 def test_lookup_matches_null_to_null_and_never_adds_rows(spark):
     members = inline_table(spark, [(1, None, 0), (2, 0, None), (3, 0, 0)], "key INT, a INT, b INT")
     table = inline_table(spark, [(None, 0), (0, None), (0, 0), (0, 0), (None, None)], "a INT, y INT")
-    found = lookup_key(table, members, "key", {"a": "a", "b": "y"})
+    found = lookup_key(table, members, "key", {"a": "a", "b": "y"}, nullable=["a", "b"])
     assert sorted_rows(found) == [(0, 0, 3), (0, 0, 3), (0, None, 2), (None, 0, 1), (None,) * 3]
 
 
