@@ -43,7 +43,8 @@ def learn_segments(
     grown = []
     while growing:
         allowed = np.array([segment.allowed for tree in growing for segment in tree])
-        counts = iter(sum_over_rows(table.cells, partial(_histograms, allowed), (*allowed.shape, 2)))
+        histograms = sum_over_rows(table.cells, partial(_histograms, allowed), (*allowed.shape, 2))
+        counts = iter(histograms)
         trees, growing = growing, []
         for tree in trees:
             splits = [_best_split(table, leaf, next(counts), min_size) for leaf in tree]
@@ -117,4 +118,5 @@ def _apply_best(
     """Split the better half of the leaves, so that few passes are needed and few cuts wasted."""
     room = min((len(tree) + 1) // 2, max_segments - len(tree))
     chosen = sorted(range(len(tree)), key=lambda i: -splits[i][0])[:room]
-    return [part for i, leaf in enumerate(tree) for part in (splits[i][1] if i in chosen else [leaf])]
+    unsplit = [leaf for i, leaf in enumerate(tree) if i not in chosen]
+    return unsplit + [part for i in chosen for part in splits[i][1]]

@@ -14,6 +14,7 @@ from crashmart.functions.labels import hour_band
 from crashmart.model.tables import DIMENSIONS, DRIVER, FACT, TABLES, TIME, Table
 
 ACCIDENT_COUNTS = {"total_accidentes": "count(*)", "accidentes_fatales": "count_if(es_fatal)"}
+SUMMED_COUNTS = {name: f"sum({name})" for name in ACCIDENT_COUNTS}
 
 # Attributes that are not stored. They are worked out once per member, not once per fact.
 _DERIVED = {

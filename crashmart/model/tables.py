@@ -45,6 +45,11 @@ class Table:
         """The columns and their stored types, as Spark DDL."""
         return ", ".join(f"{field.name} {field.data_type}" for field in self.fields)
 
+    @property
+    def casts(self) -> list[str]:
+        """Expressions that select the columns in order, converted to their stored types."""
+        return [f"CAST({field.name} AS {field.data_type}) AS {field.name}" for field in self.fields]
+
     def columns_of(self, data_type: str) -> list[str]:
         """The names of the columns of one type."""
         return [field.name for field in self.fields if field.data_type == data_type]

@@ -78,7 +78,7 @@ def filtered_totals(star: Star, selections: Mapping[str, Selection]) -> DataFram
     its selection filters.
     """
     facts = star[FACT]
-    tests = {name: [_condition(selection, FACT) or "true"] for name, selection in selections.items()}
+    tests = {name: [_condition(selections[name], FACT) or "true"] for name in selections}
     for table in DIMENSIONS:
         flags = {}
         for number, (name, selection) in enumerate(selections.items()):
@@ -123,5 +123,6 @@ def weighted_sample(star: Star, scratch: Scratch, one_in: int = 100) -> DataFram
     """
     strata = ("anio_origen", "cve_edo")
     facts = star.facts(FACT.key, *strata, *(table.key for table in DIMENSIONS), "es_fatal")
-    others = stratified_sample(facts.where("NOT es_fatal"), strata, FACT.key, one_in, "peso", scratch)
-    return facts.where("es_fatal").selectExpr("*", "1D AS peso").unionByName(others)
+    fatal, others = facts.where("es_fatal"), facts.where("NOT es_fatal")
+    sampled = stratified_sample(others, strata, FACT.key, one_in, "peso", scratch)
+    return fatal.selectExpr("*", "1D AS peso").unionByName(sampled)

@@ -120,12 +120,9 @@ def catalog_usage(records: DataFrame) -> DataFrame:
         .selectExpr("*", f"{literal(table.name)} AS table_name", "0L AS count")
         for table in FIXED_DIMENSIONS
     ]
-    return (
-        union_all([uses, *members])
-        .groupBy("table_name", "code")
-        .agg(*named(member_key="max(member_key)", label="max(label)", total_accidentes="sum(count)"))
-        .select("table_name", "member_key", "code", "label", "total_accidentes")
-    )
+    figures = named(member_key="max(member_key)", label="max(label)", total_accidentes="sum(count)")
+    per_member = union_all([uses, *members]).groupBy("table_name", "code").agg(*figures)
+    return per_member.select("table_name", "member_key", "code", "label", "total_accidentes")
 
 
 def merge_places(stored: DataFrame, records: DataFrame, scratch: Scratch) -> DataFrame:
@@ -135,11 +132,14 @@ def merge_places(stored: DataFrame, records: DataFrame, scratch: Scratch) -> Dat
     whether the records show a stored place (``seen``), don't (``unseen``) or add it (``new``).
     """
     observed = natural_keys(records, PLACE).distinct().selectExpr("struct(*) AS observed")
-    same_place = F.expr(f"observed = struct({', '.join(f'int({c}) AS {c}' for c in PLACE.natural_key)})")
+    stored_place = ", ".join(f"int({column}) AS {column}" for column in PLACE.natural_key)
+    # Structs are equal if their fields are, null included.
+    same_place = F.expr(f"observed = struct({stored_place})")
     matched = scratch.keep(stored.join(observed, same_place, "full"))
 
     highest = stored.selectExpr("coalesce(max(sk_lugar), 0)").first()[0]
-    new = key_members(matched.where("sk_lugar IS NULL").select("observed.*"), PLACE, scratch, highest)
+    unmatched = matched.where("sk_lugar IS NULL").select("observed.*")
+    new = key_members(unmatched, PLACE, scratch, highest)
     kept = {column: column for column in PLACE.columns} | {
         "nom_estado": f"coalesce({DERIVATIONS[PLACE].labels['nom_estado']}, nom_estado)",
         "status": "if(observed IS NULL, 'unseen', 'seen')",

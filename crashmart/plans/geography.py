@@ -8,21 +8,19 @@ from crashmart.functions.expressions import literal, named
 from crashmart.learning.bootstrap import bootstrap_means
 from crashmart.learning.kmeans import refine_clusters
 from crashmart.learning.shrinkage import prior_strength
-from crashmart.model.star import ACCIDENT_COUNTS, Star
+from crashmart.model.star import ACCIDENT_COUNTS, SUMMED_COUNTS, Star
 from crashmart.operators.ranking import over, rank_by, share_of_total
 from crashmart.plans.reports import MIN_ACCIDENTS, with_rate
 from crashmart.runtime.scratch import Scratch
 
 MUNICIPALITY = ("cve_edo", "cve_mpio")
 
-_SUMMED_COUNTS = {name: f"sum({name})" for name in ACCIDENT_COUNTS}
-
 
 def place_rollup(star: Star) -> DataFrame:
     """The country, its states, municipalities and zones, each with its share of the one above."""
     path = (*MUNICIPALITY, "tipo_zona")
     level = f"{len(path)} - bit_count(grouping_id())"
-    totals = star.tally(*path).rollup(*path).agg(*named(nivel=level, **_SUMMED_COUNTS))
+    totals = star.tally(*path).rollup(*path).agg(*named(nivel=level, **SUMMED_COUNTS))
     siblings = ("nivel", "if(nivel > 1, cve_edo, NULL)", "if(nivel > 2, cve_mpio, NULL)")
     share = f"if(nivel > 0, {share_of_total('accidentes_fatales', siblings)}, NULL)"
     rates = with_rate(totals.select("nivel", *path, *ACCIDENT_COUNTS))
@@ -46,19 +44,21 @@ def adjusted_risk(star: Star) -> DataFrame:
     standardisation), so a ``razon`` above 1 is not explained by, say, more suburban roads.
     """
     stratum = ("sk_tipo", "tipo_zona", "franja_horaria")
-    national_rate = f"sum(accidentes_fatales) {over(stratum)} / sum(total_accidentes) {over(stratum)}"
+    all_states = over(stratum)
+    national_rate = f"sum(accidentes_fatales) {all_states} / sum(total_accidentes) {all_states}"
     return (
         star.tally("nom_estado", *stratum)
         .select("*", *named(expected=f"total_accidentes * ({national_rate})"))
         .groupBy("nom_estado")
-        .agg(*named(**_SUMMED_COUNTS, fatales_esperados="sum(expected)"))
+        .agg(*named(**SUMMED_COUNTS, fatales_esperados="sum(expected)"))
         .select("*", *named(razon="try_divide(accidentes_fatales, fatales_esperados)"))
     )
 
 
 def death_rate_intervals(star: Star) -> DataFrame:
     """Each state's deaths per hundred accidents, with a 95% bootstrap interval."""
-    means = bootstrap_means(star.facts("nom_estado", "total_muertos"), "nom_estado", "total_muertos")
+    facts = star.facts("nom_estado", "total_muertos")
+    means = bootstrap_means(facts, group="nom_estado", measure="total_muertos")
     figures = named(
         total_accidentes="n",
         muertos_por_100="100 * mean",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from crashmart.functions.expressions import named
 from crashmart.functions.numbers import percent, wilson_bounds
-from crashmart.model.star import ACCIDENT_COUNTS, Star
+from crashmart.model.star import ACCIDENT_COUNTS, SUMMED_COUNTS, Star
 from crashmart.operators.patterns import pattern_totals
 from crashmart.operators.ranking import share_of_total, top_k, with_position
 from crashmart.plans.reports import (
@@ -31,8 +31,6 @@ PATTERN_ATTRIBUTES = {
     "uso_cinturon": "uso_cinturon",
 }
 
-_SUMMED_COUNTS = {name: f"sum({name})" for name in ACCIDENT_COUNTS}
-
 
 def by_fatal_share(star: Star, limit: int = 20) -> DataFrame:
     """The combinations that hold the largest share of all fatal accidents."""
@@ -88,7 +86,7 @@ def persistence(star: Star, limit: int = 20, min_accidents: int = MIN_ACCIDENTS)
         *named(
             by_year=f"map_from_entries(collect_list(struct(anio, {counts})))",
             years="first(years)",
-            **_SUMMED_COUNTS,
+            **SUMMED_COUNTS,
         )
     )
     yearly = (
@@ -115,7 +113,7 @@ def fatal_patterns(
     """
     attributes = list(PATTERN_ATTRIBUTES.values())
     cells = scratch.keep(star.tally(*attributes))
-    total, fatal = (count or 0 for count in cells.agg(*named(**_SUMMED_COUNTS)).first())
+    total, fatal = (count or 0 for count in cells.agg(*named(**SUMMED_COUNTS)).first())
     terms = ", ".join(f"'{shown}=' || {name}" for shown, name in PATTERN_ATTRIBUTES.items())
     description = named(
         patron=f"concat_ws(';', {terms})",

@@ -30,9 +30,8 @@ def patrol_plan(star: Star, shifts: int = 10, hours: int = 4) -> DataFrame:
     )
     cell = "struct((diasemana_num - 1) * 24 + hora AS hour, accidentes_fatales AS count)"
     weeks = per_hour.groupBy("cve_edo", "cve_mpio").agg(*named(week=f"collect_list({cell})"))
-    picks = weeks.mapInArrow(
-        partial(_municipal_picks, shifts, hours), "cve_edo INT, cve_mpio INT, start INT, gain BIGINT"
-    )
+    schema = "cve_edo INT, cve_mpio INT, start INT, gain BIGINT"
+    picks = weeks.mapInArrow(partial(_municipal_picks, shifts, hours), schema)
     best_first = over(["cve_edo"], "gain DESC, cve_mpio, start")
     shift = named(
         diasemana_num="int(start DIV 24) + 1",
@@ -50,6 +49,7 @@ def patrol_plan(star: Star, shifts: int = 10, hours: int = 4) -> DataFrame:
 def _municipal_picks(
     shifts: int, hours: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """The greedy picks of each municipality on its own, made for a whole batch at a time."""
     for batch in batches:
         rows = np.arange(len(batch))
         hour, count = (column.to_numpy() for column in batch["week"].flatten().flatten())

@@ -10,6 +10,7 @@ from crashmart.functions.expressions import array_of, inline_rows, literal, name
 from crashmart.functions.numbers import row_hash
 from crashmart.model.records import CODE_COLUMNS, VICTIM_COUNTS
 from crashmart.plans.dimensions import DERIVATIONS, OBSERVED_DIMENSIONS
+from crashmart.sources.inline import inline_table
 
 # The inclusive range of the codes that mean something, per column.
 RECOGNISED_CODES = {
@@ -91,12 +92,14 @@ def estimate_sizes(records: DataFrame, file: str = "source_file") -> DataFrame:
         .groupBy(file)
         .agg(*named(**{name: f"hll_sketch_agg({name}, {_SKETCH_BITS})" for name in subjects}))
     )
-    no_records = records.sparkSession.range(1, numPartitions=1).selectExpr(f"string(NULL) AS {file}")
+    # Without this row, the overall figures would be missing when there are no records.
+    nothing = inline_table(records.sparkSession, [(None,)], f"{file} STRING")
+    merged = {name: f"hll_sketch_estimate(hll_union_agg({name}, true))" for name in subjects}
     estimates = (
         per_file.selectExpr(f"explode(array({file}, NULL)) AS {file}", *subjects)
-        .unionByName(no_records, allowMissingColumns=True)
+        .unionByName(nothing, allowMissingColumns=True)
         .groupBy(file)
-        .agg(*named(**{name: f"hll_sketch_estimate(hll_union_agg({name}, true))" for name in subjects}))
+        .agg(*named(**merged))
     )
     return estimates.selectExpr(
         file, inline_rows({"subject": literal(name), "estimate": name} for name in subjects)
@@ -106,25 +109,25 @@ def estimate_sizes(records: DataFrame, file: str = "source_file") -> DataFrame:
 def layout_drift(headers: DataFrame) -> DataFrame:
     """Per delivery year and field: how many readable files have it, where, and in what formats.
 
-    A field known from any year gets a row in every year, so that its absence shows. Files are
-    first counted per layout, of which there are few however many files there are.
+    A field known from any year gets a row in every year, so that its absence shows.
     """
-    layouts = headers.where("fields IS NOT NULL").groupBy("file_year", "fields").count()
-    with_years = layouts.selectExpr(
-        "*", "sum(count) OVER (PARTITION BY file_year) AS files"
-    ).selectExpr("*", "collect_set(struct(file_year, files)) OVER () AS years")
     figures = {
-        "files_with": "sum(count)",
-        "formats": "bigint(size(collect_set(struct(col.kind, col.width, col.decimals))))",
-        "max_width": "max(col.width)",
-        "first_position": "min(pos) + 1",
-        "last_position": "max(pos) + 1",
+        "files_with": "count(*)",
+        "formats": "count(DISTINCT field.kind, field.width, field.decimals)",
+        "max_width": "max(field.width)",
+        "first_position": "min(position)",
+        "last_position": "max(position)",
     }
+    # Every file gets a nameless field at position 0, whose count is that of the year's files.
+    fields = "posexplode(concat(array(NULL), fields)) AS (position, field)"
+    years = "collect_list(if(field_name IS NULL, struct(file_year, files_with AS files), NULL))"
     by_year = f"map_from_entries(collect_list(struct(file_year, struct({', '.join(figures)}))))"
     return (
-        with_years.selectExpr("file_year", "count", "years", "posexplode(fields)")
-        .groupBy("file_year", *named(field_name="col.name"))
-        .agg(*named(years="first(years)", **figures))
+        headers.selectExpr("file_year", fields)
+        .groupBy("file_year", *named(field_name="field.name"))
+        .agg(*named(**figures))
+        .selectExpr("*", f"{years} OVER () AS years")
+        .where("field_name IS NOT NULL")
         .groupBy("field_name")
         .agg(*named(years="first(years)", by_year=by_year))
         .selectExpr("field_name", "by_year", "inline(years)")

@@ -16,10 +16,6 @@ from crashmart.model.star import ACCIDENT_COUNTS, Star
 from crashmart.operators.ranking import previous
 from crashmart.plans.reports import change_between
 
-# How many accidents a state needs for its own figures to weigh as much as the country's.
-_GROWTH_PRIOR = 1_000
-_SEASON_PRIOR = 50_000
-
 
 def period_change(star: Star) -> DataFrame:
     """Each state's fatal accidents in the warehouse's last year, against its first."""
@@ -37,7 +33,8 @@ def period_change(star: Star) -> DataFrame:
     )
 
 
-def _monthly(star: Star, *place: str) -> DataFrame:
+def monthly_counts(star: Star, *place: str) -> DataFrame:
+    """A tally by place and valid month, with the month's running index in ``month``."""
     counts = star.tally(*place, "anio", "mes").where("mes BETWEEN 1 AND 12")
     return counts.select("*", *named(month=month_index()))
 
@@ -49,7 +46,7 @@ def monthly_trend(star: Star) -> DataFrame:
     """
     counts = f"struct(month, struct({', '.join(ACCIDENT_COUNTS)}))"
     per_state = (
-        _monthly(star, "cve_edo")
+        monthly_counts(star, "cve_edo")
         .where("anio BETWEEN {} AND {}".format(*PLAUSIBLE_YEARS))
         .groupBy("cve_edo")
         .agg(
@@ -62,6 +59,7 @@ def monthly_trend(star: Star) -> DataFrame:
     )
     span = "sequence(min(earliest) OVER (), max(latest) OVER ())"
     last_twelve = "OVER (PARTITION BY cve_edo ORDER BY month ROWS 11 PRECEDING)"
+    calendar = named(anio=year_of("month"), mes=month_of("month"))
     history = named(
         fatales_anio_anterior=previous("accidentes_fatales", ["cve_edo"], "month", back=12),
         fatales_12_meses=f"if(age >= 11, sum(accidentes_fatales) {last_twelve}, NULL)",
@@ -70,9 +68,7 @@ def monthly_trend(star: Star) -> DataFrame:
         per_state.select("cve_edo", "by_month", *named(span=span))
         .selectExpr("cve_edo", "by_month", "posexplode(span) AS (age, month)")
         .select("*", *named(**{c: f"coalesce(by_month[month].{c}, 0)" for c in ACCIDENT_COUNTS}))
-        .select(
-            "cve_edo", *named(anio=year_of("month"), mes=month_of("month")), *ACCIDENT_COUNTS, *history
-        )
+        .select("cve_edo", *calendar, *ACCIDENT_COUNTS, *history)
     )
 
 
@@ -88,7 +84,7 @@ def reporting_gaps(star: Star) -> DataFrame:
         hasta=year_and_month("month - 1"),
         meses="month - last_active - 1",
     )
-    active = _monthly(star, *municipality).select("*", *before)
+    active = monthly_counts(star, *municipality).select("*", *before)
     return active.select(*municipality, *gap, "accidentes_previos").where("meses > 0")
 
 
@@ -104,7 +100,8 @@ def daily_spikes(star: Star, factor: int = 3, min_accidents: int = 3) -> DataFra
         f"coalesce(sum(total_accidentes) OVER ({four_weeks}), 0) AS previos_28",
         f"{previous('fecha', ['cve_edo'], 'fecha')} IS NULL AS first_day",
     )
-    spike = f"total_accidentes >= {min_accidents} AND 28 * total_accidentes >= {factor} * previos_28"
+    far_above_mean = f"28 * total_accidentes >= {factor} * previos_28"
+    spike = f"total_accidentes >= {min_accidents} AND {far_above_mean}"
     # Each state's first day stays a little longer, to tell when the warehouse begins.
     return (
         history.where(f"first_day OR {spike}")
@@ -112,56 +109,3 @@ def daily_spikes(star: Star, factor: int = 3, min_accidents: int = 3) -> DataFra
         .where(f"days_of_history >= 28 AND {spike}")
         .drop("first_day", "days_of_history")
     )
-
-
-def monthly_forecast(star: Star, year: int) -> DataFrame:
-    """Forecast each state's months of ``year`` from earlier years, next to what was observed.
-
-    The forecast is the state's recent volume, times its growth, times a seasonal share. Growth
-    and season lean on the country's figures the more, the fewer accidents the state has. A month
-    in which no state reported anything is taken as missing from the warehouse, not as empty.
-    """
-    counts = {
-        "past": f"anio < {year}",
-        "last": f"anio = {year - 1}",
-        "before": f"anio = {year - 2}",
-        "observado": f"anio = {year}",
-    }
-    per_month = (
-        _monthly(star, "cve_edo")
-        .selectExpr("*", "explode(sequence(1, 12)) AS slot")
-        .groupBy("cve_edo", "slot")
-        .agg(
-            *named(
-                years=f"count_if(mes = slot AND anio < {year})",
-                **{n: f"sum(if(mes = slot AND {c}, total_accidentes, 0))" for n, c in counts.items()},
-            )
-        )
-    )
-    state, month = "OVER (PARTITION BY cve_edo)", "OVER (PARTITION BY slot)"
-    covered = per_month.selectExpr(
-        "*",
-        f"past / greatest(max(years) {month}, 1) AS typical",
-        f"sum(last) {month} > 0 AS has_last",
-        f"sum(last) {month} > 0 AND sum(before) {month} > 0 AS has_both",
-    )
-
-    def ratio(top: str, bottom: str, window: str, prior: str = "0", weight: int = 0) -> str:
-        return f"try_divide(sum({top}) {window} + {weight} * {prior}, sum({bottom}) {window} + {weight})"
-
-    growth = "if(has_both, last, 0)", "if(has_both, before, 0)"
-    national = covered.selectExpr(
-        "*",
-        f"try_divide(sum(typical) {month}, sum(typical) OVER ()) AS national_season",
-        f"coalesce({ratio(*growth, 'OVER ()')}, 1) AS national_growth",
-    )
-    factors = national.selectExpr(
-        "*",
-        f"(typical + {_SEASON_PRIOR} * national_season) / (sum(typical) {state} + {_SEASON_PRIOR}) AS season",
-        f"{ratio(*growth, state, 'national_growth', _GROWTH_PRIOR)} AS growth",
-        f"sum(typical) {state} AS typical_year",
-    )
-    volume = f"coalesce({ratio('last', 'if(has_last, season, 0)', state)}, typical_year)"
-    return factors.where("typical_year > 0").select(
-        "cve_edo", *named(mes="slot", pronostico=f"{volume} * growth * season"), "observado"
-    )

@@ -63,7 +63,8 @@ CLEAN_CODES_SQL = f"SELECT record_id, {sql.CLEAN_CODES} FROM accident_records"
 
 def clean_text_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same six codes from the reissue's text, and how many of them were unreadable."""
-    return staging.clean_text_codes(read_reissue(spark, data_dir).select("line_id", *CLEANING_RULES))
+    texts = read_reissue(spark, data_dir).select("line_id", *CLEANING_RULES)
+    return staging.clean_text_codes(texts)
 
 
 CLEAN_TEXT_CODES_SQL = f"""

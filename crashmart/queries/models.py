@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashmart.plans import geography, risk_models, trends
+from crashmart.plans import forecast, geography, risk_models
 from crashmart.runtime.scratch import Scratch
 from crashmart.sources.parquet import read_star
 
@@ -29,7 +29,7 @@ def municipality_time_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_forecast(spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR) -> DataFrame:
     """Each state's monthly accidents, forecast a year ahead and set against what happened."""
-    return trends.monthly_forecast(read_star(spark, data_dir), year)
+    return forecast.monthly_forecast(read_star(spark, data_dir), year)
 
 
 def fatality_risk_scores(

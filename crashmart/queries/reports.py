@@ -86,7 +86,8 @@ RISK_HOTSPOTS_SQL = _hotspots_sql(sql.facts("tiempo", "lugar", "causa"))
 
 def records_to_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same headline report, from a star freshly built out of the raw records."""
-    return reports.risk_hotspots(build_reporting_star(read_records(spark, data_dir), Scratch(spark)))
+    star = build_reporting_star(read_records(spark, data_dir), Scratch(spark))
+    return reports.risk_hotspots(star)
 
 
 RECORDS_TO_HOTSPOTS_SQL = _hotspots_sql(f"""(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from crashmart.model import catalogs
 from crashmart.model.records import DEATH_COUNTS, INJURY_COUNTS
 
 DEATHS = " + ".join(f"coalesce({count}, 0)::BIGINT" for count in DEATH_COUNTS)

@@ -5,6 +5,7 @@ A *listing* is a DataFrame with one row per file: ``file_name``, ``path`` and ``
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Iterator, Sequence
 from urllib.parse import quote
@@ -13,10 +14,14 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from crashmart.functions.expressions import literal, named
 from crashmart.runtime import files
 from crashmart.runtime.scratch import Scratch
+from crashmart.sources.inline import inline_table
+
+_LISTING = pa.schema({"file_name": pa.string(), "path": pa.string(), "size": pa.int64()})
 
 # File names are data. Escaped like this, none can leave its folder or pass for a hidden file.
 _ESCAPED_NAME = (
@@ -51,33 +56,38 @@ def list_files(spark: SparkSession, paths: Sequence[str], scratch: Scratch) -> D
     if missing:
         raise FileNotFoundError(f"missing input: {', '.join(missing)}")
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        systems = FileSystems()
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            system, inner = systems.resolve(path)
-            top = system.get_file_info(inner)
-            below = [top] if top.is_file else system.get_file_info(fs.FileSelector(inner, False, True))
-            rows = [
-                {
-                    "file_name": entry.path[len(inner) + 1 :] or entry.base_name,
-                    "path": path + entry.path[len(inner) :],
-                    "size": entry.size,
-                }
-                for entry in below
-                if entry.is_file and (entry is top or entry.extension.lower() == "dbf")
-            ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
-
-    given = pa.array([files.qualified(spark, path) for path in paths], pa.string())
-    roots = spark.createDataFrame(pa.table({"path": given}))
-    listing = scratch.keep(roots.mapInArrow(expand, "file_name STRING, path STRING, size BIGINT"))
+    roots = [("", files.qualified(spark, path), None) for path in paths]
+    listing = inline_table(spark, roots, from_arrow_schema(_LISTING))
+    # A size of null marks a path to look into. The folders of one depth are listed in parallel.
+    while not (unlisted := listing.where("size IS NULL")).isEmpty():
+        spread = unlisted.repartition(spark.sparkContext.defaultParallelism, "path")
+        entries = spread.mapInArrow(_entries, listing.schema)
+        listing = scratch.keep(listing.where("size IS NOT NULL").union(entries))
     repeated = listing.groupBy("file_name").count().where("count > 1").first()
     if repeated:
         raise ValueError(f"more than one input is named {repeated.file_name}")
     return listing
 
 
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For a file, the file itself. For a folder, its DBF files and its subfolders."""
+    systems = FileSystems()
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        system, path = systems.resolve(row["path"])
+        top = system.get_file_info(path)
+        found = [top] if top.is_file else system.get_file_info(fs.FileSelector(path))
+        rows = [
+            {
+                "file_name": posixpath.join(row["file_name"], entry.base_name),
+                "path": row["path"] + entry.path.removeprefix(path),
+                "size": entry.size if entry.is_file else None,
+            }
+            for entry in found
+            if top.is_file or not entry.is_file or entry.extension.lower() == "dbf"
+        ]
+        yield pa.RecordBatch.from_pylist(rows, _LISTING)
+
+
 def unpack_archive(
     archive: DataFrame, folder: str, scratch: Scratch, partition_by: Sequence[str] = ("file_year",)
 ) -> DataFrame:
@@ -103,8 +113,9 @@ def unpack_archive(
     root = literal(files.qualified(archive.sparkSession, folder))
     subfolders = [f"'{column}=' || {column}" for column in partition_by]
     path = f"concat_ws('/', {', '.join([root, *subfolders, _ESCAPED_NAME])})"
-    planned = archive.select("file_name", *named(path=path, size="bigint(length(content))"), "content")
-    return scratch.keep(planned.mapInArrow(write, planned.drop("content").schema))
+    listed = named(file_name="file_name", path=path, size="bigint(length(content))")
+    written = archive.select(*listed, "content").mapInArrow(write, from_arrow_schema(_LISTING))
+    return scratch.keep(written)
 
 
 def archived_name(unpacked_name: str) -> str:

@@ -52,7 +52,9 @@ def read_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     return Snapshots(spark, folder, _DAILY).read()
 
 
-def start_weekly_watch(messages: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_weekly_watch(
+    messages: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Count the fatal reports, and their municipalities, notified per state in any seven days.
 
     A window starts at every midnight. Both counts are distinct ones, so a message stands for two

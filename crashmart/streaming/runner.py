@@ -27,8 +27,12 @@ def watch_folder(
     files_per_batch: int = 100_000,
 ) -> DataFrame:
     """The files that land in or below a folder, however old their timestamps are."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.format(file_format).schema(schema).options(**options).load(folder)
+    return (
+        spark.readStream.format(file_format)
+        .schema(schema)
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        .load(folder)
+    )
 
 
 def start(
@@ -37,7 +41,7 @@ def start(
     """Start a job that works off what has arrived and stops or, given an interval, keeps going."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with default_settings(spark, _STATE_ON_DISK):
-        return writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/_checkpoint")
 
 
 def start_batches(

@@ -50,9 +50,9 @@ def register(warehouse: Warehouse, namespace: str = DEFAULT_NAMESPACE) -> None:
     def declare(table: Table) -> None:
         name = _quoted(namespace, table.name)
         layout = f"PARTITIONED BY ({YEAR})" if table is FACT else ""
-        location = literal(warehouse.path(table))
+        storage = f"USING parquet {layout} LOCATION {literal(warehouse.path(table))}"
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} ({table.schema}) USING parquet {layout} LOCATION {location}")
+        spark.sql(f"CREATE TABLE {name} ({table.schema}) {storage}")
         if layout:
             spark.catalog.recoverPartitions(name)
 
@@ -61,7 +61,7 @@ def register(warehouse: Warehouse, namespace: str = DEFAULT_NAMESPACE) -> None:
 
 def registered_star(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> Star:
     """The star, read by its tables' names."""
-    return Star(lambda table: spark.table(_quoted(namespace, table.name)).selectExpr(*table.columns))
+    return Star(lambda table: spark.table(_quoted(namespace, table.name)).select(table.columns))
 
 
 def list_tables(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:

@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashmart.functions.expressions import named
 from crashmart.model.tables import DIMENSIONS, FACT, TABLES, Table
 from crashmart.operators.constraints import value_rules
 from crashmart.runtime.concurrency import run_together
@@ -19,7 +18,12 @@ from crashmart.warehouse.store import Warehouse
 LOADED = "loaded"
 
 # The outcome of breaking each kind of value rule, in order of precedence.
-_VALUE_OUTCOMES = {"not_null": "null_value", "smallint_range": "out_of_range", "max_length": "too_long"}
+_VALUE_OUTCOMES = {
+    "not_null": "null_value",
+    "smallint_range": "out_of_range",
+    "max_length": "too_long",
+}
+_OUTCOME_COUNTS = "table_name STRING, outcome STRING, row_count BIGINT"
 
 
 def load_staged(warehouse: Warehouse, staged: Mapping[Table, DataFrame]) -> DataFrame:
@@ -33,13 +37,14 @@ def load_staged(warehouse: Warehouse, staged: Mapping[Table, DataFrame]) -> Data
     entry = warehouse.journal.start(APPEND, "staged")
     with Scratch(warehouse.spark) as scratch:
         for table in (table for table in TABLES if table in staged):
-            judged = scratch.keep(_with_outcome(warehouse, table, staged[table], scratch))
+            judged = scratch.keep(_judge(warehouse, table, staged[table], scratch))
             counts += [(table.name, *row) for row in _store(warehouse, table, judged)]
     warehouse.journal.advance(entry)
-    return inline_table(warehouse.spark, counts, "table_name STRING, outcome STRING, row_count BIGINT")
+    return inline_table(warehouse.spark, counts, _OUTCOME_COUNTS)
 
 
-def _with_outcome(warehouse: Warehouse, table: Table, rows: DataFrame, scratch: Scratch) -> DataFrame:
+def _judge(warehouse: Warehouse, table: Table, rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give each staged row its ``outcome``."""
     faults = {
         outcome: [rule.broken for rule in value_rules(table) if rule.check == check]
         for check, outcome in _VALUE_OUTCOMES.items()
@@ -55,20 +60,22 @@ def _with_outcome(warehouse: Warehouse, table: Table, rows: DataFrame, scratch:
         checked = checked.join(members, dimension.key, "left")
         faults["orphan"].append(f"{dimension.name} IS NULL")
 
-    cases = [f"WHEN {' OR '.join(tests)} THEN '{outcome}'" for outcome, tests in faults.items() if tests]
-    return checked.selectExpr(*rows.columns, f"CASE {' '.join(cases)} ELSE '{LOADED}' END AS outcome")
+    cases = " ".join(
+        f"WHEN {' OR '.join(tests)} THEN '{outcome}'" for outcome, tests in faults.items() if tests
+    )
+    return checked.selectExpr(*rows.columns, f"CASE {cases} ELSE '{LOADED}' END AS outcome")
 
 
 def _taken_values(stored: DataFrame, staged: DataFrame, column: str, scratch: Scratch) -> DataFrame:
     """The staged values that repeat or are stored. The stored table is only probed for them."""
     wanted = staged.select(column).where(f"{column} IS NOT NULL")
-    claims = wanted.unionByName(stored.select(column).join(wanted, column, "left_semi"))
+    claims = wanted.unionByName(stored.select(column).join(wanted.distinct(), column, "left_semi"))
     return scratch.keep(claims.groupBy(column).count().where("count > 1").select(column))
 
 
 def _store(warehouse: Warehouse, table: Table, judged: DataFrame) -> list[tuple[str, int]]:
     # As in SQL, spaces beyond a text's limit are cut off rather than refused.
-    fitted = {f.name: F.expr(f"left({f.name}, {f.max_length})") for f in table.fields if f.max_length}
+    fitted = {f.name: F.substring(f.name, 1, f.max_length) for f in table.fields if f.max_length}
     accepted = judged.where(f"outcome = '{LOADED}'").withColumns(fitted)
     refused = judged.where(f"outcome != '{LOADED}'")
     counts, *_ = run_together(

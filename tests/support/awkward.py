@@ -64,9 +64,9 @@ CODES = {
 } | dict.fromkeys((*VICTIM_COUNTS, *VEHICLE_COUNTS), ((0,), (1, 2, -1)))
 
 # Deliberately corrupted number texts, made up for the tests.
-NUMBER_TEXTS = ("{}", " {} ", "+{}", "00{}", "{}.9", "{}.", "{}e0", "{},5", "{}\n", "\t{}", "", "ND")
+NUMBER_TEXTS = (" {} ", "+{}", "00{}", "{}.9", "{}.", "{}e0", "{},5", "{}\n", "\t{}", "", "ND")
 STATE_NAMES = ("Álamo", "Zeta", "alamo", "Álamo ", "", "O'Higgins", "😀", "￮", "a|b", "Sur", "Este")
-FILE_NAMES = ("../up.dbf", "_hidden.DBF", ".dot", "a b+c%20.dbf", "ñ[1]*.dbf", "x=1/y:z", "b.dbf.gz")
+FILE_NAMES = ("../up.dbf", "_hid.DBF", ".dot", "a b+c%20.dbf", "ñ[1]*.dbf", "x=1/y:z", "b.dbf.gz")
 
 
 def write_folder(folder, contents):
@@ -128,11 +128,10 @@ def _records(chance):
 def _feed(chance):
     feed = []
     for folio in _keys(chance, 500):
-        for revision in chance.sample([0, 1, 1, 2, 3, 2**31 - 2, 2**31 - 1], 3):
-            if not any(sent["folio"] == folio and sent["revision"] == revision for sent in feed[-3:]):
-                sent_at = datetime(2024, 2, 20) + timedelta(days=chance.uniform(0, 45))
-                envelope = {"sent_at": sent_at, "withdrawn": chance.random() < 0.15}
-                feed.append({"folio": folio, "revision": revision, **envelope, **_accident(chance)})
+        for revision in dict.fromkeys(chance.sample([0, 1, 1, 2, 3, 2**31 - 2, 2**31 - 1], 3)):
+            sent_at = datetime(2024, 2, 20) + timedelta(days=chance.uniform(0, 45))
+            envelope = {"sent_at": sent_at, "withdrawn": chance.random() < 0.15}
+            feed.append({"folio": folio, "revision": revision, **envelope, **_accident(chance)})
     feed += chance.choices(feed, k=300) + [feed[0]] * 600
     return chance.sample(feed, len(feed))
 
@@ -240,7 +239,7 @@ def _fact(chance, key, members):
         "es_fatal": (deaths > 0) != (chance.random() < 0.02),
     }
     if chance.random() < 0.005:
-        fact |= dict.fromkeys(("condherido", "pasaherido", "total_heridos", "total_victimas"), 32767)
+        fact |= dict.fromkeys((*INJURY_COUNTS, "total_heridos", "total_victimas"), 32767)
     return fact
 
 

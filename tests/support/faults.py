@@ -4,6 +4,8 @@ from contextlib import contextmanager
 
 import pytest
 
+STOPPED = "stopped by the test"
+
 
 @contextmanager
 def stopped_at(owner, method, when=lambda *args: True):
@@ -12,9 +14,9 @@ def stopped_at(owner, method, when=lambda *args: True):
 
     def maybe_stop(*args, **options):
         if when(*args[1:]):
-            raise RuntimeError("stopped by the test")
+            raise RuntimeError(STOPPED)
         return original(*args, **options)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=STOPPED):
         patch.setattr(owner, method, maybe_stop)
         yield

@@ -169,7 +169,8 @@ def test_listing_refuses_missing_and_ambiguous_files(spark, scratch, tmp_path):
 def test_unpacked_files_keep_their_bytes_and_stay_in_their_folder(
     spark, scratch, tmp_path, awkward_dir
 ):
-    unpack_archive(read_archive(spark, awkward_dir), str(tmp_path / "out"), scratch, partition_by=())
+    archived = read_archive(spark, awkward_dir)
+    unpack_archive(archived, str(tmp_path / "out"), scratch, partition_by=())
     assert [path.name for path in tmp_path.iterdir()] == ["out"]
     written = sorted(path.read_bytes() for path in (tmp_path / "out").iterdir())
     assert written == sorted(content for *_, content in archive(awkward_dir))

@@ -4,7 +4,6 @@ import math
 from collections import defaultdict
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +11,8 @@ from crashmart.learning.contingency import MAX_LEVELS, Contingency
 from crashmart.learning.shrinkage import prior_strength
 from crashmart.model.records import CODE_COLUMNS
 from crashmart.model.tables import DRIVER, FACT
-from crashmart.plans import risk_models, trends
+from crashmart.plans import risk_models
+from crashmart.plans.forecast import monthly_forecast
 from crashmart.queries import models, quality
 from crashmart.queries import sql_parts as sql
 from crashmart.sources.inline import inline_table
@@ -163,7 +163,8 @@ def test_time_clusters_are_stable_and_beat_the_busiest_block(spark, filled_dir):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_forecast_beats_repeating_last_year(spark, data_root, scale):
     data_dir = str(data_root / scale)
-    monthly = f"SELECT cve_edo, anio, mes, count(*) FROM {sql.facts('tiempo', 'lugar')} GROUP BY ALL"
+    facts = sql.facts("tiempo", "lugar")
+    monthly = f"SELECT cve_edo, anio, mes, count(*) FROM {facts} GROUP BY ALL"
     counts = defaultdict(int, {row[:3]: row[3] for row in sql_rows(data_dir, monthly)})
     found = rows(models.monthly_forecast(spark, data_dir))
     assert len(found) == 12 * len({state for state, year, _ in counts if year < 2020})
@@ -177,7 +178,7 @@ def test_forecast_is_finite_and_blind_to_the_forecast_year(spark, awkward_dir):
     past = star.facts("sk_accidente", "anio").where("anio < 2020")
     without_future = star.with_tables({FACT: star[FACT].join(past, "sk_accidente", "left_semi")})
     forecast, blind = (
-        [row[2] for row in sorted_rows(trends.monthly_forecast(source, 2020))]
+        [row[2] for row in sorted_rows(monthly_forecast(source, 2020))]
         for source in (star, without_future)
     )
     assert forecast and all(0 <= value < math.inf for value in forecast)
@@ -187,7 +188,7 @@ def test_forecast_is_finite_and_blind_to_the_forecast_year(spark, awkward_dir):
 def test_forecast_does_not_mistake_a_partial_first_year_for_growth(spark):
     months = [(2018, 11), (2018, 12), *((2019, month) for month in range(1, 13))]
     star = star_of_groups(spark, *((0, 10, {"anio": year, "mes": month}) for year, month in months))
-    assert rows(trends.monthly_forecast(star, 2020), "pronostico") == [(pytest.approx(10),)] * 12
+    assert rows(monthly_forecast(star, 2020), "pronostico") == [(pytest.approx(10),)] * 12
 
 
 def assert_good_scores(outcomes, chances, training_share, min_auc):
@@ -225,9 +226,10 @@ def test_scored_facts_do_not_influence_their_scores(spark, scratch, awkward_dir)
     star = read_star(spark, awkward_dir)
     opposite = {"sk_conductor": F.expr("sk_conductor + 1000"), "aliento": F.expr("NOT aliento")}
     profiles = star[DRIVER].unionByName(star[DRIVER].withColumns(opposite))
+    scored = "anio_origen >= 2020"
     flips = {
-        risk_models.fatality_scores: ("es_fatal", "es_fatal != (anio_origen >= 2020)"),
-        risk_models.alcohol_scores: ("sk_conductor", "sk_conductor + if(anio_origen < 2020, 0, 1000)"),
+        risk_models.fatality_scores: ("es_fatal", f"es_fatal != ({scored})"),
+        risk_models.alcohol_scores: ("sk_conductor", f"sk_conductor + if({scored}, 1000, 0)"),
     }
     for score, (column, flipped) in flips.items():
         facts = star[FACT].withColumn(column, F.expr(flipped))
@@ -287,7 +289,7 @@ def test_a_factor_with_too_many_values_is_refused(spark, scratch):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "awkward"])
-def test_segments_partition_the_facts_and_beat_grouping_by_type(spark, data_root, awkward_dir, folder):
+def test_segments_cover_the_facts_and_beat_grouping_by_type(spark, data_root, awkward_dir, folder):
     data_dir = awkward_dir if folder == "awkward" else str(data_root / folder)
     factors = ["diasemana_num", "hora", "tipo_zona", "cve_causaacci", "cve_tipaccid"]
     joined = sql.facts("tiempo", "lugar", "tipo", "causa")

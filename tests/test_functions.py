@@ -52,7 +52,8 @@ def test_text_is_read_by_a_strict_grammar(spark):
 @few_examples
 @given(st.lists(st.text(" +-.0129e\n", max_size=13), min_size=50))
 def test_text_reading_agrees_with_a_plain_parser(spark, texts):
-    assert evaluate(spark, numbers.text_to_int("t"), "t STRING", texts) == list(map(as_number, texts))
+    expected = [as_number(text) for text in texts]
+    assert evaluate(spark, numbers.text_to_int("t"), "t STRING", texts) == expected
 
 
 def test_percent_takes_exact_halves_away_from_zero(spark):

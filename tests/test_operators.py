@@ -80,7 +80,8 @@ def test_load_order_is_dense_across_gaps_and_files(spark, scratch, configure, br
 
 def test_lookup_matches_null_to_null_and_never_adds_rows(spark):
     members = inline_table(spark, [(1, None, 0), (2, 0, None), (3, 0, 0)], "key INT, a INT, b INT")
-    table = inline_table(spark, [(None, 0), (0, None), (0, 0), (0, 0), (None, None)], "a INT, y INT")
+    pairs = [(None, 0), (0, None), (0, 0), (0, 0), (None, None)]
+    table = inline_table(spark, pairs, "a INT, y INT")
     found = lookup_key(table, members, "key", {"a": "a", "b": "y"}, nullable=["a", "b"])
     assert sorted_rows(found) == [(0, 0, 3), (0, 0, 3), (0, None, 2), (None, 0, 1), (None,) * 3]
 
@@ -115,7 +116,8 @@ def test_components_of_chains_hubs_and_tangles(spark, scratch):
 def test_near_duplicates_equal_all_pairs(spark, scratch, max_bucket_rows):
     chance = random.Random(3)
     values = [None, 0, 1, 2, 3, 4, 5, -(2**31)]
-    profiles = [(chance.choice([None, *range(15)]), *chance.choices(values, k=4)) for _ in range(700)]
+    days = [None, *range(15)]
+    profiles = [(chance.choice(days), *chance.choices(values, k=4)) for _ in range(700)]
     profiles += [(7, *chance.choices(values, k=4)) for _ in range(150)] + [(7, 0, 0, 0, 0)] * 300
     records = [(key, *row) for key, row in zip(chance.sample(range(-999, 10**12), 1_150), profiles)]
     table = inline_table(spark, records, "id BIGINT, day INT, a INT, b INT, c INT, d INT")

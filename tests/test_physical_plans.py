@@ -55,15 +55,16 @@ def test_fetching_a_year_prunes_partitions(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [ingest.clean_codes, ingest.clean_text_codes, ingest.victim_measures, ingest.union_years]
+    "query",
+    [ingest.clean_codes, ingest.clean_text_codes, ingest.victim_measures, ingest.union_years],
 )
 def test_cleaning_needs_neither_a_shuffle_nor_python(spark, sample_dir, query):
     assert not re.search("Exchange|Python", physical_plan(query(spark, sample_dir)))
 
 
 def test_facts_are_shuffled_once_and_never_into_one_task(spark, sample_dir):
-    above = ancestors(physical_plan(star_tables.fact_accident(spark, sample_dir)), "accident_records")
-    (shuffle,) = [node for node in above if "Exchange" in node]
+    plan = physical_plan(star_tables.fact_accident(spark, sample_dir))
+    (shuffle,) = [node for node in ancestors(plan, "accident_records") if "Exchange" in node]
     assert "hashpartitioning(_block" in shuffle
 
 

@@ -48,7 +48,8 @@ def test_hour_bands_and_the_unknown_hour(spark):
 
 def test_hotspots_need_thirty_accidents_and_prefer_more_deaths(spark):
     star = star_of_groups(spark, (29, 29, {"hora": 1}), (3, 30, {"hora": 2}), (6, 60, {"hora": 3}))
-    assert rows(reports.risk_hotspots(star), "hora", "porcentaje_fatalidad") == [(3, 10.0), (2, 10.0)]
+    found = rows(reports.risk_hotspots(star), "hora", "porcentaje_fatalidad")
+    assert found == [(3, 10.0), (2, 10.0)]
 
 
 def test_yearly_change_skips_years_without_a_fatal_accident(spark):
@@ -75,7 +76,8 @@ def test_cards_show_zeros_and_take_any_attribute(spark):
         "fatal, age unknown or 7": {"es_fatal": True, "edad": [None, 7]},
         "nothing ticked": {"hora": []},
     }
-    assert rows(dashboard.filtered_totals(star, selections).drop("selection")) == [(5, 2), (1, 1), (0, 0)]
+    totals = dashboard.filtered_totals(star, selections).drop("selection")
+    assert rows(totals) == [(5, 2), (1, 1), (0, 0)]
     with pytest.raises(ValueError, match="color"):
         dashboard.filtered_totals(star, {"red": {"color": "rojo"}})
 
@@ -122,7 +124,8 @@ def test_sample_keeps_fatal_accidents_and_weighs_up_to_the_rest(spark, data_dir)
     assert [row for row in drawn if row[-2]] == sorted((*fact, 1.0) for fact in facts if fact[-1])
 
     others, chosen = [fact for fact in facts if not fact[-1]], [r for r in drawn if not r[-2]]
-    quotas = {(*s, n / math.ceil(n / 100)): math.ceil(n / 100) for s, n in Counter(f[1:3] for f in others).items()}
+    sizes = Counter(fact[1:3] for fact in others)
+    quotas = {(*group, n / math.ceil(n / 100)): math.ceil(n / 100) for group, n in sizes.items()}
     assert Counter((*row[1:3], row[-1]) for row in chosen) == quotas
     for kind, count in Counter(fact[5] for fact in others).items():
         estimate = sum(row[-1] for row in chosen if row[5] == kind)
@@ -137,18 +140,20 @@ def test_a_shift_wraps_from_sunday_into_monday(spark):
 
 def test_patrol_plan_equals_a_greedy_search_over_the_whole_state(spark, data_dir):
     usable = "es_fatal AND diasemana_num BETWEEN 1 AND 7 AND hora BETWEEN 0 AND 23"
-    moments = f"SELECT cve_edo, cve_mpio, diasemana_num * 24 + hora - 24 FROM {sql.facts('tiempo', 'lugar')}"
+    facts = sql.facts("tiempo", "lugar")
+    moments = f"SELECT cve_edo, cve_mpio, diasemana_num * 24 + hora - 24 FROM {facts}"
     by_state = defaultdict(list)
     for state, *accident in sql_rows(data_dir, f"{moments} WHERE {usable}"):
         by_state[state].append(accident)
 
     expected = []
     for state, accidents in by_state.items():
-        uncovered = [{(town, (hour - early) % 168) for early in range(4)} for town, hour in accidents]
+        uncovered = [{(town, (hour - n) % 168) for n in range(4)} for town, hour in accidents]
         for turn in range(1, 11):
             if gains := Counter(shift for shifts in uncovered for shift in shifts):
                 town, start = best = min(gains, key=lambda shift: (-gains[shift], shift))
                 uncovered = [shifts for shifts in uncovered if best not in shifts]
                 covered = len(accidents) - len(uncovered)
-                expected.append((state, turn, town, start // 24 + 1, start % 24, gains[best], covered))
+                day, hour = divmod(start, 24)
+                expected.append((state, turn, town, day + 1, hour, gains[best], covered))
     assert sorted_rows(insights.patrol_plan(spark, data_dir)) == sorted(expected)

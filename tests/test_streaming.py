@@ -15,7 +15,7 @@ from crashmart.warehouse.journal import Journal
 from tests.support.builders import ORDINARY, message, messages, records
 from tests.support.compare import rows, sorted_rows
 from tests.support.dbf_files import accident_file
-from tests.support.faults import stopped_at
+from tests.support.faults import STOPPED, stopped_at
 
 
 @pytest.fixture
@@ -39,8 +39,8 @@ def test_daily_counts_take_late_reports_and_ignore_repeats(spark, run, folder):
     run(feed.start_daily_counts, messages(spark, message(1), message(1), message(2, 2)))
     assert rows(feed.read_daily_counts(spark, folder)) == [(14, date(2021, 3, 7), 1, 0, 0)]
     late = message(2, sent="2021-04-07", condmuerto=1, withdrawn=True)
-    just_in_time = message(3, sent="2021-04-06 23:59:59")
-    run(feed.start_daily_counts, messages(spark, message(1), late, just_in_time, message(4, dia=32)))
+    in_time = message(3, sent="2021-04-06 23:59:59")
+    run(feed.start_daily_counts, messages(spark, message(1), late, in_time, message(4, dia=32)))
     assert rows(feed.read_daily_counts(spark, folder)) == [(14, date(2021, 3, 7), 3, 1, 1)]
 
 
@@ -85,7 +85,8 @@ def test_an_escalation_alerts_once_whichever_version_comes_first(spark, run, fol
     "point", [(files, "create_text"), (CurrentReports, "merge")], ids=["in totals", "before merge"]
 )
 def test_corrections_are_taken_back_once_despite_a_stop(spark, run, folder, point):
-    run(feed.start_corrected_totals, messages(spark, message(1, condherido=3), message(2, 2, edo=5)))
+    injured = message(1, condherido=3)
+    run(feed.start_corrected_totals, messages(spark, injured, message(2, 2, edo=5)))
     moved = message(1, 2, edo=9, causaacci=None, condmuerto=1, condherido=2)
     with stopped_at(*point):
         run(feed.start_corrected_totals, messages(spark, moved, message(2, 3, withdrawn=True)))
@@ -106,12 +107,12 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, run, folde
     def stopping_after_store(stream, store, *settings, **options):
         def store_and_stop(*batch):
             store(*batch)
-            raise RuntimeError("stopped by the test")
+            raise RuntimeError(STOPPED)
 
         return start_batches(stream, store_and_stop, *settings, **options)
 
     run(start, messages(spark, message(1), message(2, condmuerto=1)))
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=STOPPED):
         patch.setattr(feed, "start_batches", stopping_after_store)
         run(start, messages(spark, message(1, 2, condmuerto=1), message(3)))
     stored = sorted_rows(read(spark, folder))
