@@ -10,17 +10,20 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashmart.model.records import CODE_COLUMNS
+from crashmart.model.records import CODE_COLUMNS, MESSAGE_SCHEMA, RECORD_SCHEMA
 from crashmart.model.tables import FACT, TIME
 from crashmart.operators.constraints import RuleViolation
 from crashmart.plans import audits
 from crashmart.queries import all_queries
 from crashmart.runtime.scratch import Scratch
-from crashmart.runtime.session import create_session
+from crashmart.runtime.session import create_session, default_settings
 from crashmart.sources import dbf
 from crashmart.sources.deliveries import list_files
 from crashmart.sources.jdbc import Database
 from crashmart.sources.parquet import publish
+from crashmart.streaming import deliveries, feed
+from crashmart.streaming.records import start_hotspots, start_warehouse_build
+from crashmart.streaming.runner import watch_folder
 from crashmart.warehouse import catalog, publishing
 from crashmart.warehouse.etl import FILE_ORDER, run_etl
 from crashmart.warehouse.export import ExportError, export_star, schema_statements
@@ -32,6 +35,22 @@ Command = Callable[[SparkSession, Namespace], None]
 
 _SHOWN_ROWS = 100
 
+_PUBLISHERS = {
+    "reports": publishing.publish_reports,
+    "dashboard": publishing.refresh_dashboard,
+    "extract": publishing.publish_extract,
+}
+
+# The streaming jobs that read Parquet files, with the schema of those files.
+_ROW_STREAMS = {
+    "warehouse": (RECORD_SCHEMA, start_warehouse_build),
+    "hotspots": (RECORD_SCHEMA, start_hotspots),
+    "daily-counts": (MESSAGE_SCHEMA, feed.start_daily_counts),
+    "weekly-watch": (MESSAGE_SCHEMA, feed.start_weekly_watch),
+    "fatal-escalations": (MESSAGE_SCHEMA, feed.start_fatal_escalations),
+    "corrected-totals": (MESSAGE_SCHEMA, feed.start_corrected_totals),
+}
+
 
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
@@ -96,13 +115,6 @@ def publish_outputs(spark: SparkSession, args: Namespace) -> None:
     _show(_PUBLISHERS[args.what](Warehouse(spark, args.warehouse).star(), args.output))
 
 
-_PUBLISHERS = {
-    "reports": publishing.publish_reports,
-    "dashboard": publishing.refresh_dashboard,
-    "extract": publishing.publish_extract,
-}
-
-
 def export(spark: SparkSession, args: Namespace) -> None:
     """Copy the warehouse into empty tables of a relational database."""
     properties = json.loads(args.properties.read_text()) if args.properties else {}
@@ -112,6 +124,17 @@ def export(spark: SparkSession, args: Namespace) -> None:
     _show(export_star(Warehouse(spark, args.warehouse).star(), database))
 
 
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job over the files that land in a folder."""
+    if args.job == "files":
+        with default_settings(spark, deliveries.listing_settings(spark)):
+            listing = deliveries.watch_deliveries(spark, args.inbox)
+            deliveries.start_file_ingest(listing, args.folder, args.every).awaitTermination()
+    else:
+        schema, start = _ROW_STREAMS[args.job]
+        start(watch_folder(spark, args.inbox, schema), args.folder, args.every).awaitTermination()
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -156,6 +179,12 @@ def _parser() -> ArgumentParser:
     )
     command.add_argument("--text-type", default="VARCHAR", help="their type for limited text")
 
+    command = add("stream", stream, on_warehouse=False)
+    command.add_argument("job", choices=["files", *_ROW_STREAMS])
+    command.add_argument("inbox", help="where DBF files (for 'files') or Parquet files land")
+    command.add_argument("folder", help="the job's own folder, or the warehouse's")
+    command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+
     command = add("query", query, on_warehouse=False)
     command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     command.add_argument("data_dir", help="a folder of Parquet tables")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from crashmart.functions.codes import IS_KEPT, cleaned
 from crashmart.functions.dates import real_date, seconds_until
 from crashmart.functions.expressions import named
+from crashmart.functions.numbers import percent
 from crashmart.functions.victims import DEATHS, INJURIES, IS_FATAL
 
 VERSION_SCHEMA = (
@@ -51,3 +52,28 @@ def reporting_lag(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     quantiles = f"approx_percentile(lag, array(0.5, 0.9, 0.99), {accuracy})"
     per_state = lags.groupBy("edo").agg(*named(reportes="count(*)", lags=quantiles))
     return per_state.select("edo", "reportes", *named(p50="lags[0]", p90="lags[1]", p99="lags[2]"))
+
+
+def death_revisions(messages: DataFrame) -> DataFrame:
+    """Per state: the deaths that first reports gave, against those that stand after corrections.
+
+    Victims who die later reach the figures only as revisions, so ``variacion_pct`` tells by how
+    much fresh figures usually rise. A report counts in the state that first sent it, and a
+    withdrawn version has no deaths.
+    """
+    standing = "if(withdrawn, 0, total_muertos)"
+    per_folio = versions(messages).groupBy("folio")
+    ends = named(
+        edo="max(if(revision = 1, edo, NULL))",
+        initial=f"max(if(revision = 1, {standing}, NULL))",
+        latest=f"max_by({standing}, revision)",
+        revised="max(revision) > 1",
+    )
+    figures = named(
+        reportes="count(*)",
+        revisados="count_if(revised)",
+        muertos_iniciales="sum(initial)",
+        muertos_actuales="sum(latest)",
+        variacion_pct=percent("sum(latest) - sum(initial)", "sum(initial)", decimals=1),
+    )
+    return per_folio.agg(*ends).where("edo BETWEEN 1 AND 32").groupBy("edo").agg(*figures)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashmart.model.records import ROLES
-from crashmart.plans import geography, hotspots, patrols, severity, trends
+from crashmart.model.records import ROLES, VEHICLE_COUNTS
+from crashmart.plans import conditions, geography, hotspots, patrols, severity, trends
 from crashmart.queries import sql_parts as sql
 from crashmart.queries.reports import RISK_HOTSPOTS_SQL
 from crashmart.runtime.scratch import Scratch
-from crashmart.sources.parquet import read_star
+from crashmart.sources.parquet import read_records, read_star
 
 _COMBINATION = "nom_dia, hora, tipo_zona, desc_causa"
 _PER_COMBINATION = f"""(
@@ -290,3 +290,32 @@ FROM (
         sum(dead)::BIGINT AS muertos, sum(injured)::BIGINT AS heridos
     FROM ({_VICTIMS}) GROUP BY 1, 2)
 """
+
+
+def vehicle_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fatality rate of accidents with and without each kind of vehicle."""
+    return conditions.vehicle_risk(read_records(spark, data_dir))
+
+
+VEHICLE_RISK_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{kind}' AS vehiculo, {sql.count_where("involved")} AS total_accidentes,
+        {sql.count_where("involved AND es_fatal")} AS accidentes_fatales, {sql.RATE},
+        {sql.percent(sql.count_where("es_fatal AND NOT involved"), sql.count_where("NOT involved"))}
+            AS porcentaje_sin_vehiculo
+    FROM (SELECT es_fatal, coalesce({kind}, 0) > 0 AS involved FROM {sql.CLEAN} WHERE {sql.KEPT})
+    """
+    for kind in VEHICLE_COUNTS
+)
+
+
+def road_surface_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fatality rate by road surface and kind of zone."""
+    return conditions.surface_risk(read_records(spark, data_dir))
+
+
+ROAD_SURFACE_RISK_SQL = f"""
+SELECT nullif(lower(trim(superficie, ' ')), '') AS superficie, {sql.ZONE} AS tipo_zona,
+    {sql.COUNTS}, {sql.RATE}
+FROM {sql.CLEAN} WHERE {sql.KEPT} GROUP BY 1, 2
+"""

@@ -8,6 +8,7 @@ from crashmart.model.records import DATA_COLUMNS, DEATH_COUNTS, INJURY_COUNTS
 from crashmart.model.star import Star
 from crashmart.model.tables import DIMENSIONS, FACT, TABLES, TIME, Field, Table
 from crashmart.plans import audits, duplicates, feed, profiling, staging
+from crashmart.plans.facts import build_reporting_star
 from crashmart.queries import sql_parts as sql
 from crashmart.runtime.scratch import Scratch
 from crashmart.sources.parquet import (
@@ -81,6 +82,25 @@ def approx_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.reporting_lag(read_feed(spark, data_dir))
 
 
+def feed_death_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much corrections raise each state's death toll over its first reports."""
+    return feed.death_revisions(read_feed(spark, data_dir))
+
+
+FEED_DEATH_REVISIONS_SQL = f"""
+WITH versions AS (
+    SELECT DISTINCT folio, revision, edo, CASE WHEN withdrawn THEN 0 ELSE {sql.DEATHS} END AS deaths
+    FROM accident_feed),
+latest AS (FROM versions QUALIFY revision = max(revision) OVER (PARTITION BY folio))
+SELECT opening.edo, count(*) AS reportes, {sql.count_where("latest.revision > 1")} AS revisados,
+    sum(opening.deaths)::BIGINT AS muertos_iniciales,
+    sum(latest.deaths)::BIGINT AS muertos_actuales,
+    {sql.percent("muertos_actuales - muertos_iniciales", "muertos_iniciales", 1)} AS variacion_pct
+FROM versions opening JOIN latest USING (folio)
+WHERE opening.revision = 1 AND opening.edo BETWEEN 1 AND 32 GROUP BY 1
+"""
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that a load drops, and account for all records of each file."""
     records = read_records(spark, data_dir)
@@ -103,6 +123,19 @@ GROUP BY source_file
 """
 
 
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the load: the exact rows of each file, their union and each table built."""
+    records = read_records(spark, data_dir)
+    return audits.stage_counts(records, build_reporting_star(records, Scratch(spark)))
+
+
+ROW_COUNTS_SQL = f"""
+SELECT 'file' AS stage, source_file AS name, count(*) AS row_count FROM accident_records GROUP BY 2
+UNION ALL SELECT 'union', 'all files', count(*) FROM accident_records HAVING count(*) > 0
+UNION ALL SELECT 'table', * FROM {sql.TABLE_SIZES}
+"""
+
+
 def load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five control totals of the stored fact."""
     return audits.load_totals(read_star(spark, data_dir)[FACT])

@@ -81,6 +81,14 @@ PLACES = """(
     WHERE edo BETWEEN 1 AND 32 AND mpio IS NOT NULL)"""
 PROFILES = f"(SELECT DISTINCT sexo AS cve_sexo, edad, aliento, uso_cinturon FROM {CLEAN})"
 
+TABLE_SIZES = f"""(
+    SELECT 'dim_tiempo' AS table_name, count(*) AS n FROM {TIMES}
+    UNION ALL SELECT 'dim_lugar', count(*) FROM {PLACES}
+    UNION ALL SELECT 'dim_conductor', count(*) FROM {PROFILES}
+    UNION ALL SELECT 'dim_tipo_accidente', 12
+    UNION ALL SELECT 'dim_causa', 5
+    UNION ALL SELECT 'fact_accidente', count(*) FROM accident_records WHERE {KEPT})"""
+
 # Each folio's highest revision, if it stands and has a usable date and place.
 CURRENT_REPORTS = f"""(
     SELECT *, CASE WHEN causaacci BETWEEN 1 AND 5 THEN causaacci ELSE 5 END AS causa,

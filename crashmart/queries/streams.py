@@ -47,10 +47,8 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the records into an empty warehouse, and sum up its facts per year and state."""
     warehouse = Warehouse(spark, Scratch(spark).path("warehouse")).reset()
-    _replayed(
-        read_records(spark, data_dir).select("record_id", *CODE_COLUMNS),
-        lambda stream, folder: records.start_warehouse_build(stream, warehouse, folder),
-    )
+    history = read_records(spark, data_dir).select("record_id", *CODE_COLUMNS)
+    replay_rows(history, lambda stream: records.start_warehouse_build(stream, warehouse.location))
     return member_usage(warehouse.star())
 
 

@@ -26,12 +26,13 @@ _HOTSPOTS = (
 
 
 def start_warehouse_build(
-    records: DataFrame, warehouse: Warehouse, folder: str, every: str | None = None
+    records: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each batch of records to an existing warehouse, new members before their facts.
+    """Append each batch to the warehouse that exists in ``folder``, members before their facts.
 
     The warehouse's journal recognises a batch that comes again, so no fact is doubled.
     """
+    warehouse = Warehouse(records.sparkSession, folder)
 
     def store(batch: DataFrame, _: int) -> None:
         try:

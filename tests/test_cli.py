@@ -6,7 +6,9 @@ from crashmart.cli import main
 from crashmart.model.records import CODE_COLUMNS
 from crashmart.model.tables import FACT
 from crashmart.sources.derby import embedded_database
-from tests.support.builders import ORDINARY
+from crashmart.streaming.deliveries import read_staging
+from crashmart.streaming.feed import read_corrected_totals
+from tests.support.builders import ORDINARY, message, messages
 from tests.support.compare import sorted_rows
 from tests.support.dbf_files import accident_file
 
@@ -50,6 +52,18 @@ def test_problems_give_a_message_and_a_failing_status(warehouse, tmp_path, deliv
     assert "sk_accidente" in capsys.readouterr().err
 
 
+def test_streaming_jobs_work_off_their_inbox(spark, tmp_path, delivery):
+    (tmp_path / "files").mkdir()
+    delivery("files/2021.dbf", {}, {})
+    assert main(["stream", "files", str(tmp_path / "files"), str(tmp_path / "staged")]) == 0
+    assert read_staging(spark, str(tmp_path / "staged")).count() == 2
+
+    inbox, totals = str(tmp_path / "feed"), str(tmp_path / "totals")
+    messages(spark, message(1, condherido=2)).write.parquet(inbox)
+    assert main(["stream", "corrected-totals", inbox, totals]) == 0
+    assert sorted_rows(read_corrected_totals(spark, totals)) == [(14, 1, 1, 0, 0, 2)]
+
+
 def test_a_named_query_is_shown_and_stored(spark, sample_dir, tmp_path, capsys):
     assert main(["query", "hour_band_risk", sample_dir, "--output", str(tmp_path)]) == 0
     assert "Madrugada" in capsys.readouterr().out

@@ -4,15 +4,39 @@ import re
 
 import pytest
 
-from crashmart.queries import all_queries, dashboard, ingest, insights, loads, reports, star_tables
+from crashmart.queries import dashboard, ingest, insights, loads, reports, star_tables
 from tests.support.compare import physical_plan, sorted_rows
 
 # The queries that are one lazy plan from the stored fact to a report.
 REPORTS = [
-    query
-    for name, query in all_queries().items()
-    if query.__module__ in (reports.__name__, dashboard.__name__, insights.__name__)
-    and not re.search("publish|refresh|extract|sample|patterns|patrol|records", name)
+    reports.top_states,
+    reports.state_rate_rank,
+    reports.state_pareto,
+    reports.hour_band_risk,
+    reports.risk_hotspots,
+    reports.state_yoy,
+    dashboard.dash_by_state,
+    dashboard.dash_by_weekday,
+    dashboard.dash_cause_share,
+    dashboard.dash_weekday_card,
+    dashboard.dash_filtered_total,
+    dashboard.hourly_profile,
+    dashboard.weekday_by_year,
+    dashboard.dashboard_cube,
+    insights.fatal_share_combinations,
+    insights.hotspots_by_state,
+    insights.hotspots_lower_bound,
+    insights.hotspot_persistence,
+    insights.place_rollup,
+    insights.municipality_blackspots,
+    insights.state_adjusted_risk,
+    insights.state_period_change,
+    insights.monthly_state_trend,
+    insights.reporting_gaps,
+    insights.daily_spikes,
+    insights.driver_risk_profile,
+    insights.accident_type_severity,
+    insights.victims_by_role,
 ]
 
 

@@ -12,6 +12,7 @@ from crashmart.streaming.records import read_hotspots, start_hotspots, start_war
 from crashmart.streaming.runner import start_batches, watch_folder
 from crashmart.warehouse.current_reports import CurrentReports
 from crashmart.warehouse.journal import Journal
+from crashmart.warehouse.store import Warehouse
 from tests.support.builders import ORDINARY, message, messages, records
 from tests.support.compare import rows, sorted_rows
 from tests.support.dbf_files import accident_file
@@ -128,15 +129,12 @@ def test_hotspots_appear_when_they_reach_thirty_accidents(spark, run, folder):
     assert sorted_rows(read_hotspots(spark, folder)) == expected
 
 
-def test_a_streamed_warehouse_keeps_its_keys_through_a_stop(spark, run, warehouse):
-    def start(stream, folder):
-        return start_warehouse_build(stream, warehouse, folder)
-
-    warehouse.reset()
-    run(start, records(spark, {"mpio": 9}))
+def test_a_streamed_warehouse_keeps_its_keys_through_a_stop(spark, run, folder):
+    warehouse = Warehouse(spark, folder).reset()
+    run(start_warehouse_build, records(spark, {"mpio": 9}))
     with stopped_at(Journal, "advance"):
-        run(start, records(spark, {"mpio": 9}, {"mpio": 3}, first_id=2))
-    run(start, records(spark, {"mpio": 1}, first_id=4))
+        run(start_warehouse_build, records(spark, {"mpio": 9}, {"mpio": 3}, first_id=2))
+    run(start_warehouse_build, records(spark, {"mpio": 1}, first_id=4))
     star = warehouse.star()
     assert sorted_rows(star[PLACE], "sk_lugar", "cve_mpio") == [(1, 9), (2, 3), (3, 1)]
     assert sorted_rows(star.facts("sk_accidente", "cve_mpio")) == [(1, 9), (2, 9), (3, 3), (4, 1)]
