@@ -12,6 +12,7 @@ from crashmart.functions.dates import real_date
 from crashmart.functions.expressions import named
 from crashmart.functions.labels import hour_band
 from crashmart.model.tables import DIMENSIONS, DRIVER, FACT, TABLES, TIME, Table
+from crashmart.operators.joins import join_lookup
 
 ACCIDENT_COUNTS = {"total_accidentes": "count(*)", "accidentes_fatales": "count_if(es_fatal)"}
 SUMMED_COUNTS = {name: f"sum({name})" for name in ACCIDENT_COUNTS}
@@ -79,19 +80,16 @@ class Star:
 
         Only the dimensions that hold one of them are joined. A fact without a member in such a
         dimension drops out, or gets nulls if ``keep_unmatched`` is set.
-
-        There is no broadcast hint on purpose. Spark broadcasts a dimension whose stored size is
-        under its threshold, and otherwise shuffles it and splits the partitions of hot keys.
         """
         wanted: dict[Table, dict[str, str]] = {}
         for name in attributes:
             table = owner_of(name)
             wanted.setdefault(table, {})[name] = ATTRIBUTES[table][name]
-        rows = self[FACT]
+        rows, how = self[FACT], "left" if keep_unmatched else "inner"
         for table in DIMENSIONS:
             if table in wanted:
                 members = self[table].select(table.key, *named(**wanted[table]))
-                rows = rows.join(members, table.key, "left" if keep_unmatched else "inner")
+                rows = join_lookup(rows, members, [table.key], how, spread_by=FACT.key)
         return rows.select(*named(**{name: name for name in attributes} | wanted.get(FACT, {})))
 
     def tally(

@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashmart.functions.expressions import named
+from crashmart.operators.joins import join_lookup
 
 
 def lookup_key(
-    rows: DataFrame, members: DataFrame, key: str, on: Mapping[str, str], nullable: Collection[str]
+    rows: DataFrame,
+    members: DataFrame,
+    key: str,
+    on: Mapping[str, str],
+    nullable: Collection[str],
+    spread_by: str,
 ) -> DataFrame:
     """Add the ``key`` of each row's member, or null if it has none.
 
@@ -23,7 +29,8 @@ def lookup_key(
         f"({value}) {'<=>' if column in nullable else '='} _{column}"
         for column, value in on.items()
     )
-    return rows.join(candidates, F.expr(matches), "left").drop(*(f"_{column}" for column in on))
+    joined = join_lookup(rows, candidates, F.expr(matches), "left", spread_by)
+    return joined.drop(*(f"_{column}" for column in on))
 
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:

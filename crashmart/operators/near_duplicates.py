@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from crashmart.functions.expressions import named
 from crashmart.operators.components import connected_components
+from crashmart.operators.joins import join_lookup
 from crashmart.runtime.scratch import Scratch
 
 ROWS_PER_BUCKET = 50_000
@@ -48,11 +49,13 @@ def near_duplicate_groups(
 
     sizes = rows.groupBy("_bucket").count()
     hot = scratch.keep(sizes.where(f"count > {max_bucket_rows}").select("_bucket"))
-    groups = _solve_in_tasks(rows.join(hot, "_bucket", "left_anti"), identity, equal, similar)
     if hot.isEmpty():
-        return groups
-    hot_rows = rows.join(hot, "_bucket", "left_semi")
-    return groups.unionByName(_solve_by_joins(hot_rows, identity, equal, similar, scratch))
+        return _solve_in_tasks(rows, identity, equal, similar)
+    ordinary = join_lookup(rows, hot, ["_bucket"], "left_anti", spread_by=identity)
+    crowded = join_lookup(rows, hot, ["_bucket"], "left_semi", spread_by=identity)
+    return _solve_in_tasks(ordinary, identity, equal, similar).unionByName(
+        _solve_by_joins(crowded, identity, equal, similar, scratch)
+    )
 
 
 def _solve_in_tasks(
@@ -84,17 +87,20 @@ def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _roots(equal: list[np.ndarray], similar: list[np.ndarray]) -> np.ndarray:
     """For each row, the index of the first row of its group."""
     index = np.arange(len(similar[0]))
+    # With one field hidden, a row looks like the columns before that field and those after it.
     nothing = np.zeros_like(index)
     before = list(accumulate([nothing, *equal, *similar[:-1]], _pair))[len(equal) :]
     after = list(accumulate([nothing, *similar[:0:-1]], _pair))[::-1]
 
     links = []
     for look in map(_pair, before, after):
+        # Codes count up in order of appearance, so a new highest one marks a look's first row.
         first_rows = np.flatnonzero(np.diff(np.maximum.accumulate(look), prepend=-1))
         first = first_rows[look]
         links.append(np.stack([index, first])[:, first != index])
     ends = np.concatenate(links, axis=1)
 
+    # Hang each link's higher root under its lower one, and flatten the trees, until links agree.
     root = index.copy()
     while (root[ends[0]] != root[ends[1]]).any():
         np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
@@ -106,7 +112,13 @@ def _roots(equal: list[np.ndarray], similar: list[np.ndarray]) -> np.ndarray:
 def _solve_by_joins(
     rows: DataFrame, identity: str, equal: Sequence[str], similar: Sequence[str], scratch: Scratch
 ) -> DataFrame:
-    def look(hidden: str | None = None) -> str:
+    """Reduce exact copies to one node per profile, link the nodes, and label the rows again."""
+
+    def shuffled(side: DataFrame) -> DataFrame:
+        # Profiles compress so well that their stored size says little about a broadcast's.
+        return scratch.keep(side).hint("merge")
+
+    def look(hidden: str) -> str:
         shown = ("int(NULL)" if c == hidden else f"_profile.{c}" for c in (*equal, *similar))
         return f"array({', '.join(shown)})"
 
@@ -118,7 +130,7 @@ def _solve_by_joins(
         "node AS high", f"posexplode(array({', '.join(map(look, similar))})) AS (hidden, look)"
     )
     shared = looks.groupBy("hidden", "look").agg(*named(low="min(high)", nodes="count(*)"))
-    edges = looks.join(scratch.keep(shared.where("nodes > 1")), ["hidden", "look"])
+    edges = looks.join(shuffled(shared.where("nodes > 1")), ["hidden", "look"])
 
     grouped = scratch.keep(
         profiles.join(connected_components(edges, scratch), "node", "left").selectExpr(
@@ -126,5 +138,5 @@ def _solve_by_joins(
         )
     )
     sizes = grouped.groupBy("group_id").agg(*named(group_size="sum(copies)"))
-    members = scratch.keep(grouped.join(scratch.keep(sizes.where("group_size > 1")), "group_id"))
+    members = shuffled(grouped.join(scratch.keep(sizes.where("group_size > 1")), "group_id"))
     return profiled.join(members, "_profile").select(identity, "group_id", "group_size")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashmart.functions.expressions import named, ordering
+from crashmart.operators.joins import estimated_bytes, fits_broadcast
 from crashmart.operators.ranking import over
 from crashmart.runtime.scratch import Scratch
 
@@ -17,10 +18,6 @@ ONE_TASK_BYTES = 4 << 20
 BLOCK_BITS = 13
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def with_running_total(
     rows: DataFrame,
     order: Sequence[str],
@@ -35,7 +32,7 @@ def with_running_total(
     and only the ranges' totals, one per shuffle partition, meet in one task.
     """
     frame = f"ORDER BY {', '.join(f'{c} NULLS LAST' for c in order)} ROWS UNBOUNDED PRECEDING"
-    if _estimated_bytes(rows) <= one_task_bytes:
+    if estimated_bytes(rows) <= one_task_bytes:
         return rows.coalesce(1).selectExpr("*", f"sum({weight}) OVER ({frame}) AS {name}")
 
     ranges = scratch.keep(
@@ -105,7 +102,10 @@ class LoadOrder:
         """Tell the counted rows where their block starts. Rows of other blocks drop out."""
         block = block_of(self.order)
         in_blocks = rows.selectExpr("*", f"{block['_block']} AS _block")
-        return in_blocks.join(self.blocks.drop("_end"), list(block))
+        starts = self.blocks.drop("_end")
+        # Blocks are never hot, and a shuffle by block is the one that numbering needs anyway.
+        strategy = "broadcast" if fits_broadcast(starts) else "merge"
+        return in_blocks.join(starts.hint(strategy), list(block))
 
     def number(self, located: DataFrame, name: str, after: int = 0) -> DataFrame:
         """Add the numbers, where the first of all rows gets ``after + 1``."""

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from crashmart.functions.expressions import named
+from crashmart.operators.joins import join_lookup
 from crashmart.operators.ranking import over
 from crashmart.runtime.scratch import Scratch
 
@@ -50,7 +51,7 @@ def stratified_sample(
     )
     rivals = over([*strata, "if(_band < _cut, _ticket, NULL)"], f"_ticket, {identity}")
     return (
-        drawn.join(cuts, list(strata))
+        join_lookup(drawn, cuts, strata, "inner", spread_by=identity)
         .where("_band <= _cut")
         .selectExpr("*", f"row_number() {rivals} AS _place")
         .where("_band < _cut OR _place <= _quota - _below")

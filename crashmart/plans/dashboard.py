@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from crashmart.functions.expressions import Scalar, inline_rows, literal, named
 from crashmart.model.star import ACCIDENT_COUNTS, ATTRIBUTES, Star, Tallies, owner_of
 from crashmart.model.tables import DIMENSIONS, FACT, Table
+from crashmart.operators.joins import join_lookup
 from crashmart.operators.ranking import rank_by, share_of_total
 from crashmart.operators.sampling import stratified_sample
 from crashmart.plans.reports import fatal_counts, with_rate
@@ -87,7 +88,7 @@ def filtered_totals(star: Star, selections: Mapping[str, Selection]) -> DataFram
                 tests[name].append(f"{table.name}_{number}")
         if flags:
             members = star[table].select(table.key, *named(**flags)).where(" OR ".join(flags))
-            facts = facts.join(members, table.key, "left")
+            facts = join_lookup(facts, members, [table.key], "left", spread_by=FACT.key)
     return facts.selectExpr(
         inline_rows(
             {

@@ -8,6 +8,7 @@ from crashmart.functions.codes import IS_KEPT
 from crashmart.functions.expressions import named
 from crashmart.functions.victims import DEATHS
 from crashmart.model.records import DATA_COLUMNS
+from crashmart.operators.joins import join_lookup
 from crashmart.operators.near_duplicates import near_duplicate_groups
 from crashmart.runtime.scratch import Scratch
 
@@ -24,7 +25,7 @@ def identical_records(records: DataFrame, scratch: Scratch) -> DataFrame:
     hashed = records.selectExpr("*", f"xxhash64({', '.join(DATA_COLUMNS)}) AS digest")
     repeated = scratch.keep(hashed.groupBy("digest").count().where("count > 1").select("digest"))
     per_file = (
-        hashed.join(repeated, "digest", "left_semi")
+        join_lookup(hashed, repeated, ["digest"], "left_semi", spread_by="record_id")
         .groupBy(*DATA_COLUMNS, "source_file")
         .agg(*named(lowest="min(record_id)", highest="max(record_id)", rows="count(*)"))
     )

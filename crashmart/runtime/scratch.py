@@ -48,8 +48,8 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and continue from the stored copy.
 
-        The copy outlives lost executors, and it has a measured size: Spark broadcasts it in a
-        join if it is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it if not.
+        The copy outlives lost executors, and it has a measured size, by which joins can decide
+        whether to broadcast it.
         """
         path = self.path("table")
         rows.write.parquet(path)

@@ -25,12 +25,17 @@ Job = Callable[[DataFrame], StreamingQuery]
 
 def replay_rows(rows: DataFrame, job: Job, waves: int = WAVES) -> None:
     """Stream all rows of a table through a job."""
-    with Scratch(rows.sparkSession) as scratch:
+    spark = rows.sparkSession
+    # Adaptive execution can't merge state partitions, and each costs a commit in every batch.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with Scratch(spark) as scratch:
         waiting, inbox = scratch.path("waiting"), scratch.path("inbox")
         in_waves = rows.selectExpr("*", f"floor(rand(0) * {waves}) AS wave")
         in_waves.write.partitionBy("wave").parquet(waiting)
         for _ in _land(scratch, waiting, inbox, waves):
-            job(watch_folder(scratch.spark, inbox, rows.schema)).awaitTermination()
+            with default_settings(spark, one_per_core):
+                query = job(watch_folder(spark, inbox, rows.schema))
+            query.awaitTermination()
 
 
 def replay_deliveries(archive: DataFrame, job: Job, waves: int = WAVES) -> None:

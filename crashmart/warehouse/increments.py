@@ -14,6 +14,7 @@ from crashmart.functions.expressions import named
 from crashmart.model.records import CODE_COLUMNS
 from crashmart.model.tables import DIMENSIONS, FACT, PLACE, TABLES, Table
 from crashmart.operators.constraints import breaks_a_rule, require_valid_values
+from crashmart.operators.joins import join_lookup
 from crashmart.operators.unions import union_all, with_numbers
 from crashmart.plans.dimensions import key_members, natural_keys
 from crashmart.plans.facts import RECORD_ORDER
@@ -74,9 +75,9 @@ def reload_year(
         )
         if not states:
             return []
-        places = warehouse.read(PLACE).where(F.col("cve_edo").isin(states))
+        places = warehouse.read(PLACE).where(F.col("cve_edo").isin(states)).select(PLACE.key)
         of_year = warehouse.read(FACT).where(f"{YEAR} = {year}")
-        remaining = of_year.join(places, PLACE.key, "left_anti")
+        remaining = join_lookup(of_year, places, [PLACE.key], "left_anti", spread_by=FACT.key)
 
         entry = warehouse.journal.start(REVISION, increment.batch.name)
         reissued = increment.batch.facts(increment.store_members(), increment.highest[FACT.key])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crashmart.model.tables import DIMENSIONS, FACT, TABLES, Table
 from crashmart.operators.constraints import value_rules
+from crashmart.operators.joins import join_lookup
 from crashmart.runtime.concurrency import run_together
 from crashmart.runtime.scratch import Scratch
 from crashmart.sources.inline import inline_table
@@ -50,14 +51,15 @@ def _judge(warehouse: Warehouse, table: Table, rows: DataFrame, scratch: Scratch
         for check, outcome in _VALUE_OUTCOMES.items()
     } | {"duplicate_key": [], "orphan": []}
 
-    checked = rows
+    checked, whole_row = rows, ", ".join(rows.columns)
     for column in (table.key, *table.unique_codes):
         taken = _taken_values(warehouse.read(table), rows, column, scratch)
-        checked = checked.join(taken.selectExpr(column, f"true AS taken_{column}"), column, "left")
+        flagged = taken.selectExpr(column, f"true AS taken_{column}")
+        checked = join_lookup(checked, flagged, [column], "left", spread_by=whole_row)
         faults["duplicate_key"].append(f"taken_{column}")
     for dimension in DIMENSIONS if table is FACT else ():
         members = warehouse.read(dimension).selectExpr(dimension.key, f"true AS {dimension.name}")
-        checked = checked.join(members, dimension.key, "left")
+        checked = join_lookup(checked, members, [dimension.key], "left", spread_by=whole_row)
         faults["orphan"].append(f"{dimension.name} IS NULL")
 
     cases = " ".join(

@@ -8,6 +8,7 @@ from itertools import accumulate, combinations, product
 import pytest
 
 from crashmart.operators.components import connected_components
+from crashmart.operators.joins import join_lookup
 from crashmart.operators.lookups import lookup_key, newest_per_key
 from crashmart.operators.near_duplicates import near_duplicate_groups
 from crashmart.operators.numbering import LoadOrder, with_running_total
@@ -78,11 +79,29 @@ def test_load_order_is_dense_across_gaps_and_files(spark, scratch, configure, br
     assert set(expected[1:6_000]) <= part < set(expected[1:8_000])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = spark.range(300).selectExpr("nullif(greatest(id - 200, 0), 7) AS key", "id")
+    lookup = spark.range(0, 200, 2).selectExpr("id AS key", "-id AS value")
+    found = join_lookup(table, lookup, ["key"], how, spread_by="id")
+    assert sorted_rows(found) == sorted_rows(table.join(lookup, "key", how))
+
+
+def test_a_hot_key_is_spread_over_tasks_without_adaptive_execution(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    table = spark.range(8_000).selectExpr("id", "id DIV 10000 AS key")
+    joined = join_lookup(table, spark.range(5).toDF("key"), ["key"], "inner", spread_by="id")
+    per_task = Counter(rows(joined.selectExpr("spark_partition_id()")))
+    assert max(per_task.values()) < 8_000 / 3
+
+
 def test_lookup_matches_null_to_null_and_never_adds_rows(spark):
     members = inline_table(spark, [(1, None, 0), (2, 0, None), (3, 0, 0)], "key INT, a INT, b INT")
     pairs = [(None, 0), (0, None), (0, 0), (0, 0), (None, None)]
     table = inline_table(spark, pairs, "a INT, y INT")
-    found = lookup_key(table, members, "key", {"a": "a", "b": "y"}, nullable=["a", "b"])
+    found = lookup_key(table, members, "key", {"a": "a", "b": "y"}, ["a", "b"], spread_by="a")
     assert sorted_rows(found) == [(0, 0, 3), (0, 0, 3), (0, None, 2), (None, 0, 1), (None,) * 3]
 
 
