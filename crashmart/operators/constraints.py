@@ -125,8 +125,9 @@ def key_summary(tables: Mapping[Table, DataFrame], with_foreign_keys: bool = Tru
     keys = [table.key for table in tables]
 
     def mentions(own: int, table: Table) -> DataFrame:
-        named_keys = set(table.columns) if with_foreign_keys else {table.key}
-        values = ", ".join(key if key in named_keys else "NULL" for key in keys)
+        if not with_foreign_keys or set(keys).isdisjoint(table.columns[1:]):
+            return tables[table].select(*named(rule=str(own), value=table.key, own="true"))
+        values = ", ".join(key if key in table.columns else "NULL" for key in keys)
         cells = tables[table].selectExpr(f"posexplode(array({values})) AS (rule, value)")
         return cells.selectExpr("rule", "value", f"rule = {own} AS own")
 

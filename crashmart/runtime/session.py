@@ -7,14 +7,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.app.name": "crashmart",
+    "spark.ui.enabled": "false",
+    # A load has more stages than the default cache holds, so each batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session without a web page, leaving all sizing to the cluster's configuration.
 
     No job depends on a setting made here, so any other session works as well.
     """
-    builder = SparkSession.builder.appName("crashmart").config("spark.ui.enabled", "false")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return SparkSession.builder.config(map=_SETTINGS | dict(settings or {})).getOrCreate()
 
 
 @contextmanager

@@ -18,7 +18,7 @@ from crashmart.runtime.scratch import Scratch
 from crashmart.streaming.runner import start_batches
 from crashmart.streaming.sightings import first_seen_now, first_sightings, stamped
 from crashmart.streaming.snapshots import Snapshots
-from crashmart.warehouse.current_reports import CurrentReports
+from crashmart.warehouse.current_reports import FOLIOS_PER_SHARD, CurrentReports
 
 _DAILY = "edo INT, fecha DATE, total_accidentes BIGINT, accidentes_fatales BIGINT, tardios BIGINT"
 _WEEKLY = "edo INT, desde DATE, folios_fatales BIGINT, municipios BIGINT"
@@ -126,7 +126,10 @@ def read_fatal_escalations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_corrected_totals(
-    messages: DataFrame, folder: str, every: str | None = None
+    messages: DataFrame,
+    folder: str,
+    every: str | None = None,
+    folios_per_shard: int = FOLIOS_PER_SHARD,
 ) -> StreamingQuery:
     """Keep totals per state and cause, taking back what a superseded version had added.
 
@@ -134,7 +137,8 @@ def start_corrected_totals(
     again, it either finds its totals stored, or still finds the versions that it must take back.
     """
     spark = messages.sparkSession
-    snapshots, current = Snapshots(spark, folder, _TOTALS), CurrentReports(spark, folder)
+    snapshots = Snapshots(spark, folder, _TOTALS)
+    current = CurrentReports(spark, folder, folios_per_shard)
 
     def store(batch_versions: DataFrame, batch: int) -> None:
         with Scratch(spark) as scratch:

@@ -14,6 +14,11 @@ from crashmart.runtime.concurrency import run_together
 from crashmart.runtime.scratch import Scratch
 
 SHARDS = 256
+FOLIOS_PER_SHARD = 100_000
+
+# A task writes a file to every partition that it has rows for. Beyond this many, regroup first.
+_FILES_PER_TASK = 8
+_LAYOUT = "_folios_per_shard"
 
 
 class CurrentReports:
@@ -21,14 +26,18 @@ class CurrentReports:
 
     Runs of ``folios_per_shard`` consecutive folios share a partition, and a merge rewrites only
     the partitions that it touches. Corrections mostly concern recent folios, so with runs of
-    about a week's reports the old ones are left alone. The setting is fixed for a table's life.
+    about a week's reports the old ones are left alone. An existing table keeps its own runs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, folios_per_shard: int = 100_000) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, folios_per_shard: int = FOLIOS_PER_SHARD
+    ) -> None:
         self._spark = spark
         self._path = f"{folder}/current_reports"
-        self._shard = f"int(pmod(folio DIV {folios_per_shard}, {SHARDS}))"
-        files.make_folder(spark, self._path)
+        if not files.exists(spark, f"{self._path}/{_LAYOUT}"):
+            files.create_text(spark, self._path, _LAYOUT, str(folios_per_shard))
+        run = int(files.read_text(spark, f"{self._path}/{_LAYOUT}"))
+        self._shard = f"int(pmod(folio DIV {run}, {SHARDS}))"
 
     def shards_of(self, rows: DataFrame) -> list[int]:
         """The partitions in which the folios of ``rows`` belong."""
@@ -51,10 +60,13 @@ class CurrentReports:
         The highest revision wins, so batches may come in any order and more than once. A caller
         that knows ``shards_of(incoming)`` already can pass them.
         """
-        touched = self.read(self.shards_of(incoming) if shards is None else shards)
-        merged = newest_per_key(touched.unionByName(incoming), ["folio"], "revision")
-        writer = merged.select("*", *named(shard=self._shard)).write.partitionBy("shard")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
+        shards = self.shards_of(incoming) if shards is None else shards
+        merged = newest_per_key(self.read(shards).unionByName(incoming), ["folio"], "revision")
+        merged = merged.select("*", *named(shard=self._shard))
+        if len(shards) > _FILES_PER_TASK:
+            merged = merged.hint("rebalance", "shard")
+        writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("shard").parquet(self._path)
 
     def merge_by_month(self, messages: DataFrame) -> None:
         """Work off a backlog of messages, one batch per calendar month in which they were sent."""
