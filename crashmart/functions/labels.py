@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from crashmart.functions.codes import in_range_or
 from crashmart.functions.expressions import array_of
 
+# The labels of the day's four six-hour bands, from midnight on.
+HOUR_BANDS = ("Madrugada", "Mañana", "Tarde", "Noche")
+# The labels of a count that fell, stayed or rose.
+TRENDS = ("Mejoró", "Sin cambio", "Empeoró")
+
 
 def catalog_label(code: str, labels: Sequence[str]) -> str:
     """The label of a code that counts from 1; null if the catalog has none."""
@@ -23,11 +28,9 @@ def zone_type(urban: str = "urbana", suburban: str = "suburbana") -> str:
 
 def hour_band(hour: str = "hora") -> str:
     """The six-hour band of the day. The unknown hour 99 counts as night."""
-    bands = array_of(("Madrugada", "Mañana", "Tarde", "Noche"))
-    return f"get({bands}, int({in_range_or(hour, 0, 23, 23)} DIV 6))"
+    return f"get({array_of(HOUR_BANDS)}, int({in_range_or(hour, 0, 23, 23)} DIV 6))"
 
 
 def trend(change: str) -> str:
     """Whether a change in a count of accidents is for the better; a dash if it is null."""
-    by_sign = array_of(("Mejoró", "Sin cambio", "Empeoró"))
-    return f"coalesce(get({by_sign}, int(sign({change})) + 1), '—')"
+    return f"coalesce(get({array_of(TRENDS)}, int(sign({change})) + 1), '—')"

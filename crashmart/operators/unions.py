@@ -19,8 +19,9 @@ def with_numbers(rows: DataFrame, numbers: Collection[str]) -> DataFrame:
     """Make ``numbers`` 32-bit integer columns, whether they are text, fractional or absent.
 
     Fractions are dropped. A value that can't be read becomes null instead of failing the job.
+    All column names become lower case.
     """
-    types = dict(rows.dtypes)
+    types = {name.lower(): data_type for name, data_type in rows.dtypes}
     columns = {name: f"`{name}`" for name in types}
     for name in numbers:
         if name not in types:

@@ -114,7 +114,7 @@ def test_newest_version_wins_even_where_it_is_null(spark):
 def test_union_aligns_columns_of_any_order_presence_and_type(spark):
     tables = [
         inline_table(spark, [(1, 2), (1, 2)], "a INT, b INT"),
-        inline_table(spark, [("x", 23.9)], "b STRING, a DOUBLE"),
+        inline_table(spark, [("x", 23.9)], "B STRING, A DOUBLE"),
         inline_table(spark, [(2**40,)], "a BIGINT"),
     ]
     united = union_all(with_numbers(table, ["a", "b"]) for table in tables)
