@@ -1,4 +1,4 @@
-"""Who gets hurt, and what about the driver or the accident makes it worse."""
+"""Who gets hurt, and which human factors and kinds of accident make it worse."""
 
 from __future__ import annotations
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from secrets import randbits
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from crashmart.model.records import MESSAGE_SCHEMA, RECORD_SCHEMA
 from crashmart.model.star import Star
@@ -60,9 +61,7 @@ def read_staged(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
     }
 
 
-def publish(
-    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
-) -> DataFrame:
+def publish(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the dataset ``name`` below ``folder``, in place of an earlier one, and read it back.
 
     Nothing else in ``folder`` is touched.
@@ -71,3 +70,13 @@ def publish(
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def append_files(writer: DataFrameWriter, path: str) -> None:
+    """Add files to a dataset, without those that a killed job left waiting for its commit.
+
+    Hadoop commits everything in the waiting folder of an attempt number, which by default is the
+    same for all jobs.
+    """
+    own_attempt = writer.option("mapreduce.job.application.attempt.id", randbits(31))
+    own_attempt.mode("append").parquet(path)

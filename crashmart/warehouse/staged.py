@@ -13,6 +13,7 @@ from crashmart.operators.joins import join_lookup
 from crashmart.runtime.concurrency import run_together
 from crashmart.runtime.scratch import Scratch
 from crashmart.sources.inline import inline_table
+from crashmart.sources.parquet import append_files
 from crashmart.warehouse.journal import APPEND
 from crashmart.warehouse.store import Warehouse
 
@@ -84,6 +85,6 @@ def _store(warehouse: Warehouse, table: Table, judged: DataFrame) -> list[tuple[
         warehouse.spark,
         judged.groupBy("outcome").count().collect,
         lambda: warehouse.append(table, accepted),
-        lambda: refused.write.mode("append").parquet(f"{warehouse.quarantine}/{table.name}"),
+        lambda: append_files(refused.write, f"{warehouse.quarantine}/{table.name}"),
     )
     return counts
