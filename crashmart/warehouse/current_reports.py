@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashmart.functions.expressions import array_of, named
 from crashmart.operators.lookups import newest_per_key
@@ -18,15 +21,25 @@ FOLIOS_PER_SHARD = 100_000
 
 # A task writes a file to every partition that it has rows for. Beyond this many, regroup first.
 _FILES_PER_TASK = 8
-_LAYOUT = "_folios_per_shard"
+
+
+class _State(NamedTuple):
+    """The table after some merges. Shard ``n`` is live in partition ``2n`` or ``2n + 1``."""
+
+    merges: int
+    folios_per_shard: int
+    live: list[int]
 
 
 class CurrentReports:
     """One row per folio. Withdrawn reports stay, so a late older version can't bring them back.
 
-    Runs of ``folios_per_shard`` consecutive folios share a partition, and a merge rewrites only
-    the partitions that it touches. Corrections mostly concern recent folios, so with runs of
-    about a week's reports the old ones are left alone. An existing table keeps its own runs.
+    Runs of ``folios_per_shard`` consecutive folios share a shard, and a merge rewrites only the
+    shards that it touches. Corrections mostly concern recent folios, so with runs of about a
+    week's reports the old ones are left alone. An existing table keeps its own runs.
+
+    Each shard alternates between two partitions, and a merge counts once it has noted which are
+    live. Wherever it stops, the table is as it was before.
     """
 
     def __init__(
@@ -34,21 +47,27 @@ class CurrentReports:
     ) -> None:
         self._spark = spark
         self._path = f"{folder}/current_reports"
-        if not files.exists(spark, f"{self._path}/{_LAYOUT}"):
-            files.create_text(spark, self._path, _LAYOUT, str(folios_per_shard))
-        run = int(files.read_text(spark, f"{self._path}/{_LAYOUT}"))
-        self._shard = f"int(pmod(folio DIV {run}, {SHARDS}))"
+        self._empty = _State(0, folios_per_shard, [])
+        self._shard = f"int(pmod(folio DIV {self._state().folios_per_shard}, {SHARDS}))"
+        files.make_folder(spark, self._path)
+
+    def _state(self) -> _State:
+        name = files.last_match(self._spark, f"{self._path}/_merge-*.json")
+        if name is None:
+            return self._empty
+        return _State(**json.loads(files.read_text(self._spark, f"{self._path}/{name}")))
+
+    def _partitions(self, numbers: list[int]) -> DataFrame:
+        rows = self._spark.read.schema(f"{VERSION_SCHEMA}, part INT").parquet(self._path)
+        return rows.where(f"array_contains({array_of(numbers)}, part)").drop("part")
 
     def shards_of(self, rows: DataFrame) -> list[int]:
-        """The partitions in which the folios of ``rows`` belong."""
+        """The shards in which the folios of ``rows`` belong."""
         return [row[0] for row in rows.selectExpr(self._shard).distinct().collect()]
 
-    def read(self, shards: Collection[int] | None = None) -> DataFrame:
-        """The current versions, of all folios or of some partitions."""
-        rows = self._spark.read.schema(f"{VERSION_SCHEMA}, shard INT").parquet(self._path)
-        if shards is not None:
-            rows = rows.where(f"array_contains({array_of(shards)}, shard)")
-        return rows.drop("shard")
+    def read(self, shards: Collection[int] = range(SHARDS)) -> DataFrame:
+        """The current versions, of all folios or of some shards."""
+        return self._partitions([part for part in self._state().live if part // 2 in shards])
 
     def accidents(self) -> DataFrame:
         """The reports that stand, and that have a usable date and place."""
@@ -60,13 +79,22 @@ class CurrentReports:
         The highest revision wins, so batches may come in any order and more than once. A caller
         that knows ``shards_of(incoming)`` already can pass them.
         """
+        state = self._state()
         shards = self.shards_of(incoming) if shards is None else shards
-        merged = newest_per_key(self.read(shards).unionByName(incoming), ["folio"], "revision")
-        merged = merged.select("*", *named(shard=self._shard))
-        if len(shards) > _FILES_PER_TASK:
-            merged = merged.hint("rebalance", "shard")
+        old = [part for part in state.live if part // 2 in shards]
+        new = [2 * shard + (2 * shard in old) for shard in shards]
+
+        merged = newest_per_key(self._partitions(old).unionByName(incoming), ["folio"], "revision")
+        odd = f"array_contains({array_of(new)}, 2 * {self._shard} + 1)"
+        merged = merged.withColumn("part", F.expr(f"2 * {self._shard} + int({odd})"))
+        if len(new) > _FILES_PER_TASK:
+            merged = merged.hint("rebalance", "part")
         writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("shard").parquet(self._path)
+        writer.partitionBy("part").parquet(self._path)
+
+        state = state._replace(merges=state.merges + 1, live=sorted({*state.live, *new} - {*old}))
+        name = f"_merge-{state.merges:010d}.json"
+        files.create_text(self._spark, self._path, name, json.dumps(state._asdict()))
 
     def merge_by_month(self, messages: DataFrame) -> None:
         """Work off a backlog of messages, one batch per calendar month in which they were sent."""
