@@ -116,43 +116,47 @@ def orphan_keys(rows: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataF
     return _with_every_rule(per_value, len(keys)).groupBy("rule").agg(*figures).drop("rule")
 
 
-def key_summary(tables: Mapping[Table, DataFrame], with_foreign_keys: bool = True) -> DataFrame:
-    """Per table: its rows, distinct keys and highest key, and the keys that others miss in it.
+def _key_words(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """Each table's keys as bits of 64-bit words: those it holds, and those that any row mentions.
 
-    Keys travel as bits of 64-bit words. For dense keys that is a 64th of the shuffle that
-    grouping by key would need, which makes this cheap enough to follow every load.
+    For dense keys that is a 64th of the shuffle that grouping by key would need, which makes it
+    cheap enough to follow every load.
     """
     keys = [table.key for table in tables]
 
-    def mentions(own: int, table: Table) -> DataFrame:
-        if not with_foreign_keys or set(keys).isdisjoint(table.columns[1:]):
-            return tables[table].select(*named(rule=str(own), value=table.key, own="true"))
-        values = ", ".join(key if key in table.columns else "NULL" for key in keys)
-        cells = tables[table].selectExpr(f"posexplode(array({values})) AS (rule, value)")
+    def mentions(own: int, rows: DataFrame) -> DataFrame:
+        present = set(rows.columns).intersection(keys)
+        if len(present) == 1:
+            return rows.select(*named(rule=str(own), value=keys[own], own="true"))
+        values = ", ".join(key if key in present else "NULL" for key in keys)
+        cells = rows.selectExpr(f"posexplode(array({values})) AS (rule, value)")
         return cells.selectExpr("rule", "value", f"rule = {own} AS own")
 
     bit = "shiftleft(1L, int(value & 63))"
-    words = (
-        union_all(mentions(number, table) for number, table in enumerate(tables))
+    figures = named(
+        count="count_if(own)",
+        highest="max(if(own, value, NULL))",
+        held=f"bit_or(if(own, {bit}, 0L))",
+        mentioned=f"bit_or({bit})",
+    )
+    return (
+        union_all(mentions(number, rows) for number, rows in enumerate(tables.values()))
         .where("value IS NOT NULL")
         .groupBy("rule", *named(word="shiftright(value, 6)"))
-        .agg(
-            *named(
-                count="count_if(own)",
-                highest="max(if(own, value, NULL))",
-                held=f"bit_or(if(own, {bit}, 0L))",
-                mentioned=f"bit_or({bit})",
-            )
-        )
+        .agg(*figures)
     )
+
+
+def key_summary(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """Each table's rows, distinct keys and highest key. They agree if keys run from 1 on."""
+    words = _key_words({table: rows.select(table.key) for table, rows in tables.items()})
     figures = named(
         table_name=f"{array_of(table.name for table in tables)}[rule]",
         row_count="sum(count)",
         distinct_keys="coalesce(sum(bit_count(held)), 0)",
         max_key="coalesce(max(highest), 0)",
-        missing_keys="coalesce(sum(bit_count(mentioned ^ held)), 0)",
     )
-    return _with_every_rule(words, len(keys)).groupBy("rule").agg(*figures).drop("rule")
+    return _with_every_rule(words, len(tables)).groupBy("rule").agg(*figures).drop("rule")
 
 
 def _stop_on(findings: DataFrame, problem: str) -> None:
@@ -169,5 +173,10 @@ def require_valid_values(tables: Mapping[Table, DataFrame]) -> None:
 
 def require_sound_keys(tables: Mapping[Table, DataFrame]) -> None:
     """Stop the job if a primary key repeats, or a foreign key has no member."""
-    unsound = key_summary(tables).where("distinct_keys < row_count OR missing_keys > 0")
-    _stop_on(unsound, "keys repeat or have no member")
+    unsound = _key_words(tables).where("count > bit_count(held) OR mentioned != held")
+    figures = named(
+        table_name=f"{array_of(table.name for table in tables)}[rule]",
+        surplus_rows="sum(count - bit_count(held))",
+        missing_keys="sum(bit_count(mentioned ^ held))",
+    )
+    _stop_on(unsound.groupBy("rule").agg(*figures).drop("rule"), "keys repeat or have no member")

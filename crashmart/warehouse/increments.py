@@ -47,9 +47,7 @@ def append_records(
             return dict.fromkeys(TABLES, Intake())
 
         last = journal.last()
-        resumed = last is not None and (last.job, last.batch) == (APPEND, increment.batch.name)
-        if resumed:
-            increment.highest[FACT.key] = last.highest_keys[FACT.key]
+        resumed = last is not None and not last.finished
         entry = journal.start(APPEND, increment.batch.name, increment.highest)
         members = increment.store_members()
         increment.batch.store_facts(warehouse, members, increment.highest[FACT.key], resumed)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from crashmart.operators import numbering
 from crashmart.queries import dashboard, ingest, insights, loads, reports, star_tables
 from tests.support.compare import physical_plan, sorted_rows
 
@@ -86,7 +87,9 @@ def test_cleaning_needs_neither_a_shuffle_nor_python(spark, sample_dir, query):
     assert not re.search("Exchange|Python", physical_plan(query(spark, sample_dir)))
 
 
-def test_facts_are_shuffled_once_and_never_into_one_task(spark, sample_dir):
+@pytest.mark.parametrize("few_blocks", [True, False])
+def test_facts_are_shuffled_once_and_by_block(spark, sample_dir, monkeypatch, few_blocks):
+    monkeypatch.setattr(numbering, "fits_broadcast", lambda _: few_blocks)
     plan = physical_plan(star_tables.fact_accident(spark, sample_dir))
     (shuffle,) = [node for node in ancestors(plan, "accident_records") if "Exchange" in node]
     assert "hashpartitioning(_block" in shuffle
