@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from crashmart.functions.expressions import named
+from crashmart.operators.joins import with_group_totals
 from crashmart.runtime.scratch import Scratch
 
 
@@ -15,7 +16,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014). The number of edges never grows, long chains halve in each
-    pass, and no node's neighbours are gathered in one row.
+    pass, and the edges of a hub are dealt to many tasks.
     """
     edges = scratch.keep(edges.select("high", "low").where("high > low").distinct())
     while not _only_stars(edges):
@@ -23,19 +24,16 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return edges.selectExpr("high AS node", "low AS root")
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(*named(lowest="min(low)"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each node's higher neighbours at its lowest one."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    """Point each node's higher neighbours at the lowest of itself and its neighbours."""
+    ends = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
+    joined = with_group_totals(ends, ["node"], "other", lowest="min(other)")
+    return joined.where("other > node").selectExpr("other AS high", "least(lowest, node) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
-    joined = edges.join(_lowest_neighbours(edges), "high")
+    joined = with_group_totals(edges, ["high"], "low", lowest="min(low)")
     return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

@@ -7,8 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashmart.functions.expressions import named
+
 SALTS = 16
 
+# Where only the salts in use get a copy, a key's salts are the bits of one positive number.
+_SALT_BITS = 63
+_USED_SALTS = "bit_or(shiftleft(1L, _salt))"
+_EACH_USED_SALT = f"""explode(if(bit_count(_salts) = 1, array(bit_count(_salts - 1)),
+    filter(sequence(0, {_SALT_BITS - 1}), salt -> bit_get(_salts, salt) = 1))) AS _salt"""
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate. It rests on file sizes, and errs high after joins and aggregates."""
@@ -40,3 +48,37 @@ def join_lookup(
     else:
         on = [*on, "_salt"]
     return salted.join(copies, on, how).drop("_salt", "_copy")
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {_SALT_BITS})) AS _salt")
+
+
+def _join_by_salt(salted: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    copies = entries.selectExpr("*", _EACH_USED_SALT).drop("_salts").hint("merge")
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    """An inner join to a lookup table that is as large as ``rows``, where some keys are hot.
+
+    An entry is copied only for the salts that its rows have, so the copies never outnumber the
+    result. ``rows`` is read twice.
+    """
+    salted = _salted(rows, spread_by)
+    used = salted.groupBy(*keys).agg(*named(_salts=_USED_SALTS))
+    return _join_by_salt(salted, lookup.join(used.hint("merge"), list(keys)), keys)
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: str
+) -> DataFrame:
+    """Give each row aggregates of its group, as a window would, with no group in one task.
+
+    Rows with a null key drop out. ``rows`` is read twice.
+    """
+    salted = _salted(rows, spread_by)
+    groups = salted.groupBy(*keys).agg(*named(**totals, _salts=_USED_SALTS))
+    return _join_by_salt(salted, groups, keys)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import atexit
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,15 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return _own_folder()
+
+
+@cache
+def _own_folder() -> str:
+    """A folder that lasts as long as this process. The session's settings are left alone."""
     temporary = tempfile.TemporaryDirectory(prefix="crashmart-", ignore_cleanup_errors=True)
     atexit.register(temporary.cleanup)
-    context.setCheckpointDir(temporary.name)
-    return context.getCheckpointDir()
+    return f"file:{temporary.name}"
 
 
 class Scratch:
