@@ -10,11 +10,11 @@ from __future__ import annotations
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crashmart.functions.expressions import named
 from crashmart.llm.frames import Carried
 from crashmart.operators.joins import with_group_totals
+from crashmart.operators.repeats import BITMAP_WORDS, flag_repeats
 from crashmart.runtime.scratch import Scratch
 
 
@@ -29,33 +29,19 @@ def text_digest(text: str) -> str:
     return f"sha2({normalised(text)}, 256)"
 
 
-def _flag_shared(
-    rows: DataFrame, among: DataFrame, group: str, bitmap_words: int, scratch: Scratch
-) -> DataFrame:
-    """Add ``shared``, which is false only if ``among`` has under two rows of a row's group."""
-    word, bit = f"pmod(shiftright(mark, 6), {bitmap_words})", "int(mark & 63)"
-    mark = named(mark=f"xxhash64({group})")
-    surviving = among.groupBy(*mark).count().where("count > 1")
-    bitmap = surviving.groupBy(*named(word=word)).agg(*named(bits=f"bit_or(shiftleft(1L, {bit}))"))
-    return (
-        rows.select("*", *mark)
-        .select("*", *named(word=word))
-        .join(F.broadcast(scratch.keep(bitmap)), "word", "left")
-        .select(*rows.columns, *named(shared=f"coalesce(bit_get(bits, {bit}) = 1, false)"))
-    )
-
-
 def _marked(rows: DataFrame, prefix_chars: int, bitmap_words: int) -> DataFrame:
     scratch = Scratch(rows.sparkSession)
     length = "coalesce(octet_length(text), 0)"
     prefix = normalised(f"left(text, {prefix_chars})")
-    same_length = _flag_shared(rows, rows, length, bitmap_words, scratch).where("shared")
-    flagged = _flag_shared(rows, same_length, f"{length}, {prefix}", bitmap_words, scratch)
+    same_length = flag_repeats(rows, length, scratch, rows, bitmap_words).where("repeats")
+    flagged = flag_repeats(rows, f"{length}, {prefix}", scratch, same_length, bitmap_words)
 
-    alone = flagged.where("NOT shared").selectExpr(
+    alone = flagged.where("NOT repeats").selectExpr(
         *rows.columns, "doc_id AS keep_id", "1L AS group_size", "true AS kept"
     )
-    hashed = flagged.where("shared").select("*", *named(digest=text_digest("text")))
+    # If this join key could be null, Spark would test it for that in the scan, on every text.
+    digest = f"coalesce({text_digest('text')}, '')"
+    hashed = flagged.where("repeats").select("*", *named(digest=digest))
     grouped = with_group_totals(
         hashed, ["digest"], "doc_id", keep_id="max(doc_id)", group_size="count(*)"
     )
@@ -68,7 +54,9 @@ def _carried(docs: DataFrame) -> Carried:
     return Carried(docs, doc_id="doc_id", text="text", spelling="xxhash64(text)")
 
 
-def mark_copies(docs: DataFrame, prefix_chars: int = 64, bitmap_words: int = 1 << 20) -> DataFrame:
+def mark_copies(
+    docs: DataFrame, prefix_chars: int = 64, bitmap_words: int = BITMAP_WORDS
+) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept``: of equal texts, the largest ``doc_id`` stays.
 
     Whole texts are compared, with A to Z in lower case and null as empty. Exactly one row of a
@@ -82,7 +70,9 @@ def mark_copies(docs: DataFrame, prefix_chars: int = 64, bitmap_words: int = 1 <
     return carried.restore(marked, "keep_id", "group_size", "kept")
 
 
-def drop_copies(docs: DataFrame, prefix_chars: int = 64, bitmap_words: int = 1 << 20) -> DataFrame:
+def drop_copies(
+    docs: DataFrame, prefix_chars: int = 64, bitmap_words: int = BITMAP_WORDS
+) -> DataFrame:
     """The rows that ``mark_copies`` keeps, with all their columns unchanged."""
     carried = _carried(docs)
     return carried.restore(_marked(carried.rows, prefix_chars, bitmap_words).where("kept"))
