@@ -8,7 +8,7 @@ surer than any that it will meet in use.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,45 +31,52 @@ CATEGORY_SEEDS = {
 
 # Besides whole words, their first letters are terms, which lets related forms share evidence.
 _STEM_LENGTHS = (4, 5)
-# A term enters a model if its likelihood-ratio statistic reaches this: about p < 0.0001.
-_MIN_EVIDENCE = 15.0
+# A term enters a model if its likelihood-ratio statistic reaches this: p < 0.001.
+_MIN_EVIDENCE = 10.8
 _PENALTY = 1.0
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct terms, as text indexes and term hashes, and its number of words."""
-    words = Words.alphanumeric(texts)
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms of each text: the text's index, the term's hash and its count."""
     lower = pc.utf8_lower(words.distinct)
     stems = [pc.utf8_slice_codeunits(lower, 0, length) for length in _STEM_LENGTHS]
     terms = pc.dictionary_encode(pa.concat_arrays([lower, *stems]))
     codes = terms.indices.to_numpy().reshape(1 + len(stems), -1)[:, words.codes]
-    pairs, _ = np.unique(words.owners << 32 | codes, return_counts=True)
+    pairs, counts = np.unique(words.owners << 32 | codes, return_counts=True)
     hashes = hash_each(terms.dictionary).view(np.int64)
-    return pairs >> 32, hashes[pairs & 0xFFFFFFFF], words.counts
+    return pairs >> 32, hashes[pairs & 0xFFFFFFFF], counts
 
 
 @dataclass(frozen=True)
 class _Features:
-    """Text ``rows[i]`` has term ``columns[i]``. ``dense`` holds its length and probabilities."""
+    """A sparse matrix of texts by terms, and ``dense`` columns for length and probabilities."""
 
     rows: np.ndarray
     columns: np.ndarray
+    values: np.ndarray
     dense: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, vocabulary: np.ndarray) -> _Features:
-        owners, terms, n_words = _terms(texts)
+        words = Words.alphanumeric(texts)
+        rows, terms, counts = _terms(words)
         columns = pc.index_in(terms, value_set=pa.array(vocabulary)).fill_null(-1).to_numpy()
-        known = columns >= 0
-        return cls(owners[known], columns[known], np.log1p(n_words / 1000)[:, None])
+        known = np.flatnonzero(columns >= 0)
+        known = known[np.lexsort((columns[known], rows[known]))]
+        # A word counts up to twice in a short text, and no length of text makes it fade.
+        emphasis = np.clip(400 / (words.counts + 100), 1, 2)
+        values = np.log1p(counts[known] * emphasis[rows[known]])
+        return cls(rows[known], columns[known], values, np.tanh(words.counts / 2000)[:, None])
 
     def with_column(self, values: np.ndarray) -> _Features:
-        return _Features(self.rows, self.columns, np.column_stack([self.dense, values]))
+        return replace(self, dense=np.column_stack([self.dense, values]))
+
+    def entries(self, chosen: np.ndarray) -> _Features:
+        return _Features(self.rows[chosen], self.columns[chosen], self.values[chosen], self.dense)
 
     def subset(self, chosen: np.ndarray) -> _Features:
-        entries = chosen[self.rows]
-        renumbered = np.cumsum(chosen)[self.rows[entries]] - 1
-        return _Features(renumbered, self.columns[entries], self.dense[chosen])
+        kept = self.entries(chosen[self.rows])
+        return replace(kept, rows=np.cumsum(chosen)[kept.rows] - 1, dense=self.dense[chosen])
 
 
 @dataclass(frozen=True)
@@ -82,7 +89,8 @@ class Link:
 
     def logits(self, features: _Features) -> np.ndarray:
         """The log odds of the category for each text."""
-        sparse = np.bincount(features.rows, self.terms[features.columns], len(features.dense))
+        weighted = self.terms[features.columns] * features.values
+        sparse = np.bincount(features.rows, weighted, len(features.dense))
         return sparse + features.dense @ self.dense + self.bias
 
 
@@ -109,8 +117,7 @@ def _fit_link(features: _Features, labels: np.ndarray, chosen: np.ndarray, n_ter
         return Link(np.zeros(n_terms), np.zeros(n_dense), np.log(odds))
 
     scales = _term_scales(features, labels, n_terms)
-    used = scales[features.columns] > 0
-    features = _Features(features.rows[used], features.columns[used], features.dense)
+    features = features.entries(scales[features.columns] > 0)
 
     def link_at(point: np.ndarray) -> Link:
         return Link(point[:n_terms] * scales, point[n_terms:-1], point[-1])
@@ -118,7 +125,8 @@ def _fit_link(features: _Features, labels: np.ndarray, chosen: np.ndarray, n_ter
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         logits = link_at(point).logits(features)
         errors = sigmoid(logits) - labels
-        by_term = scales * np.bincount(features.columns, errors[features.rows], n_terms)
+        shares = errors[features.rows] * features.values
+        by_term = scales * np.bincount(features.columns, shares, n_terms)
         weights = point[:-1]
         slopes = np.concatenate([by_term, errors @ features.dense]) + _PENALTY * weights
         loss = np.logaddexp(0, logits).sum() - labels @ logits + _PENALTY * weights @ weights / 2
@@ -157,7 +165,7 @@ def _telling_terms(examples: DataFrame, categories: Sequence[str], max_terms: in
     """The terms that lean most towards any category. Each model chooses among these."""
 
     def listed(texts: pa.Array) -> dict[str, pa.Array]:
-        owners, terms, _ = _terms(texts)
+        owners, terms, _ = _terms(Words.alphanumeric(texts))
         return {"terms": lists_of(terms, np.bincount(owners, minlength=len(texts)))}
 
     rates = examples.select(*(F.avg(name) for name in categories)).first()
@@ -192,18 +200,24 @@ def fit_chain(
     def encoded(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         found = _Features.of(texts, vocabulary)
         counts = np.bincount(found.rows, minlength=len(texts))
-        return {"_columns": lists_of(found.columns, counts), "_length": found.dense[:, 0]}
+        return {
+            "_columns": lists_of(found.columns, counts),
+            "_values": lists_of(found.values, counts),
+            "_length": found.dense[:, 0],
+        }
 
     with workspace(examples.sparkSession) as scratch:
         examples = scratch.keep(examples.select("text", *categories))
         vocabulary = _telling_terms(examples, categories, max_terms)
-        columns = per_text(encoded, "_columns ARRAY<INT>, _length DOUBLE")
-        columns |= {"_columns": F.sort_array(columns["_columns"]), "_ticket": F.xxhash64("text")}
+        columns = per_text(encoded, "_columns ARRAY<INT>, _values ARRAY<DOUBLE>, _length DOUBLE")
+        columns["_ticket"] = F.xxhash64("text")
         table = examples.withColumns(columns).drop("text").toArrow().sort_by("_ticket")
 
-    lists = table["_columns"].combine_chunks()
-    rows, lengths = pc.list_parent_indices(lists).to_numpy(), table["_length"].to_numpy()
-    features = _Features(rows, lists.flatten().to_numpy(), lengths[:, None])
+    features = _Features(
+        pc.list_parent_indices(table["_columns"].combine_chunks()).to_numpy(),
+        *(pc.list_flatten(table[name]).to_numpy() for name in ("_columns", "_values")),
+        table["_length"].to_numpy()[:, None],
+    )
     fold_of, links = table["_ticket"].to_numpy() % folds, {}
     for category in categories:
         labels = table[category].cast(pa.float64()).to_numpy()
