@@ -29,7 +29,8 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
     for start, end in pairwise([0, *cuts, len(texts)]):
-        yield texts.slice(start, end - start).cast(pa.large_string()).fill_null("")
+        # A copy, since some Arrow kernels misread a string array whose bytes don't start at 0.
+        yield texts.take(np.arange(start, end)).cast(pa.large_string()).fill_null("")
 
 
 def per_text(

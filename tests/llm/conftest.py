@@ -2,6 +2,7 @@
 
 import pytest
 
+from crashmart.llm import words
 from tests.llm.corpora import odd_documents, prose, write_folder
 
 # Addresses made up for the tests.
@@ -33,6 +34,7 @@ def empty_corpus(tmp_path_factory):
 
 
 @pytest.fixture(params=["sample_dir", "odd_corpus", "empty_corpus"])
-def corpus_dir(request):
-    """Each data folder in turn: ordinary, odd and empty tables."""
+def corpus_dir(request, monkeypatch):
+    """Each data folder in turn: ordinary, odd and empty tables, all read in many slices."""
+    monkeypatch.setattr(words, "SLICE_BYTES", 100_000)
     return request.getfixturevalue(request.param)

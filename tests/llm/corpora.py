@@ -1,4 +1,4 @@
-"""Small corpora. All texts here, the abusive and the garbled ones too, are made up for the tests."""
+"""Small corpora. All texts here, the garbled ones too, are made up for the tests."""
 
 import random
 import re
@@ -43,7 +43,8 @@ def odd_documents():
     usual = prose(1, 80)
     texts = [
         *(None, "", " \t\r\n\x0b\x0c", "one", "ONE", "one two", " one\ttwo\n", "two one"),
-        *("Émile İ STRAẞE", "émile İ STRAẞE", "ÉMILE İ straẞe", "a\u00a0b c\x1cd\x85e \0 😀 e\u0301"),
+        *("Émile İ STRAẞE", "émile İ STRAẞE", "ÉMILE İ straẞe"),
+        "a\u00a0b c\x1cd\x85e \0 😀 e\u0301",
         *("x y z\nx y z\n\n\nx y z \r\nx y z", "a a a a a a a a", "#*$ %&| <b>it's</b> 1234"),
         *("<|endoftext|> CC by cc-BY_sa; MIT\nlicense mit licensed", "the GNU General", "Public"),
         *(usual, usual.upper(), usual + " more", prose(2, 30_000), "z" * 20_000),

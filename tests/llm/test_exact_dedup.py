@@ -31,7 +31,7 @@ def test_only_surviving_groups_are_hashed_in_full(spark, monkeypatch):
 
 
 def test_one_of_repeated_rows_stays_with_all_its_columns(spark):
-    docs = with_clashes(frame(spark, [(1, "a", "x"), (2, "A", "y"), (2, "A", "y"), (None, "a", "z")]))
+    docs = with_clashes(frame(spark, [(1, "a", "x"), *[(2, "A", "y")] * 2, (None, "a", "z")]))
     assert rows(drop_copies(docs), "doc_id", "text", "source") == [(2, "A", "y")]
     assert_clashes_survive(drop_copies(docs))
     assert_clashes_survive(mark_copies(docs), replaced=["Kept"])

@@ -29,7 +29,8 @@ def tokenizer_file():
 
 def test_pieces_fill_sequences_and_add_up_to_each_document(spark, corpus_dir, tokenizer_file):
     docs = with_clashes(read_table(spark, corpus_dir, "documents"))
-    pieces = sorted(queries.pack_for_training(docs).collect(), key=lambda p: (p.sequence_id, p.offset))
+    pieces = queries.pack_for_training(docs).collect()
+    pieces.sort(key=lambda piece: (piece.sequence_id, piece.offset))
     position, unpacked = 0, []
     for piece in pieces:
         assert (piece.sequence_id, piece.offset) == divmod(position, 2048)

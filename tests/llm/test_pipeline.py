@@ -29,7 +29,8 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, scratch, t
     labels = [(n, 1, int(n % 10 == 0)) for n in range(200)]
     data_dir = write_folder(tmp_path, documents=docs, labels=labels)
 
-    _, found = ids_after_each_stage(spark, scratch, read_table(spark, data_dir, "documents"), data_dir)
+    raw = read_table(spark, data_dir, "documents")
+    _, found = ids_after_each_stage(spark, scratch, raw, data_dir)
     clean = set(range(302)) - set(range(0, 300, 10))
     assert found["toxicity"] == Counter(clean)
     assert found["exact_dedup"] == Counter(clean - {1})

@@ -13,11 +13,11 @@ from tests.support.compare import in_order, rows, sorted_rows
 
 def examples(spark):
     # The abusive words are made up for the test.
-    marked = [
-        (prose(n, 40) + " Grobnik!" * (n % 5 == 0) + " zarkle" * (n % 7 == 0), n % 5 == 0, n % 7 == 0)
-        for n in range(280)
+    kinds = [(int(n % 5 == 0), int(n % 7 == 0)) for n in range(280)]
+    labelled = [
+        (prose(n, 40) + " Grobnik!" * a + " zarkle" * b, a, b, a | b)
+        for n, (a, b) in enumerate(kinds)
     ]
-    labelled = [(text, int(a), int(b), int(a or b)) for text, a, b in marked]
     unknown = [(prose(-1, 9), None, None, 0), (None, 0, 0, None)]
     return inline_table(spark, labelled + unknown, "text STRING, jeer INT, menace INT, toxic INT")
 
@@ -31,13 +31,15 @@ def test_held_out_documents_are_judged_rightly(spark, data_root):
     docs, labels = (read_table(spark, str(data_root / "sf0.1"), t) for t in ("documents", "labels"))
     chain = learn_toxicity(docs, labels.where("doc_id % 4 != 0"))
     held_out = chain.score(docs.join(labels.where("doc_id % 4 = 0"), "doc_id"))
-    rejected = dict(rows(held_out.selectExpr("toxic", "int(rejected) AS r").groupBy("toxic").avg("r")))
+    shares = held_out.selectExpr("toxic", "int(rejected) AS r").groupBy("toxic").avg("r")
+    rejected = dict(rows(shares))
     assert rejected[1] > 0.9 and rejected[0] < 0.01
 
 
 def test_categories_are_told_apart_anywhere_in_a_text(spark, chain):
     texts = [prose(900, 40), "you GROBNIK", prose(901, 60_000) + " zarkle.", "", None]
-    flags = chain.score(frame(spark, texts)).selectExpr("p_jeer > 0.5", "p_menace > 0.5", "rejected")
+    scored = chain.score(frame(spark, texts))
+    flags = scored.selectExpr("p_jeer > 0.5", "p_menace > 0.5", "rejected")
     assert rows(flags) == [(0, 0, 0), (1, 0, 1), (0, 1, 1), (0, 0, 0), (0, 0, 0)]
 
 

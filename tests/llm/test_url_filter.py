@@ -41,8 +41,9 @@ def test_hosts_paths_and_the_longest_rule(spark, corpus_dir):
 NAMES = [a + b + c for a in "pqrs" for b in "uvw" for c in "xyz"]
 LABELS = [
     *((f"http://shop.org/tag/{n}", n % 10 > 0) for n in range(40)),
-    *((f"http://shop.org/{section}/{n}", n == 0) for n in range(30) for section in ("news", "blog")),
-    *((f"http://club.org/user/{name}/{tab}", tab == "likes") for name in NAMES for tab in ("likes", "posts")),
+    *((f"http://shop.org/{part}/{n}", n == 0) for n in range(30) for part in ("news", "blog")),
+    *((f"http://club.org/user/{name}/likes", True) for name in NAMES),
+    *((f"http://club.org/user/{name}/posts", False) for name in NAMES),
     *((f"http://farm.org/{name}", True) for name in NAMES),
     *((f"http://wiki.org/tag/{n}", False) for n in range(400)),
     *[("http://tiny.org/only", True)] * 50,

@@ -4,6 +4,7 @@ import re
 from itertools import pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -30,7 +31,7 @@ def test_words_of_a_slice_match_their_patterns(texts):
 
 def test_slices_hold_every_text_whole(monkeypatch):
     monkeypatch.setattr(words, "SLICE_BYTES", 10)
-    texts = ["abc", None, "x" * 35, "", "defg", "hijklmn", "o"]
-    parts = [part.to_pylist() for part in words.slices(pa.array(texts))]
+    texts = ["abc", None, "x" * 35, "", "DEFG", "hijklmn", "o"]
+    parts = [pc.ascii_lower(part).to_pylist() for part in words.slices(pa.array(texts))]
     assert len(parts) > 2
-    assert [text for part in parts for text in part] == [text or "" for text in texts]
+    assert [text for part in parts for text in part] == [lower_az(text) for text in texts]
