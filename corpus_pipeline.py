@@ -18,11 +18,12 @@ from crashmart.llm.toxicity import learn_toxicity
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier chain rejects, fitted to those of ``docs`` that have labels.
+    """Drop what a classifier chain rejects, fitted to the data folder's labelled documents.
 
     Null texts count as empty. Without any labelled document, all stay.
     """
-    chain = learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
+    labelled = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    chain = learn_toxicity(*labelled)
     carried = Carried(docs, text="text")
     return carried.restore(chain.score(carried.rows).where("NOT rejected"))
 
