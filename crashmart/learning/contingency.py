@@ -6,11 +6,15 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crashmart.functions.expressions import Scalar, literal, named
+from crashmart.operators.joins import join_lookup
 from crashmart.runtime.scratch import Scratch
+from crashmart.sources.inline import inline_table
 
-MAX_LEVELS = 1_000
+# A constant map is searched entry by entry, so a join is faster for more values than this.
+_MAP_ENTRIES = 256
 
 
 class Level(NamedTuple):
@@ -22,12 +26,28 @@ class Level(NamedTuple):
     hits: int
 
 
-def by_value(factor: str, results: dict[Scalar, Scalar], default: Scalar = None) -> str:
-    """An expression that looks up a factor's value, which may be null, in ``results``."""
-    pairs = [f"{literal(v)}, {literal(result)}" for v, result in results.items() if v is not None]
-    known = f"try_element_at(map({', '.join(pairs)}), {factor})" if pairs else "NULL"
-    unknown = literal(results.get(None))
-    return f"coalesce(if({factor} IS NULL, {unknown}, {known}), {literal(default)})"
+def look_up(
+    rows: DataFrame, numbers: dict[str, dict[Scalar, float]]
+) -> tuple[DataFrame, dict[str, str]]:
+    """For each factor, an expression over the returned rows that gives its value's number.
+
+    Null is a value like any other, and one that has no number gets 0.
+    """
+    found, whole_row, types = {}, ", ".join(rows.columns), dict(rows.dtypes)
+    for factor, known in numbers.items():
+        known = {value: float(number) for value, number in known.items()}
+        if len(known) > _MAP_ENTRIES:
+            number = f"_of_{factor}"
+            schema = f"_value {types[factor]}, {number} DOUBLE"
+            listed = inline_table(rows.sparkSession, known.items(), schema)
+            rows = join_lookup(rows, listed, F.expr(f"{factor} <=> _value"), "left", whole_row)
+            rows = rows.drop("_value")
+        else:
+            pairs = [f"{literal(v)}, {literal(n)}" for v, n in known.items() if v is not None]
+            listed = f"try_element_at(map({', '.join(pairs)}), {factor})" if pairs else "NULL"
+            number = f"if({factor} IS NULL, {literal(known.get(None))}, {listed})"
+        found[factor] = f"coalesce({number}, 0D)"
+    return rows, found
 
 
 class Contingency:
@@ -45,11 +65,9 @@ class Contingency:
         counts = named(trials="count(*)", hits=f"count_if({outcome})")
         cells = scratch.keep(rows.groupBy(*factors).agg(*counts))
         self.levels = self._count_levels(cells)
-        positions = {
-            factor: by_value(factor, {self.levels[i].value: i for i in self.positions(factor)}, -1)
-            for factor in factors
-        }
-        self.cells = cells.select(*named(**positions), "trials", "hits")
+        positions = {f: {self.levels[i].value: i for i in self.positions(f)} for f in factors}
+        cells, found = look_up(cells, positions)
+        self.cells = cells.select(*named(**found), "trials", "hits")
 
         first_factor = [self.levels[i] for i in self.positions(factors[0])]
         self.trials = sum(level.trials for level in first_factor)
@@ -64,8 +82,6 @@ class Contingency:
         margins = cells.groupingSets([[factor] for factor in self.factors], *self.factors).agg(
             *named(factor=f"array_position({grouped_by}, 0) - 1", n="sum(trials)", k="sum(hits)")
         )
-        found = margins.limit(MAX_LEVELS + 1).collect()
-        if len(found) > MAX_LEVELS:
-            raise ValueError(f"{self.factors} have over {MAX_LEVELS} values; group them first")
+        found = margins.collect()
         found.sort(key=lambda row: (row.factor, row[row.factor] is not None, row[row.factor]))
         return [Level(self.factors[row.factor], row[row.factor], row.n, row.k) for row in found]

@@ -1,7 +1,9 @@
 """Ridge logistic regression on categorical factors.
 
 Newton's method needs under ten passes over the cells to reach the exact optimum, where the
-quasi-Newton solver of ``pyspark.ml`` needs many times as many for rare values to settle.
+quasi-Newton solver of ``pyspark.ml`` needs many times as many for rare values to settle. The
+Hessian is kept sparse, with an entry for each two values that occur together, so a factor may
+have any number of values.
 """
 
 from __future__ import annotations
@@ -9,12 +11,14 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations_with_replacement
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from crashmart.functions.expressions import Scalar, literal
-from crashmart.learning.contingency import Contingency, by_value
-from crashmart.learning.passes import sum_over_rows
+from crashmart.learning.contingency import Contingency, look_up
+from crashmart.learning.passes import Sparse, sum_by_index
 
 _MAX_PASSES = 100
 # Log odds within this bound give a probability strictly between 0 and 1 in floating point.
@@ -28,12 +32,12 @@ class LogisticModel:
     intercept: float
     coefficients: dict[str, dict[Scalar, float]]
 
-    @property
-    def probability(self) -> str:
-        """The prediction as an expression. A value not seen in training has no effect."""
-        effects = [by_value(factor, values, 0.0) for factor, values in self.coefficients.items()]
-        log_odds = " + ".join([literal(self.intercept), *effects])
-        return f"1 / (1 + exp(-greatest(least({log_odds}, {_MAX_LOG_ODDS}), -{_MAX_LOG_ODDS})))"
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the probability as ``name``. A value not seen in training has no effect."""
+        found, effects = look_up(rows, self.coefficients)
+        log_odds = " + ".join([literal(self.intercept), *effects.values()])
+        bounded = f"greatest(least({log_odds}, {_MAX_LOG_ODDS}), -{_MAX_LOG_ODDS})"
+        return found.selectExpr(*rows.columns, f"1 / (1 + exp(-{bounded})) AS {name}")
 
 
 def fit_logistic(
@@ -49,7 +53,7 @@ def fit_logistic(
     weights = np.zeros(size)
     weights[-1] = np.log((table.hits + 0.5) / (table.trials - table.hits + 0.5))
     if 0 < table.hits < table.trials:
-        free = np.setdiff1d(np.arange(size), list(pinned))
+        free = ~np.isin(np.arange(size), list(pinned))
         ridge = np.append(np.full(size - 1, float(penalty)), 0.0)
         weights = _newton(table, weights, free, ridge, tolerance)
 
@@ -67,21 +71,55 @@ def _newton(
     step, lowest = np.zeros(size), np.inf
     for _ in range(_MAX_PASSES):
         trial = weights + step
-        sums = sum_over_rows(table.cells, partial(_derivatives, trial), (size + 2, size))
-        objective = sums[-1, 0] + ridge @ trial**2 / 2
+        indexes, sums = sum_by_index(table.cells, partial(_derivatives, trial))
+        rows, columns = np.divmod(indexes, size)
+        objective = sums[-1] + ridge @ trial**2 / 2
         if objective > lowest * (1 + 1e-12):
             step /= 2
             continue
         weights, lowest = trial, objective
-        hessian, gradient = sums[:size] + np.diag(ridge), sums[size] + ridge * weights
-        step[free] = -np.linalg.solve(hessian[np.ix_(free, free)], gradient[free])
+        gradient = np.bincount(columns, sums * (rows == size), size) + ridge * weights
+        upper = rows < size
+        step = -_solve(rows[upper], columns[upper], sums[upper], ridge, gradient, free)
         if np.abs(step).max() <= tolerance:
             return weights + step
     raise ArithmeticError(f"the logistic fit did not settle in {_MAX_PASSES} passes")
 
 
-def _derivatives(weights: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """The Hessian of the log loss, a row with its gradient, and a row with the loss itself."""
+def _solve(
+    rows: np.ndarray,
+    columns: np.ndarray,
+    values: np.ndarray,
+    ridge: np.ndarray,
+    target: np.ndarray,
+    free: np.ndarray,
+) -> np.ndarray:
+    """Conjugate gradients on the ``free`` part of a symmetric matrix, given by its upper half."""
+    size = len(target)
+    diagonal = np.bincount(rows, values * (rows == columns), size) + ridge
+    values = values * (rows != columns)
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        above = np.bincount(rows, values * vector[columns], size)
+        below = np.bincount(columns, values * vector[rows], size)
+        return (above + below + diagonal * vector) * free
+
+    solution, residual = np.zeros(size), target * free
+    direction = residual / diagonal
+    error = start = residual @ direction
+    for _ in range(10 * size):
+        if error <= 1e-24 * start:
+            break
+        bent = times(direction)
+        length = error / (direction @ bent)
+        solution, residual = solution + length * direction, residual - length * bent
+        earlier, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / earlier * direction
+    return solution
+
+
+def _derivatives(weights: np.ndarray, cells: np.ndarray) -> Sparse:
+    """Entries of one matrix: the upper half of the Hessian, the gradient, and last the loss."""
     size = len(weights)
     trials, hits = cells[:, -2], cells[:, -1]
     active = np.vstack([cells[:, :-2].T, np.full(len(cells), size - 1)]).astype(np.intp)
@@ -90,11 +128,8 @@ def _derivatives(weights: np.ndarray, cells: np.ndarray) -> np.ndarray:
     chance = np.exp(log_odds - softplus)
     residual, curvature = trials * chance - hits, trials * chance * (1 - chance)
 
-    upper = sum(
-        np.bincount(left * size + right, curvature, size * size)
-        for i, left in enumerate(active)
-        for right in active[i:]
-    ).reshape(size, size)
-    gradient = sum(np.bincount(column, residual, size) for column in active)
+    pairs = [left * size + right for left, right in combinations_with_replacement(active, 2)]
     loss = np.sum(trials * softplus - hits * log_odds)
-    return np.vstack([upper + np.triu(upper, 1).T, gradient, np.full(size, loss)])
+    indexes = [*pairs, *(size * size + active), [size * (size + 1)]]
+    values = [curvature] * len(pairs) + [residual] * len(active) + [[loss]]
+    return np.concatenate(indexes), np.concatenate(values)

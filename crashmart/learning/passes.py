@@ -1,4 +1,4 @@
-"""One pass of an iterative fit: a fixed-size numpy array, summed over all rows of a table."""
+"""One pass of an iterative fit: numpy arrays, summed over all rows of a table."""
 
 from __future__ import annotations
 
@@ -8,23 +8,42 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+Sparse = tuple[np.ndarray, np.ndarray]
+
 
 def as_matrix(batch: pa.RecordBatch) -> np.ndarray:
     """Non-null numeric columns as one matrix of doubles."""
     return np.column_stack([column.to_numpy() for column in batch.columns]).astype(float)
 
 
+def sum_by_index(rows: DataFrame, summand: Callable[[np.ndarray], Sparse]) -> Sparse:
+    """Apply ``summand`` to each batch of ``rows`` as a matrix, and add its values up by index.
+
+    The executors do all the adding, so one number comes back per index that occurs, however
+    many rows and tasks there are.
+    """
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            indexes, values = summand(as_matrix(batch))
+            encoded = pa.array(indexes).dictionary_encode()
+            sums = np.bincount(encoded.indices.to_numpy(), values).astype(float)
+            yield pa.record_batch({"position": encoded.dictionary, "value": sums})
+
+    summed = rows.mapInArrow(entries, "position BIGINT, value DOUBLE").groupBy("position")
+    indexes, values = summed.sum("value").toArrow().sort_by("position").columns
+    return indexes.to_numpy(), values.to_numpy()
+
+
 def sum_over_rows(
     rows: DataFrame, summand: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Apply ``summand`` to each batch of ``rows`` as a matrix, and add up the results.
-
-    Every task sends back one array of ``shape``, however many rows it has seen.
-    """
+    """The same for a ``summand`` that gives whole arrays of ``shape``."""
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((summand(as_matrix(batch)) for batch in batches), np.zeros(shape))
-        yield pa.record_batch({"total": [total.tobytes()]})
+    def nonzero(matrix: np.ndarray) -> Sparse:
+        values = summand(matrix).ravel()
+        return np.flatnonzero(values), values[values != 0]
 
-    per_task = rows.mapInArrow(add_up, "total BINARY").collect()
-    return sum((np.frombuffer(row.total).reshape(shape) for row in per_task), np.zeros(shape))
+    total = np.zeros(shape)
+    total.put(*sum_by_index(rows, nonzero))
+    return total

@@ -56,22 +56,25 @@ def learn_segments(
 
 def _grouped_by(table: Contingency, factor: str, max_segments: int, min_size: int) -> list[Segment]:
     """One segment per value. One that is too small, or too many, joins the nearest in rate."""
-    others = np.array([level.factor != factor for level in table.levels])
-    segments = [
-        Segment(others | (np.arange(len(others)) == i), *table.levels[i][2:])
-        for i in table.positions(factor)
-    ]
-    while len(segments) > 1:
-        smallest, *rest = sorted(segments, key=lambda segment: segment.trials)
-        if smallest.trials >= min_size and len(segments) <= max_segments:
+    values = np.array(table.positions(factor))
+    counts = np.array([table.levels[i][2:] for i in values], float)
+    groups, alive = np.arange(len(values)), np.arange(len(values))
+    while len(alive) > 1:
+        smallest = alive[counts[alive, 0].argmin()]
+        if counts[smallest, 0] >= min_size and len(alive) <= max_segments:
             break
-        rest.sort(key=lambda other: _merged(smallest, other).impurity - other.impurity)
-        segments = [_merged(smallest, rest[0]), *rest[1:]]
-    return segments
+        alive = alive[alive != smallest]
+        rise = _impurities(counts[alive] + counts[smallest]) - _impurities(counts[alive])
+        nearest = alive[rise.argmin()]
+        counts[nearest] += counts[smallest]
+        groups[groups == smallest] = nearest
+    levels = np.arange(len(table.levels))
+    return [Segment(~np.isin(levels, values[groups != g]), *map(int, counts[g])) for g in alive]
 
 
-def _merged(a: Segment, b: Segment) -> Segment:
-    return Segment(a.allowed | b.allowed, a.trials + b.trials, a.hits + b.hits)
+def _impurities(counts: np.ndarray) -> np.ndarray:
+    trials, hits = counts.T
+    return hits * (trials - hits) / np.maximum(trials, 1)
 
 
 def _histograms(allowed: np.ndarray, cells: np.ndarray) -> np.ndarray:
@@ -96,13 +99,13 @@ def _best_split(
         values = np.array([i for i in table.positions(factor) if leaf.allowed[i]])
         trials, hits = counts[values].T
         values = values[np.argsort(hits / np.maximum(trials, 1), kind="stable")]
-        for cut in range(1, len(values)):
-            low, high = values[:cut], values[cut:]
-            parts = [_part(leaf, counts, low, high), _part(leaf, counts, high, low)]
-            if min(part.trials for part in parts) >= min_size:
-                gain = leaf.impurity - sum(part.impurity for part in parts)
-                if gain > best[0] + 1e-9:
-                    best = gain, parts
+        below = np.cumsum(counts[values], axis=0)
+        above = below[-1] - below
+        gains = leaf.impurity - _impurities(below) - _impurities(above)
+        gains[np.minimum(below[:, 0], above[:, 0]) < max(min_size, 1)] = 0
+        if gains.max() > best[0] + 1e-9:
+            low, high = np.split(values, [gains.argmax() + 1])
+            best = gains.max(), [_part(leaf, counts, low, high), _part(leaf, counts, high, low)]
     return best
 
 

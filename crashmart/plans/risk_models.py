@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from crashmart.functions.expressions import named
 from crashmart.learning.contingency import Contingency
-from crashmart.learning.logistic import fit_logistic
+from crashmart.learning.logistic import LogisticModel, fit_logistic
 from crashmart.learning.segments import learn_segments
 from crashmart.model.star import Star
 from crashmart.plans.reports import MIN_ACCIDENTS
@@ -33,21 +33,20 @@ _SEGMENT_LISTS = {
 }
 
 
-def _probability(
+def _fit(
     training: DataFrame, factors: tuple[str, ...], outcome: str, scratch: Scratch
-) -> str:
-    """Fit a model, and give its prediction as an expression: scoring needs no Python or shuffle."""
+) -> LogisticModel:
     table = Contingency(training, factors, outcome, scratch)
-    return fit_logistic(table, _SCORING_PENALTY, tolerance=_SCORING_TOLERANCE).probability
+    return fit_logistic(table, _SCORING_PENALTY, tolerance=_SCORING_TOLERANCE)
 
 
 def fatality_scores(star: Star, from_year: int, scratch: Scratch) -> DataFrame:
     """Learn the chance of death from earlier years, and score the facts from ``from_year`` on."""
     factors = (*_CIRCUMSTANCES, "aliento")
     facts = star.facts("sk_accidente", "anio_origen", "es_fatal", *factors)
-    chance = _probability(facts.where(f"anio_origen < {from_year}"), factors, "es_fatal", scratch)
-    scored = facts.where(f"anio_origen >= {from_year}")
-    return scored.select("sk_accidente", "es_fatal", *named(prob_fatal=chance))
+    model = _fit(facts.where(f"anio_origen < {from_year}"), factors, "es_fatal", scratch)
+    scored = model.predict(facts.where(f"anio_origen >= {from_year}"), "prob_fatal")
+    return scored.select("sk_accidente", "es_fatal", "prob_fatal")
 
 
 def alcohol_scores(star: Star, from_year: int, scratch: Scratch) -> DataFrame:
@@ -60,9 +59,9 @@ def alcohol_scores(star: Star, from_year: int, scratch: Scratch) -> DataFrame:
     ).select("*", *named(con_heridos="total_heridos > 0"))
     is_training = f"anio_origen < {from_year} AND aliento IS NOT NULL"
     factors = (*_CIRCUMSTANCES, "es_fatal", "con_heridos")
-    chance = _probability(facts.where(is_training), factors, "aliento", scratch)
-    scored = facts.where(f"NOT ({is_training})")
-    return scored.select("sk_accidente", "aliento", *named(prob_alcohol=chance))
+    model = _fit(facts.where(is_training), factors, "aliento", scratch)
+    scored = model.predict(facts.where(f"NOT ({is_training})"), "prob_alcohol")
+    return scored.select("sk_accidente", "aliento", "prob_alcohol")
 
 
 def odds_ratios(star: Star, scratch: Scratch, penalty: float = 1.0) -> DataFrame:

@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crashmart.learning.contingency import MAX_LEVELS, Contingency
+from crashmart.learning.contingency import Contingency
+from crashmart.learning.logistic import fit_logistic
+from crashmart.learning.passes import sum_by_index
 from crashmart.learning.shrinkage import prior_strength
 from crashmart.model.records import CODE_COLUMNS
 from crashmart.model.tables import DRIVER, FACT
@@ -282,10 +284,40 @@ def test_odds_ratios_need_both_outcomes_but_survive_perfect_separation(spark, sc
     assert 100 < odds["deadly"] < math.inf
 
 
-def test_a_factor_with_too_many_values_is_refused(spark, scratch):
-    outcomes = spark.range(MAX_LEVELS + 1).selectExpr("id", "true AS hit")
-    with pytest.raises(ValueError, match="values"):
-        Contingency(outcomes, ["id"], "hit", scratch)
+def test_a_fit_with_thousands_of_values_reaches_the_optimum(spark, scratch):
+    outcomes = spark.range(30_000).selectExpr(
+        "nullif(id % 5000, 0) AS wide", "id % 7 AS narrow", "hash(id) % (2 + id % 7) = 0 AS hit"
+    )
+    model = fit_logistic(Contingency(outcomes, ["wide", "narrow"], "hit", scratch), penalty=1)
+    errors = model.predict(outcomes, "p").selectExpr("*", "int(hit) - p AS error")
+    for factor, coefficients in model.coefficients.items():
+        slopes = dict(rows(errors.groupBy(factor).sum("error")))
+        assert slopes == pytest.approx(coefficients, abs=1e-6)
+
+
+def test_all_models_take_a_star_with_thousands_of_values(spark, scratch):
+    def group(n):
+        codes = {"cve_sexo": n, "hora": n, "cve_tipaccid": n, "desc_tipo": f"type {n}"}
+        return 3 * (n % 2), 4, codes | {"aliento": n % 3 == 0}
+
+    star = star_of_groups(spark, *map(group, range(3_000)))
+    star = star.with_tables({FACT: star[FACT].withColumn("anio_origen", F.col(FACT.key) % 4)})
+    fatality = risk_models.fatality_scores(star, 2, scratch).toPandas()
+    assert len(fatality) == 6_000
+    assert fatality.groupby("es_fatal").prob_fatal.mean().diff().iloc[-1] > 0.1
+    alcohol = risk_models.alcohol_scores(star, 2, scratch).toPandas().groupby("aliento")
+    assert alcohol.prob_alcohol.min()[True] > alcohol.prob_alcohol.max()[False]
+    odds = dict(rows(risk_models.odds_ratios(star, scratch), "valor", "odds_ratio"))
+    assert odds["type 2999"] > 1 > odds["type 2998"]
+    segments = rows(risk_models.risk_segments(star, scratch))
+    assert {fatal / n for *_, n, fatal in segments} == {0, 0.75}
+    assert sum(n for *_, n, _ in segments) == 12_000
+
+
+def test_a_pass_returns_one_number_per_index_however_many_tasks_there_are(spark):
+    table = spark.range(1_000, numPartitions=25)
+    indexes, sums = sum_by_index(table, lambda ids: (ids[:, 0].astype(int) % 2 << 40, ids[:, 0]))
+    assert (indexes.tolist(), sums.tolist()) == ([0, 1 << 40], [249_500, 250_000])
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "awkward"])
