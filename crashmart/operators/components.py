@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """
     edges = scratch.keep(edges.select("high", "low").where("high > low").distinct())
     while not _only_stars(edges):
-        edges = scratch.keep(_small_star(scratch.keep(_large_star(edges))))
+        edges = scratch.keep(_small_star(scratch.keep(_large_star(edges))).distinct())
     return edges.selectExpr("high AS node", "low AS root")
 
 
@@ -34,7 +34,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
     joined = with_group_totals(edges, ["high"], "low", lowest="min(low)")
-    return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
+    return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -8,135 +8,43 @@ makes at most one link per row and field, and the same groups as all matching pa
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from crashmart.functions.expressions import named
+from crashmart.functions.numbers import row_hash
 from crashmart.operators.components import connected_components
-from crashmart.operators.joins import join_lookup
+from crashmart.operators.joins import with_group_totals
+from crashmart.operators.repeats import flag_repeats
 from crashmart.runtime.scratch import Scratch
 
-ROWS_PER_BUCKET = 50_000
-MAX_BUCKET_ROWS = 1_000_000
-
 
 def near_duplicate_groups(
-    rows: DataFrame,
-    identity: str,
-    equal: Sequence[str],
-    similar: Sequence[str],
-    scratch: Scratch,
-    max_bucket_rows: int = MAX_BUCKET_ROWS,
+    rows: DataFrame, identity: str, equal: Sequence[str], similar: Sequence[str], scratch: Scratch
 ) -> DataFrame:
     """Give ``group_id`` (the lowest identity) and ``group_size`` to rows in groups of two or more.
 
     Rows are linked if they agree in all ``equal`` and all but one of the ``similar`` integer
-    columns; null equals null. A group is everything reachable through links.
-
-    No link leaves a hash bucket of the ``equal`` columns, so a bucket of a checked size is
-    solved inside one task. Larger ones, which hot keys cause, are solved by distributed joins.
+    columns; null equals null. A group is everything reachable through links. Every step deals a
+    hot key's rows to many tasks.
     """
-    rows = rows.select(identity, *equal, *similar)
-    total = rows.count()
-    buckets = max(total // ROWS_PER_BUCKET, 4 * rows.sparkSession.sparkContext.defaultParallelism)
-    rows = rows.selectExpr("*", f"pmod(xxhash64({', '.join(equal)}), {buckets}) AS _bucket")
-    if total <= max_bucket_rows:
-        return _solve_in_tasks(rows, identity, equal, similar)
-
-    sizes = rows.groupBy("_bucket").count()
-    hot = scratch.keep(sizes.where(f"count > {max_bucket_rows}").select("_bucket"))
-    if hot.isEmpty():
-        return _solve_in_tasks(rows, identity, equal, similar)
-    ordinary = join_lookup(rows, hot, ["_bucket"], "left_anti", spread_by=identity)
-    crowded = join_lookup(rows, hot, ["_bucket"], "left_semi", spread_by=identity)
-    return _solve_in_tasks(ordinary, identity, equal, similar).unionByName(
-        _solve_by_joins(crowded, identity, equal, similar, scratch)
-    )
-
-
-def _solve_in_tasks(
-    rows: DataFrame, identity: str, equal: Sequence[str], similar: Sequence[str]
-) -> DataFrame:
-    def solve(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.sort_by(identity)
-        root = _roots([_codes(bucket[c]) for c in equal], [_codes(bucket[c]) for c in similar])
-        size = np.bincount(root)[root]
-        ids = bucket[identity]
-        groups = pa.table({identity: ids, "group_id": ids.take(root), "group_size": size})
-        return groups.filter(size > 1)
-
-    schema = f"{identity} BIGINT, group_id BIGINT, group_size BIGINT"
-    return rows.groupBy("_bucket").applyInArrow(solve, schema)
-
-
-def _codes(values: pa.ChunkedArray) -> np.ndarray:
-    """Number distinct values, null included, from 0 in order of first appearance."""
-    encoded = pc.dictionary_encode(values.combine_chunks(), null_encoding="encode")
-    return encoded.indices.to_numpy().astype(np.int64)
-
-
-def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Codes for the combinations of two coded columns."""
-    return _codes(pa.chunked_array([left * len(left) + right]))
-
-
-def _roots(equal: list[np.ndarray], similar: list[np.ndarray]) -> np.ndarray:
-    """For each row, the index of the first row of its group."""
-    index = np.arange(len(similar[0]))
-    # With one field hidden, a row looks like the columns before that field and those after it.
-    nothing = np.zeros_like(index)
-    before = list(accumulate([nothing, *equal, *similar[:-1]], _pair))[len(equal) :]
-    after = list(accumulate([nothing, *similar[:0:-1]], _pair))[::-1]
-
-    links = []
-    for look in map(_pair, before, after):
-        # Codes count up in order of appearance, so a new highest one marks a look's first row.
-        first_rows = np.flatnonzero(np.diff(np.maximum.accumulate(look), prepend=-1))
-        first = first_rows[look]
-        links.append(np.stack([index, first])[:, first != index])
-    ends = np.concatenate(links, axis=1)
-
-    # Hang each link's higher root under its lower one, and flatten the trees, until links agree.
-    root = index.copy()
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    return root
-
-
-def _solve_by_joins(
-    rows: DataFrame, identity: str, equal: Sequence[str], similar: Sequence[str], scratch: Scratch
-) -> DataFrame:
-    """Reduce exact copies to one node per profile, link the nodes, and label the rows again."""
-
-    def shuffled(side: DataFrame) -> DataFrame:
-        # Profiles compress so well that their stored size says little about a broadcast's.
-        return scratch.keep(side).hint("merge")
+    columns, halves = (*equal, *similar), (similar[::2], similar[1::2])
 
     def look(hidden: str) -> str:
-        shown = ("int(NULL)" if c == hidden else f"_profile.{c}" for c in (*equal, *similar))
-        return f"array({', '.join(shown)})"
+        return f"array({columns.index(hidden)}, {', '.join(c for c in columns if c != hidden)})"
 
-    profiled = rows.selectExpr(identity, f"struct({', '.join((*equal, *similar))}) AS _profile")
-    profiles = scratch.keep(
-        profiled.groupBy("_profile").agg(*named(node=f"min({identity})", copies="count(*)"))
-    )
-    looks = profiles.selectExpr(
-        "node AS high", f"posexplode(array({', '.join(map(look, similar))})) AS (hidden, look)"
-    )
-    shared = looks.groupBy("hidden", "look").agg(*named(low="min(high)", nodes="count(*)"))
-    edges = looks.join(shuffled(shared.where("nodes > 1")), ["hidden", "look"])
+    def looks(half: Sequence[str]) -> str:
+        return f"array({', '.join(map(look, half))})"
 
-    grouped = scratch.keep(
-        profiles.join(connected_components(edges, scratch), "node", "left").selectExpr(
-            "_profile", "copies", "coalesce(root, node) AS group_id"
-        )
+    # Linked rows agree entirely outside one half. Few rows do, and only they need its looks.
+    outside = ", ".join(row_hash(c for c in columns if c not in half) for half in halves)
+    halved = rows.selectExpr(identity, *columns, f"posexplode(array({outside})) AS (_half, _rest)")
+    suspects = scratch.keep(flag_repeats(halved, "_rest", scratch).where("repeats").drop("_rest"))
+    seen = suspects.selectExpr(
+        f"{identity} AS high", f"explode(if(_half = 0, {', '.join(map(looks, halves))})) AS look"
     )
-    sizes = grouped.groupBy("group_id").agg(*named(group_size="sum(copies)"))
-    members = shuffled(grouped.join(scratch.keep(sizes.where("group_size > 1")), "group_id"))
-    return profiled.join(members, "_profile").select(identity, "group_id", "group_size")
+    edges = with_group_totals(seen, ["look"], "high", low="min(high)")
+
+    stars = connected_components(edges, scratch)
+    members = stars.union(stars.selectExpr("root AS node", "root").distinct())
+    sized = with_group_totals(members, ["root"], "node", group_size="count(*)")
+    return sized.selectExpr(f"node AS {identity}", "root AS group_id", "group_size")

@@ -8,8 +8,8 @@ from crashmart.functions.codes import IS_KEPT
 from crashmart.functions.expressions import named
 from crashmart.functions.victims import DEATHS
 from crashmart.model.records import DATA_COLUMNS
-from crashmart.operators.joins import join_lookup
 from crashmart.operators.near_duplicates import near_duplicate_groups
+from crashmart.operators.repeats import flag_repeats
 from crashmart.runtime.scratch import Scratch
 
 SAME_DAY_AND_PLACE = ("anio", "mes", "dia", "edo", "mpio")
@@ -20,12 +20,12 @@ def identical_records(records: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per group of records that are equal in every data column.
 
     ``surplus_deaths`` is what the copies add to the death toll. Most records are unique, so a
-    count of 8-byte hashes comes first, and only records whose hash repeats are compared in full.
+    count of 8-byte hashes comes first. It drops those in the scan, and only the rest are
+    shuffled and compared in full.
     """
-    hashed = records.selectExpr("*", f"xxhash64({', '.join(DATA_COLUMNS)}) AS digest")
-    repeated = scratch.keep(hashed.groupBy("digest").count().where("count > 1").select("digest"))
     per_file = (
-        join_lookup(hashed, repeated, ["digest"], "left_semi", spread_by="record_id")
+        flag_repeats(records, ", ".join(DATA_COLUMNS), scratch)
+        .where("repeats")
         .groupBy(*DATA_COLUMNS, "source_file")
         .agg(*named(lowest="min(record_id)", highest="max(record_id)", rows="count(*)"))
     )

@@ -7,12 +7,13 @@ from itertools import accumulate, combinations, product
 
 import pytest
 
-from crashmart.operators.components import connected_components
-from crashmart.operators.joins import join_lookup
+from crashmart.operators.components import _large_star, _small_star, connected_components
+from crashmart.operators.joins import join_lookup, join_spread, with_group_totals
 from crashmart.operators.lookups import lookup_key, newest_per_key
 from crashmart.operators.near_duplicates import near_duplicate_groups
 from crashmart.operators.numbering import LoadOrder, with_running_total
 from crashmart.operators.patterns import pattern_totals
+from crashmart.operators.repeats import flag_repeats
 from crashmart.operators.sampling import stratified_sample
 from crashmart.operators.unions import union_all, with_numbers
 from crashmart.plans.duplicates import CIRCUMSTANCES, SAME_DAY_AND_PLACE
@@ -131,8 +132,35 @@ def test_components_of_chains_hubs_and_tangles(spark, scratch):
     assert sorted_rows(connected_components(table, scratch)) == expected
 
 
-@pytest.mark.parametrize("max_bucket_rows", [0, 300, 10**6], ids=["by joins", "mixed", "in tasks"])
-def test_near_duplicates_equal_all_pairs(spark, scratch, max_bucket_rows):
+@pytest.mark.parametrize(("step", "hub"), [(_large_star, "low"), (_small_star, "high")])
+def test_the_edges_of_a_hub_are_shared_among_tasks(spark, configure, step, hub):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    ends = {"high": "2 * id + 1", "low": "2 * id"}
+    ends[hub] = f"if(id % 10 = 0, {ends[hub]}, {-1 if hub == 'low' else 10**6})"
+    edges = spark.range(20_000).selectExpr(*(f"{end} AS {name}" for name, end in ends.items()))
+    per_task = Counter(rows(step(edges).selectExpr("spark_partition_id()")))
+    assert per_task.total() == 20_000 and max(per_task.values()) < 20_000 / 4
+
+
+def test_group_totals_and_spread_joins_equal_their_plain_forms(spark):
+    table = spark.range(3_000).selectExpr("id", "if(id % 3 = 0, 0, id DIV 2) AS key")
+    totals = with_group_totals(table, ["key"], "id", total="sum(id)")
+    expected = sorted_rows(table.selectExpr("key", "id", "sum(id) OVER (PARTITION BY key)"))
+    assert sorted_rows(totals) == expected
+    lookup = spark.range(1_000).selectExpr("id DIV 2 AS key", "id AS entry")
+    joined = join_spread(table, lookup, ["key"], "id")
+    assert sorted_rows(joined) == sorted_rows(table.join(lookup, "key"))
+
+
+@pytest.mark.parametrize(("bitmap_words", "passed"), [(1, 2_000), (1 << 20, 1_000)])
+def test_every_repeated_key_is_flagged(spark, scratch, bitmap_words, passed):
+    table = spark.range(2_000).selectExpr("if(id < 1000, id DIV 2, id) AS key")
+    flagged = rows(flag_repeats(table, "key", scratch, bitmap_words=bitmap_words).where("repeats"))
+    assert sum(key < 500 for key, _ in flagged) == 1_000 and len(flagged) <= passed
+
+
+def test_near_duplicates_equal_all_pairs(spark, scratch):
     chance = random.Random(3)
     values = [None, 0, 1, 2, 3, 4, 5, -(2**31)]
     days = [None, *range(15)]
@@ -141,7 +169,7 @@ def test_near_duplicates_equal_all_pairs(spark, scratch, max_bucket_rows):
     records = [(key, *row) for key, row in zip(chance.sample(range(-999, 10**12), 1_150), profiles)]
     table = inline_table(spark, records, "id BIGINT, day INT, a INT, b INT, c INT, d INT")
 
-    found = near_duplicate_groups(table, "id", ["day"], list("abcd"), scratch, max_bucket_rows)
+    found = near_duplicate_groups(table, "id", ["day"], list("abcd"), scratch)
     assert sorted_rows(found) == groups_by_all_pairs(records, equal=1)
 
 

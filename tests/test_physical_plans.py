@@ -5,7 +5,7 @@ import re
 import pytest
 
 from crashmart.operators import numbering
-from crashmart.queries import dashboard, ingest, insights, loads, reports, star_tables
+from crashmart.queries import dashboard, ingest, insights, loads, quality, reports, star_tables
 from tests.support.compare import physical_plan, sorted_rows
 
 # The queries that are one lazy plan from the stored fact to a report.
@@ -104,3 +104,13 @@ def test_nothing_is_broadcast_beyond_the_size_limit(spark, configure, awkward_di
     result = query(spark, awkward_dir)
     assert "Broadcast" not in physical_plan(result)
     assert sorted_rows(result) == expected
+
+
+def test_wide_records_are_filtered_before_any_shuffle(spark, configure, sample_dir):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = physical_plan(quality.identical_records(spark, sample_dir))
+    above = ancestors(plan, "accident_records")
+    first_shuffle = next(n for n, node in enumerate(above) if node.startswith("Exchange"))
+    assert "partial_" in above[first_shuffle - 1]
+    assert any(node.startswith("Filter") for node in above[:first_shuffle])
+    assert not any("Join" in node for node in above[first_shuffle:])
