@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import sys
 from argparse import ArgumentParser, Namespace
@@ -11,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from crashmart.model.records import CODE_COLUMNS, MESSAGE_SCHEMA, RECORD_SCHEMA
-from crashmart.model.tables import FACT, TIME
+from crashmart.model.tables import DIMENSIONS, FACT, TIME
 from crashmart.operators.constraints import RuleViolation
 from crashmart.plans import audits
 from crashmart.queries import all_queries
@@ -25,11 +26,16 @@ from crashmart.streaming import deliveries, feed
 from crashmart.streaming.records import start_hotspots, start_warehouse_build
 from crashmart.streaming.runner import watch_folder
 from crashmart.warehouse import catalog, publishing
-from crashmart.warehouse.etl import FILE_ORDER, run_etl
-from crashmart.warehouse.export import ExportError, export_star, schema_statements
-from crashmart.warehouse.increments import append_records, reload_year
+from crashmart.warehouse.compaction import TARGET_BYTES, compact, compaction_report
+from crashmart.warehouse.diff import compare_stars
+from crashmart.warehouse.etl import run_etl
+from crashmart.warehouse.export import ExportError, export_star, reset_database, schema_statements
+from crashmart.warehouse.file_sync import append_deliveries, sync_deliveries
+from crashmart.warehouse.increments import reload_year
 from crashmart.warehouse.journal import UnfinishedLoad
-from crashmart.warehouse.store import Warehouse
+from crashmart.warehouse.raw_records import store_records
+from crashmart.warehouse.scripts import run_script
+from crashmart.warehouse.store import Unit, Warehouse
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -56,9 +62,9 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
-def _staged_files(spark: SparkSession, paths: Sequence[str], scratch: Scratch) -> DataFrame:
-    listing = list_files(spark, paths, scratch)
-    return scratch.keep(dbf.read_records(listing, CODE_COLUMNS, texts=()))
+def _database(args: Namespace) -> Database:
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    return Database(args.url, properties, args.schema, args.connections)
 
 
 def bootstrap(spark: SparkSession, args: Namespace) -> None:
@@ -79,22 +85,57 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 def append(spark: SparkSession, args: Namespace) -> None:
-    """Add DBF files to the warehouse, keeping all its keys."""
-    with Scratch(spark) as scratch:
-        records = _staged_files(spark, args.inputs, scratch)
-        intake = append_records(Warehouse(spark, args.warehouse), records, FILE_ORDER)
+    """Add the DBF files that the warehouse doesn't have yet, keeping all its keys."""
+    intake = append_deliveries(Warehouse(spark, args.warehouse), args.inputs)
     for table, (reused, added) in intake.items():
         print(f"{table.name}: {added} added, {reused} reused")
 
 
+def sync(spark: SparkSession, args: Namespace) -> None:
+    """Follow a folder: load its new files, and take back resent and withdrawn ones."""
+    actions = sync_deliveries(Warehouse(spark, args.warehouse), args.folder)
+    _show(actions.groupBy("action").count())
+
+
 def reload(spark: SparkSession, args: Namespace) -> None:
     """Replace one year's facts of the states that DBF files reissue."""
     with Scratch(spark) as scratch:
-        records = _staged_files(spark, args.inputs, scratch)
-        states = reload_year(Warehouse(spark, args.warehouse), records, args.year, FILE_ORDER)
+        listing = list_files(spark, args.inputs, scratch)
+        records = scratch.keep(dbf.read_records(listing, CODE_COLUMNS, texts=()))
+        states = reload_year(Warehouse(spark, args.warehouse), records, args.year, dbf.FILE_ORDER)
     print(f"replaced {args.year} of states {states}")
 
 
+def compact_files(spark: SparkSession, args: Namespace) -> None:
+    """Merge small files, in the whole warehouse or in the named years and dimensions."""
+    warehouse = Warehouse(spark, args.warehouse)
+    units = [*map(Unit, args.dimension), *(Unit(FACT.name, year) for year in args.year)]
+    _show(compaction_report(warehouse, compact(warehouse, units or None, args.target_bytes)))
+
+
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a SQL script by table name, and print or store each result in full."""
+    results = run_script(Warehouse(spark, args.warehouse), args.script.read_text(encoding="utf-8"))
+    for number, result in enumerate(results, start=1):
+        if result.columns and args.output:
+            publish(result, args.output, f"statement_{number}")
+        elif result.columns:
+            printer = csv.writer(sys.stdout, lineterminator="\n")
+            printer.writerow(result.columns)
+            printer.writerows(result.toLocalIterator())
+
+
+def diff(spark: SparkSession, args: Namespace) -> None:
+    """Compare two warehouses accident by accident."""
+    before, after = (Warehouse(spark, location).star() for location in (args.warehouse, args.other))
+    _show(compare_stars(before, after, args.output).where("retirados + agregados > 0"))
+
+
+def raw_records(spark: SparkSession, args: Namespace) -> None:
+    """Store DBF files as a data folder of complete raw records."""
+    _show(store_records(spark, args.inputs, args.output).groupBy("drop_reason").count())
+
+
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Check the warehouse against all its rules, and fail if any is broken."""
     star = Warehouse(spark, args.warehouse).star()
@@ -117,13 +158,19 @@ def publish_outputs(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Copy the warehouse into empty tables of a relational database."""
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    database = Database(args.url, properties, args.schema, args.connections)
-    if args.create_schema:
+    database = _database(args)
+    if args.replace:
+        reset_database(spark, database, args.text_type)
+    elif args.create_schema:
         database.execute(spark, schema_statements(args.schema, args.text_type))
     _show(export_star(Warehouse(spark, args.warehouse).star(), database))
 
 
+def database_reports(spark: SparkSession, args: Namespace) -> None:
+    """Write the six reports and the control totals straight from a relational database."""
+    _show(publishing.publish_reports_and_totals(_database(args).star(spark), args.output))
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the files that land in a folder."""
     if args.job == "files":
@@ -163,17 +210,41 @@ def _parser() -> ArgumentParser:
     for command in loading:
         command.add_argument("inputs", nargs="+", help="DBF files, or folders of them")
 
+    add("sync", sync).add_argument("folder", help="the folder of DBF files")
     add("audit", audit)
 
+    command = add("compact", compact_files)
+    command.add_argument("--year", type=int, action="append", default=[])
+    command.add_argument(
+        "--dimension", choices=[table.name for table in DIMENSIONS], action="append", default=[]
+    )
+    command.add_argument("--target-bytes", type=int, default=TARGET_BYTES)
+
+    command = add("sql", sql)
+    command.add_argument("script", type=Path, help="statements that end in semicolons")
+    command.add_argument("--output", help="store the results below this folder instead")
+
+    command = add("diff", diff)
+    command.add_argument("other", help="the later warehouse's folder")
+    command.add_argument("output", help="the folder for the differences and their summary")
+
+    command = add("records", raw_records, on_warehouse=False)
+    command.add_argument("output", help="the data folder to write")
+    command.add_argument("inputs", nargs="+", help="DBF files, or folders of them")
+
     command = add("publish", publish_outputs)
     command.add_argument("what", choices=list(_PUBLISHERS))
     command.add_argument("output", help="the folder that gets a subfolder per dataset")
 
-    command = add("export", export)
-    command.add_argument("url", help="the JDBC URL")
-    command.add_argument("--properties", type=Path, help="a JSON file with user, password etc.")
-    command.add_argument("--schema", default=Database.schema)
-    command.add_argument("--connections", type=int, default=Database.connections)
+    relational = add("database-reports", database_reports, False), add("export", export)
+    for command in relational:
+        command.add_argument("url", help="the JDBC URL")
+        command.add_argument("--properties", type=Path, help="a JSON file with user, password etc.")
+        command.add_argument("--schema", default=Database.schema)
+        command.add_argument("--connections", type=int, default=Database.connections)
+    reporting, command = relational
+    reporting.add_argument("output", help="the folder that gets a subfolder per report")
+    command.add_argument("--replace", action="store_true", help="first drop and create the tables")
     command.add_argument(
         "--create-schema", action="store_true", help="first create tables, constraints and indexes"
     )

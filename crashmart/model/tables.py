@@ -9,12 +9,16 @@ from crashmart.model.records import VICTIM_COUNTS
 
 @dataclass(frozen=True)
 class Field:
-    """A column. ``max_length`` limits text, in code points and without trailing spaces."""
+    """A column. ``max_length`` limits text, in code points and without trailing spaces.
+
+    ``default`` is what a relational database stores if an insert leaves the column out.
+    """
 
     name: str
     data_type: str = "SMALLINT"
     required: bool = True
     max_length: int | None = None
+    default: int | bool | None = None
 
 
 @dataclass(frozen=True)
@@ -129,11 +133,11 @@ FACT = Table(
         Field("sk_accidente", "BIGINT"),
         *(Field(dimension.key, "BIGINT") for dimension in DIMENSIONS),
         Field("anio_origen"),
-        *(Field(count) for count in VICTIM_COUNTS),
-        Field("total_muertos"),
-        Field("total_heridos"),
-        Field("total_victimas"),
-        Field("es_fatal", "BOOLEAN"),
+        *(Field(count, default=0) for count in VICTIM_COUNTS),
+        Field("total_muertos", default=0),
+        Field("total_heridos", default=0),
+        Field("total_victimas", default=0),
+        Field("es_fatal", "BOOLEAN", default=False),
     ),
 )
 

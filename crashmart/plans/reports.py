@@ -110,21 +110,28 @@ def state_yoy(source: Tallies) -> DataFrame:
 
 
 class Report(NamedTuple):
-    """A report with its row order, the columns that name a row, and its main figure."""
+    """A report, its row order, and its columns for a row's name, main figure and fatal count."""
 
     build: Callable[[Tallies], DataFrame]
     order: tuple[str, ...]
     label: tuple[str, ...]
     measure: str
+    fatal_count: str = "accidentes_fatales"
 
 
 SUITE = (
-    Report(top_states, _TOP_STATES_ORDER, ("nom_estado",), "total_accidentes_fatales"),
+    Report(
+        top_states,
+        _TOP_STATES_ORDER,
+        ("nom_estado",),
+        "total_accidentes_fatales",
+        "total_accidentes_fatales",
+    ),
     Report(state_rate_rank, _RATE_RANK_ORDER, ("nom_estado",), "pct_fatalidad"),
-    Report(state_pareto, _PARETO_ORDER, ("nom_estado",), "pct_acumulado"),
+    Report(state_pareto, _PARETO_ORDER, ("nom_estado",), "pct_acumulado", "total_fatales"),
     Report(hour_band_risk, _HOUR_BAND_ORDER, ("franja_horaria",), "porcentaje_fatalidad"),
     Report(risk_hotspots, _HOTSPOT_ORDER, COMBINATION, "porcentaje_fatalidad"),
-    Report(state_yoy, _YEARLY_ORDER, ("nom_estado", "anio"), "diferencia"),
+    Report(state_yoy, _YEARLY_ORDER, ("nom_estado", "anio"), "diferencia", "total_fatales"),
 )
 
 # Every report of the suite can be answered from counts by one of these.

@@ -131,7 +131,7 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROW_COUNTS_SQL = f"""
 SELECT 'file' AS stage, source_file AS name, count(*) AS row_count FROM accident_records GROUP BY 2
-UNION ALL SELECT 'union', 'all files', count(*) FROM accident_records HAVING count(*) > 0
+UNION ALL SELECT 'union', 'all files', count(*) FROM accident_records
 UNION ALL SELECT 'table', * FROM {sql.TABLE_SIZES}
 """
 

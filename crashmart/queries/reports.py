@@ -119,7 +119,8 @@ ORDER BY anio, -diferencia NULLS LAST, nom_estado
 
 def report_suite_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all six reports in one job, and return a digest of what was written."""
-    return publish_reports(read_star(spark, data_dir), Scratch(spark).path("reports"))
+    digest = publish_reports(read_star(spark, data_dir), Scratch(spark).path("reports"))
+    return digest.drop("fatales")
 
 
 REPORT_SUITE_PUBLISH_SQL = f"""

@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crashmart.model.records import CODE_COLUMNS, DEATH_COUNTS, INJURY_COUNTS
 from crashmart.plans.audits import member_usage
 from crashmart.queries import sql_parts as sql
 from crashmart.runtime.scratch import Scratch
-from crashmart.sources.deliveries import archived_name
+from crashmart.sources.deliveries import with_archived_names
 from crashmart.sources.parquet import read_archive, read_feed, read_records
 from crashmart.streaming import deliveries, feed, records
 from crashmart.streaming.replay import replay_deliveries, replay_rows
@@ -41,7 +40,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = read_archive(spark, data_dir)
     replay_deliveries(archive, lambda listing: deliveries.start_file_ingest(listing, folder))
     summary = deliveries.staging_summary(deliveries.read_staging(spark, folder))
-    return summary.withColumn("file_name", F.expr(archived_name("file_name")))
+    return with_archived_names(summary, archive)
 
 
 def stream_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:

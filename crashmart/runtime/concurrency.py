@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any, TypeVar
 
@@ -30,3 +31,12 @@ def run_for_each(
     """Run ``action`` on all of a few items at once, and map each item to its result."""
     items = list(items)
     return dict(zip(items, run_together(spark, *(partial(action, item) for item in items))))
+
+
+@contextmanager
+def in_background(
+    spark: SparkSession, action: Callable[[], Result]
+) -> Iterator[Callable[[], Result]]:
+    """Run ``action`` beside the enclosed block, which gets a function that waits for its result."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(action)).result

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import closing
 from uuid import uuid4
 
@@ -33,11 +34,27 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name that sorts last among the files matching a glob, if any match."""
-    system, location = locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[-1].getPath().getName() if matches else None
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a small folder, without hidden ones. An absent folder has none."""
+    system, location = locate(spark, folder)
+    listed = system.listStatus(location) if system.exists(location) else ()
+    return sorted(name for status in listed if (name := status.getPath().getName())[0] not in "._")
+
+
+def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many files there are that are numbered from 1 without gaps, by search, not listing."""
+    known, step = 0, 1
+    while exists(spark, path_of(known + step)):
+        known, step = known + step, step * 2
+    while step := step // 2:
+        known += step * exists(spark, path_of(known + step))
+    return known
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in and below a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

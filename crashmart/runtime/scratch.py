@@ -36,16 +36,21 @@ def _own_folder() -> str:
 
 
 class Scratch:
-    """A new, private folder below the shared one.
+    """A new, private folder below the shared one, or below ``parent``.
 
     Used as a context manager, it removes that folder after a successful job and leaves it for
     inspection after a failed one. Otherwise the folder stays, because a lazy result may still
     read from it.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
         self.spark = spark
-        self._root = f"{shared_folder(spark)}/crashmart-{uuid4().hex}"
+        self._root = f"{parent or shared_folder(spark)}/crashmart-{uuid4().hex}"
+
+    @property
+    def root(self) -> str:
+        """The folder itself."""
+        return self._root
 
     def path(self, label: str) -> str:
         """An unused path in this folder."""
@@ -61,10 +66,14 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def discard(self) -> None:
+        """Remove this folder."""
+        system, own_folder = files.locate(self.spark, self._root)
+        system.delete(own_folder, True)
+
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
         if error_type is None:
-            system, own_folder = files.locate(self.spark, self._root)
-            system.delete(own_folder, True)
+            self.discard()

@@ -23,11 +23,8 @@ from crashmart.sources.inline import inline_table
 
 _LISTING = pa.schema({"file_name": pa.string(), "path": pa.string(), "size": pa.int64()})
 
-# File names are data. Escaped like this, none can leave its folder or pass for a hidden file.
-_ESCAPED_NAME = (
-    "replace(regexp_replace(regexp_replace(url_encode(file_name), "
-    "'^[.]', '%2E'), '^_', '%5F'), '*', '%2A')"
-)
+# File names are data. Under its hash, none is too long, leaves its folder or passes for hidden.
+_UNPACKED_NAME = "sha2(file_name, 256) || '.dbf'"
 
 
 class FileSystems:
@@ -91,7 +88,7 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def unpack_archive(
     archive: DataFrame, folder: str, scratch: Scratch, partition_by: Sequence[str] = ("file_year",)
 ) -> DataFrame:
-    """Write each row's ``content`` as a file below ``folder``, and list the files.
+    """Write each row's ``content`` as a file below ``folder``, and list the files by real name.
 
     They go into a subfolder for each of ``partition_by``, such as ``file_year=2021``. A file
     gets its name only when it is whole, so a repeated task or a watching stream does no harm.
@@ -112,12 +109,14 @@ def unpack_archive(
 
     root = literal(files.qualified(archive.sparkSession, folder))
     subfolders = [f"'{column}=' || {column}" for column in partition_by]
-    path = f"concat_ws('/', {', '.join([root, *subfolders, _ESCAPED_NAME])})"
+    path = f"concat_ws('/', {', '.join([root, *subfolders, _UNPACKED_NAME])})"
     listed = named(file_name="file_name", path=path, size="bigint(length(content))")
     written = archive.select(*listed, "content").mapInArrow(write, from_arrow_schema(_LISTING))
     return scratch.keep(written)
 
 
-def archived_name(unpacked_name: str) -> str:
-    """The name under which an unpacked file is kept in the archive."""
-    return f"url_decode({unpacked_name})"
+def with_archived_names(rows: DataFrame, archive: DataFrame) -> DataFrame:
+    """Replace each ``file_name`` that was read off an unpacked file by the name in the archive."""
+    names = archive.select(*named(archived="file_name", file_name=_UNPACKED_NAME))
+    renamed = rows.join(names, "file_name").drop("file_name")
+    return renamed.withColumnRenamed("archived", "file_name").select(rows.columns)

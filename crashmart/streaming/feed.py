@@ -18,7 +18,7 @@ from crashmart.runtime.scratch import Scratch
 from crashmart.streaming.runner import start_batches
 from crashmart.streaming.sightings import first_seen_now, first_sightings, stamped
 from crashmart.streaming.snapshots import Snapshots
-from crashmart.warehouse.current_reports import FOLIOS_PER_SHARD, CurrentReports
+from crashmart.warehouse.current_reports import CurrentReports
 
 _DAILY = "edo INT, fecha DATE, total_accidentes BIGINT, accidentes_fatales BIGINT, tardios BIGINT"
 _WEEKLY = "edo INT, desde DATE, folios_fatales BIGINT, municipios BIGINT"
@@ -126,10 +126,7 @@ def read_fatal_escalations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_corrected_totals(
-    messages: DataFrame,
-    folder: str,
-    every: str | None = None,
-    folios_per_shard: int = FOLIOS_PER_SHARD,
+    messages: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep totals per state and cause, taking back what a superseded version had added.
 
@@ -138,18 +135,17 @@ def start_corrected_totals(
     """
     spark = messages.sparkSession
     snapshots = Snapshots(spark, folder, _TOTALS)
-    current = CurrentReports(spark, folder, folios_per_shard)
+    current = CurrentReports(spark, folder)
 
     def store(batch_versions: DataFrame, batch: int) -> None:
         with Scratch(spark) as scratch:
             incoming = scratch.keep(newest_per_key(batch_versions, ["folio"], "revision"))
-            shards = current.shards_of(incoming)
             if batch not in snapshots.batches():
-                before = current.read(shards).join(incoming, "folio", "left_semi")
+                before = current.read_folios(incoming)
                 after = newest_per_key(before.unionByName(incoming), ["folio"], "revision")
                 changes = _contribution(after, 1).unionByName(_contribution(before, -1))
                 snapshots.add(changes, ("edo", "causaacci"), batch)
-            current.merge(incoming, shards)
+            current.merge(incoming)
 
     return start_batches(versions(messages), store, folder, every)
 

@@ -11,13 +11,15 @@ from crashmart.functions.labels import zone_type
 from crashmart.functions.victims import IS_FATAL
 from crashmart.model.records import CODE_COLUMNS
 from crashmart.model.star import ACCIDENT_COUNTS
+from crashmart.model.tables import DIMENSIONS
 from crashmart.operators.ranking import rank_by
 from crashmart.plans.facts import RECORD_ORDER
 from crashmart.plans.reports import MIN_ACCIDENTS, with_rate
 from crashmart.streaming.runner import start_batches
 from crashmart.streaming.snapshots import Snapshots
+from crashmart.warehouse.compaction import compact
 from crashmart.warehouse.increments import append_records
-from crashmart.warehouse.store import Warehouse
+from crashmart.warehouse.store import Unit, Warehouse
 
 _HOTSPOTS = (
     "diasemana INT, hora INT, tipo_zona STRING, causaacci INT, total_accidentes BIGINT, "
@@ -26,21 +28,25 @@ _HOTSPOTS = (
 
 
 def start_warehouse_build(
-    records: DataFrame, folder: str, every: str | None = None
+    records: DataFrame, folder: str, every: str | None = None, compact_every: int = 100
 ) -> StreamingQuery:
     """Append each batch to the warehouse that exists in ``folder``, members before their facts.
 
-    The warehouse's journal recognises a batch that comes again, so no fact is doubled.
+    The warehouse's journal recognises a batch that comes again, so no fact is doubled. A batch
+    reads the dimensions but not the stored facts, and after ``compact_every`` batches the
+    dimensions' small files are merged. Its cost therefore doesn't grow with the history.
     """
     warehouse = Warehouse(records.sparkSession, folder)
 
-    def store(batch: DataFrame, _: int) -> None:
+    def store(batch: DataFrame, number: int) -> None:
         try:
             # Several jobs read the batch at once, so it is cached before they start.
             if batch.persist().count():
                 append_records(warehouse, batch)
         finally:
             batch.unpersist()
+        if (number + 1) % compact_every == 0:
+            compact(warehouse, [Unit(table.name) for table in DIMENSIONS])
 
     return start_batches(records.select(*RECORD_ORDER, *CODE_COLUMNS), store, folder, every)
 

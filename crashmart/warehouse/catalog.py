@@ -14,71 +14,100 @@ from crashmart.model.tables import FACT, TABLES, Table
 from crashmart.operators.unions import union_all
 from crashmart.runtime.concurrency import run_for_each
 from crashmart.runtime.scratch import Scratch
+from crashmart.warehouse.namespaces import quoted, storage_namespace, stored_name
 from crashmart.warehouse.store import YEAR, Warehouse
 
 DEFAULT_NAMESPACE = "accidentes"
 
-
-def _quoted(*parts: str) -> str:
-    return ".".join("`{}`".format(part.replace("`", "``")) for part in parts)
+_OWNER = "crashmart.warehouse"
 
 
 def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
     """Create a namespace, unless it exists, whose managed tables would go to ``folder``."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)} LOCATION {literal(folder)}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION {literal(folder)}")
 
 
 @contextmanager
 def temporary_namespace(scratch: Scratch) -> Iterator[str]:
     """A namespace that is dropped afterwards. The files of registered tables stay."""
     namespace = f"crashmart_{uuid4().hex}"
-    create_namespace(scratch.spark, namespace, scratch.path("namespace"))
+    both = namespace, storage_namespace(namespace)
+    for name in both:
+        create_namespace(scratch.spark, name, scratch.path("namespace"))
     try:
         yield namespace
     finally:
-        scratch.spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+        for name in both:
+            scratch.spark.sql(f"DROP NAMESPACE {name} CASCADE")
+
+
+def undeclare(spark: SparkSession, name: str) -> None:
+    """Drop the table or view of a name, if there is one."""
+    if spark.catalog.tableExists(name):
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {name}")
 
 
 def register(warehouse: Warehouse, namespace: str = DEFAULT_NAMESPACE) -> None:
     """Declare the six tables in a namespace, in place of earlier tables of those names.
 
-    The catalog remembers the fact's years, so register again after a load has added one.
+    The warehouse remembers the namespace, and refreshes it whenever a job has finished writing.
+    The catalog lists a partition column last, so the fact is a view that has its columns in the
+    declared order. Filters on the year still skip the other years' files.
     """
     spark = warehouse.spark
-    create_namespace(spark, namespace, f"{warehouse.location}/managed")
+    for name in (namespace, storage_namespace(namespace)):
+        create_namespace(spark, name, f"{warehouse.location}/managed/{name}")
 
     def declare(table: Table) -> None:
-        name = _quoted(namespace, table.name)
+        name, stored = quoted(namespace, table.name), stored_name(namespace, table)
+        for earlier in dict.fromkeys((name, stored)):
+            undeclare(spark, earlier)
         layout = f"PARTITIONED BY ({YEAR})" if table is FACT else ""
-        storage = f"USING parquet {layout} LOCATION {literal(warehouse.path(table))}"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} ({table.schema}) {storage}")
-        if layout:
-            spark.catalog.recoverPartitions(name)
+        spark.sql(
+            f"CREATE TABLE {stored} ({table.schema}) USING parquet {layout}"
+            f" LOCATION {literal(warehouse.path(table))}"
+            f" TBLPROPERTIES ('{_OWNER}' = {literal(warehouse.location)})"
+        )
+        if table is FACT:
+            spark.catalog.recoverPartitions(stored)
+            spark.sql(f"CREATE VIEW {name} AS SELECT {', '.join(table.columns)} FROM {stored}")
 
     run_for_each(spark, TABLES, declare)
+    warehouse.namespaces.remember(namespace)
+
+
+def attach(warehouse: Warehouse) -> None:
+    """Make the warehouse readable by name in this session, under its namespaces or the default."""
+    spark = warehouse.spark
+
+    def is_declared(namespace: str) -> bool:
+        fact = stored_name(namespace, FACT)
+        names = [fact, *(quoted(namespace, table.name) for table in TABLES)]
+        if not all(map(spark.catalog.tableExists, names)):
+            return False
+        return (_OWNER, warehouse.location) in spark.sql(f"SHOW TBLPROPERTIES {fact}").collect()
+
+    for namespace in warehouse.namespaces.names() or [DEFAULT_NAMESPACE]:
+        if not is_declared(namespace):
+            register(warehouse, namespace)
+    warehouse.namespaces.refresh()
 
 
 def registered_star(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> Star:
     """The star, read by its tables' names."""
-    return Star(lambda table: spark.table(_quoted(namespace, table.name)).select(table.columns))
+    return Star(lambda table: spark.table(quoted(namespace, table.name)))
 
 
 def list_tables(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """Every table of a namespace that has any, with its columns and its number of rows.
-
-    The catalog moves a partition column to the end. It is listed where the warehouse's readers
-    return it, at its declared position.
-    """
-    declared = {table.name: table.columns for table in TABLES}
+    """Every table of a namespace that has any, with its columns and its number of rows."""
 
     def describe(name: str) -> DataFrame:
-        rows = spark.table(_quoted(namespace, name))
-        columns = sorted(rows.columns, key=[*declared.get(name, []), *rows.columns].index)
-        description = {"table_name": literal(name), "column_names": literal(",".join(columns))}
+        rows = spark.table(quoted(namespace, name))
+        description = {"table_name": literal(name), "column_names": literal(",".join(rows.columns))}
         return rows.agg(*named(**description, row_count="count(*)"))
 
-    listed = spark.sql(f"SHOW TABLES IN {_quoted(namespace)}").collect()
+    listed = spark.sql(f"SHOW TABLES IN {quoted(namespace)}").collect()
     names = [row.tableName for row in listed if not row.isTemporary]
     return union_all(map(describe, names)).orderBy("table_name")
 

@@ -3,109 +3,100 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
-from typing import NamedTuple
+import math
+from collections import Counter
+from collections.abc import Iterable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crashmart.functions.expressions import array_of, named
+from crashmart.functions.expressions import named
 from crashmart.operators.lookups import newest_per_key
 from crashmart.plans.feed import COUNTS_AS_ACCIDENT, VERSION_SCHEMA, versions
 from crashmart.runtime import files
-from crashmart.runtime.concurrency import run_together
 from crashmart.runtime.scratch import Scratch
+from crashmart.sources.inline import inline_table
 
-SHARDS = 256
-FOLIOS_PER_SHARD = 100_000
-
-# A task writes a file to every partition that it has rows for. Beyond this many, regroup first.
-_FILES_PER_TASK = 8
-
-
-class _State(NamedTuple):
-    """The table after some merges. Shard ``n`` is live in partition ``2n`` or ``2n + 1``."""
-
-    merges: int
-    folios_per_shard: int
-    live: list[int]
+# So many deltas of one order of size are folded into one.
+FOLD_AT = 8
+_PROBED_RANGES = 32
 
 
 class CurrentReports:
-    """One row per folio. Withdrawn reports stay, so a late older version can't bring them back.
+    """The highest revision of each folio, kept as deltas that a read resolves.
 
-    Runs of ``folios_per_shard`` consecutive folios share a shard, and a merge rewrites only the
-    shards that it touches. Corrections mostly concern recent folios, so with runs of about a
-    week's reports the old ones are left alone. An existing table keeps its own runs.
+    A merge writes only its own batch. Now and then, deltas of similar size are folded together,
+    so there are few of them and a version is rewritten only a logarithmic number of times.
+    Withdrawn reports stay, so that a late older version can't bring them back.
 
-    Each shard alternates between two partitions, and a merge counts once it has noted which are
-    live. Wherever it stops, the table is as it was before.
+    A delta goes to a folder that is not in use, and counts once a numbered note lists it.
+    Wherever a merge stops, the table is as it was before or as it is after.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, folios_per_shard: int = FOLIOS_PER_SHARD
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._path = f"{folder}/current_reports"
-        self._empty = _State(0, folios_per_shard, [])
-        self._shard = f"int(pmod(folio DIV {self._state().folios_per_shard}, {SHARDS}))"
-        files.make_folder(spark, self._path)
 
-    def _state(self) -> _State:
-        name = files.last_match(self._spark, f"{self._path}/_merge-*.json")
-        if name is None:
-            return self._empty
-        return _State(**json.loads(files.read_text(self._spark, f"{self._path}/{name}")))
+    def _note(self, number: int) -> str:
+        return f"{self._path}/_notes/{number:010d}.json"
 
-    def _partitions(self, numbers: list[int]) -> DataFrame:
-        rows = self._spark.read.schema(f"{VERSION_SCHEMA}, part INT").parquet(self._path)
-        return rows.where(f"array_contains({array_of(numbers)}, part)").drop("part")
+    def _deltas(self) -> dict[str, int]:
+        """The live deltas' folders, each with the order of its size."""
+        notes = files.count_numbered(self._spark, self._note)
+        return json.loads(files.read_text(self._spark, self._note(notes))) if notes else {}
 
-    def shards_of(self, rows: DataFrame) -> list[int]:
-        """The shards in which the folios of ``rows`` belong."""
-        return [row[0] for row in rows.selectExpr(self._shard).distinct().collect()]
+    def _versions(self, deltas: Iterable[str]) -> DataFrame:
+        paths = [f"{self._path}/{delta}" for delta in deltas]
+        if not paths:
+            return inline_table(self._spark, [], VERSION_SCHEMA)
+        return self._spark.read.schema(VERSION_SCHEMA).parquet(*paths)
 
-    def read(self, shards: Collection[int] = range(SHARDS)) -> DataFrame:
-        """The current versions, of all folios or of some shards."""
-        return self._partitions([part for part in self._state().live if part // 2 in shards])
+    def read(self) -> DataFrame:
+        """The current version of every folio."""
+        return newest_per_key(self._versions(self._deltas()), ["folio"], "revision")
+
+    def read_folios(self, wanted: DataFrame) -> DataFrame:
+        """The current versions of the folios in ``wanted``.
+
+        Files are sorted by folio, so the scan skips what lies outside the wanted ranges.
+        """
+        low, high = (end or 0 for end in wanted.selectExpr("min(folio)", "max(folio)").first())
+        runs = wanted.groupBy(*named(run=f"folio DIV {(high - low) // _PROBED_RANGES + 1}"))
+        ranges = runs.agg(*named(low="min(folio)", high="max(folio)")).collect()
+        near = " OR ".join(f"folio BETWEEN {run.low} AND {run.high}" for run in ranges) or "false"
+        stored = self._versions(self._deltas()).where(near).join(wanted, "folio", "left_semi")
+        return newest_per_key(stored, ["folio"], "revision")
 
     def accidents(self) -> DataFrame:
         """The reports that stand, and that have a usable date and place."""
         return self.read().where(COUNTS_AS_ACCIDENT).drop("withdrawn")
 
-    def merge(self, incoming: DataFrame, shards: Collection[int] | None = None) -> None:
+    def merge(self, incoming: DataFrame) -> None:
         """Insert, update and withdraw reports by a batch of versions.
 
-        The highest revision wins, so batches may come in any order and more than once. A caller
-        that knows ``shards_of(incoming)`` already can pass them.
+        The highest revision wins, so batches may come in any order and more than once.
         """
-        state = self._state()
-        shards = self.shards_of(incoming) if shards is None else shards
-        old = [part for part in state.live if part // 2 in shards]
-        new = [2 * shard + (2 * shard in old) for shard in shards]
-
-        merged = newest_per_key(self._partitions(old).unionByName(incoming), ["folio"], "revision")
-        odd = f"array_contains({array_of(new)}, 2 * {self._shard} + 1)"
-        merged = merged.withColumn("part", F.expr(f"2 * {self._shard} + int({odd})"))
-        if len(new) > _FILES_PER_TASK:
-            merged = merged.hint("rebalance", "part")
-        writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("part").parquet(self._path)
-
-        state = state._replace(merges=state.merges + 1, live=sorted({*state.live, *new} - {*old}))
-        name = f"_merge-{state.merges:010d}.json"
-        files.create_text(self._spark, self._path, name, json.dumps(state._asdict()))
+        deltas = self._add(incoming, self._deltas(), replacing=[])
+        while full := [size for size, n in Counter(deltas.values()).items() if n >= FOLD_AT]:
+            folded = [delta for delta, size in deltas.items() if size == min(full)]
+            deltas = self._add(self._versions(folded), deltas, replacing=folded)
+
+    def _add(self, rows: DataFrame, deltas: dict[str, int], replacing: list[str]) -> dict[str, int]:
+        name = next(name for n in count() if (name := f"delta-{n}") not in deltas)
+        newest = newest_per_key(rows, ["folio"], "revision").sortWithinPartitions("folio")
+        newest.write.mode("overwrite").parquet(f"{self._path}/{name}")
+        size = int(math.log(files.total_bytes(self._spark, f"{self._path}/{name}"), FOLD_AT))
+
+        deltas = {delta: deltas[delta] for delta in deltas if delta not in replacing} | {name: size}
+        note = self._note(files.count_numbered(self._spark, self._note) + 1)
+        files.create_text(self._spark, *note.rsplit("/", 1), json.dumps(deltas))
+        return deltas
 
     def merge_by_month(self, messages: DataFrame) -> None:
         """Work off a backlog of messages, one batch per calendar month in which they were sent."""
         with Scratch(self._spark) as scratch:
             backlog = scratch.path("backlog")
             dated = versions(messages, month="year(sent_at) * 100 + month(sent_at)")
-            batches, _ = run_together(
-                self._spark,
-                dated.groupBy("month").agg(*named(shards=f"collect_set({self._shard})")).collect,
-                lambda: dated.write.partitionBy("month").parquet(backlog),
-            )
-            for month, shards in sorted(batches):
-                reader = self._spark.read.schema(VERSION_SCHEMA)
-                self.merge(reader.parquet(f"{backlog}/month={month}"), shards)
+            dated.write.partitionBy("month").parquet(backlog)
+            for month in files.names_in(self._spark, backlog):
+                self.merge(self._spark.read.schema(VERSION_SCHEMA).parquet(f"{backlog}/{month}"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from crashmart.functions.codes import IS_KEPT
 from crashmart.functions.expressions import named
 from crashmart.model.records import CODE_COLUMNS
 from crashmart.model.tables import DIMENSIONS, FACT, PLACE, TABLES, Table
-from crashmart.operators.constraints import breaks_a_rule, require_valid_values
+from crashmart.operators.constraints import breaks_a_rule, require_sound_keys, require_valid_values
 from crashmart.operators.joins import join_lookup
 from crashmart.operators.unions import union_all, with_numbers
 from crashmart.plans.dimensions import key_members, natural_keys
@@ -21,8 +21,8 @@ from crashmart.plans.facts import RECORD_ORDER
 from crashmart.runtime.concurrency import run_for_each, run_together
 from crashmart.runtime.scratch import Scratch
 from crashmart.warehouse.batch import Batch
-from crashmart.warehouse.journal import APPEND, REVISION, Entry
-from crashmart.warehouse.store import YEAR, Warehouse
+from crashmart.warehouse.journal import APPEND
+from crashmart.warehouse.store import Warehouse
 
 
 class Intake(NamedTuple):
@@ -40,18 +40,12 @@ def append_records(
     A batch is known by its contents. One that was loaded before adds nothing, and one that
     stopped halfway gets the same fact ids again and adds just what is missing.
     """
-    journal = warehouse.journal
+    warehouse.finish_switch()
     with Scratch(warehouse.spark) as scratch:
-        increment = _Increment(warehouse, records, order, scratch)
-        if journal.holds(increment.batch.name):
+        increment = Increment(warehouse, records, order, scratch)
+        if warehouse.journal.holds(increment.batch.name):
             return dict.fromkeys(TABLES, Intake())
-
-        last = journal.last()
-        resumed = last is not None and not last.finished
-        entry = journal.start(APPEND, increment.batch.name, increment.highest)
-        members = increment.store_members()
-        increment.batch.store_facts(warehouse, members, increment.highest[FACT.key], resumed)
-    increment.finish(entry)
+        increment.append(increment.batch.name)
     return increment.intake
 
 
@@ -61,30 +55,32 @@ def reload_year(
     """Replace one year's facts of the states that ``reissue`` has records for, and list these.
 
     The reissue's codes may be text, and some may be absent. Its records of other years are
-    ignored. Only that year's files are rewritten, and the new facts get unused ids.
+    ignored. Only that year's files are rewritten, and the new facts get unused ids. The year
+    stays as it is until its replacement is complete.
     """
+    warehouse.finish_switch()
     with Scratch(warehouse.spark) as scratch:
         typed = scratch.keep(with_numbers(reissue, CODE_COLUMNS).selectExpr(*order, *CODE_COLUMNS))
         records = typed.where(f"{IS_KEPT} AND anio = {year}")
         states, increment = run_together(
             warehouse.spark,
             lambda: sorted(row.edo for row in records.select("edo").distinct().collect()),
-            partial(_Increment, warehouse, records, order, scratch),
+            partial(Increment, warehouse, records, order, scratch),
         )
         if not states:
             return []
         places = warehouse.read(PLACE).where(F.col("cve_edo").isin(states)).select(PLACE.key)
-        of_year = warehouse.read(FACT).where(f"{YEAR} = {year}")
+        of_year = warehouse.read_years([year])
         remaining = join_lookup(of_year, places, [PLACE.key], "left_anti", spread_by=FACT.key)
 
-        entry = warehouse.journal.start(REVISION, increment.batch.name)
-        reissued = increment.batch.facts(increment.store_members(), increment.highest[FACT.key])
-        warehouse.replace_years(remaining.unionByName(reissued))
-    increment.finish(entry)
+        name = f"reissue-{increment.batch.name}"
+        warehouse.journal.start(APPEND, name)
+        facts = remaining.unionByName(increment.store_members_and_build_facts())
+        warehouse.revise(name, {FACT: facts}, [year], highest_keys=increment.highest_after)
     return states
 
 
-class _Increment:
+class Increment:
     """A batch that has been checked, and matched against the stored members."""
 
     def __init__(
@@ -122,21 +118,41 @@ class _Increment:
             require_valid_values({table: members.where(is_new).drop(key)})
         return members, Intake(reused, added)
 
-    def store_members(self) -> dict[Table, DataFrame]:
-        """Append the new members, and return all of the batch's members with their keys."""
-        return run_for_each(self._warehouse.spark, DIMENSIONS, self._store_new)
+    @property
+    def highest_after(self) -> dict[str, int]:
+        """The highest keys in use once the batch is stored."""
+        return {t.key: self.highest[t.key] + self.intake[t].added for t in TABLES}
+
+    def append(self, name: str, **outcome: Any) -> None:
+        """Store the batch under ``name`` in the journal, or the rest of it after a stop."""
+        journal = self._warehouse.journal
+        resumed = journal.unfinished(name) is not None
+        entry = journal.start(APPEND, name, highest_keys=self.highest)
+        self._warehouse.append(FACT, self.store_members_and_build_facts(resumed))
+        journal.advance(entry, highest_keys=self.highest_after, **outcome)
+
+    def store_members_and_build_facts(self, resumed: bool = False) -> DataFrame:
+        """Append the new members, and return the facts to store, with their keys checked.
+
+        All new keys lie above the stored ones, so the check needs only the batch's own rows, and
+        costs the same however large the warehouse has grown.
+        """
+        members = run_for_each(self._warehouse.spark, DIMENSIONS, self._store_new)
+        facts = self.batch.missing_facts(self._warehouse, members, self.highest[FACT.key], resumed)
+        facts = self._scratch.keep(facts.selectExpr(*FACT.casts))
+        require_sound_keys({**members, FACT: facts})
+        return facts
 
     def _store_new(self, table: Table) -> DataFrame:
+        """Append a table's new members, and return all of the batch's members with their keys."""
         members = self._members[table]
         if not self.intake[table].added:
             return members
         unknown = members.where(f"{table.key} IS NULL").drop(table.key)
         new = key_members(unknown, table, self._scratch, self.highest[table.key])
         self._warehouse.append(table, self._with_stored_names(new) if table is PLACE else new)
-
-        added = self._warehouse.read(table).where(f"{table.key} > {self.highest[table.key]}")
         known = members.where(f"{table.key} IS NOT NULL")
-        return known.unionByName(added.selectExpr(table.key, *table.natural_key))
+        return known.unionByName(new.selectExpr(table.key, *table.natural_key))
 
     def _with_stored_names(self, places: DataFrame) -> DataFrame:
         """Spell a state as the warehouse does, since reports group by the name."""
@@ -144,9 +160,3 @@ class _Increment:
         names = self._warehouse.read(PLACE).groupBy("cve_edo").agg(*oldest_name)
         spelled = F.expr("coalesce(stored, nom_estado)")
         return places.join(names, "cve_edo", "left").withColumn("nom_estado", spelled)
-
-    def finish(self, entry: Entry) -> None:
-        """Check the new keys as they were stored, and close the journal's entry."""
-        self._warehouse.verify_keys(facts_after=self.highest[FACT.key])
-        highest = {t.key: self.highest[t.key] + self.intake[t].added for t in TABLES}
-        self._warehouse.journal.advance(entry, highest_keys=highest)

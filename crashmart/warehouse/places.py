@@ -8,12 +8,8 @@ from crashmart.model.tables import PLACE
 from crashmart.operators.constraints import require_valid_values
 from crashmart.plans.dimensions import merge_places
 from crashmart.runtime.scratch import Scratch
-from crashmart.sources.parquet import publish
-from crashmart.warehouse.journal import REVISION, Entry
 from crashmart.warehouse.store import Warehouse
 
-_MERGED = "merged_places"
-
 
 def upsert_places(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Add the places that ``records`` show for the first time, and refresh all state names.
@@ -23,17 +19,10 @@ def upsert_places(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     The merged rows are stored beside the dimension before they replace it. If that replacement
     breaks off, the next run starts from them, so no key is lost.
     """
-    if warehouse.journal.last() == Entry(REVISION, _MERGED):
-        _replace_places(warehouse, warehouse.spark.read.parquet(f"{warehouse.location}/{_MERGED}"))
+    warehouse.finish_switch()
     with Scratch(warehouse.spark) as scratch:
         rows = merge_places(warehouse.read(PLACE), records, scratch)
-        merged = publish(rows, warehouse.location, _MERGED)
+        merged = Scratch(warehouse.spark).keep(rows)
     require_valid_values({PLACE: merged.where("status = 'new'")})
-    _replace_places(warehouse, merged)
+    warehouse.revise("merged-places", {PLACE: merged})
     return merged.select(PLACE.key, "status")
-
-
-def _replace_places(warehouse: Warehouse, places: DataFrame) -> None:
-    entry = warehouse.journal.start(REVISION, _MERGED)
-    warehouse.replace({PLACE: places})
-    warehouse.journal.advance(entry)

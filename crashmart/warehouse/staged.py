@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashmart.model.star import Star
 from crashmart.model.tables import DIMENSIONS, FACT, TABLES, Table
 from crashmart.operators.constraints import value_rules
 from crashmart.operators.joins import join_lookup
-from crashmart.runtime.concurrency import run_together
+from crashmart.runtime.concurrency import run_for_each
 from crashmart.runtime.scratch import Scratch
 from crashmart.sources.inline import inline_table
-from crashmart.sources.parquet import append_files
-from crashmart.warehouse.journal import APPEND
+from crashmart.sources.parquet import publish
+from crashmart.warehouse.journal import APPEND, ROWS_JUDGED, Entry
 from crashmart.warehouse.store import Warehouse
 
 LOADED = "loaded"
@@ -33,19 +35,69 @@ def load_staged(warehouse: Warehouse, staged: Mapping[Table, DataFrame]) -> Data
 
     A row is refused for the first of these: ``null_value``, ``out_of_range``, ``too_long``,
     ``duplicate_key`` (stored already, or shared with any other staged row) and ``orphan``.
-    Refused rows are added to the quarantine as they came, with their outcome.
+    Refused rows go to the batch's folder in the quarantine as they came, with their outcome.
+
+    A batch is known by its contents, and is judged in full before any row is appended. Run again,
+    after a stop or not, it gives the same outcomes and appends only what is missing.
     """
+    spark, journal = warehouse.spark, warehouse.journal
+    warehouse.finish_switch()
+    staged = {table: staged[table] for table in TABLES if table in staged}
+    contents = run_for_each(spark, staged, lambda table: _count_and_digest(staged[table]))
+    described = repr([(table.name, *figures) for table, figures in contents.items()])
+    name = f"staged-{sha256(described.encode()).hexdigest()[:32]}"
+
+    entry = journal.unfinished(name)
+    if entry and entry.state == ROWS_JUDGED:
+        _append_the_rest(warehouse, staged, entry)
+    elif not journal.holds(name):
+        _judge_and_append(warehouse, staged, journal.start(APPEND, name))
+
     counts = []
-    entry = warehouse.journal.start(APPEND, "staged")
+    for table, (size, _) in contents.items():
+        outcomes = dict(_refused(warehouse, table, name).groupBy("outcome").count().collect())
+        outcomes[LOADED] = size - sum(outcomes.values())
+        counts += [(table.name, outcome, count) for outcome, count in outcomes.items() if count]
+    return inline_table(spark, counts, _OUTCOME_COUNTS)
+
+
+def _refused(warehouse: Warehouse, table: Table, batch: str) -> DataFrame:
+    return warehouse.spark.read.parquet(f"{warehouse.quarantine}/{table.name}/batch={batch}")
+
+
+def _judge_and_append(warehouse: Warehouse, staged: dict[Table, DataFrame], entry: Entry) -> None:
+    star, accepted = warehouse.star(), {}
     with Scratch(warehouse.spark) as scratch:
-        for table in (table for table in TABLES if table in staged):
-            judged = scratch.keep(_judge(warehouse, table, staged[table], scratch))
-            counts += [(table.name, *row) for row in _store(warehouse, table, judged)]
+        for table, rows in staged.items():
+            judged = scratch.keep(_judge(star, table, rows, scratch))
+            refused = judged.where(f"outcome != '{LOADED}'")
+            publish(refused, warehouse.quarantine, f"{table.name}/batch={entry.batch}")
+            accepted[table] = _fitted(table, judged.where(f"outcome = '{LOADED}'"))
+            star = star.with_tables({table: star[table].union(accepted[table])})
+        entry = warehouse.journal.advance(entry, ROWS_JUDGED)
+        for table, rows in accepted.items():
+            warehouse.append(table, rows)
     warehouse.journal.advance(entry)
-    return inline_table(warehouse.spark, counts, _OUTCOME_COUNTS)
 
 
-def _judge(warehouse: Warehouse, table: Table, rows: DataFrame, scratch: Scratch) -> DataFrame:
+def _append_the_rest(warehouse: Warehouse, staged: dict[Table, DataFrame], entry: Entry) -> None:
+    """An accepted row shares its key with no refused row, and with no row stored earlier."""
+    for table, rows in staged.items():
+        refused = _refused(warehouse, table, entry.batch).select(table.key)
+        settled = refused.union(warehouse.read(table).select(table.key))
+        missing = rows.where(f"{table.key} IS NOT NULL").join(settled, table.key, "left_anti")
+        warehouse.append(table, _fitted(table, missing))
+    warehouse.journal.advance(entry)
+
+
+def _count_and_digest(rows: DataFrame) -> tuple[int, str | None]:
+    """These depend neither on the order of the rows nor on that of the columns."""
+    values = ", ".join(f"{name} IS NULL, {name}" for name in sorted(rows.columns))
+    digest = f"string(sum(CAST(xxhash64({values}) AS DECIMAL(20))))"
+    return tuple(rows.selectExpr("count(*)", digest).first())
+
+
+def _judge(star: Star, table: Table, rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Give each staged row its ``outcome``."""
     faults = {
         outcome: [rule.broken for rule in value_rules(table) if rule.check == check]
@@ -54,12 +106,12 @@ def _judge(warehouse: Warehouse, table: Table, rows: DataFrame, scratch: Scratch
 
     checked, whole_row = rows, ", ".join(rows.columns)
     for column in (table.key, *table.unique_codes):
-        taken = _taken_values(warehouse.read(table), rows, column, scratch)
+        taken = _taken_values(star[table], rows, column, scratch)
         flagged = taken.selectExpr(column, f"true AS taken_{column}")
         checked = join_lookup(checked, flagged, [column], "left", spread_by=whole_row)
         faults["duplicate_key"].append(f"taken_{column}")
     for dimension in DIMENSIONS if table is FACT else ():
-        members = warehouse.read(dimension).selectExpr(dimension.key, f"true AS {dimension.name}")
+        members = star[dimension].selectExpr(dimension.key, f"true AS {dimension.name}")
         checked = join_lookup(checked, members, [dimension.key], "left", spread_by=whole_row)
         faults["orphan"].append(f"{dimension.name} IS NULL")
 
@@ -76,15 +128,7 @@ def _taken_values(stored: DataFrame, staged: DataFrame, column: str, scratch: Sc
     return scratch.keep(claims.groupBy(column).count().where("count > 1").select(column))
 
 
-def _store(warehouse: Warehouse, table: Table, judged: DataFrame) -> list[tuple[str, int]]:
-    # As in SQL, spaces beyond a text's limit are cut off rather than refused.
+def _fitted(table: Table, rows: DataFrame) -> DataFrame:
+    """As in SQL, spaces beyond a text's limit are cut off rather than refused."""
     fitted = {f.name: F.substring(f.name, 1, f.max_length) for f in table.fields if f.max_length}
-    accepted = judged.where(f"outcome = '{LOADED}'").withColumns(fitted)
-    refused = judged.where(f"outcome != '{LOADED}'")
-    counts, *_ = run_together(
-        warehouse.spark,
-        judged.groupBy("outcome").count().collect,
-        lambda: warehouse.append(table, accepted),
-        lambda: append_files(refused.write, f"{warehouse.quarantine}/{table.name}"),
-    )
-    return counts
+    return rows.withColumns(fitted).select(table.columns)

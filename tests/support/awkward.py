@@ -67,6 +67,7 @@ CODES = {
 NUMBER_TEXTS = (" {} ", "+{}", "00{}", "{}.9", "{}.", "{}e0", "{},5", "{}\n", "\t{}", "", "ND")
 STATE_NAMES = ("Álamo", "Zeta", "alamo", "Álamo ", "", "O'Higgins", "😀", "￮", "a|b", "Sur", "Este")
 FILE_NAMES = ("../up.dbf", "_hid.DBF", ".dot", "a b+c%20.dbf", "ñ[1]*.dbf", "x=1/y:z", "b.dbf.gz")
+LONG_NAME = "ñ" * 300 + ".dbf"
 
 
 def write_folder(folder, contents):
@@ -166,7 +167,7 @@ def _deliveries(chance):
     contents += [delivery(600), delivery(0), delivery(9, end_mark=False, padding=b"\0" * 263)]
     contents += [delivery(9, declared=4), delivery(9, declared=2**32 - 1), delivery(9)[:-30]]
     contents += [b"", delivery(3)[:20], delivery(3)[:100], dbf_bytes([("ANIO", "N", 4)] * 2, [{}])]
-    names = [*FILE_NAMES, *(f"lote_{number}.dbf" for number in range(len(contents)))]
+    names = [*FILE_NAMES, LONG_NAME, *(f"lote_{number}.dbf" for number in range(len(contents)))]
     return [
         {"file_name": name, "file_year": chance.choice([2020, 2021, 2024]), "content": content}
         for name, content in zip(names, contents)

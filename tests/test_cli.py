@@ -32,15 +32,35 @@ def test_from_deliveries_to_reports_and_a_database(spark, warehouse, tmp_path, d
             ["append", location, delivery("2022.dbf", fatal | {"anio": 2022})],
             ["reload", location, "2021", delivery("corrected.dbf", fatal, fatal)],
             ["audit", location],
-            ["register", location, "--namespace", "by_command"],
+            ["compact", location, "--year", "2021", "--dimension", "dim_lugar"],
+            ["diff", location, location, output],
             ["publish", location, "reports", output],
             ["export", location, database.url, "--create-schema", "--text-type", "CLOB"],
+            ["database-reports", database.url, f"{output}/relational"],
         ]:
             assert main(command) == 0
         assert database.read(spark, FACT).count() == 4
     assert spark.table("by_command.fact_accidente").count() == 4
     top = spark.read.parquet(f"{output}/top_states")
     assert sorted_rows(top) == [("Colima", 1, 2), ("Jalisco", 3, 1)]
+    assert sorted_rows(spark.read.parquet(f"{output}/relational/top_states")) == sorted_rows(top)
+
+
+def test_a_synced_folder_answers_sql_and_queries_on_records(warehouse, tmp_path, delivery, capsys):
+    (tmp_path / "in").mkdir()
+    delivery("in/2021.dbf", {}, {})
+    inbox, script, data_dir = (str(tmp_path / name) for name in ("in", "count.sql", "records"))
+    (tmp_path / "count.sql").write_text("SELECT count(*) AS facts FROM synced.fact_accidente;")
+    warehouse.reset()
+    for command in [
+        ["sync", warehouse.location, inbox],
+        ["register", warehouse.location, "--namespace", "synced"],
+        ["sql", warehouse.location, script],
+        ["records", data_dir, inbox],
+        ["query", "identical_records", data_dir],
+    ]:
+        assert main(command) == 0
+    assert "facts\n2\n" in capsys.readouterr().out
 
 
 def test_problems_give_a_message_and_a_failing_status(warehouse, tmp_path, delivery, capsys):

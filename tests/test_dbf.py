@@ -5,7 +5,14 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from crashmart.model.records import CODE_COLUMNS, DEATH_COUNTS, INJURY_COUNTS, TEXT_COLUMNS
+from crashmart.model.records import (
+    CODE_COLUMNS,
+    DATA_COLUMNS,
+    DEATH_COUNTS,
+    INJURY_COUNTS,
+    NUMBER_COLUMNS,
+    TEXT_COLUMNS,
+)
 from crashmart.queries import ingest, loads, streams
 from crashmart.sources import dbf
 from crashmart.sources.dbf_format import parse_header
@@ -48,6 +55,31 @@ def test_scan_gives_every_live_record(spark, data_dir):
     assert sorted_rows(ingest.dbf_scan(spark, data_dir)) == in_order(expected)
 
 
+def test_stored_records_lose_no_field(spark, data_dir):
+    expected = []
+    for name, _, content in sorted(archive(data_dir)):
+        every_record = read_all_records(content)
+        for position, record in live_records(content):
+            _, cells = every_record[position - 1]
+            numbers = [as_number(cells.get(column.upper())) for column in NUMBER_COLUMNS]
+            further = sorted(field for field in cells if field.lower() not in DATA_COLUMNS)
+            others = [field + "=" + cells[field].strip(" \0") for field in further]
+            values = *numbers, *map(record.get, TEXT_COLUMNS), others, is_kept(record)
+            expected.append((len(expected) + 1, name, position, *values))
+    found = sorted_rows(loads.deliveries_to_records(spark, data_dir))
+    assert [(*row[:-1], row[-1] is None) for row in found] == expected
+
+
+def test_totals_read_from_a_database_are_those_of_the_files(spark, data_dir):
+    records = [record for *_, content in archive(data_dir) for _, record in live_records(content)]
+    deaths = [total(record, DEATH_COUNTS) for record in filter(is_kept, records)]
+    fatal = sum(n > 0 for n in deaths)
+    found = sorted_rows(loads.relational_reports(spark, data_dir))
+    totals = [row[3] for row in found if row[0] == "load_totals"]
+    assert totals[:3] == [len(deaths), fatal, sum(deaths)]
+    assert sum(row[4] for row in found if row[0] == "state_yoy") == fatal
+
+
 def test_row_counts_cover_every_file(spark, data_dir):
     def counts(content):
         if read_fields(content) is None:

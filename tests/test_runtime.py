@@ -34,6 +34,18 @@ def test_a_cluster_gets_no_machine_local_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_gets_a_folder_and_keeps_its_settings():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session) and not session.conf
+
+
+def test_numbered_files_are_counted(spark, tmp_path):
+    for count in range(20):
+        assert files.count_numbered(spark, lambda number: str(tmp_path / str(number))) == count
+        (tmp_path / str(count + 1)).touch()
+
+
 def test_a_small_file_is_never_overwritten(spark, tmp_path):
     files.create_text(spark, str(tmp_path), "note", "añ")
     with pytest.raises(FileExistsError):
