@@ -17,7 +17,7 @@ from crashmart.sources.parquet import read_archive, read_records, read_reissue
 
 def dbf_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived deliveries into a folder, and read the files as one typed table."""
-    scratch = Scratch(spark)
+    scratch = Scratch(spark).until_exit()
     listing = unpack_archive(read_archive(spark, data_dir), scratch.path("deliveries"), scratch)
     return dbf.read_records(listing).drop("file_year")
 

@@ -40,7 +40,7 @@ class Scratch:
 
     Used as a context manager, it removes that folder after a successful job and leaves it for
     inspection after a failed one. Otherwise the folder stays, because a lazy result may still
-    read from it.
+    read from it; ``until_exit`` limits that to the application's life.
     """
 
     def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
@@ -66,6 +66,13 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def until_exit(self) -> Scratch:
+        """Create the folder, and have it removed when the application ends."""
+        system, own_folder = files.locate(self.spark, self._root)
+        system.mkdirs(own_folder)
+        system.deleteOnExit(own_folder)
+        return self
+
     def discard(self) -> None:
         """Remove this folder."""
         system, own_folder = files.locate(self.spark, self._root)

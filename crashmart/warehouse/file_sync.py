@@ -11,6 +11,7 @@ from crashmart.functions.codes import IS_KEPT
 from crashmart.functions.expressions import named
 from crashmart.model.records import CODE_COLUMNS
 from crashmart.model.tables import FACT, TABLES, Table
+from crashmart.runtime import files
 from crashmart.runtime.scratch import Scratch
 from crashmart.sources import dbf
 from crashmart.sources.deliveries import list_files
@@ -18,6 +19,7 @@ from crashmart.warehouse.increments import Increment, Intake
 from crashmart.warehouse.ledger import Ledger, join_origin, ledger_rows
 from crashmart.warehouse.store import YEAR, Warehouse
 
+_BATCH_PREFIX = "files-"
 _ACTION = """CASE WHEN known IS NULL THEN 'added' WHEN digest IS NULL THEN 'removed'
     WHEN known = array(digest) THEN 'unchanged' ELSE 'replaced' END"""
 
@@ -40,15 +42,17 @@ def sync_deliveries(warehouse: Warehouse, folder: str) -> DataFrame:
     A file is known by its name within the folder. Its ``action`` is ``added``, ``removed``,
     ``replaced`` (other bytes) or ``unchanged``. Members and the facts of unchanged files keep
     their keys, and only years that lose facts are rewritten. A file that breaks a rule stops the
-    job before any write. After a stop, run it again.
+    job before any write. After a stop, run it again. An absent warehouse is created.
     """
+    if not files.names_in(warehouse.spark, warehouse.location):
+        warehouse.reset()
     warehouse.finish_switch()
     with Scratch(warehouse.spark) as scratch:
         ledger = Ledger(warehouse).read()
         known = ledger.groupBy("file_name").agg(*named(known="collect_list(digest)"))
         listed = dbf.fingerprints(list_files(warehouse.spark, [folder], scratch))
         compared = listed.join(known, "file_name", "full").select("*", *named(action=_ACTION))
-        compared = Scratch(warehouse.spark).keep(compared)
+        compared = Scratch(warehouse.spark).until_exit().keep(compared)
 
         incoming = compared.where("action IN ('added', 'replaced')")
         add = _checked_addition(warehouse, incoming, "file_name", scratch)
@@ -74,7 +78,9 @@ def _checked_addition(
     warehouse: Warehouse, new: DataFrame, identity: str, scratch: Scratch
 ) -> Callable[[], dict[Table, Intake]]:
     """Read and check files now, and return the step that stores them in order of ``identity``."""
-    count, name = new.selectExpr("count(*)", f"hex(bit_xor(xxhash64({identity}, digest)))").first()
+    count, mark = new.selectExpr("count(*)", f"hex(bit_xor(xxhash64({identity}, digest)))").first()
+    batch = f"{_BATCH_PREFIX}{count}-{mark}"
+    _undo_other_addition(warehouse, batch)
     if not count:
         return lambda: dict.fromkeys(TABLES, Intake())
     listing = new.selectExpr(f"{identity} AS file_name", "path", "size")
@@ -86,18 +92,31 @@ def _checked_addition(
         counted = new.join(facts.agg(*named(filas_fact="count(*)")), identity, "left").fillna(0)
         rows = ledger_rows(scratch.keep(counted), identity, increment.highest[FACT.key], scratch)
         ledger = Ledger(warehouse)
-        increment.append(f"files-{count}-{name}", ledger=ledger.prepare(ledger.read().union(rows)))
+        increment.append(batch, ledger=ledger.prepare(ledger.read().union(rows)))
         return increment.intake
 
     return add
 
 
+def _undo_other_addition(warehouse: Warehouse, batch: str) -> None:
+    """If the files have changed since a run stopped, take out the facts that it left."""
+    last = warehouse.journal.last()
+    if last and not last.finished and last.batch.startswith(_BATCH_PREFIX) and last.batch != batch:
+        left = f"{FACT.key} > {last.highest_keys[FACT.key]}"
+        years = _years_of(warehouse.read(FACT).where(left))
+        earlier = warehouse.read_years(years).where(f"NOT {left}")
+        warehouse.revise(last.batch, {FACT: earlier}, years)
+
+
+def _years_of(facts: DataFrame) -> list[int]:
+    return [year for (year,) in facts.select(YEAR).distinct().collect()]
+
+
 def _take_back(warehouse: Warehouse, names: DataFrame) -> None:
     """Remove the facts and the ledger rows of some files, in one switch."""
     ledger = Ledger(warehouse)
     leaving, staying = (ledger.read().join(names, "file_name", how) for how in ("semi", "anti"))
-    hit = join_origin(warehouse.read(FACT), leaving, "left_semi").select(YEAR).distinct()
-    years = [row[0] for row in hit.collect()]
+    years = _years_of(join_origin(warehouse.read(FACT), leaving, "left_semi"))
     warehouse.revise(
         "withdrawn-files",
         {FACT: join_origin(warehouse.read_years(years), leaving, "left_anti")},

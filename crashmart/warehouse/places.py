@@ -22,7 +22,7 @@ def upsert_places(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     warehouse.finish_switch()
     with Scratch(warehouse.spark) as scratch:
         rows = merge_places(warehouse.read(PLACE), records, scratch)
-        merged = Scratch(warehouse.spark).keep(rows)
+        merged = Scratch(warehouse.spark).until_exit().keep(rows)
     require_valid_values({PLACE: merged.where("status = 'new'")})
     warehouse.revise("merged-places", {PLACE: merged})
     return merged.select(PLACE.key, "status")

@@ -51,7 +51,6 @@ def test_a_synced_folder_answers_sql_and_queries_on_records(warehouse, tmp_path,
     delivery("in/2021.dbf", {}, {})
     inbox, script, data_dir = (str(tmp_path / name) for name in ("in", "count.sql", "records"))
     (tmp_path / "count.sql").write_text("SELECT count(*) AS facts FROM synced.fact_accidente;")
-    warehouse.reset()
     for command in [
         ["sync", warehouse.location, inbox],
         ["register", warehouse.location, "--namespace", "synced"],
