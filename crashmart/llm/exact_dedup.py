@@ -30,7 +30,7 @@ def text_digest(text: str) -> str:
 
 
 def _marked(rows: DataFrame, prefix_chars: int, bitmap_words: int) -> DataFrame:
-    scratch = Scratch(rows.sparkSession)
+    scratch = Scratch(rows.sparkSession).until_exit()
     length = "coalesce(octet_length(text), 0)"
     prefix = normalised(f"left(text, {prefix_chars})")
     same_length = flag_repeats(rows, length, scratch, rows, bitmap_words).where("repeats")

@@ -41,7 +41,7 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
 
 def lasting(rows: DataFrame) -> DataFrame:
     """Store rows that a lazy result goes on reading after its operator has returned."""
-    return Scratch(rows.sparkSession).keep(rows)
+    return Scratch(rows.sparkSession).until_exit().keep(rows)
 
 
 class Carried:

@@ -174,7 +174,7 @@ def mix_sources(
     have no words and are never taken. Repeated rows count as documents of their own, and a long
     text spans several blocks. An empty table gives an empty mix. Other columns play no part.
     """
-    results = Scratch(docs.sparkSession)
+    results = Scratch(docs.sparkSession).until_exit()
     with workspace(docs.sparkSession) as scratch:
         size = f"bigint(coalesce(regexp_count(text, {WORD}), 0))"
         own = named(source_key=_SOURCE_KEY, row_key=_ROW_KEY, size=size)

@@ -82,7 +82,7 @@ def pack_along_curve(
     tokenise = partial(_tokenise, spark.sparkContext.broadcast({"definition": definition}), end_id)
     columns = per_text(tokenise, "curve_key BIGINT, doc_tokens BIGINT, ids BINARY")
 
-    results = Scratch(spark)
+    results = Scratch(spark).until_exit()
     with workspace(spark) as scratch:
         encoded = docs.select("doc_id", "text").withColumns(columns).drop("text")
         marks = named(digest="xxhash64(ids)", row="monotonically_increasing_id()")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crashmart.functions.expressions import array_of, named
 from crashmart.llm.frames import Carried, shuffle_partitions, workspace
+from crashmart.sources.parquet import publish
 
 # The text's bytes and a fixed allowance for the id and framing.
 RECORD_BYTES = "coalesce(octet_length(text), 0) + 16L"
@@ -109,8 +110,7 @@ def shard_by_bytes(
     the new names already are replaced.
 
     A shard is cut into as many key ranges as ``spark.sql.shuffle.partitions`` asks for, so no
-    task has to hold a whole one. The result is partitioned and sorted by range: writing it
-    ``partitionBy("shard")`` needs no further shuffle.
+    task has to hold a whole one.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -134,3 +134,14 @@ def shard_by_bytes(
         f"bigint(get({array_of(first_slots)}, part)) + {within} - 1 AS slot",
     )
     return carried.restore(placed, "size", "shard", "slot")
+
+
+def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
+    """Store the result of ``shard_by_bytes`` with no further shuffle, and return its manifest.
+
+    Shard ``n`` is the files in ``shards/shard=n``, each a run of slots in order. The manifest
+    has the ``rows`` and ``bytes`` of each shard that is not empty, as read back.
+    """
+    stored = publish(sharded.sortWithinPartitions("shard", "slot"), folder, "shards", ["shard"])
+    totals = stored.groupBy("shard").agg(*named(rows="count(*)", bytes="sum(size)"))
+    return publish(totals, folder, "manifest")

@@ -5,10 +5,11 @@ import re
 import zlib
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from crashmart.llm import queries
-from crashmart.llm.sharding import find_splitters, shard_by_bytes
+from crashmart.llm.sharding import find_splitters, shard_by_bytes, write_shards
 from crashmart.sources.inline import inline_table
 from tests.llm.corpora import assert_clashes_survive, frame, prose, stored, with_clashes
 from tests.support.compare import in_order, physical_plan, rows, sorted_rows
@@ -65,3 +66,12 @@ def test_shards_follow_a_given_order_after_one_native_exchange(spark):
     assert ids == list(range(199, -1, -1))
     assert re.findall("Exchange|Python|Arrow", physical_plan(sharded)) == ["Exchange"]
     assert_clashes_survive(sharded, replaced=["size", "slot"])
+
+
+def test_written_shards_hold_every_text_in_runs_of_slots(spark, tmp_path):
+    texts = [prose(n, 4) for n in range(300)]
+    manifest = rows(write_shards(shard_by_bytes(frame(spark, texts), 2), str(tmp_path)))
+    assert sum(size for *_, size in manifest) == sum(len(text) + 16 for text in texts)
+    parts = [pq.read_table(path).to_pydict() for path in tmp_path.glob("shards/*/*.parquet")]
+    assert sorted(text for part in parts for text in part["text"]) == sorted(texts)
+    assert all(part["slot"] == [*range(part["slot"][0], part["slot"][-1] + 1)] for part in parts)
