@@ -24,6 +24,12 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return edges.selectExpr("high AS node", "low AS root")
 
 
+def component_members(stars: DataFrame) -> DataFrame:
+    """The result of ``connected_components`` with the roots' own rows and each ``group_size``."""
+    members = stars.union(stars.selectExpr("root AS node", "root").distinct())
+    return with_group_totals(members, ["root"], "node", group_size="count(*)")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at the lowest of itself and its neighbours."""
     ends = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")

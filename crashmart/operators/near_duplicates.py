@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from crashmart.functions.numbers import row_hash
-from crashmart.operators.components import connected_components
+from crashmart.operators.components import component_members, connected_components
 from crashmart.operators.joins import with_group_totals
 from crashmart.operators.repeats import flag_repeats
 from crashmart.runtime.scratch import Scratch
@@ -44,7 +44,5 @@ def near_duplicate_groups(
     )
     edges = with_group_totals(seen, ["look"], "high", low="min(high)")
 
-    stars = connected_components(edges, scratch)
-    members = stars.union(stars.selectExpr("root AS node", "root").distinct())
-    sized = with_group_totals(members, ["root"], "node", group_size="count(*)")
-    return sized.selectExpr(f"node AS {identity}", "root AS group_id", "group_size")
+    members = component_members(connected_components(edges, scratch))
+    return members.selectExpr(f"node AS {identity}", "root AS group_id", "group_size")
