@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         # Thousands of tiny jobs: compile generated code once, and don't trace Python call sites.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         # A zone with daylight saving time, which no result may depend on.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
