@@ -45,7 +45,8 @@ def _marked(rows: DataFrame, prefix_chars: int, bitmap_words: int) -> DataFrame:
     grouped = with_group_totals(
         hashed, ["digest"], "doc_id", keep_id="max(doc_id)", group_size="count(*)"
     )
-    first_of_id = "row_number() OVER (PARTITION BY digest, doc_id ORDER BY spelling) = 1"
+    # With keep_id in the partitioning, a filter on kept drops the copies before this shuffle.
+    first_of_id = "row_number() OVER (PARTITION BY digest, doc_id, keep_id ORDER BY spelling) = 1"
     judged = grouped.selectExpr("*", f"doc_id <=> keep_id AND {first_of_id} AS kept")
     return alone.unionByName(judged.select(alone.columns))
 
