@@ -7,7 +7,8 @@ counted. Nothing is sampled or capped.
 
 To find groups, links inside a group that is already connected are not needed. Each text first
 tries one likely partner, which connects a crowd of near copies with one link apiece. The exact
-search then looks only between different groups, so a crowd never turns into all its pairs.
+search then looks only between different groups. It offers a text ever more partners, until it has
+met them all or has joined their group, so a crowd never turns into all its pairs.
 """
 
 from __future__ import annotations
@@ -16,18 +17,19 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crashmart.functions.expressions import named
 from crashmart.llm.frames import lasting, pick_rows, row_key, workspace
 from crashmart.llm.shingle_order import UNSHARED, vertical_segments
-from crashmart.operators.components import connected_components
+from crashmart.operators.components import component_members, connected_components
 from crashmart.operators.joins import join_spread, with_group_totals
 from crashmart.runtime.scratch import Scratch
 
 _ROW_KEY = row_key("text")
 # What a row weighs in a block besides its text.
 _ROW_BYTES = 64
+# About how many partners a shingle offers at first, and by what factor that grows in each pass.
+_FIRST_REACH, _WIDENING = 256, 16
 
 
 @dataclass(frozen=True)
@@ -64,14 +66,13 @@ class _Corpus:
         sizes = self.segments.where(f"fragment = {UNSHARED}")
         return self.nodes.join(sizes.selectExpr("node", "size AS n_shingles"), "node")
 
-    def postings(self, segments: DataFrame) -> DataFrame:
+    def postings(self) -> DataFrame:
         """Each set's leading shingles: those from which enough of it remains for a link."""
         early = f"100 * remaining >= {self.percent} * size"
         return (
-            segments.where(early)
+            self.segments.where(early)
             .selectExpr("*", "posexplode(shingles) AS (nth, shingle)")
-            .withColumn("remaining", F.expr("remaining - nth"))
-            .drop("fragment", "shingles", "nth")
+            .selectExpr("shingle", "node", "size", "remaining - nth AS remaining")
             .where(early)
         )
 
@@ -82,38 +83,39 @@ class _Corpus:
         copies that is the one closest to their common wording.
         """
         leader = "max(struct(remaining / size AS share, node, size, remaining))"
-        led = with_group_totals(self.postings(self.segments), ["shingle"], "node", leader=leader)
+        led = with_group_totals(self.postings(), ["shingle"], "node", leader=leader)
         possible = self._suffices("least(remaining, leader.remaining)", "size", "leader.size")
         votes = led.where(f"node != leader.node AND {possible}").groupBy(
             "node", *named(other="leader.node")
         )
         return votes.count().groupBy("node").agg(*named(other="max(struct(count, other)).other"))
 
-    def possible_pairs(self, groups: DataFrame) -> DataFrame:
-        """Every pair that could be linked and is not in one of the ``groups`` (node, root) yet.
+    def contested(self, postings: DataFrame) -> DataFrame:
+        """The postings of shingles that more than one ``party`` has, with their ``holders``.
 
-        For each shingle, only texts from outside the largest group that has it look for partners.
+        A posting ``seeks`` partners if a link is in reach, and it is not of the shingle's
+        highest party.
         """
-        weights = groups.groupBy("root").agg(*named(weight="count(*)"))
-        members = with_group_totals(groups, ["root"], "node", weight="count(*)")
-        members = members.unionByName(weights.selectExpr("*", "root AS node"))
-        labelled = self.segments.where(f"fragment != {UNSHARED}").join(
-            self.scratch.keep(members), "node", "left"
-        )
-        party = "struct(coalesce(weight, 0) AS weight, coalesce(root, node) AS root)"
-        postings = self.scratch.keep(
-            self.postings(labelled.select(*self.segments.columns, *named(party=party)))
-        )
-
         compared = with_group_totals(
-            postings, ["shingle"], "node", main="max(party)", smallest="min(size)"
+            postings,
+            ["shingle"],
+            "node",
+            lowest="min(party)",
+            highest="max(party)",
+            holders="count(*)",
+            smallest="min(size)",
         )
-        hopeful = self._suffices("remaining", "size", "smallest")
-        seekers = compared.where(f"party != main AND {hopeful}").selectExpr(
+        seeks = f"party != highest AND {self._suffices('remaining', 'size', 'smallest')} AS seeks"
+        shared = compared.where("lowest != highest")
+        return self.scratch.keep(shared.selectExpr(*postings.columns, "holders", seeks))
+
+    def possible_pairs(self, contested: DataFrame, offered: str = "true") -> DataFrame:
+        """Each seeker with the ``offered`` postings of higher parties that it could link with."""
+        seekers = contested.where("seeks").selectExpr(
             "shingle", "struct(node, party, size, remaining) AS seeker"
         )
         possible = self._suffices("least(remaining, seeker.remaining)", "size", "seeker.size")
-        met = join_spread(postings, self.scratch.keep(seekers), ["shingle"], "node")
+        met = join_spread(contested.where(offered), seekers, ["shingle"], "node")
         pairs = met.where(f"seeker.party < party AND {possible}")
         return pairs.selectExpr("node", "seeker.node AS other").distinct()
 
@@ -138,13 +140,29 @@ class _Corpus:
             )
         )
 
+    def roots(self) -> DataFrame:
+        """The connected components of all links, as ``node`` and ``root``."""
+        roots = connected_components(self.links(self.likely_pairs()), self.scratch)
+        postings, reach = self.postings(), _FIRST_REACH
+        # Parties are the groups so far, ordered by size, so a crowd is searched and never seeks.
+        party = named(party="struct(coalesce(group_size, 1) AS size, coalesce(root, node) AS root)")
+        while True:
+            members = postings.join(self.scratch.keep(component_members(roots)), "node", "left")
+            contested = self.contested(members.select(*postings.columns, *party))
+            most_holders = contested.selectExpr("max(if(seeks, holders, 0))").first()[0]
+            if not most_holders:
+                return roots
+            offered = f"(xxhash64(node) >>> 1) / {2**63}D * holders <= {reach}"
+            found = self.links(self.possible_pairs(contested, offered)).select("high", "low")
+            roots = connected_components(found.union(roots), self.scratch)
+            if most_holders <= reach:
+                return roots
+            postings = contested.where(f"holders > {reach}").select(postings.columns)
+            reach *= _WIDENING
+
     def groups(self) -> DataFrame:
         """Each row with ``n_shingles``, and its group's ``keeper`` and number of ``members``."""
-        early = connected_components(self.links(self.likely_pairs()), self.scratch)
-        others = self.links(self.possible_pairs(early)).select("high", "low")
-        roots = connected_components(early.toDF("high", "low").union(others), self.scratch)
-
-        rooted = self.sizes().join(roots, "node", "left")
+        rooted = self.sizes().join(self.roots(), "node", "left")
         rooted = self.scratch.keep(rooted.selectExpr("*", "coalesce(root, node) AS component"))
         grouped = with_group_totals(
             rooted, ["component"], "node", keeper="min(first)", members="sum(copies)"
@@ -207,8 +225,8 @@ def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75) -> Similar
     with workspace(docs.sparkSession) as scratch:
         corpus = _Corpus.of(docs, width, percent, scratch)
         names = corpus.nodes.selectExpr("digest", "node", "first.doc_id AS text_id")
-        no_groups = names.selectExpr("node", "node AS root").limit(0)
-        pairs = corpus.links(corpus.possible_pairs(no_groups))
+        each_alone = corpus.contested(corpus.postings().selectExpr("*", "node AS party"))
+        pairs = corpus.links(corpus.possible_pairs(each_alone))
         for end, far_end in (("high", "low"), ("low", "high")):
             ids = names.selectExpr(f"node AS {end}", f"text_id AS {end}_id")
             pairs = scratch.keep(join_spread(pairs, ids, [end], far_end))
