@@ -33,6 +33,9 @@ CATEGORY_SEEDS = {
 _STEM_LENGTHS = (4, 5)
 # A term enters a model if its likelihood-ratio statistic reaches this: p < 0.001.
 _MIN_EVIDENCE = 10.8
+# It must also multiply the odds of the category by this. Common words that merely lean towards it
+# would make up most of the training matrix and decide nothing.
+_MIN_ODDS_RATIO = 3
 _PENALTY = 1.0
 
 
@@ -105,7 +108,7 @@ def _term_scales(features: _Features, labels: np.ndarray, n_terms: int) -> np.nd
         for count, share in ((hits, rate), (misses, 1 - rate))
     )
     ratio = np.log((hits + rate) / (misses + 1 - rate) * (1 - rate) / rate)
-    return np.where((evidence >= _MIN_EVIDENCE) & (ratio > 0), ratio, 0)
+    return np.where((evidence >= _MIN_EVIDENCE) & (ratio >= np.log(_MIN_ODDS_RATIO)), ratio, 0)
 
 
 def _fit_link(features: _Features, labels: np.ndarray, chosen: np.ndarray, n_terms: int) -> Link:
@@ -168,12 +171,13 @@ def _telling_terms(examples: DataFrame, categories: Sequence[str], max_terms: in
         owners, terms, _ = _terms(Words.alphanumeric(texts))
         return {"terms": lists_of(terms, np.bincount(owners, minlength=len(texts)))}
 
+    def lean(category: str, rate: float) -> str:
+        hits, texts = f"sum(`{category}`)", f"count(`{category}`)"
+        strong = f"{hits} * {1 - rate}D >= {_MIN_ODDS_RATIO} * ({texts} - {hits}) * {rate}D"
+        return f"if({strong}, try_divide({hits} - {texts} * {rate}D, sqrt({texts} * {rate}D)), 0)"
+
     rates = examples.select(*(F.avg(name) for name in categories)).first()
-    scores = [
-        f"try_divide(sum(`{name}`) - count(`{name}`) * {rate}D, sqrt(count(`{name}`) * {rate}D))"
-        for name, rate in zip(categories, rates)
-        if rate
-    ]
+    scores = [lean(name, rate) for name, rate in zip(categories, rates) if rate]
     if not scores:
         return np.empty(0, np.int64)
     terms = per_text(listed, "terms ARRAY<BIGINT>")["terms"]
