@@ -117,10 +117,12 @@ class _Corpus:
         possible = self._suffices("least(remaining, seeker.remaining)", "size", "seeker.size")
         met = join_spread(contested.where(offered), seekers, ["shingle"], "node")
         pairs = met.where(f"seeker.party < party AND {possible}")
-        return pairs.selectExpr("node", "seeker.node AS other").distinct()
+        return pairs.selectExpr(
+            "node", "seeker.node AS other", "array(party, seeker.party) AS parties"
+        ).distinct()
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that are similar enough, as ``high`` and ``low`` node and their ``jaccard``."""
+        """The pairs that are linked, with their ``high`` and ``low`` node and ``jaccard``."""
         pairs = self.scratch.keep(pairs)
         segments = self.segments.where(f"fragment != {UNSHARED}").drop("remaining")
         theirs = segments.toDF("other", "other_size", "fragment", "other_shingles")
@@ -128,12 +130,13 @@ class _Corpus:
         partial = join_spread(per_fragment, segments, ["node", "fragment"], "other").selectExpr(
             "*", "size(array_intersect(shingles, other_shingles)) AS overlap"
         )
-        summed = partial.groupBy("node", "other", "size", "other_size").agg(
+        summed = partial.groupBy(*pairs.columns, "size", "other_size").agg(
             *named(overlap="sum(overlap)")
         )
         linked = summed.where(self._suffices("overlap", "size", "other_size"))
         return self.scratch.keep(
             linked.selectExpr(
+                *pairs.columns,
                 "greatest(node, other) AS high",
                 "least(node, other) AS low",
                 "overlap / (size + other_size - overlap) AS jaccard",
@@ -153,8 +156,9 @@ class _Corpus:
             if not most_holders:
                 return roots
             offered = f"(xxhash64(node) >>> 1) / {2**63}D * holders <= {reach}"
-            found = self.links(self.possible_pairs(contested, offered)).select("high", "low")
-            roots = connected_components(found.union(roots), self.scratch)
+            found = self.links(self.possible_pairs(contested, offered))
+            merges = found.selectExpr("array_max(parties.root)", "array_min(parties.root)")
+            roots = connected_components(merges.union(roots).toDF("high", "low"), self.scratch)
             if most_holders <= reach:
                 return roots
             postings = contested.where(f"holders > {reach}").select(postings.columns)
