@@ -7,12 +7,13 @@ moves no text. If the bitmap lets a lone text through, that costs a hash and cha
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 
 from crashmart.functions.expressions import named
-from crashmart.llm.frames import Carried
+from crashmart.llm.frames import ROW_NUMBER, Carried, lasting
 from crashmart.operators.joins import with_group_totals
 from crashmart.operators.repeats import BITMAP_WORDS, flag_repeats
 from crashmart.runtime.scratch import Scratch
@@ -29,34 +30,23 @@ def text_digest(text: str) -> str:
     return f"sha2({normalised(text)}, 256)"
 
 
-def _marked(rows: DataFrame, prefix_chars: int, bitmap_words: int) -> DataFrame:
+def _refine(rows: DataFrame, prefix_chars: int, bitmap_words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that are alone by length or prefix, and the others with their full ``digest``."""
     scratch = Scratch(rows.sparkSession).until_exit()
     length = "coalesce(octet_length(text), 0)"
     prefix = normalised(f"left(text, {prefix_chars})")
     same_length = flag_repeats(rows, length, scratch, rows, bitmap_words).where("repeats")
     flagged = flag_repeats(rows, f"{length}, {prefix}", scratch, same_length, bitmap_words)
-
-    alone = flagged.where("NOT repeats").selectExpr(
-        *rows.columns, "doc_id AS keep_id", "1L AS group_size", "true AS kept"
-    )
-    # If this join key could be null, Spark would test it for that in the scan, on every text.
-    digest = f"coalesce({text_digest('text')}, '')"
-    hashed = flagged.where("repeats").select("*", *named(digest=digest))
-    grouped = with_group_totals(
-        hashed, ["digest"], "doc_id", keep_id="max(doc_id)", group_size="count(*)"
-    )
-    # With keep_id in the partitioning, a filter on kept drops the copies before this shuffle.
-    first_of_id = "row_number() OVER (PARTITION BY digest, doc_id, keep_id ORDER BY spelling) = 1"
-    judged = grouped.selectExpr("*", f"doc_id <=> keep_id AND {first_of_id} AS kept")
-    return alone.unionByName(judged.select(alone.columns))
-
-
-def _carried(docs: DataFrame) -> Carried:
-    return Carried(docs, doc_id="doc_id", text="text", spelling="xxhash64(text)")
+    hashes = named(digest=text_digest("text"), spelling="xxhash64(text)")
+    hashed = flagged.where("repeats").select("*", *hashes)
+    return flagged.where("NOT repeats").drop("text", "repeats"), hashed.drop("text", "repeats")
 
 
 def mark_copies(
-    docs: DataFrame, prefix_chars: int = 64, bitmap_words: int = BITMAP_WORDS
+    docs: DataFrame,
+    prefix_chars: int = 64,
+    bitmap_words: int = BITMAP_WORDS,
+    without: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept``: of equal texts, the largest ``doc_id`` stays.
 
@@ -64,16 +54,30 @@ def mark_copies(
     group is kept, also where rows or ids repeat, and a null id loses to any other. Columns that
     have the new names already are replaced. An empty table stays empty.
 
-    A bitmap has at most ``bitmap_words`` rows of 64 bits, which bounds its broadcast.
+    The surviving rows are stored and shuffled ``without`` the listed columns, so list ``text``
+    if the verdicts are enough. A bitmap has at most ``bitmap_words`` rows of 64 bits, which
+    bounds its broadcast.
     """
-    carried = _carried(docs)
-    marked = _marked(carried.rows, prefix_chars, bitmap_words)
+    carried = Carried(docs, without, doc_id="doc_id", text="text")
+    alone, hashed = _refine(carried.rows, prefix_chars, bitmap_words)
+    numbered = lasting(hashed.select("*", *named(row=ROW_NUMBER)))
+    keeper = "max(struct(doc_id, spelling, row))"
+    grouped = with_group_totals(numbered, ["digest"], "row", keeper=keeper, group_size="count(*)")
+    marked = alone.selectExpr("*", "doc_id AS keep_id", "1L AS group_size", "true AS kept").union(
+        grouped.selectExpr(*alone.columns, "keeper.doc_id", "group_size", "row = keeper.row")
+    )
     return carried.restore(marked, "keep_id", "group_size", "kept")
 
 
 def drop_copies(
     docs: DataFrame, prefix_chars: int = 64, bitmap_words: int = BITMAP_WORDS
 ) -> DataFrame:
-    """The rows that ``mark_copies`` keeps, with all their columns unchanged."""
-    carried = _carried(docs)
-    return carried.restore(_marked(carried.rows, prefix_chars, bitmap_words).where("kept"))
+    """One row of each group, by the rules of ``mark_copies``, with all its columns unchanged.
+
+    Each task sends only its best row of a group to the shuffle, however large the group is.
+    """
+    carried = Carried(docs, doc_id="doc_id", text="text")
+    alone, hashed = _refine(carried.rows, prefix_chars, bitmap_words)
+    best = f"max_by(struct({', '.join(alone.columns)}), struct(doc_id, spelling))"
+    keepers = hashed.groupBy("digest").agg(*named(best=best)).select("best.*")
+    return carried.restore(alone.union(keepers))

@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashmart.functions.expressions import named
+from crashmart.operators.repeats import flag_repeats
 from crashmart.runtime.scratch import Scratch
 from crashmart.runtime.session import default_settings
 
 # A word is a run of anything but ASCII white space. This is the pattern as a SQL constant.
 WORD = r"r'[^\x20\x09-\x0D]+'"
 
+# Tells repeated rows apart. Store it before use, since a retried task may number rows otherwise.
+ROW_NUMBER = "monotonically_increasing_id()"
+
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -47,12 +51,14 @@ def lasting(rows: DataFrame) -> DataFrame:
 class Carried:
     """A caller's columns under neutral names, so that none can clash with an operator's own.
 
-    ``rows`` has those columns and the ``own`` expressions, which refer to the original names.
+    ``rows`` has those columns, ``without`` the listed ones, and the ``own`` expressions, which
+    refer to the original names.
     """
 
-    def __init__(self, table: DataFrame, **own: str) -> None:
-        self._names = {f"_carried{index}": name for index, name in enumerate(table.columns)}
-        self.rows = table.select("*", *named(**own)).toDF(*self._names, *own)
+    def __init__(self, table: DataFrame, without: Sequence[str] = (), /, **own: str) -> None:
+        names = {f"_carried{index}": name for index, name in enumerate(table.columns)}
+        self._names = {alias: name for alias, name in names.items() if name not in without}
+        self.rows = table.select("*", *named(**own)).toDF(*names, *own).select(*self._names, *own)
 
     def restore(self, rows: DataFrame, *added: str) -> DataFrame:
         """The caller's columns and then ``added``, which replace any of the same name."""
@@ -66,11 +72,27 @@ def row_key(*columns: str) -> str:
     return f"concat_ws(':', string(doc_id), string(xxhash64({hashed})))"
 
 
-def pick_rows(docs: DataFrame, key: str, picks: DataFrame) -> DataFrame:
-    """For each ``row_key`` of ``picks``, one row of ``docs`` with that key, ``copies`` times."""
+def one_per_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """One of ``rows`` for each ``row_key``. ``keys`` is a stored table with every row's key.
+
+    Only rows whose key repeats need a shuffle for this, and each task sends one per key. A row
+    that fills a third of the table then weighs no more in later steps than any other.
+    """
+    if keys.groupBy("row_key").count().where("count > 1").isEmpty():
+        return rows
+    flagged = flag_repeats(rows, "row_key", Scratch(rows.sparkSession).until_exit(), keys)
+    merged = flagged.where("repeats").dropDuplicates(["row_key"])
+    return flagged.where("NOT repeats").unionByName(merged).drop("repeats")
+
+
+def pick_rows(docs: DataFrame, key: str, keys: DataFrame, picks: DataFrame) -> DataFrame:
+    """For each ``row_key`` of ``picks``, one row of ``docs`` with that key, ``copies`` times.
+
+    ``key`` is the expression that gave the stored table ``keys`` every row's ``row_key``.
+    """
     carried = Carried(docs, row_key=key)
     wanted = picks.select("row_key", "copies").where("copies > 0").hint("merge")
-    picked = carried.rows.join(wanted, "row_key").dropDuplicates(["row_key"])
+    picked = one_per_key(carried.rows, keys).join(wanted, "row_key")
     return carried.restore(picked.selectExpr("*", "explode(sequence(1, copies))"))
 
 

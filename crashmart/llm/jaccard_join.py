@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from crashmart.functions.expressions import named
-from crashmart.llm.frames import lasting, pick_rows, row_key, workspace
+from crashmart.llm.frames import lasting, one_per_key, pick_rows, row_key, workspace
 from crashmart.llm.shingle_order import UNSHARED, vertical_segments
 from crashmart.operators.components import component_members, connected_components
 from crashmart.operators.joins import join_spread, with_group_totals
@@ -54,7 +54,7 @@ class _Corpus:
         nodes = scratch.keep(distinct.selectExpr("*", "monotonically_increasing_id() AS node"))
 
         total = rows.selectExpr(f"coalesce(sum(bytes + {_ROW_BYTES}L), 0)").first()[0]
-        chosen = nodes.select("first.row_key", "node")
+        texts, chosen = one_per_key(texts, rows), nodes.select("first.row_key", "node")
         segments = scratch.keep(vertical_segments(texts, chosen, total, width, percent))
         return cls(rows, nodes, segments, percent, scratch)
 
@@ -204,10 +204,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     All documents without words stay, though only once if both id and text repeat.
     """
     with workspace(docs.sparkSession) as scratch:
-        grouped = _Corpus.of(docs, width, percent, scratch).groups()
-        staying = grouped.where("n_shingles = 0 OR row_key = keeper.row_key")
+        corpus = _Corpus.of(docs, width, percent, scratch)
+        staying = corpus.groups().where("n_shingles = 0 OR row_key = keeper.row_key")
         picks = lasting(staying.selectExpr("row_key", "1 AS copies").distinct())
-    return pick_rows(docs, _ROW_KEY, picks)
+        return pick_rows(docs, _ROW_KEY, corpus.rows, picks)
 
 
 class SimilarPairs(NamedTuple):

@@ -15,8 +15,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from crashmart.functions.expressions import literal, named
-from crashmart.llm.frames import WORD, pick_rows, row_key, workspace
-from crashmart.operators.joins import join_lookup
+from crashmart.llm.frames import (
+    ROW_NUMBER,
+    WORD,
+    lasting,
+    one_per_key,
+    pick_rows,
+    row_key,
+    workspace,
+)
+from crashmart.operators.joins import join_lookup, join_spread
 from crashmart.operators.numbering import with_running_total
 from crashmart.runtime.scratch import Scratch
 
@@ -63,16 +71,15 @@ class Mix:
         """The mix in whole documents: each as often as the mix takes its middle word."""
         middles = self.spans.where("size DIV 2 BETWEEN first_word AND first_word + n_words - 1")
         picks = middles.groupBy("row_key").agg(*named(copies="count(*)"))
-        return pick_rows(self.docs, _ROW_KEY, picks)
+        return pick_rows(self.docs, _ROW_KEY, self.layout, picks)
 
     def blocks(self) -> DataFrame:
         """The mix itself: ``shard``, ``slot``, ``source`` and the block's ``words``."""
         cut = "struct(shard, slot, offset, first_word, n_words)"
-        cuts = self.spans.groupBy("row_key").agg(*named(cuts=f"collect_list({cut})"))
+        cuts = self.spans.groupBy("row_key", "stream_end").agg(*named(cuts=f"collect_list({cut})"))
         texts = self.docs.selectExpr(f"{_ROW_KEY} AS row_key", "source", "text")
         pieces = (
-            texts.join(cuts.hint("merge"), "row_key")
-            .dropDuplicates(["row_key"])
+            join_spread(lasting(cuts), one_per_key(texts, self.layout), ["row_key"], "stream_end")
             .selectExpr("source", "cuts", f"regexp_extract_all(text, {WORD}, 0) AS words")
             .selectExpr("source", "words", "inline(cuts)")
             .selectExpr("*", "slice(words, int(first_word) + 1, int(n_words)) AS piece")
@@ -177,10 +184,11 @@ def mix_sources(
     results = Scratch(docs.sparkSession).until_exit()
     with workspace(docs.sparkSession) as scratch:
         size = f"bigint(coalesce(regexp_count(text, {WORD}), 0))"
-        own = named(source_key=_SOURCE_KEY, row_key=_ROW_KEY, size=size)
+        own = named(source_key=_SOURCE_KEY, row_key=_ROW_KEY, size=size, row=ROW_NUMBER)
         sized = scratch.keep(docs.select("doc_id", "source", *own))
         sized = sized.selectExpr("*", f"xxhash64({seed}, row_key) AS lot")
-        order = ["source_key", "lot", "row_key"]
+        # Repeated rows are interchangeable. Their numbers only let the sort cut them into ranges.
+        order = ["source_key", "lot", "row_key", "row"]
         stream = with_running_total(sized, order, "size", "stream_end", scratch, one_task_bytes=0)
 
         sources = stream.groupBy("source_key", "source").agg(
@@ -192,7 +200,7 @@ def mix_sources(
         )
         sources = _with_targets(scratch.keep(weighted), budget, max_epochs)
         draws = results.keep(_draw_blocks(sources, block_words, shard_blocks, seed, scratch))
-        layout = results.keep(join_lookup(stream, sources, ["source_key"], "inner", "lot"))
+        layout = results.keep(join_lookup(stream, sources, ["source_key"], "inner", "row"))
 
     touched = f"sequence(begin DIV {block_words}, (begin + size - 1) DIV {block_words})"
     spans = (

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashmart.functions.expressions import named
-from crashmart.llm.frames import workspace
+from crashmart.llm.frames import ROW_NUMBER, workspace
 from crashmart.llm.hilbert import hilbert_keys
 from crashmart.llm.optimize import sigmoid
 from crashmart.llm.token_ids import Encoder
@@ -26,6 +26,8 @@ from crashmart.operators.numbering import with_running_total
 from crashmart.runtime.scratch import Scratch
 
 _DIMENSIONS, _BITS = 4, 15
+# Repeated rows are counted in runs of at most 2**_RUN_BITS neighbouring row numbers.
+_RUN_BITS = 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,6 +63,17 @@ def _tokenise(shared: Broadcast, end_id: int, texts: pa.Array) -> dict[str, np.n
     }
 
 
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """Count the rows of one id and digest from 0, as ``copy``, with no task holding them all."""
+    same = "concat_ws(':', string(doc_id), string(digest))"
+    in_runs = rows.select("*", *named(same=same, run=f"shiftright(row, {_RUN_BITS})"))
+    before = "sum(count) OVER (PARTITION BY same ORDER BY run) - count AS before"
+    starts = in_runs.groupBy("same", "run").count().selectExpr("same", "run", before)
+    within = "row_number() OVER (PARTITION BY same, run ORDER BY row) - 1"
+    started = in_runs.join(starts.where("before > 0"), ["same", "run"], "left")
+    return started.selectExpr(*rows.columns, f"coalesce(before, 0) + {within} AS copy")
+
+
 def pack_along_curve(
     docs: DataFrame, tokenizer_file: str, end_id: int, sequence_length: int = 2048
 ) -> DataFrame:
@@ -85,10 +98,9 @@ def pack_along_curve(
     results = Scratch(spark).until_exit()
     with workspace(spark) as scratch:
         encoded = docs.select("doc_id", "text").withColumns(columns).drop("text")
-        marks = named(digest="xxhash64(ids)", row="monotonically_increasing_id()")
+        marks = named(digest="xxhash64(ids)", row=ROW_NUMBER)
         encoded = results.keep(encoded.select("*", *marks))
-        copy = "row_number() OVER (PARTITION BY doc_id, digest ORDER BY row) - 1"
-        narrow = scratch.keep(encoded.drop("ids").select("*", *named(copy=copy)))
+        narrow = scratch.keep(_number_copies(encoded.drop("ids")))
         order = ["copy", "curve_key", "doc_id", "digest"]
         placed = with_running_total(narrow, order, "doc_tokens", "stop", results, one_task_bytes=0)
 

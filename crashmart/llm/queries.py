@@ -69,7 +69,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, the row that stays of it, and the text's digest."""
     docs = read_table(spark, data_dir, "documents")
     digested = docs.select("doc_id", "text", *named(text_sha256=text_digest("text")))
-    return mark_copies(digested).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    marked = mark_copies(digested, without=["text"])
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 EXACT_COPIES_SQL = """
