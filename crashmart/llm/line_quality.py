@@ -50,6 +50,15 @@ def _in_repeated_window(words: Words) -> np.ndarray:
     return covered
 
 
+def _seen_before(lines: pa.ListArray) -> np.ndarray:
+    """Whether each line equals an earlier one of its text."""
+    owners = np.repeat(np.arange(len(lines)), pc.list_value_length(lines).to_numpy())
+    spellings = pc.dictionary_encode(lines.flatten()).indices.to_numpy()
+    again = np.ones(len(spellings), bool)
+    again[np.unique(owners << 32 | spellings, return_index=True)[1]] = False
+    return again
+
+
 @dataclass(frozen=True)
 class _Lines:
     """Features and statistics of the lines that have a word, which ``bounds`` cuts into texts.
@@ -83,10 +92,7 @@ class _Lines:
         by_text = Words(words.distinct, words.codes, words.bounds[all_bounds])
         repeated = sums_between(_in_repeated_window(by_text), words.bounds)[filled]
 
-        spellings = pc.dictionary_encode(split.flatten()).indices.to_numpy()[filled]
-        seen_before = np.ones(len(filled), bool)
-        seen_before[np.unique(owners << 32 | spellings, return_index=True)[1]] = False
-
+        seen_before = _seen_before(split)[filled]
         last_words = words.distinct.take(words.codes[words.bounds[filled + 1] - 1])
         sentence_ends = pc.match_substring_regex(last_words, r"[\pL\pN][.!?。]\p{Pf}?$")
         index = np.arange(len(filled))
@@ -141,6 +147,11 @@ def fit_line_model(examples: DataFrame, max_lines: int = 200_000) -> ChainModel:
     )
 
 
+def _repeated_lines(texts: pa.Array) -> dict[str, pa.Array]:
+    lines = pc.split_pattern(texts, "\n")
+    return {"repeats": lists_of(_seen_before(lines), pc.list_value_length(lines).to_numpy())}
+
+
 def learn_line_model(docs: DataFrame, labels: DataFrame, max_examples: int = 3000) -> ChainModel:
     """Fit the field to at most ``max_examples`` documents, labelled only by their ``quality``.
 
@@ -148,9 +159,9 @@ def learn_line_model(docs: DataFrame, labels: DataFrame, max_examples: int = 300
     that repeat an earlier one do.
     """
     examples = labelled_sample(docs, labels, ["quality"], max_examples)
-    flags = "transform(lines, (line, i) -> quality = 0 OR array_position(lines, line) <= i)"
-    split = examples.withColumn("lines", F.split("text", "\n"))
-    return fit_line_model(split.selectExpr("text", f"{flags} AS boilerplate"))
+    compared = examples.withColumns(per_text(_repeated_lines, "repeats ARRAY<BOOLEAN>"))
+    flags = "transform(repeats, again -> quality = 0 OR again)"
+    return fit_line_model(compared.selectExpr("text", f"{flags} AS boilerplate"))
 
 
 def _label(model: ChainModel, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:

@@ -6,7 +6,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from crashmart.llm import queries
+from crashmart.llm import line_quality, queries
 from crashmart.llm.crf import ChainModel
 from crashmart.llm.frames import read_table
 from crashmart.llm.line_quality import fit_line_model, label_lines, learn_line_model
@@ -43,6 +43,15 @@ def test_held_out_documents_are_judged_rightly(spark, data_root):
     assert retained[1] > 0.99 and retained[0] < 0.05
 
 
+def test_labels_of_a_text_with_very_many_lines(spark, monkeypatch):
+    monkeypatch.setattr(line_quality, "fit_line_model", lambda examples: examples)
+    lines = "CAST(concat(sequence(id, 300000), array(7L)) AS ARRAY<STRING>)"
+    docs = spark.range(2).selectExpr("id AS doc_id", rf"array_join({lines}, '\n') AS text")
+    examples = learn_line_model(docs, docs.selectExpr("doc_id", "doc_id AS quality"))
+    flags = sorted(flags for (flags,) in rows(examples, "boilerplate"))
+    assert flags == [[False] * 300_000 + [True], [True] * 300_002]
+
+
 def test_a_line_takes_the_label_of_its_surroundings(spark):
     def page(seed, paragraphs):
         menu = [f"HOME | SHOP | {seed}", f"m{seed}", f"HELP | LOGIN | {seed}"]
