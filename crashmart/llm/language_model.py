@@ -1,24 +1,27 @@
 """Scoring texts with a hashed maximum-entropy language model that is trained on the corpus.
 
 Tokens are the words of a text, with A to Z in lower case, and one end mark. They are told apart
-by 64-bit keys. The model predicts a token's outcome from the three tokens before it. The most
-frequent tokens are outcomes of their own. All others share an outcome by their first letters,
-and within it have their smoothed relative frequency, with one place for unseen tokens.
+by 64-bit keys. The model predicts a token from the whole keys of the three tokens before it,
+level by level. First comes its outcome: the most frequent tokens are outcomes of their own, and
+all others are grouped by their first letters. Forks then lead to each token of the group, however
+rare, and to one place for unseen tokens. Every level depends on the history.
 
-The vocabulary has every token of the corpus and stays a table. Only its head and the weights,
-both of a set size, travel to the tasks.
+The vocabulary has every token of the corpus and stays a table. Only its head, the forks and the
+weights travel to the tasks. A token beyond the head finds its last forks by a join.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,23 +29,36 @@ from crashmart.functions.expressions import literal, named
 from crashmart.llm.frames import lasting, shuffle_partitions, workspace
 from crashmart.llm.maxent import (
     OUTCOMES,
-    WIDTH,
+    TEMPLATES,
     ascend,
     history_features,
     log10_probabilities,
     zero_weights,
 )
-from crashmart.llm.words import Words, hash_each, lists_of, per_text, slices, sums_between
+from crashmart.llm.word_tree import WordTree, fork_features, zero_fork_weights
+from crashmart.llm.words import (
+    Words,
+    from_raw_bytes,
+    hash_each,
+    lists_of,
+    per_text,
+    raw_bytes,
+    slices,
+    sums_between,
+)
+
+Tables = list[np.ndarray]
+Learner = Callable[[Tables, Tables, pa.RecordBatch], None]
 
 SMOOTHING = 0.5
 
 _GROUPS = 128
 _OWN_OUTCOMES = OUTCOMES - _GROUPS
-# In a history, a token beyond this rank stands for its group: it is too rare to learn from.
-_CONTEXT_TOKENS = 2048
 _PRIOR_STIFFNESS = 10.0
+_FORK_STIFFNESS = 2.0
 _TOKENS_PER_WORKER = 2_000_000
 _WEIGHT_PARTS = 64
+_RARE = "rare ARRAY<STRUCT<token: BIGINT, history: BINARY>>"
 
 
 def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,55 +85,100 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class Head:
-    """The most frequent tokens in order, their counts, and each outcome's smoothed count."""
+    """The most frequent tokens in order, their counts, and each outcome's smoothed count.
+
+    The ``tree`` has a leaf for each of these tokens, and then one for the rest of each group.
+    """
 
     tokens: np.ndarray
     counts: np.ndarray
     masses: np.ndarray
+    tree: WordTree
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.tokens)
 
     def ranks(self, keys: np.ndarray) -> np.ndarray:
         """Each key's place among the head's tokens, or -1."""
-        return pc.index_in(keys, value_set=pa.array(self.tokens)).fill_null(-1).to_numpy()
+        return self._index.get_indexer(keys)
+
+
+@dataclass(frozen=True)
+class Tail:
+    """The rest of each group. The ``tree`` has a leaf for the tokens of one count and group.
+
+    ``cells`` names the leaves in order, as ``seen * _GROUPS + group``.
+    """
+
+    cells: np.ndarray
+    tree: WordTree
+
+    def events(
+        self, token: pa.Array, seen: pa.Array, nth: pa.Array, history: pa.Array
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The features of rare tokens, and their places in the tree."""
+        features = raw_bytes(history)[0].view(np.uint32).reshape(-1, len(TEMPLATES)).T
+        cells = seen.to_numpy() * _GROUPS + token.to_numpy() % _GROUPS
+        return features, np.searchsorted(self.cells, cells), nth.to_numpy()
 
 
 def _rank_or_group(keys: np.ndarray, ranks: np.ndarray, limit: int) -> np.ndarray:
     return np.where((ranks >= 0) & (ranks < limit), ranks, limit + keys % _GROUPS)
 
 
-def _events(
-    keys: np.ndarray, ranks: np.ndarray, codes: np.ndarray, bounds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features and the outcome of every token."""
-    symbols = 1 + _rank_or_group(keys, ranks, _CONTEXT_TOKENS)
-    outcomes = _rank_or_group(keys, ranks, _OWN_OUTCOMES)
-    return history_features(symbols[codes], bounds), outcomes[codes]
+class _Events:
+    """All tokens of some texts, with what the ``upper`` levels and the head's ``forks`` read."""
+
+    def __init__(self, head: Head, texts: pa.Array) -> None:
+        keys, codes, self.bounds = _tokenise(texts)
+        ranks = head.ranks(keys)
+        self.keys, self.ranks = keys[codes], ranks[codes]
+        features = history_features(self.keys, self.bounds)
+        leaves = _rank_or_group(keys, ranks, len(head.tokens))[codes]
+        self.upper = features, _rank_or_group(keys, ranks, _OWN_OUTCOMES)[codes]
+        self.forks = fork_features(features), leaves, np.zeros_like(leaves)
+
+    def rare(self) -> pa.Array:
+        """Each text's tokens from beyond the head, with the features of their histories."""
+        rare = self.ranks < 0
+        features = self.forks[0][:, rare]
+        bounds = np.arange(features.shape[1] + 1) * len(features) * features.itemsize
+        history = from_raw_bytes(features.T.tobytes(), bounds).cast(pa.binary())
+        listed = pa.record_batch({"token": self.keys[rare], "history": history})
+        return lists_of(listed.to_struct_array(), sums_between(rare, self.bounds))
 
 
-def _measure(head: Head, weights: np.ndarray, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+def _measure(model: Broadcast, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
     """All of a text's score that needs no count from beyond the head, and the tokens that do."""
-    keys, codes, bounds = _tokenise(texts)
-    ranks = head.ranks(keys)
-    features, outcomes = _events(keys, ranks, codes, bounds)
-    predicted = log10_probabilities(weights, head.masses, features, outcomes)
-    log_counts = np.append(np.log10(head.counts + SMOOTHING), 0)[ranks]
-    rare = (ranks < 0)[codes]
+    head, (upper, forks) = model.value
+    events = _Events(head, texts)
+    predicted = log10_probabilities(upper, head.masses, *events.upper)
+    predicted += head.tree.log10_probabilities(forks, *events.forks)
+    log_counts = np.append(np.log10(head.counts + SMOOTHING), 0)[events.ranks]
     return {
-        "n_tokens": np.diff(bounds),
-        "from_context": sums_between(predicted - np.log10(head.masses[outcomes]), bounds),
-        "from_head": sums_between(log_counts[codes], bounds),
-        "rare": lists_of(keys[codes[rare]], sums_between(rare, bounds)),
+        "n_tokens": np.diff(events.bounds),
+        "from_context": sums_between(predicted, events.bounds),
+        "from_head": sums_between(log_counts, events.bounds),
+        "rare": events.rare(),
     }
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``vocabulary`` says how often each ``token`` was ``seen`` in training."""
+    """A trained model.
+
+    ``vocabulary`` says how often each ``token`` was ``seen`` in training, and that it is the
+    ``nth`` of those with the same count and group.
+    """
 
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
     head: Head
-    weights: np.ndarray
+    weights: Tables
+    tail: Tail
+    tail_weights: Tables
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_tokens``, ``n_known`` and two scores.
@@ -126,18 +187,34 @@ class LanguageModel:
         the smoothed unigram model, to compare it with. A null or blank text is just an end mark.
         Rows with the same or no id are scored one by one, and other columns are left out.
         """
-        schema = "n_tokens BIGINT, from_context DOUBLE, from_head DOUBLE, rare ARRAY<BIGINT>"
-        columns = per_text(partial(_measure, self.head, self.weights), schema)
+        context = docs.sparkSession.sparkContext
+        head_model = context.broadcast((self.head, self.weights))
+        tail_model = context.broadcast((self.tail, self.tail_weights))
+
+        def within_tail(*columns: pa.Array) -> pa.Array:
+            tail, (forks,) = tail_model.value
+            return pa.array(tail.tree.log10_probabilities(forks, *tail.events(*columns)))
+
+        schema = f"n_tokens BIGINT, from_context DOUBLE, from_head DOUBLE, {_RARE}"
+        columns = per_text(partial(_measure, head_model), schema)
         measured = docs.select("doc_id", "text").withColumns(columns).drop("text")
         measured = lasting(
             measured.selectExpr("*", "size(rare) AS n_rare", "monotonically_increasing_id() AS row")
         )
+        place = named(seen="coalesce(seen, 0)", nth="coalesce(nth, 0)")
+        predicted = F.arrow_udf(within_tail, "DOUBLE")("token", *place, "history")
+        totals = named(
+            n_found="count(seen)",
+            from_tail=f"sum(log10(seen + {SMOOTHING}D))",
+            within_tail="sum(predicted)",
+        )
         # Every frequent token is in the head, so this join has no hot keys.
         found = (
-            measured.selectExpr("row", "explode(rare) AS token")
-            .join(self.vocabulary.hint("merge"), "token")
+            measured.selectExpr("row", "inline(rare)")
+            .join(self.vocabulary.hint("merge"), "token", "left")
+            .select("row", "seen", predicted.alias("predicted"))
             .groupBy("row")
-            .agg(*named(n_found="count(*)", from_tail=f"sum(log10(seen + {SMOOTHING}D))"))
+            .agg(*totals)
         )
         unigram_mass = self.train_tokens + SMOOTHING * (self.distinct_tokens + 1)
         from_counts = f"from_head + coalesce(from_tail, 0) + n_unknown * log10({SMOOTHING})"
@@ -149,95 +226,155 @@ class LanguageModel:
                 "n_tokens",
                 "n_tokens - n_unknown AS n_known",
                 f"{from_counts} - n_tokens * log10({literal(unigram_mass)}) AS base_score",
-                f"{from_counts} + from_context AS score",
+                "from_context + coalesce(within_tail, 0) AS score",
             )
         )
 
 
-def _summarise(vocabulary: DataFrame, head_size: int) -> tuple[int, int, Head]:
-    """The number of all tokens and of distinct ones, and the head of the vocabulary."""
-    cells = vocabulary.groupBy(*named(group=f"pmod(token, {_GROUPS})", bits="length(bin(seen))"))
-    table = cells.agg(*named(tokens="sum(seen)", distinct="count(*)")).toArrow()
-    group, bits, tokens, distinct = (column.to_numpy() for column in table.columns)
+def _numbered(counts: DataFrame) -> DataFrame:
+    """Number the tokens of each ``cell`` from 0. A cell is sorted as several ranges of keys."""
+    cell = f"seen * {_GROUPS} + pmod(token, {_GROUPS}) AS cell"
+    ranged = counts.selectExpr("*", cell, "token >> 58 AS span")
+    before = "sum(count) OVER (PARTITION BY cell ORDER BY span) - count AS before"
+    spans = ranged.groupBy("cell", "span").count().selectExpr("cell", "span", before)
+    nth = "before + row_number() OVER (PARTITION BY cell, span ORDER BY token) - 1 AS nth"
+    placed = ranged.join(spans.hint("merge"), ["cell", "span"])
+    return placed.selectExpr("token", "seen", "cell", nth)
+
+
+def _summarise(vocabulary: DataFrame, head_size: int) -> tuple[int, int, Head, Tail]:
+    """The number of all tokens and of distinct ones, and the two parts of the vocabulary."""
+    table = vocabulary.groupBy("cell").count().toArrow().sort_by("cell")
+    cells, sizes = (column.to_numpy() for column in table.columns)
+    tokens, distinct = int(cells // _GROUPS @ sizes), int(sizes.sum())
+
+    # Only tokens of a count that can reach the head take part in the sort. It takes the last
+    # tokens of a cell first, so those that are left stay numbered from 0.
+    floor = cells[np.cumsum(sizes[::-1])[::-1] >= head_size].max(initial=0) // _GROUPS
+    frequent = vocabulary.where(f"seen >= {floor}").select("token", "seen")
+    frequent = frequent.orderBy(F.desc("seen"), F.desc("token")).limit(head_size)
+    keys, counts = (column.to_numpy() for column in frequent.toArrow().columns)
+
+    taken = np.searchsorted(cells, counts * _GROUPS + keys % _GROUPS)
+    sizes, groups = sizes - np.bincount(taken, minlength=len(cells)), np.arange(_GROUPS)
+    cells = np.concatenate([groups, cells[sizes > 0]])
+    sizes = np.concatenate([np.ones_like(groups), sizes[sizes > 0]])
+    in_cells = (cells // _GROUPS + SMOOTHING) * sizes
+    tail = Tail(cells, WordTree.of(cells % _GROUPS, in_cells, sizes))
 
-    # Only tokens of a magnitude that can reach the head take part in the sort.
-    at_least = np.cumsum(np.bincount(bits, distinct, 64)[::-1])[::-1]
-    floor = 1 << max(int(np.count_nonzero(at_least >= head_size)) - 2, 0)
-    frequent = vocabulary.where(f"seen >= {floor}").orderBy(F.desc("seen"), "token")
-    keys, counts = (column.to_numpy() for column in frequent.limit(head_size).toArrow().columns)
+    outcomes = _rank_or_group(keys, np.arange(len(keys)), _OWN_OUTCOMES)
+    outcomes = np.concatenate([outcomes, _OWN_OUTCOMES + groups])
+    masses = np.concatenate([counts + SMOOTHING, np.bincount(cells % _GROUPS, in_cells)])
+    tree = WordTree.of(outcomes, masses, np.ones_like(outcomes))
+    return tokens, distinct, Head(keys, counts, np.bincount(outcomes, masses), tree), tail
 
-    own = counts[:_OWN_OUTCOMES] + SMOOTHING
-    in_groups = np.bincount(group, tokens + SMOOTHING * distinct, _GROUPS) + SMOOTHING
-    in_groups -= np.bincount(keys[:_OWN_OUTCOMES] % _GROUPS, own, _GROUPS)
-    masses = np.concatenate([own, np.zeros(_OWN_OUTCOMES - len(own)), in_groups])
-    return int(tokens.sum()), int(distinct.sum()), Head(keys, counts, masses)
+
+def _learn_head(head: Head, weights: Tables, stiffness: Tables, batch: pa.RecordBatch) -> None:
+    for texts in slices(batch["text"]):
+        events = _Events(head, texts)
+        ascend(weights[0], stiffness[0], head.masses, *events.upper)
+        head.tree.ascend(weights[1], stiffness[1], *events.forks)
+
+
+def _learn_tail(tail: Tail, weights: Tables, stiffness: Tables, batch: pa.RecordBatch) -> None:
+    events = tail.events(batch["token"], batch["seen"], batch["nth"], batch["history"])
+    tail.tree.ascend(weights[0], stiffness[0], *events)
 
 
 def _local_update(
-    head: Head, start: np.ndarray, prior: float, batches: Iterable[pa.RecordBatch]
+    model: Broadcast, priors: list[float], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Train a copy of the weights on one task's texts, and emit the change, cut into parts."""
-    weights, stiffness = start.copy(), np.full_like(start, prior)
+    """Train a copy of the weights on one task's rows, and emit the change, cut into parts."""
+    learn, start = model.value
+    weights = [table.copy() for table in start]
+    stiffness = [np.full_like(table, prior) for table, prior in zip(start, priors)]
     for batch in batches:
-        for texts in slices(batch["text"]):
-            keys, codes, bounds = _tokenise(texts)
-            ascend(weights, stiffness, head.masses, *_events(keys, head.ranks(keys), codes, bounds))
-    changes = np.split((weights - start).astype(np.float16), _WEIGHT_PARTS, axis=-1)
-    evidence = np.split((stiffness - prior).sum(axis=2), _WEIGHT_PARTS, axis=-1)
-    yield pa.record_batch(
-        {
-            "part": np.arange(_WEIGHT_PARTS),
-            "change": [part.tobytes() for part in changes],
-            "evidence": [part.tobytes() for part in evidence],
-        }
-    )
-
-
-def _average_updates(rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learn(weights, stiffness, batch)
+    for part, (old, new, seen) in enumerate(zip(*map(_parts, (start, weights, stiffness)))):
+        change = (new - old).astype(np.float16)
+        evidence = (seen - priors[part // _WEIGHT_PARTS]).sum(axis=1)
+        yield pa.record_batch(
+            {"part": [part], "change": [change.tobytes()], "evidence": [evidence.tobytes()]}
+        )
+
+
+def _parts(tables: Tables) -> list[np.ndarray]:
+    """Views of the tables' rows, ``_WEIGHT_PARTS`` for each table."""
+    return [part for table in tables for part in table.reshape(_WEIGHT_PARTS, -1, table.shape[-1])]
+
+
+def _average_updates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Average the tasks' changes to each part, by how much evidence a task had for a row."""
     sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
         for part, change, evidence in zip(*batch.columns):
-            change = np.frombuffer(change.as_buffer(), np.float16).reshape(-1, WIDTH, rows)
-            evidence = np.frombuffer(evidence.as_buffer(), np.float32).reshape(-1, 1, rows)
+            evidence = np.frombuffer(evidence.as_buffer(), np.float32).reshape(-1, 1)
+            change = np.frombuffer(change.as_buffer(), np.float16).reshape(len(evidence), -1)
             moved, total = sums.get(part.as_py(), (0, 1e-9))
             sums[part.as_py()] = moved + change * evidence, total + evidence
     for part, (moved, total) in sums.items():
-        yield pa.record_batch({"part": [part], "change": [(moved / total).tobytes()]})
+        change = (moved / total).astype(np.float16)
+        yield pa.record_batch({"part": [part], "change": [change.tobytes()]})
+
+
+def _fit(
+    weights: Tables, priors: list[float], learn: Learner, rows: DataFrame, tokens: int, steps: int
+) -> None:
+    """Train ``weights`` on rows that hold so many ``tokens``, and are dealt by their ``lot``."""
+    spark = rows.sparkSession
+    workers = min(math.ceil(tokens / steps / _TOKENS_PER_WORKER), shuffle_partitions(spark))
+    for step in range(steps if tokens else 0):
+        model = spark.sparkContext.broadcast((learn, weights))
+        update = partial(_local_update, model, [prior * (step + 1) for prior in priors])
+        changes = (
+            rows.where(f"pmod(lot, {steps}) = {step}")
+            .repartitionById(workers, F.expr(f"int(pmod(lot DIV {steps}, {workers}))"))
+            .sortWithinPartitions("lot")
+            .mapInArrow(update, "part BIGINT, change BINARY, evidence BINARY")
+            .repartition("part")
+            .mapInArrow(_average_updates, "part BIGINT, change BINARY")
+        )
+        parts = _parts(weights)
+        for part, change in changes.collect():
+            parts[part] += np.frombuffer(change, np.float16).reshape(parts[part].shape)
+        model.destroy()
+
+
+def _table_bits(tokens: int) -> int:
+    """A row for about 16 tokens, as far as a task's weights stay within 64 MB."""
+    return min(max((tokens // 16).bit_length(), 14), 16)
 
 
 def train_language_model(
-    docs: DataFrame, steps: int = 4, table_bits: int = 14, head_size: int = 1 << 18
+    docs: DataFrame, steps: int = 4, table_bits: int | None = None, head_size: int = 1 << 18
 ) -> LanguageModel:
     """Train on every token of ``docs``, once. Repeated rows count as often as they occur.
 
     The documents are dealt to ``steps`` equal shares. For each share in turn, tasks take
     gradient steps from the common weights, and a shuffle averages their changes. Each feature
-    template hashes to ``2**table_bits`` rows, at least 64. ``head_size`` bounds what is sent to
-    the tasks; rarer tokens are joined. Without documents, the model knows no token.
+    template hashes to ``2**table_bits`` rows, at least 64; by default to 2**14 to 2**16, by the
+    corpus's size. ``head_size`` bounds what is sent to the tasks; rarer tokens are joined, and
+    then train their own forks in the same way. Without documents, the model knows no token.
     """
-    spark = docs.sparkSession
     texts = docs.selectExpr("string(text) AS text", "xxhash64(doc_id, text) AS lot")
-    with workspace(spark):
+    with workspace(docs.sparkSession) as scratch:
         counted = texts.select("text").mapInArrow(_count_tokens, "token BIGINT, seen BIGINT")
-        vocabulary = lasting(counted.groupBy("token").agg(*named(seen="sum(seen)")))
-        tokens, distinct, head = _summarise(vocabulary, head_size)
-
-        weights = zero_weights(table_bits)
-        workers = min(math.ceil(tokens / steps / _TOKENS_PER_WORKER), shuffle_partitions(spark))
-        average = partial(_average_updates, weights.shape[-1] // _WEIGHT_PARTS)
-        for step in range(steps if tokens else 0):
-            update = partial(_local_update, head, weights, _PRIOR_STIFFNESS * (step + 1))
-            changes = (
-                texts.where(f"pmod(lot, {steps}) = {step}")
-                .repartitionById(workers, F.expr(f"int(pmod(lot DIV {steps}, {workers}))"))
-                .sortWithinPartitions("lot")
-                .mapInArrow(update, "part BIGINT, change BINARY, evidence BINARY")
-                .repartition("part")
-                .mapInArrow(average, "part BIGINT, change BINARY")
+        counts = scratch.keep(counted.groupBy("token").agg(*named(seen="sum(seen)")))
+        vocabulary = lasting(_numbered(counts))
+        tokens, distinct, head, tail = _summarise(vocabulary, head_size)
+
+        bits = table_bits or _table_bits(tokens)
+        weights = [zero_weights(bits), zero_fork_weights(bits)]
+        priors = [_PRIOR_STIFFNESS, _FORK_STIFFNESS]
+        _fit(weights, priors, partial(_learn_head, head), texts, tokens, steps)
+
+        tail_weights = [zero_fork_weights(bits)]
+        if n_rare := tokens - int(head.counts.sum()):
+            columns = per_text(lambda part: {"rare": _Events(head, part).rare()}, _RARE)
+            rare = scratch.keep(
+                texts.select("lot", F.posexplode_outer(columns["rare"]))
+                .selectExpr("xxhash64(lot, pos) AS lot", "col.*")
+                .join(vocabulary.drop("cell").hint("merge"), "token")
             )
-            weights = weights.copy()
-            parts = np.split(weights, _WEIGHT_PARTS, axis=-1)
-            for part, change in changes.collect():
-                parts[part] += np.frombuffer(change, np.float32).reshape(parts[part].shape)
-    return LanguageModel(vocabulary, tokens, distinct, head, weights)
+            _fit(tail_weights, [_FORK_STIFFNESS], partial(_learn_tail, tail), rare, n_rare, steps)
+    return LanguageModel(vocabulary, tokens, distinct, head, weights, tail, tail_weights)

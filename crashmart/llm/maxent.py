@@ -16,13 +16,14 @@ OUTCOMES = WIDTH * WIDTH
 # How far back each feature looks: a bigram, a trigram and two skip-bigrams.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 
-_BATCH_TOKENS = 1 << 16
+_BATCH_TOKENS = 5_000
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_ROW = np.dtype((np.void, 4 * WIDTH))
 
 
 def zero_weights(table_bits: int) -> np.ndarray:
-    """Weights by level (class, then member), template, choice and hashed row."""
-    return np.zeros((2, len(TEMPLATES), WIDTH, 1 << table_bits), np.float32)
+    """Weights by level (class, then member), template, hashed row and choice."""
+    return np.zeros((2, len(TEMPLATES), 1 << table_bits, WIDTH), np.float32)
 
 
 def history_features(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -49,7 +50,7 @@ def _softmaxes(
     with np.errstate(divide="ignore"):
         class_prior = np.log(shares.sum(axis=1, keepdims=True)).astype(np.float32)
         member_prior = np.log(shares.T).astype(np.float32, order="C")
-    shift = np.uint64(65 - weights.shape[-1].bit_length())
+    shift = np.uint64(65 - weights.shape[-2].bit_length())
     for start in range(0, len(outcomes), _BATCH_TOKENS):
         batch = slice(start, start + _BATCH_TOKENS)
         classes, members = np.divmod(outcomes[batch], WIDTH)
@@ -58,8 +59,7 @@ def _softmaxes(
             hashed = (features[:, batch] + given.astype(np.uint64)) * _MIXER
             rows = (hashed >> shift).view(np.int64)
             scores = prior.take(given, axis=1, mode="clip")
-            for table, used in zip(weights[level], rows):
-                scores += table.take(used, axis=1, mode="clip")
+            scores += sum(table.take(used, axis=0) for table, used in zip(weights[level], rows)).T
             scores -= scores.max(axis=0)
             np.exp(scores, out=scores)
             scores /= scores.sum(axis=0)
@@ -90,13 +90,22 @@ def ascend(
     the evidence that it has seen, which ``stiffness`` adds up. All templates answer the same
     error at once, so each takes only its share of a Newton step.
     """
-    size = weights.shape[-1]
+    slots = np.empty(weights.shape[-2], np.int64)
     for _, level, rows, choices, chances in _softmaxes(weights, masses, features, outcomes):
-        chances = chances.astype(np.float64)
+        tokens = np.arange(len(choices))
         for table, seen, used in zip(weights[level], stiffness[level], rows):
-            expected = np.array([np.bincount(used, row, size) for row in chances], np.float32)
-            counted = np.bincount(choices * size + used, minlength=table.size)
-            observed = counted.reshape(table.shape).astype(np.float32)
-            curvature = (observed + expected) / 2
-            table += (observed - expected) / (seen + len(TEMPLATES) * curvature)
-            seen += curvature
+            # Numbers the rows in use without a sort, so a step's cost doesn't grow with the table.
+            slots[used] = tokens
+            distinct = used[slots[used] == tokens]
+            slots[distinct] = tokens[: len(distinct)]
+            which, size = slots[used], len(distinct)
+
+            expected, observed = np.zeros((2, WIDTH * size), np.float32)
+            for total, row in zip(expected.reshape(WIDTH, size), chances):
+                np.add.at(total, which, row)
+            np.add.at(observed, which * WIDTH + choices, np.float32(1))
+            expected, observed = expected.reshape(WIDTH, size).T.copy(), observed.reshape(-1, WIDTH)
+            curvature, before = (observed + expected) / 2, seen.take(distinct, axis=0)
+            step = (observed - expected) / (before + len(TEMPLATES) * curvature)
+            table.view(_ROW).put(distinct, (table.take(distinct, axis=0) + step).view(_ROW))
+            seen.view(_ROW).put(distinct, (before + curvature).view(_ROW))

@@ -10,6 +10,7 @@ import pytest
 
 from crashmart.llm import language_model, maxent, queries
 from crashmart.llm.language_model import train_language_model
+from crashmart.llm.word_tree import WordTree, zero_fork_weights
 from tests.llm.corpora import frame, lower_az, odd_documents, stored, with_clashes, words_of
 from tests.support.compare import in_order, rows
 
@@ -70,6 +71,31 @@ def test_several_tasks_together_learn_what_follows_two_words_later(spark, monkey
     assert fluent > base + 100 and fluent > garbled + 50
 
 
+@pytest.mark.parametrize("head_size", [1 << 18, 3])
+def test_rare_words_that_begin_alike_predict_each_other(spark, head_size):
+    common = " ".join(f"c{n}" for n in range(2_100))
+    pairs = [f"aa{n} bb{n}" for n in range(20)]
+    swapped = [f"aa{n} bb{(n + 1) % 20}" for n in range(20)]
+    docs = frame(spark, [common] * 50 + pairs * 40)
+    model = train_language_model(docs, steps=2, head_size=head_size)
+    scores = dict(rows(model.score(frame(spark, pairs + swapped)), "doc_id", "score"))
+    assert all(scores[n] > scores[n + 20] + 0.3 for n in range(20))
+
+
+def test_the_words_of_each_group_sum_to_one():
+    chance = np.random.default_rng(2)
+    groups, sizes = np.array([0, 0, 0, 0, 1, 1, 2]), np.array([1, 7, 2, 300, 1, 5, 1])
+    masses, leaves = chance.uniform(0.5, 99, 7), np.repeat(np.arange(7), sizes)
+    tree, zeros = WordTree.of(groups, masses, sizes), zero_fork_weights(6)
+    features = chance.integers(2**32, size=(4, 1)).repeat(len(leaves), axis=1)
+    events = features, leaves, np.concatenate([np.arange(size) for size in sizes])
+    shares = masses / sizes / np.bincount(groups, masses)[groups]
+    assert 10 ** tree.log10_probabilities(zeros, *events) == pytest.approx(shares[leaves], rel=1e-4)
+    weights = chance.normal(size=zeros.shape).astype(np.float32)
+    chances = 10 ** tree.log10_probabilities(weights, *events)
+    assert np.bincount(groups[leaves], chances) == pytest.approx(1, abs=1e-5)
+
+
 def test_a_model_without_training_text_still_scores(spark):
     scored = train_language_model(frame(spark, [])).score(frame(spark, ["a b"]))
     assert rows(scored) == [(0, 3, 0, pytest.approx(0), pytest.approx(-3 * math.log10(128)))]
