@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
@@ -43,12 +44,11 @@ class TreeSettings:
     """How templates are formed and judged.
 
     A segment keeps its own branch if ``min_urls`` URLs use it and it is an only child, or if its
-    share of bad pages is also ``min_z`` standard errors from its siblings'. Segments beyond
-    ``depth`` count as one wildcard. ``prior_pages`` pseudo-pages smooth a template's purity
-    towards the rest of its host, and that towards the corpus. From ``reject_at`` it is rejected.
+    share of bad pages is also ``min_z`` standard errors from its siblings'. ``prior_pages``
+    pseudo-pages smooth a template's purity towards the rest of its host, and that towards the
+    corpus. From ``reject_at`` it is rejected.
     """
 
-    depth: int = 5
     min_urls: int = 3
     min_z: float = 2.0
     prior_pages: float = 4.0
@@ -65,40 +65,45 @@ def junk_labels(pages: DataFrame, max_symbol_share: float = 0.04) -> DataFrame:
     return shown.selectExpr("url", f"{symbols} >= {max_symbol_share} * length(trim(shown)) AS bad")
 
 
-def _parsed(rows: DataFrame, depth: int) -> DataFrame:
+def _parsed(rows: DataFrame) -> DataFrame:
     """Add ``host``, ``path`` and ``shape``: the segments, with ids and numbers as wildcards."""
     host, path = (f"coalesce(regexp_extract(url, {_HOST_AND_PATH}, {n}), '')" for n in (1, 2))
     host = f"translate({host}, '{ascii_uppercase}', '{ascii_lowercase}')"
     no_ids = r"regexp_replace(path, r'(?i)\b[0-9a-f][0-9a-f-]{15,}+', '{id}')"
     segments = f"array_remove(split(regexp_replace({no_ids}, '[0-9]+', '{{n}}'), '/'), '')"
-    cut = f"if(size(segments) > {depth}, array_append(slice(segments, 1, {depth}), '**'), segments)"
-    return (
-        rows.select("*", *named(host=host, path=path))
-        .select("*", *named(segments=segments))
-        .select("*", *named(shape=f"array_join({cut}, '/')"))
-        .drop("segments")
-    )
+    located = rows.select("*", *named(host=host, path=path))
+    return located.select("*", *named(shape=f"array_join({segments}, '/')"))
+
 
+def _descend(shapes: DataFrame, settings: TreeSettings, scratch: Scratch) -> DataFrame:
+    """Move each shape's next segment from its ``rest`` to its ``template``, as ``*`` if it merges.
 
-def _descend(shapes: DataFrame, level: int, settings: TreeSettings, scratch: Scratch) -> DataFrame:
-    """Extend each shape's ``template`` by its segment at ``level``, or by ``*`` if that merges."""
+    Levels with nothing to compare are passed at once: a run of segments that all shapes below a
+    template share, and all that is left below a template with too few URLs for any branch.
+    """
     parent, branch = ["host", "template"], ["host", "template", "segment"]
-    shapes = shapes.selectExpr("*", f"split_part(shape, '/', {level}) AS segment")
+    shapes = shapes.selectExpr("*", "get(rest, 0) AS segment")
     sums = {name: f"sum({name})" for name in _COUNTS}
-    branches = scratch.keep(shapes.groupBy(*branch).agg(*named(**sums)))
-    going_on = {f"all_{name}": f"sum(if(segment = '', 0, {name}))" for name in _COUNTS}
-    compared = with_group_totals(branches, parent, "segment", **going_on)
+    extremes = {"lowest": "min(rest)", "highest": "max(rest)"}
+    branches = scratch.keep(shapes.groupBy(*branch).agg(*named(**sums, **extremes)))
+    going_on = {f"all_{name}": total for name, total in sums.items()}
+    agreeing = "zip_with(min(lowest), max(highest), (low, high) -> low <=> high)"
+    shared = f"int(array_position(array_append({agreeing}, false), false)) - 1"
+    compared = with_group_totals(branches, parent, "segment", **going_on, shared=shared)
 
     others, rate = "(all_labelled - labelled)", "try_divide(all_bad, all_labelled)"
     gap = f"try_divide(bad, labelled) - try_divide(all_bad - bad, {others})"
     variance = f"{rate} * (1 - {rate}) * (try_divide(1, labelled) + try_divide(1, {others}))"
     apart = f"abs({gap}) > {settings.min_z} * sqrt({variance})"
-    step = f"""CASE WHEN segment = '' THEN ''
-        WHEN urls >= {settings.min_urls} AND (urls = all_urls OR {apart}) THEN '/' || segment
-        ELSE '/*' END"""
-    steps = compared.select(*branch, *named(step=step))
-    extended = join_spread(shapes, steps, branch, "shape")
-    return scratch.keep(extended.selectExpr("host", "shape", "template || step AS template", *sums))
+    decided = named(
+        stays=f"urls >= {settings.min_urls} AND (urls = all_urls OR {apart})",
+        levels=f"if(all_urls < {settings.min_urls}, NULL, greatest(shared, 1))",
+    )
+    extended = join_spread(shapes, compared.select(*branch, *decided), branch, "shape")
+    passed = "coalesce(levels, size(rest))"
+    step = f"if(stays, '/' || array_join(slice(rest, 1, {passed}), '/'), repeat('/*', {passed}))"
+    moved = named(template=f"template || {step}", rest=f"slice(rest, {passed} + 1, size(rest))")
+    return scratch.keep(extended.select("host", "shape", *sums, *moved))
 
 
 def _learn_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -109,15 +114,16 @@ def _learn_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
         return f"try_divide({bad} + {pages} * {prior}, {labelled} + {pages})"
 
     with workspace(urls.sparkSession) as scratch:
-        distinct = _parsed(urls.groupBy("url").agg(*named(bad="max(bad)")), settings.depth)
+        distinct = _parsed(urls.groupBy("url").agg(*named(bad="max(bad)")))
         counts = named(urls="count(*)", labelled="count(bad)", bad="count_if(bad)", template="''")
-        shapes = scratch.keep(distinct.groupBy("host", "shape").agg(*counts))
-        levels, overall = shapes.selectExpr(
-            "coalesce(max(size(split(shape, '/'))), 0)",
-            "coalesce(try_divide(sum(bad), sum(labelled)), 0)",
-        ).first()
-        for level in range(1, levels + 1):
-            shapes = _descend(shapes, level, settings, scratch)
+        segments = "array_remove(split(shape, '/'), '') AS rest"
+        counted = distinct.groupBy("host", "shape").agg(*counts)
+        shapes = scratch.keep(counted.selectExpr("*", segments))
+        overall = shapes.selectExpr("coalesce(try_divide(sum(bad), sum(labelled)), 0)").first()[0]
+        passes = [shapes]
+        while not (going_on := passes[-1].where("size(rest) > 0")).isEmpty():
+            passes.append(_descend(going_on, settings, scratch))
+        shapes = reduce(DataFrame.unionByName, passes).where("size(rest) = 0").drop("rest")
 
         for scope, keys in (("host", ["host"]), ("leaf", ["host", "template"])):
             totals = {f"{scope}_{name}": f"sum({name})" for name in ("labelled", "bad")}
@@ -163,7 +169,7 @@ def judge_urls(
     templates = _learn_templates(urls, settings)
 
     carried = Carried(pages, url="url")
-    parsed = _parsed(carried.rows, settings.depth)
+    parsed = _parsed(carried.rows)
     learned = f"if(purity >= {settings.reject_at}, 'block', 'allow')"
     judged = (
         join_spread(parsed, templates, ["host", "shape"], "url")

@@ -72,6 +72,18 @@ def test_templates_judge_urls_that_have_no_label(judged):
     assert {row[0]: row[1:] for row in rows(judged, "url", "verdict", "template")} == UNSEEN
 
 
+def test_paths_are_told_apart_at_any_depth(spark):
+    expected, labels = {"http://lone.org" + "/x" * 9: ("allow", "/*" * 9)}, []
+    for host, stem in (("deep.org", "/a/b/c/d/e"), ("deeper.org", "/on" * 500)):
+        for part, verdict in (("spam", "block"), ("news", "allow")):
+            labels += [(f"http://{host}{stem}/{part}/{n}", part == "spam") for n in range(20)]
+            expected[f"http://{host}{stem}/{part}/777"] = verdict, f"{stem}/{part}/{{n}}"
+    expected["http://deep.org/a/b"] = "allow", "/a/b"
+    pages = inline_table(spark, [(url,) for url in expected], "url STRING")
+    found = judge_urls(pages, inline_table(spark, labels, "url STRING, bad BOOLEAN"))
+    assert {row[0]: row[1:] for row in rows(found, "url", "verdict", "template")} == expected
+
+
 def test_other_columns_stay_and_no_python_runs(judged):
     assert_clashes_survive(judged, replaced=["host", "verdict"])
     assert not re.search("Python|Arrow|Pandas|NestedLoop", physical_plan(judged))
