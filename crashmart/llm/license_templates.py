@@ -1,7 +1,9 @@
 """The standard wording of common licenses and of their notices, with markup.
 
 Only words count, not case or punctuation. ``[[...]]`` is optional, ``<<a|b c>>`` is one of the
-listed wordings, and ``<<name:n>>`` stands for 1 to n words of any kind.
+listed wordings, and ``<<name:n>>`` stands for 1 to n words of any kind. ``<<name:*>>`` runs on
+to the wording after it, however far, unless the words that led into it come again first: those
+belong to another passage.
 """
 
 from __future__ import annotations
@@ -26,15 +28,19 @@ Software is furnished to do so, subject to the following conditions: The above c
 and this permission notice [[(including the next paragraph)]] shall be included in all copies or
 substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY
 KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS
-FOR A PARTICULAR PURPOSE AND <<NONINFRINGEMENT|NON-INFRINGEMENT>>. IN NO EVENT SHALL <<holders:12>>
+FOR A PARTICULAR PURPOSE AND <<NONINFRINGEMENT|NON-INFRINGEMENT>>. IN NO EVENT SHALL <<holders:*>>
 BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
 THE SOFTWARE."""
 
 _ISC = """Permission to use, copy, modify, and[[/or]] distribute this software for any purpose with
 or without fee is hereby granted, provided that the above copyright notice and this permission
-notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND <<holder:12>>
-<<DISCLAIMS|DISCLAIM>> ALL WARRANTIES WITH REGARD TO THIS SOFTWARE"""
+notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND <<holder:*>>
+<<DISCLAIMS|DISCLAIM>> ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES
+OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<holder:*>> BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
+CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met: [[<<bullet:1>>]]
@@ -43,13 +49,18 @@ the following disclaimer. [[<<bullet:1>>]] Redistributions in binary form must r
 copyright notice, this list of conditions and the following disclaimer in the documentation and/or
 other materials provided with the distribution."""
 
-_BSD_NO_ENDORSEMENT = """[[<<bullet:1>>]] Neither the name of <<holder:12>> nor the names of its
+_BSD_NO_ENDORSEMENT = """[[<<bullet:1>>]] Neither the name of <<holder:*>> nor the names of its
 contributors may be used to endorse or promote products derived from this software without
 specific prior written permission."""
 
-_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY <<holders:12>> "AS IS" AND ANY
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY <<holders:*>> "AS IS" AND ANY
 <<EXPRESS|EXPRESSED>> OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES
-OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
+OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL
+<<holders:*>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
 _MPL = """This Source Code Form is subject to the terms of the Mozilla Public License,
 <<v.|version>> 2.0."""

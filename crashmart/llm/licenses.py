@@ -11,6 +11,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from crashmart.llm.license_templates import LICENSE_NAMES, LICENSE_TEMPLATES
-from crashmart.llm.words import Words, lists_of, per_text
+from crashmart.llm.words import Words, bounds_of, lists_of, per_text
 
 Templates = Sequence[tuple[str, str]]
 
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _MARKUP = re.compile(r"(\[\[|\]\]|<<.*?>>)", re.DOTALL)
 _REPLACEABLE = re.compile(r"<<\w+:([1-9]\d*)>>")
+_OPEN_ENDED = re.compile(r"<<\w+:\*>>")
+# So many words before an open-ended region mark the place where it begins.
+_LEAD_IN = 4
 
 # Besides a word of the alphabet, an edge can read any word or none. A text can also have a word
 # from outside the alphabet, and has an end mark that no edge reads.
@@ -35,9 +39,13 @@ _FINDING = "label: STRING, kind: STRING, first_word: BIGINT, n_words: BIGINT, sc
 
 @dataclass(frozen=True)
 class Automaton:
-    """For each state, the (earlier state, symbol) edges into it. The last state accepts."""
+    """For each state, the (earlier state, symbol) edges into it. The last state accepts.
+
+    A state in ``lead_ins`` goes on reading any words, until those that it lists have come again.
+    """
 
     edges: list[list[tuple[int, int]]]
+    lead_ins: dict[int, list[int]]
 
     @classmethod
     def compile(cls, markup: str, alphabet: dict[bytes, int]) -> Automaton:
@@ -53,8 +61,8 @@ class Automaton:
                 at = state((at, alphabet.setdefault(word, len(alphabet))))
             return at
 
-        at, optional = 0, []
-        for part in _MARKUP.split(markup):
+        at, optional, lead_ins = 0, [], {}
+        for before, part in pairwise(["", *_MARKUP.split(markup)]):
             if part == "[[":
                 optional.append(at)
             elif part == "]]":
@@ -64,6 +72,11 @@ class Automaton:
             elif free := _REPLACEABLE.fullmatch(part):
                 ends = [at := state((at, _ANY)) for _ in range(int(free[1]))]
                 at = state(*((end, _NOTHING) for end in ends))
+            elif _OPEN_ENDED.fullmatch(part):
+                if not (words := _WORD.findall(before.encode().lower())):
+                    raise ValueError(f"an open region must follow mandatory wording: {markup!r}")
+                at = state((at, _ANY))
+                lead_ins[at] = [alphabet[word] for word in words[-_LEAD_IN:]]
             elif part.startswith("<<"):
                 ends = [read(at, wording) for wording in part.split("|")]
                 at = state(*((end, _NOTHING) for end in ends))
@@ -77,7 +90,7 @@ class Automaton:
             fewest.append(min(fewest[source] + (symbol >= 0) for source, symbol in into))
         if not fewest[-1]:
             raise ValueError(f"a template needs mandatory wording: {markup!r}")
-        return cls(edges)
+        return cls(edges, lead_ins)
 
     def _openings(self) -> set[int]:
         """The symbols that a passage can begin with."""
@@ -103,10 +116,12 @@ class Automaton:
             starts = familiar[np.isin(symbols[familiar], list(openings))]
         reached = [np.column_stack([starts, starts, np.zeros_like(starts)])]
         none = reached[0][:0]
-        for into in self.edges[1:]:
+        for target, into in enumerate(self.edges[1:], 1):
             live = [(reached[source], symbol) for source, symbol in into if len(reached[source])]
             arrived = [_advance(runs, symbol, symbols) for runs, symbol in live] or [none]
             merged = np.unique(np.concatenate(arrived), axis=0) if arrived[1:] else arrived[0]
+            if target in self.lead_ins and len(merged):
+                merged = _run_on(merged, self.lead_ins[target], symbols)
             reached.append(merged)
 
         start, end, fixed = reached[-1].T
@@ -123,6 +138,18 @@ def _advance(runs: np.ndarray, symbol: int, symbols: np.ndarray) -> np.ndarray:
     return runs[symbols[runs[:, 1]] == symbol] + (0, 1, 1)
 
 
+def _run_on(runs: np.ndarray, lead_in: list[int], symbols: np.ndarray) -> np.ndarray:
+    """Each run at every position up to its text's end, or to the end of the next ``lead_in``."""
+    again = np.flatnonzero(symbols == lead_in[0])
+    for symbol in lead_in[1:]:
+        again = again[symbols[again + 1] == symbol] + 1
+    stops = np.union1d(again, np.flatnonzero(symbols == _END))
+    counts = stops[np.searchsorted(stops, runs[:, 1])] - runs[:, 1] + 1
+    longer = runs.repeat(counts, axis=0)
+    longer[:, 1] += np.arange(len(longer)) - bounds_of(counts)[:-1].repeat(counts)
+    return longer
+
+
 def _scan(
     automata: list[tuple[str, str, Automaton]], alphabet: list[bytes], texts: pa.Array
 ) -> dict[str, np.ndarray | pa.Array]:

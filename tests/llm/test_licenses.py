@@ -29,7 +29,20 @@ permitted provided that the following conditions are met:
 {}
 This software is provided by Quux Widgets, Inc. ``as is'' and any expressed or implied warranties,
 including, but not limited to, the implied warranties of merchantability and fitness for a
-particular purpose are disclaimed."""
+particular purpose are disclaimed. In no event shall Quux Widgets be liable for any direct,
+indirect, incidental, special, exemplary, or consequential damages (including, but not limited to,
+procurement of substitute goods or services; loss of use, data, or profits; or business
+interruption) however caused and on any theory of liability, whether in contract, strict liability,
+or tort (including negligence or otherwise) arising in any way out of the use of this software, even
+if advised of the possibility of such damage."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+without fee is hereby granted, provided that the above copyright notice and this permission notice
+appear in all copies. The software is provided "as is" and Quux Widgets disclaims all warranties
+with regard to this software including all implied warranties of merchantability and fitness. In no
+event shall Quux Widgets be liable for any special, direct, indirect, or consequential damages or
+any damages whatsoever resulting from loss of use, data or profits, whether in an action of
+contract, negligence or other tortious action, arising out of or in connection with the use or
+performance of this software."""
 THIRD_CLAUSE = """3. Neither the name of Quux Widgets nor the names of its contributors may be used
 to endorse or promote products derived from this software without specific prior written
 permission."""
@@ -73,6 +86,21 @@ def test_wording_must_match_where_it_is_not_optional_or_replaceable(spark):
     assert_clashes_survive(scanned, replaced=["n_words"])
 
 
+def test_the_liability_clause_is_mandatory_and_holders_have_any_length(spark):
+    # The altered licenses and the long name are made up for the test.
+    holder, expected = "the Regents of " + prose(2, 300), {}
+    texts = {"isc": ISC, "bsd-2-clause": BSD.format(""), "bsd-3-clause": BSD.format(THIRD_CLAUSE)}
+    for label, text in texts.items():
+        expected[text] = expected[text.replace("Quux Widgets", holder)] = [label]
+        expected[f"{text} {text}"] = [label, label]
+        expected[text.partition("event shall")[0]] = []
+        expected[text.replace("liable for any", "liable for more than half of any")] = []
+    unfinished = BSD.format("").partition("be liable")[0]
+    expected[unfinished + texts["bsd-3-clause"]] = ["bsd-3-clause"]
+    scanned = scan_licenses(frame(spark, list(expected)))
+    assert dict(rows(scanned, "text", "licenses.label")) == expected
+
+
 def test_a_finding_has_its_span_and_its_share_of_fixed_wording(spark):
     scanned = scan_licenses(frame(spark, ["x", "See: Copyright 2020 Quux. All rights reserved!"]))
     spans = scanned.selectExpr("doc_id", "inline(licenses)")
