@@ -8,7 +8,8 @@ counted. Nothing is sampled or capped.
 To find groups, links inside a group that is already connected are not needed. Each text first
 tries one likely partner, which connects a crowd of near copies with one link apiece. The exact
 search then looks only between different groups. It offers a text ever more partners, until it has
-met them all or has joined their group, so a crowd never turns into all its pairs.
+met them all or has joined their group, so a crowd never turns into all its pairs. Listing or
+counting the links does take all of them.
 """
 
 from __future__ import annotations
@@ -30,6 +31,12 @@ _ROW_KEY = row_key("text")
 _ROW_BYTES = 64
 # About how many partners a shingle offers at first, and by what factor that grows in each pass.
 _FIRST_REACH, _WIDENING = 256, 16
+_COMPONENT_COLUMNS = (
+    "doc_id",
+    "n_shingles",
+    "if(n_shingles = 0, doc_id, keeper.doc_id) AS component_id",
+    "if(n_shingles = 0, 1, members) AS component_size",
+)
 
 
 @dataclass(frozen=True)
@@ -143,6 +150,19 @@ class _Corpus:
             )
         )
 
+    def all_links(self) -> DataFrame:
+        """Every link between different texts, once."""
+        each_alone = self.contested(self.postings().selectExpr("*", "node AS party"))
+        return self.links(self.possible_pairs(each_alone).drop("parties"))
+
+    def linked_rows(self, links: DataFrame) -> DataFrame:
+        """For each ``digest``, the ``partners`` of a row: its copies and all of linked texts."""
+        ends = links.selectExpr("stack(2, high, low, low, high) AS (node, other)")
+        copies = self.nodes.selectExpr("node AS other", "copies")
+        reached = join_spread(ends, copies, ["other"], "node").groupBy("node")
+        counted = self.nodes.join(reached.agg(*named(linked="sum(copies)")), "node", "left")
+        return counted.selectExpr("digest", "copies - 1 + coalesce(linked, 0) AS partners")
+
     def roots(self) -> DataFrame:
         """The connected components of all links, as ``node`` and ``root``."""
         roots = connected_components(self.links(self.likely_pairs()), self.scratch)
@@ -164,14 +184,20 @@ class _Corpus:
             postings = contested.where(f"holders > {reach}").select(postings.columns)
             reach *= _WIDENING
 
-    def groups(self) -> DataFrame:
-        """Each row with ``n_shingles``, and its group's ``keeper`` and number of ``members``."""
-        rooted = self.sizes().join(self.roots(), "node", "left")
+    def groups(self, links: DataFrame | None = None) -> DataFrame:
+        """Each row with ``n_shingles``, and its group's ``keeper`` and number of ``members``.
+
+        If all ``links`` are given, the groups need no search, and a row has its ``partners`` too.
+        """
+        roots = self.roots() if links is None else connected_components(links, self.scratch)
+        rooted = self.sizes().join(roots, "node", "left")
         rooted = self.scratch.keep(rooted.selectExpr("*", "coalesce(root, node) AS component"))
         grouped = with_group_totals(
             rooted, ["component"], "node", keeper="min(first)", members="sum(copies)"
         )
         per_text = grouped.select("digest", "n_shingles", "keeper", "members")
+        if links is not None:
+            per_text = per_text.join(self.linked_rows(links), "digest")
         return join_spread(self.rows, per_text, ["digest"], "row_key")
 
 
@@ -188,14 +214,20 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 75
     """
     with workspace(docs.sparkSession) as scratch:
         grouped = _Corpus.of(docs, width, percent, scratch).groups()
-        return lasting(
-            grouped.selectExpr(
-                "doc_id",
-                "n_shingles",
-                "if(n_shingles = 0, doc_id, keeper.doc_id) AS component_id",
-                "if(n_shingles = 0, 1, members) AS component_size",
-            )
-        )
+        return lasting(grouped.selectExpr(*_COMPONENT_COLUMNS))
+
+
+def near_duplicate_links(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """The rows of ``near_duplicate_components``, and as ``n_links`` how many others each links to.
+
+    Exact copies are counted without being paired. All pairs in a crowd of different near copies
+    are compared, so where groups are enough, ask for those.
+    """
+    with workspace(docs.sparkSession) as scratch:
+        corpus = _Corpus.of(docs, width, percent, scratch)
+        grouped = corpus.groups(corpus.all_links())
+        n_links = "if(n_shingles = 0, 0, partners) AS n_links"
+        return lasting(grouped.selectExpr(*_COMPONENT_COLUMNS, n_links))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -229,8 +261,7 @@ def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75) -> Similar
     with workspace(docs.sparkSession) as scratch:
         corpus = _Corpus.of(docs, width, percent, scratch)
         names = corpus.nodes.selectExpr("digest", "node", "first.doc_id AS text_id")
-        each_alone = corpus.contested(corpus.postings().selectExpr("*", "node AS party"))
-        pairs = corpus.links(corpus.possible_pairs(each_alone))
+        pairs = corpus.all_links()
         for end, far_end in (("high", "low"), ("low", "high")):
             ids = names.selectExpr(f"node AS {end}", f"text_id AS {end}_id")
             pairs = scratch.keep(join_spread(pairs, ids, [end], far_end))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashmart.functions.expressions import named
 from crashmart.llm.exact_dedup import mark_copies, text_digest
 from crashmart.llm.frames import read_table
-from crashmart.llm.jaccard_join import near_duplicate_components
+from crashmart.llm.jaccard_join import near_duplicate_links
 from crashmart.llm.language_model import train_language_model
 from crashmart.llm.licenses import scan_licenses
 from crashmart.llm.line_quality import STATISTICS, label_lines, learn_line_model
@@ -168,5 +168,5 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of texts that share three quarters of their five-word shingles."""
-    return near_duplicate_components(read_table(spark, data_dir, "documents"))
+    """Each document's group and number of links, by three quarters of shared five-word shingles."""
+    return near_duplicate_links(read_table(spark, data_dir, "documents"))
