@@ -3,13 +3,23 @@
 Two rows differ in at most one field exactly if they are equal once some field is hidden. So each
 field is hidden in turn, and every row is linked to the first row that then looks the same. That
 makes at most one link per row and field, and the same groups as all matching pairs would.
+
+No link joins rows that differ in a field that must be equal. Rows are therefore dealt to buckets
+by those fields, and one shuffle settles all groups, however densely they are linked. The links
+of a bucket that is too crowded for one task are found and followed by joins.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from crashmart.functions.numbers import row_hash
 from crashmart.operators.components import component_members, connected_components
@@ -17,6 +27,10 @@ from crashmart.operators.joins import with_group_totals
 from crashmart.operators.repeats import flag_repeats
 from crashmart.runtime.scratch import Scratch
 
+# The rows of an average bucket, and the most that one task holds at once.
+BUCKET_ROWS, CROWDED_ROWS = 50_000, 500_000
+_BUCKETS_PER_TASK = 8
+
 
 def near_duplicate_groups(
     rows: DataFrame, identity: str, equal: Sequence[str], similar: Sequence[str], scratch: Scratch
@@ -24,9 +38,80 @@ def near_duplicate_groups(
     """Give ``group_id`` (the lowest identity) and ``group_size`` to rows in groups of two or more.
 
     Rows are linked if they agree in all ``equal`` and all but one of the ``similar`` integer
-    columns; null equals null. A group is everything reachable through links. Every step deals a
-    hot key's rows to many tasks.
+    columns; null equals null. A group is everything reachable through links. Rows of one identity
+    count as one, and rows without any are left out. A hot key's rows are dealt to many tasks.
     """
+    rows = rows.select(identity, *equal, *similar).where(f"{identity} IS NOT NULL")
+    buckets = rows.count() // BUCKET_ROWS + 1
+    rows = rows.selectExpr("*", f"pmod({row_hash(equal) if equal else 0}, {buckets}) AS _bucket")
+    too_large = rows.groupBy("_bucket").count().where(f"count > {CROWDED_ROWS}").collect()
+    crowded = F.col("_bucket").isin([bucket for bucket, _ in too_large])
+
+    def settle(bucket: pa.Table) -> pa.Table:
+        return _groups_in_bucket(bucket, identity, equal, similar)
+
+    kind = rows.schema[identity].dataType
+    schema = StructType().add("root", kind).add("node", kind).add("group_size", LongType())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(buckets / _BUCKETS_PER_TASK), min(buckets, cores))
+    dealt = rows.where(~crowded).repartition(tasks, "_bucket")
+    members = dealt.groupBy("_bucket").applyInArrow(settle, schema)
+    if too_large:
+        edges = _links_by_join(rows.where(crowded), identity, equal, similar, scratch)
+        members = members.unionByName(component_members(connected_components(edges, scratch)))
+    members = scratch.keep(members)
+
+    # An identity with rows in several buckets ties their groups together.
+    if not members.groupBy("node").count().where("count > 1").isEmpty():
+        edges = members.selectExpr("node AS high", "root AS low")
+        members = component_members(connected_components(edges, scratch))
+    return members.selectExpr(f"node AS {identity}", "root AS group_id", "group_size")
+
+
+def _groups_in_bucket(
+    bucket: pa.Table, identity: str, equal: Sequence[str], similar: Sequence[str]
+) -> pa.Table:
+    """Each ``node`` that has a link, with its ``root`` and ``group_size``."""
+
+    def codes(column: str) -> np.ndarray:
+        return bucket[column].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+
+    def paired(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return pd.factorize(left * len(bucket) + right)[0]
+
+    names, nodes = np.unique(bucket[identity].to_numpy(), return_inverse=True)
+    fields, before = [codes(column) for column in similar], np.zeros_like(nodes)
+    after = [before]
+    for field in fields[:0:-1]:
+        after.append(paired(after[-1], field))
+    for column in equal:
+        before = paired(before, codes(column))
+
+    roots = np.arange(len(names))
+    for hidden, rest in zip(fields, reversed(after)):
+        looks, lowest = paired(before, rest), np.full_like(nodes, len(names))
+        np.minimum.at(lowest, looks, nodes)
+        roots, before = _merged(roots, nodes, lowest[looks]), paired(before, hidden)
+
+    names, sizes = pa.array(names, bucket[identity].type), np.bincount(roots)[roots]
+    members = pa.table({"root": names.take(roots), "node": names, "group_size": sizes})
+    return members.filter(sizes > 1)
+
+
+def _merged(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The lowest node that each can reach, once ``left`` and ``right`` are linked pairwise."""
+    while len(apart := np.flatnonzero(roots[left] != roots[right])):
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(roots, lower := roots[roots]):
+            roots = lower
+    return roots
+
+
+def _links_by_join(
+    rows: DataFrame, identity: str, equal: Sequence[str], similar: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """Links from ``high`` to ``low``. Every step deals a hot key's rows to many tasks."""
     columns, halves = (*equal, *similar), (similar[::2], similar[1::2])
 
     def look(hidden: str) -> str:
@@ -42,7 +127,4 @@ def near_duplicate_groups(
     seen = suspects.selectExpr(
         f"{identity} AS high", f"explode(if(_half = 0, {', '.join(map(looks, halves))})) AS look"
     )
-    edges = with_group_totals(seen, ["look"], "high", low="min(high)")
-
-    members = component_members(connected_components(edges, scratch))
-    return members.selectExpr(f"node AS {identity}", "root AS group_id", "group_size")
+    return with_group_totals(seen, ["look"], "high", low="min(high)")

@@ -7,6 +7,7 @@ from itertools import accumulate, combinations, product
 
 import pytest
 
+from crashmart.operators import near_duplicates
 from crashmart.operators.components import _large_star, _small_star, connected_components
 from crashmart.operators.joins import join_lookup, join_spread, with_group_totals
 from crashmart.operators.lookups import lookup_key, newest_per_key
@@ -173,6 +174,37 @@ def test_near_duplicates_equal_all_pairs(spark, scratch):
     assert sorted_rows(found) == groups_by_all_pairs(records, equal=1)
 
 
+@pytest.mark.parametrize(("crowded_rows", "joined_days"), [(1_000, set()), (300, {7})])
+def test_only_crowded_buckets_shuffle_their_links(
+    spark, scratch, monkeypatch, crowded_rows, joined_days
+):
+    chance, followed = random.Random(5), set()
+    days = [*range(20)] * 15 + [7] * 400
+    profiles = [(day, *chance.choices([None, *range(5)], k=4)) for day in days]
+    records = [(key, *row) for key, row in enumerate(profiles)]
+    table = inline_table(spark, records, "id BIGINT, day INT, a INT, b INT, c INT, d INT")
+
+    def watched(edges, folder):
+        followed.update(days[key] for (key,) in rows(edges, "high"))
+        return connected_components(edges, folder)
+
+    monkeypatch.setattr(near_duplicates, "connected_components", watched)
+    monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", 2)
+    monkeypatch.setattr(near_duplicates, "CROWDED_ROWS", crowded_rows)
+    found = near_duplicate_groups(table, "id", ["day"], list("abcd"), scratch)
+    assert sorted_rows(found) == groups_by_all_pairs(records, equal=1)
+    assert followed == joined_days
+
+
+def test_a_repeated_identity_ties_groups_and_a_null_one_does_not(spark, scratch, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", 1)
+    records = [(key, day, 0, 0) for day in range(3) for key in (day, 9)]
+    records += [(5, 5, 0, 0), (5, 5, 0, 0), (None, 5, 0, 1), (6, 5, 1, 1)]
+    table = inline_table(spark, records, "id BIGINT, day INT, a INT, b INT")
+    found = near_duplicate_groups(table, "id", ["day"], ["a", "b"], scratch)
+    assert sorted_rows(found) == [(key, 0, 4) for key in (0, 1, 2, 9)]
+
+
 def test_double_reports_equal_all_pairs(spark, data_dir):
     columns = ", ".join(("record_id", *SAME_DAY_AND_PLACE, *CIRCUMSTANCES))
     kept = sql_rows(data_dir, f"SELECT {columns} FROM accident_records WHERE {sql_parts.KEPT}")
