@@ -8,6 +8,8 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
+from itertools import batched
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -19,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from crashmart.functions.expressions import literal, named
 from crashmart.runtime import files
 from crashmart.runtime.scratch import Scratch
+from crashmart.runtime.session import default_settings
 from crashmart.sources.inline import inline_table
 
 _LISTING = pa.schema({"file_name": pa.string(), "path": pa.string(), "size": pa.int64()})
@@ -26,6 +29,11 @@ _LISTING = pa.schema({"file_name": pa.string(), "path": pa.string(), "size": pa.
 # File names are data. Under its hash, none is too long, leaves its folder or passes for hidden.
 _UNPACKED_NAME = "sha2(file_name, 256) || '.dbf'"
 
+# Python gets a file in pieces, and a few of them at a time, however large the file is.
+PIECE_BYTES = 1 << 20
+_FEW_PIECES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * PIECE_BYTES)}
+_ENTRIES_PER_BATCH = 1024
+
 
 class FileSystems:
     """Arrow's file systems for Hadoop-style paths, each connected once per task."""
@@ -73,7 +81,7 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = systems.resolve(row["path"])
         top = system.get_file_info(path)
         found = [top] if top.is_file else system.get_file_info(fs.FileSelector(path))
-        rows = [
+        rows = (
             {
                 "file_name": posixpath.join(row["file_name"], entry.base_name),
                 "path": row["path"] + entry.path.removeprefix(path),
@@ -81,8 +89,9 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             }
             for entry in found
             if top.is_file or not entry.is_file or entry.extension.lower() == "dbf"
-        ]
-        yield pa.RecordBatch.from_pylist(rows, _LISTING)
+        )
+        for some in batched(rows, _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), _LISTING)
 
 
 def unpack_archive(
@@ -93,26 +102,39 @@ def unpack_archive(
     They go into a subfolder for each of ``partition_by``, such as ``file_year=2021``. A file
     gets its name only when it is whole, so a repeated task or a watching stream does no harm.
     """
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        systems = FileSystems()
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                system, target = systems.resolve(path)
-                parent = target.rpartition("/")[0]
-                draft = f"{parent}/_draft-{uuid4().hex}"
-                system.create_dir(parent)
-                with system.open_output_stream(draft) as stream:
-                    stream.write(content.as_buffer())
-                system.move(draft, target)
-            yield batch.drop_columns("content")
-
     root = literal(files.qualified(archive.sparkSession, folder))
     subfolders = [f"'{column}=' || {column}" for column in partition_by]
     path = f"concat_ws('/', {', '.join([root, *subfolders, _UNPACKED_NAME])})"
     listed = named(file_name="file_name", path=path, size="bigint(length(content))")
-    written = archive.select(*listed, "content").mapInArrow(write, from_arrow_schema(_LISTING))
-    return scratch.keep(written)
+    starts = named(start=f"explode(sequence(0, greatest(length(content) - 1, 0), {PIECE_BYTES}))")
+    piece = named(
+        opens="start = 0",
+        closes=f"size - start <= {PIECE_BYTES}",
+        piece=f"substring(content, start + 1, {PIECE_BYTES})",
+    )
+    pieces = archive.select(*listed, "content").select("*", *starts).select(*_LISTING.names, *piece)
+    with default_settings(archive.sparkSession, _FEW_PIECES):
+        return scratch.keep(pieces.mapInArrow(_write_pieces, from_arrow_schema(_LISTING)))
+
+
+def _write_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write and list files whose pieces follow one another, perhaps over several batches."""
+    systems = FileSystems()
+    with ExitStack() as current:
+        for batch in batches:
+            marks = (batch[name].to_pylist() for name in ("path", "opens", "closes"))
+            for path, opens, closes, piece in zip(*marks, batch["piece"]):
+                if opens:
+                    system, target = systems.resolve(path)
+                    parent = target.rpartition("/")[0]
+                    draft = f"{parent}/_draft-{uuid4().hex}"
+                    system.create_dir(parent)
+                    stream = current.enter_context(system.open_output_stream(draft))
+                stream.write(piece.as_buffer())
+                if closes:
+                    current.close()
+                    system.move(draft, target)
+            yield batch.select(_LISTING.names).filter(batch["closes"])
 
 
 def with_archived_names(rows: DataFrame, archive: DataFrame) -> DataFrame:
