@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +16,10 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# How many blocks rely on each setting that ``default_settings`` has made.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = Lock()
+
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session without a web page, leaving all sizing to the cluster's configuration.
@@ -25,12 +31,22 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has no value of its own for, and take them back."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply the settings that the session has no value of its own for, and take them back.
+
+    Where blocks overlap, as in threads, a setting keeps its first value until the last one ends.
+    """
+    with _holders_lock:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        held = [key for key in settings if key in unset or _holders[spark, key]]
+        _holders.update((spark, key) for key in held)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)

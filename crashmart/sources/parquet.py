@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from secrets import randbits
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from crashmart.model.records import MESSAGE_SCHEMA, RECORD_SCHEMA
 from crashmart.model.star import Star
 from crashmart.model.tables import ACCIDENT_TYPE, CAUSE, DRIVER, FACT, PLACE, TIME, Table
+from crashmart.runtime.session import default_settings
 
 # What the warehouse tables, and batches waiting to join them, are called in a data folder.
 STORED_NAMES = {
@@ -22,6 +24,8 @@ STORED_NAMES = {
 }
 STAGED_NAMES = {PLACE: "staged_lugar", FACT: "staged_accidente"}
 
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
     reader = spark.read.schema(schema) if schema else spark.read
@@ -61,6 +65,14 @@ def read_staged(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
     }
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task keep a file open per partition, instead of first sorting all of its rows.
+
+    Only a task that meets dozens of partitions sorts the rows that it has left.
+    """
+    return default_settings(spark, _OPEN_FILES)
+
+
 def publish(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the dataset ``name`` below ``folder``, in place of an earlier one, and read it back.
 
@@ -68,7 +80,8 @@ def publish(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str]
     """
     path = f"{folder}/{name}"
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    with unsorted_writes(rows.sparkSession):
+        writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

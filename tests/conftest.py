@@ -57,6 +57,19 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def planned_writes(spark, tmp_path):
+    """A function that gives the plans of the recent writes below ``tmp_path``."""
+
+    def plans():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
+        texts = [recent.apply(n).physicalPlanDescription() for n in range(recent.size())]
+        return [text for text in texts if f"Arguments: file:{tmp_path}/" in text]
+
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:
