@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 
 from crashmart.functions.expressions import named
@@ -16,6 +18,26 @@ CONTENT = (
     *(column for column in FACT.columns if column not in _KEYS),
     *(column for table in DIMENSIONS for column in table.natural_key),
 )
+_FLAGS = {column for table in TABLES for column in table.columns_of("BOOLEAN")}
+# What the summary needs to know of a content that is equally often on both sides.
+_SUMMED_BY = ("anio_origen", "cve_edo", "total_muertos")
+
+# Small integers and flags are compared three to a word, each raised above 0, which means null.
+_BITS, _RAISED_BY = 17, 2**15 + 1
+_WORDS = {f"_word{number}": columns for number, columns in enumerate(batched(CONTENT, 3))}
+_PACKED = {
+    word: " | ".join(
+        f"shiftleft(coalesce(smallint({column}) + {_RAISED_BY}L, 0L), {_BITS * place})"
+        for place, column in enumerate(columns)
+    )
+    for word, columns in _WORDS.items()
+}
+_UNPACKED = {
+    column: f"{'boolean' if column in _FLAGS else 'int'}"
+    f"(nullif(shiftright({word}, {_BITS * place}) & {2**_BITS - 1}, 0) - {_RAISED_BY})"
+    for word, columns in _WORDS.items()
+    for place, column in enumerate(columns)
+}
 
 
 def compare_stars(before: Star, after: Star, folder: str) -> DataFrame:
@@ -26,7 +48,7 @@ def compare_stars(before: Star, after: Star, folder: str) -> DataFrame:
     has nulls in its place. Each side is read once, and neither is changed.
     """
     sides = [
-        star.facts(*CONTENT, keep_unmatched=True).selectExpr("*", f"{later} AS later")
+        star.facts(*CONTENT, keep_unmatched=True).select(*named(**_PACKED, later=str(later)))
         for star, later in ((before, False), (after, True))
     ]
     counts = named(antes="count_if(NOT later)", despues="count_if(later)")
@@ -38,7 +60,18 @@ def compare_stars(before: Star, after: Star, folder: str) -> DataFrame:
         muertos_retirados=f"sum({removed} * total_muertos)",
         muertos_agregados=f"sum({added} * total_muertos)",
     )
+    counted = sides[0].union(sides[1]).groupBy(*_WORDS).agg(*counts)
     with Scratch(before.spark) as scratch:
-        contents = scratch.keep(sides[0].union(sides[1]).groupBy(*CONTENT).agg(*counts))
+        contents = scratch.keep(_with_equal_ones_merged(counted))
         publish(contents.where("antes != despues"), folder, "differences")
         return publish(contents.groupBy("anio_origen", "cve_edo").agg(*figures), folder, "summary")
+
+
+def _with_equal_ones_merged(counted: DataFrame) -> DataFrame:
+    """Unpack the contents whose counts differ. The others shrink to a few sums per task."""
+    shared = named(**{column: _UNPACKED[column] for column in _SUMMED_BY})
+    differing = named(**{word: f"if(antes = despues, 0L, {word})" for word in _WORDS})
+    sums = named(antes="sum(antes)", despues="sum(despues)")
+    merged = counted.groupBy(*shared, *differing).agg(*sums)
+    content = named(**_UNPACKED | {column: column for column in _SUMMED_BY})
+    return merged.select(*content, "antes", "despues")
