@@ -8,19 +8,20 @@ counted. Nothing is sampled or capped.
 To find groups, links inside a group that is already connected are not needed. Each text first
 tries one likely partner, which connects a crowd of near copies with one link apiece. The exact
 search then looks only between different groups. It offers a text ever more partners, until it has
-met them all or has joined their group, so a crowd never turns into all its pairs. Listing or
-counting the links does take all of them.
+met them all or has joined their group, so a crowd never turns into all its pairs. Its links are
+then counted tile by tile (see ``link_counts``). Only listing them takes a row for each.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from crashmart.functions.expressions import named
 from crashmart.llm.frames import lasting, one_per_key, pick_rows, row_key, workspace
+from crashmart.llm.link_counts import TILE_SHINGLES, TILE_TEXTS, count_links
 from crashmart.llm.shingle_order import UNSHARED, vertical_segments
 from crashmart.operators.components import component_members, connected_components
 from crashmart.operators.joins import join_spread, with_group_totals
@@ -73,13 +74,13 @@ class _Corpus:
         sizes = self.segments.where(f"fragment = {UNSHARED}")
         return self.nodes.join(sizes.selectExpr("node", "size AS n_shingles"), "node")
 
-    def postings(self) -> DataFrame:
+    def postings(self, *carried: str) -> DataFrame:
         """Each set's leading shingles: those from which enough of it remains for a link."""
         early = f"100 * remaining >= {self.percent} * size"
         return (
             self.segments.where(early)
             .selectExpr("*", "posexplode(shingles) AS (nth, shingle)")
-            .selectExpr("shingle", "node", "size", "remaining - nth AS remaining")
+            .selectExpr("shingle", "node", "size", "remaining - nth AS remaining", *carried)
             .where(early)
         )
 
@@ -155,13 +156,20 @@ class _Corpus:
         each_alone = self.contested(self.postings().selectExpr("*", "node AS party"))
         return self.links(self.possible_pairs(each_alone).drop("parties"))
 
-    def linked_rows(self, links: DataFrame) -> DataFrame:
-        """For each ``digest``, the ``partners`` of a row: its copies and all of linked texts."""
-        ends = links.selectExpr("stack(2, high, low, low, high) AS (node, other)")
-        copies = self.nodes.selectExpr("node AS other", "copies")
-        reached = join_spread(ends, copies, ["other"], "node").groupBy("node")
-        counted = self.nodes.join(reached.agg(*named(linked="sum(copies)")), "node", "left")
-        return counted.selectExpr("digest", "copies - 1 + coalesce(linked, 0) AS partners")
+    def linked_rows(self, groups: DataFrame) -> DataFrame:
+        """The nodes of ``groups`` with a row's ``partners``: its copies and all of linked texts.
+
+        No link leaves a group, and the texts of a group of two are known to be linked.
+        """
+        tiles = f"ceil(greatest(texts / {TILE_TEXTS}, all_shingles / {TILE_SHINGLES}))"
+        placed = groups.where("texts > 2").select(
+            "node", "component", "copies", *named(tiles=tiles, tile=f"pmod(hash(node), {tiles})")
+        )
+        listed = self.segments.where(f"fragment != {UNSHARED}")
+        tiled = self.scratch.keep(listed.join(placed.hint("merge"), "node"))
+        leading = replace(self, segments=tiled.where("tiles > 1")).postings("component", "tile")
+        counted = groups.join(count_links(tiled, leading, self.percent), "node", "left")
+        return counted.selectExpr("*", "if(texts > 2, copies + linked, members) - 1 AS partners")
 
     def roots(self) -> DataFrame:
         """The connected components of all links, as ``node`` and ``root``."""
@@ -184,21 +192,27 @@ class _Corpus:
             postings = contested.where(f"holders > {reach}").select(postings.columns)
             reach *= _WIDENING
 
-    def groups(self, links: DataFrame | None = None) -> DataFrame:
+    def groups(self, with_partners: bool = False) -> DataFrame:
         """Each row with ``n_shingles``, and its group's ``keeper`` and number of ``members``.
 
-        If all ``links`` are given, the groups need no search, and a row has its ``partners`` too.
+        On request, a row has its number of ``partners`` too.
         """
-        roots = self.roots() if links is None else connected_components(links, self.scratch)
-        rooted = self.sizes().join(roots, "node", "left")
+        rooted = self.sizes().join(self.roots(), "node", "left")
         rooted = self.scratch.keep(rooted.selectExpr("*", "coalesce(root, node) AS component"))
         grouped = with_group_totals(
-            rooted, ["component"], "node", keeper="min(first)", members="sum(copies)"
+            rooted,
+            ["component"],
+            "node",
+            keeper="min(first)",
+            members="sum(copies)",
+            texts="count(*)",
+            all_shingles="sum(n_shingles)",
         )
-        per_text = grouped.select("digest", "n_shingles", "keeper", "members")
-        if links is not None:
-            per_text = per_text.join(self.linked_rows(links), "digest")
-        return join_spread(self.rows, per_text, ["digest"], "row_key")
+        columns = ["digest", "n_shingles", "keeper", "members"]
+        if with_partners:
+            grouped = self.linked_rows(self.scratch.keep(grouped))
+            columns.append("partners")
+        return join_spread(self.rows, grouped.select(columns), ["digest"], "row_key")
 
 
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -221,11 +235,10 @@ def near_duplicate_links(docs: DataFrame, width: int = 5, percent: int = 75) ->
     """The rows of ``near_duplicate_components``, and as ``n_links`` how many others each links to.
 
     Exact copies are counted without being paired. All pairs in a crowd of different near copies
-    are compared, so where groups are enough, ask for those.
+    are compared, as cells of bounded matrices, so where groups are enough, ask for those.
     """
     with workspace(docs.sparkSession) as scratch:
-        corpus = _Corpus.of(docs, width, percent, scratch)
-        grouped = corpus.groups(corpus.all_links())
+        grouped = _Corpus.of(docs, width, percent, scratch).groups(with_partners=True)
         n_links = "if(n_shingles = 0, 0, partners) AS n_links"
         return lasting(grouped.selectExpr(*_COMPONENT_COLUMNS, n_links))
 
