@@ -48,7 +48,7 @@ from crashmart.llm.words import (
 )
 
 Tables = list[np.ndarray]
-Learner = Callable[[Tables, Tables, pa.RecordBatch], None]
+Learner = Callable[[np.ndarray, np.ndarray, pa.RecordBatch], None]
 
 SMOOTHING = 0.5
 
@@ -131,21 +131,30 @@ class _Events:
     """All tokens of some texts, with what the ``upper`` levels and the head's ``forks`` read."""
 
     def __init__(self, head: Head, texts: pa.Array) -> None:
-        keys, codes, self.bounds = _tokenise(texts)
-        ranks = head.ranks(keys)
-        self.keys, self.ranks = keys[codes], ranks[codes]
-        features = history_features(self.keys, self.bounds)
-        leaves = _rank_or_group(keys, ranks, len(head.tokens))[codes]
-        self.upper = features, _rank_or_group(keys, ranks, _OWN_OUTCOMES)[codes]
-        self.forks = fork_features(features), leaves, np.zeros_like(leaves)
+        self._keys, self._codes, self.bounds = _tokenise(texts)
+        self._ranks, self._head_size = head.ranks(self._keys), len(head.tokens)
+        self._features = history_features(self._keys[self._codes], self.bounds)
+
+    @property
+    def ranks(self) -> np.ndarray:
+        return self._ranks[self._codes]
+
+    @property
+    def upper(self) -> tuple[np.ndarray, np.ndarray]:
+        return self._features, _rank_or_group(self._keys, self._ranks, _OWN_OUTCOMES)[self._codes]
+
+    @property
+    def forks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        leaves = _rank_or_group(self._keys, self._ranks, self._head_size)[self._codes]
+        return fork_features(self._features), leaves, np.broadcast_to(0, leaves.shape)
 
     def rare(self) -> pa.Array:
         """Each text's tokens from beyond the head, with the features of their histories."""
         rare = self.ranks < 0
-        features = self.forks[0][:, rare]
+        features = fork_features(self._features)[:, rare]
         bounds = np.arange(features.shape[1] + 1) * len(features) * features.itemsize
         history = from_raw_bytes(features.T.tobytes(), bounds).cast(pa.binary())
-        listed = pa.record_batch({"token": self.keys[rare], "history": history})
+        listed = pa.record_batch({"token": self._keys[self._codes[rare]], "history": history})
         return lists_of(listed.to_struct_array(), sums_between(rare, self.bounds))
 
 
@@ -269,38 +278,46 @@ def _summarise(vocabulary: DataFrame, head_size: int) -> tuple[int, int, Head, T
     return tokens, distinct, Head(keys, counts, np.bincount(outcomes, masses), tree), tail
 
 
-def _learn_head(head: Head, weights: Tables, stiffness: Tables, batch: pa.RecordBatch) -> None:
+def _learn_upper(
+    head: Head, weights: np.ndarray, stiffness: np.ndarray, batch: pa.RecordBatch
+) -> None:
     for texts in slices(batch["text"]):
-        events = _Events(head, texts)
-        ascend(weights[0], stiffness[0], head.masses, *events.upper)
-        head.tree.ascend(weights[1], stiffness[1], *events.forks)
+        ascend(weights, stiffness, head.masses, *_Events(head, texts).upper)
 
 
-def _learn_tail(tail: Tail, weights: Tables, stiffness: Tables, batch: pa.RecordBatch) -> None:
+def _learn_forks(
+    head: Head, weights: np.ndarray, stiffness: np.ndarray, batch: pa.RecordBatch
+) -> None:
+    for texts in slices(batch["text"]):
+        head.tree.ascend(weights, stiffness, *_Events(head, texts).forks)
+
+
+def _learn_tail(
+    tail: Tail, weights: np.ndarray, stiffness: np.ndarray, batch: pa.RecordBatch
+) -> None:
     events = tail.events(batch["token"], batch["seen"], batch["nth"], batch["history"])
-    tail.tree.ascend(weights[0], stiffness[0], *events)
+    tail.tree.ascend(weights, stiffness, *events)
 
 
 def _local_update(
-    model: Broadcast, priors: list[float], batches: Iterable[pa.RecordBatch]
+    model: Broadcast, prior: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Train a copy of the weights on one task's rows, and emit the change, cut into parts."""
     learn, start = model.value
-    weights = [table.copy() for table in start]
-    stiffness = [np.full_like(table, prior) for table, prior in zip(start, priors)]
+    weights, stiffness = start.copy(), np.full_like(start, prior)
     for batch in batches:
         learn(weights, stiffness, batch)
     for part, (old, new, seen) in enumerate(zip(*map(_parts, (start, weights, stiffness)))):
         change = (new - old).astype(np.float16)
-        evidence = (seen - priors[part // _WEIGHT_PARTS]).sum(axis=1)
+        evidence = (seen - prior).sum(axis=1)
         yield pa.record_batch(
             {"part": [part], "change": [change.tobytes()], "evidence": [evidence.tobytes()]}
         )
 
 
-def _parts(tables: Tables) -> list[np.ndarray]:
-    """Views of the tables' rows, ``_WEIGHT_PARTS`` for each table."""
-    return [part for table in tables for part in table.reshape(_WEIGHT_PARTS, -1, table.shape[-1])]
+def _parts(table: np.ndarray) -> np.ndarray:
+    """A view of the table's rows in ``_WEIGHT_PARTS`` parts."""
+    return table.reshape(_WEIGHT_PARTS, -1, table.shape[-1])
 
 
 def _average_updates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,14 +335,17 @@ def _average_updates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _fit(
-    weights: Tables, priors: list[float], learn: Learner, rows: DataFrame, tokens: int, steps: int
+    weights: np.ndarray, prior: float, learn: Learner, rows: DataFrame, tokens: int, steps: int
 ) -> None:
-    """Train ``weights`` on rows that hold so many ``tokens``, and are dealt by their ``lot``."""
+    """Train ``weights`` on rows that hold so many ``tokens``, and are dealt by their ``lot``.
+
+    No table's gradient depends on another table, so they take turns and a task holds only one.
+    """
     spark = rows.sparkSession
     workers = min(math.ceil(tokens / steps / _TOKENS_PER_WORKER), shuffle_partitions(spark))
     for step in range(steps if tokens else 0):
         model = spark.sparkContext.broadcast((learn, weights))
-        update = partial(_local_update, model, [prior * (step + 1) for prior in priors])
+        update = partial(_local_update, model, prior * (step + 1))
         changes = (
             rows.where(f"pmod(lot, {steps}) = {step}")
             .repartitionById(workers, F.expr(f"int(pmod(lot DIV {steps}, {workers}))"))
@@ -364,11 +384,11 @@ def train_language_model(
         tokens, distinct, head, tail = _summarise(vocabulary, head_size)
 
         bits = table_bits or _table_bits(tokens)
-        weights = [zero_weights(bits), zero_fork_weights(bits)]
-        priors = [_PRIOR_STIFFNESS, _FORK_STIFFNESS]
-        _fit(weights, priors, partial(_learn_head, head), texts, tokens, steps)
+        upper, forks = weights = [zero_weights(bits), zero_fork_weights(bits)]
+        _fit(upper, _PRIOR_STIFFNESS, partial(_learn_upper, head), texts, tokens, steps)
+        _fit(forks, _FORK_STIFFNESS, partial(_learn_forks, head), texts, tokens, steps)
 
-        tail_weights = [zero_fork_weights(bits)]
+        tail_forks = zero_fork_weights(bits)
         if n_rare := tokens - int(head.counts.sum()):
             columns = per_text(lambda part: {"rare": _Events(head, part).rare()}, _RARE)
             rare = scratch.keep(
@@ -376,5 +396,5 @@ def train_language_model(
                 .selectExpr("xxhash64(lot, pos) AS lot", "col.*")
                 .join(vocabulary.drop("cell").hint("merge"), "token")
             )
-            _fit(tail_weights, [_FORK_STIFFNESS], partial(_learn_tail, tail), rare, n_rare, steps)
-    return LanguageModel(vocabulary, tokens, distinct, head, weights, tail, tail_weights)
+            _fit(tail_forks, _FORK_STIFFNESS, partial(_learn_tail, tail), rare, n_rare, steps)
+    return LanguageModel(vocabulary, tokens, distinct, head, weights, tail, [tail_forks])

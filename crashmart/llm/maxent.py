@@ -28,14 +28,17 @@ def zero_weights(table_bits: int) -> np.ndarray:
 
 def history_features(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A hash per template and token of the positive symbols before it in its text."""
-    position = np.arange(len(symbols)) - np.repeat(bounds[:-1], np.diff(bounds))
-    symbols = symbols.astype(np.uint64)
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    earlier = np.empty(len(symbols), np.uint64)
     features = np.zeros((len(TEMPLATES), len(symbols)), np.uint64)
     for feature, distances in zip(features, TEMPLATES):
         for distance in distances:
-            feature += np.where(position >= distance, np.roll(symbols, distance), 0)
+            earlier[distance:] = symbols[:-distance]
+            for position in range(distance):
+                earlier[starts[lengths > position] + position] = 0
+            feature += earlier
             feature *= _MIXER
-            feature ^= feature >> np.uint64(29)
+            feature ^= np.right_shift(feature, np.uint64(29), out=earlier)
     return features
 
 
@@ -93,6 +96,8 @@ def ascend(
     slots = np.empty(weights.shape[-2], np.int64)
     for _, level, rows, choices, chances in _softmaxes(weights, masses, features, outcomes):
         tokens = np.arange(len(choices))
+        # As the parts of a complex number, two choices are summed in one pass.
+        pairs = np.stack([chances[::2], chances[1::2]], axis=-1).view(np.complex64)[..., 0]
         for table, seen, used in zip(weights[level], stiffness[level], rows):
             # Numbers the rows in use without a sort, so a step's cost doesn't grow with the table.
             slots[used] = tokens
@@ -101,10 +106,11 @@ def ascend(
             which, size = slots[used], len(distinct)
 
             expected, observed = np.zeros((2, WIDTH * size), np.float32)
-            for total, row in zip(expected.reshape(WIDTH, size), chances):
+            totals = expected.view(np.complex64).reshape(-1, size)
+            for total, row in zip(totals, pairs):
                 np.add.at(total, which, row)
             np.add.at(observed, which * WIDTH + choices, np.float32(1))
-            expected, observed = expected.reshape(WIDTH, size).T.copy(), observed.reshape(-1, WIDTH)
+            expected, observed = totals.T.copy().view(np.float32), observed.reshape(-1, WIDTH)
             curvature, before = (observed + expected) / 2, seen.take(distinct, axis=0)
             step = (observed - expected) / (before + len(TEMPLATES) * curvature)
             table.view(_ROW).put(distinct, (table.take(distinct, axis=0) + step).view(_ROW))

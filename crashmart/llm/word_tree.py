@@ -25,7 +25,7 @@ def zero_fork_weights(table_bits: int) -> np.ndarray:
 
 def fork_features(features: np.ndarray) -> np.ndarray:
     """Where the weights of each history feature begin. A fork's number is added to that."""
-    return (features >> np.uint64(32)).astype(np.uint32)
+    return features.astype("<u8", copy=False).view("<u4")[:, 1::2]
 
 
 @dataclass(frozen=True)

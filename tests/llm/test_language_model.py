@@ -1,6 +1,7 @@
 """The language model: exact counts, a true distribution, and gains on held-out text."""
 
 import math
+import pickle
 import random
 import zlib
 from collections import Counter
@@ -82,6 +83,20 @@ def test_rare_words_that_begin_alike_predict_each_other(spark, head_size):
     assert all(scores[n] > scores[n + 20] + 0.3 for n in range(20))
 
 
+def test_a_training_task_gets_one_table_of_weights_at_a_time(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def measured(value):
+        sent.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    text = " ".join(f"w{n}" for n in range(200))
+    model = train_language_model(frame(spark, [text] * 3), steps=1, table_bits=10)
+    assert all(table.any() for table in model.weights)
+    assert max(sent) < 1.2 * max(table.nbytes for table in model.weights)
+
+
 def test_the_words_of_each_group_sum_to_one():
     chance = np.random.default_rng(2)
     groups, sizes = np.array([0, 0, 0, 0, 1, 1, 2]), np.array([1, 7, 2, 300, 1, 5, 1])
