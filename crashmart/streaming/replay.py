@@ -15,6 +15,7 @@ from crashmart.runtime import files
 from crashmart.runtime.scratch import Scratch
 from crashmart.runtime.session import default_settings
 from crashmart.sources.deliveries import unpack_archive
+from crashmart.sources.parquet import unsorted_writes
 from crashmart.streaming.deliveries import listing_settings, watch_deliveries
 from crashmart.streaming.runner import watch_folder
 
@@ -31,7 +32,8 @@ def replay_rows(rows: DataFrame, job: Job, waves: int = WAVES) -> None:
     with Scratch(spark) as scratch:
         waiting, inbox = scratch.path("waiting"), scratch.path("inbox")
         in_waves = rows.selectExpr("*", f"floor(rand(0) * {waves}) AS wave")
-        in_waves.write.partitionBy("wave").parquet(waiting)
+        with unsorted_writes(spark):
+            in_waves.write.partitionBy("wave").parquet(waiting)
         for _ in _land(scratch, waiting, inbox, waves):
             with default_settings(spark, one_per_core):
                 query = job(watch_folder(spark, inbox, rows.schema))
