@@ -33,6 +33,7 @@ from crashmart.llm.maxent import (
     ascend,
     history_features,
     log10_probabilities,
+    working_copy,
     zero_weights,
 )
 from crashmart.llm.word_tree import WordTree, fork_features, zero_fork_weights
@@ -304,7 +305,7 @@ def _local_update(
 ) -> Iterator[pa.RecordBatch]:
     """Train a copy of the weights on one task's rows, and emit the change, cut into parts."""
     learn, start = model.value
-    weights, stiffness = start.copy(), np.full_like(start, prior)
+    weights, stiffness = working_copy(start), working_copy(np.broadcast_to(prior, start.shape))
     for batch in batches:
         learn(weights, stiffness, batch)
     for part, (old, new, seen) in enumerate(zip(*map(_parts, (start, weights, stiffness)))):

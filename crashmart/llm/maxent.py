@@ -19,6 +19,7 @@ TEMPLATES = ((1,), (1, 2), (2,), (3,))
 _BATCH_TOKENS = 5_000
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _ROW = np.dtype((np.void, 4 * WIDTH))
+_PAIRS = np.arange(_BATCH_TOKENS * WIDTH // 2).reshape(_BATCH_TOKENS, -1)
 
 
 def zero_weights(table_bits: int) -> np.ndarray:
@@ -26,6 +27,19 @@ def zero_weights(table_bits: int) -> np.ndarray:
     return np.zeros((2, len(TEMPLATES), 1 << table_bits, WIDTH), np.float32)
 
 
+def working_copy(table: np.ndarray) -> np.ndarray:
+    """A copy that is quick to gather from and scatter into: no row straddles two cache lines.
+
+    It also has numpy's own ``float32``. An array that was pickled has only an equal type, which
+    sends ``np.add.at`` down a path that is many times slower.
+    """
+    spare = np.empty(table.size + WIDTH, np.float32)
+    start = -spare.ctypes.data % _ROW.itemsize // spare.itemsize
+    copy = spare[start : start + table.size].reshape(table.shape)
+    copy[...] = table
+    return copy
+
+
 def history_features(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A hash per template and token of the positive symbols before it in its text."""
     starts, lengths = bounds[:-1], np.diff(bounds)
@@ -47,22 +61,30 @@ def _softmaxes(
 ) -> Iterator[tuple[slice, int, np.ndarray, np.ndarray, np.ndarray]]:
     """For each batch and level: the rows in use, the true choices and all probabilities.
 
-    With zero weights, an outcome's probability is its share of ``masses``.
+    With zero weights, an outcome's probability is its share of ``masses``. The probabilities are
+    overwritten by the next ones.
     """
     shares = masses.reshape(WIDTH, WIDTH) / masses.sum()
     with np.errstate(divide="ignore"):
-        class_prior = np.log(shares.sum(axis=1, keepdims=True)).astype(np.float32)
-        member_prior = np.log(shares.T).astype(np.float32, order="C")
+        class_prior = np.log([shares.sum(axis=1)]).astype(np.float32)
+        member_prior = np.log(shares).astype(np.float32)
     shift = np.uint64(65 - weights.shape[-2].bit_length())
+    buffers = working_copy(np.zeros((2, _BATCH_TOKENS, WIDTH), np.float32))
     for start in range(0, len(outcomes), _BATCH_TOKENS):
         batch = slice(start, start + _BATCH_TOKENS)
-        classes, members = np.divmod(outcomes[batch], WIDTH)
+        classes = outcomes[batch] // WIDTH
+        members = outcomes[batch] - classes * WIDTH
         levels = (class_prior, np.zeros_like(classes), classes), (member_prior, classes, members)
         for level, (prior, given, choices) in enumerate(levels):
             hashed = (features[:, batch] + given.astype(np.uint64)) * _MIXER
             rows = (hashed >> shift).view(np.int64)
-            scores = prior.take(given, axis=1, mode="clip")
-            scores += sum(table.take(used, axis=0) for table, used in zip(weights[level], rows)).T
+            total, gathered = buffers[:, : len(choices)]
+            weights[level, 0].take(rows[0], axis=0, out=total, mode="clip")
+            for table, used in zip(weights[level, 1:], rows[1:]):
+                total += table.take(used, axis=0, out=gathered, mode="clip")
+            total += prior.take(given, axis=0, out=gathered, mode="clip")
+            scores = gathered.reshape(WIDTH, -1)
+            scores[...] = total.T
             scores -= scores.max(axis=0)
             np.exp(scores, out=scores)
             scores /= scores.sum(axis=0)
@@ -93,25 +115,48 @@ def ascend(
     the evidence that it has seen, which ``stiffness`` adds up. All templates answer the same
     error at once, so each takes only its share of a Newton step.
     """
-    slots = np.empty(weights.shape[-2], np.int64)
+    slots = np.empty(weights.shape[-2], np.min_scalar_type(_BATCH_TOKENS))
+    buffers = working_copy(np.zeros((5, _BATCH_TOKENS, WIDTH), np.float32))
     for _, level, rows, choices, chances in _softmaxes(weights, masses, features, outcomes):
-        tokens = np.arange(len(choices))
-        # As the parts of a complex number, two choices are summed in one pass.
-        pairs = np.stack([chances[::2], chances[1::2]], axis=-1).view(np.complex64)[..., 0]
+        # All counts are halved, which makes their sum the curvature.
+        halves = np.multiply(chances.T, np.float32(0.5), out=buffers[0, : len(choices)])
         for table, seen, used in zip(weights[level], stiffness[level], rows):
-            # Numbers the rows in use without a sort, so a step's cost doesn't grow with the table.
-            slots[used] = tokens
-            distinct = used[slots[used] == tokens]
-            slots[distinct] = tokens[: len(distinct)]
-            which, size = slots[used], len(distinct)
-
-            expected, observed = np.zeros((2, WIDTH * size), np.float32)
-            totals = expected.view(np.complex64).reshape(-1, size)
-            for total, row in zip(totals, pairs):
-                np.add.at(total, which, row)
-            np.add.at(observed, which * WIDTH + choices, np.float32(1))
-            expected, observed = totals.T.copy().view(np.float32), observed.reshape(-1, WIDTH)
-            curvature, before = (observed + expected) / 2, seen.take(distinct, axis=0)
-            step = (observed - expected) / (before + len(TEMPLATES) * curvature)
-            table.view(_ROW).put(distinct, (table.take(distinct, axis=0) + step).view(_ROW))
-            seen.view(_ROW).put(distinct, (before + curvature).view(_ROW))
+            leaders, others, which = _number_rows(used, slots)
+            distinct = used.take(leaders)
+            expected, observed, step, after = buffers[1:, : len(leaders)]
+
+            halves.take(leaders, axis=0, out=expected, mode="clip")
+            _add_rows(expected, which.take(others), halves.take(others, axis=0))
+            observed.fill(0)
+            np.add.at(observed.ravel(), which * WIDTH + choices, np.float32(0.5))
+
+            np.subtract(observed, expected, out=step)
+            curvature = np.add(observed, expected, out=observed)
+            before = seen.take(distinct, axis=0, out=expected, mode="clip")
+            np.add(before, curvature, out=after)
+            seen.view(_ROW).put(distinct, after.view(_ROW), mode="clip")
+            curvature *= len(TEMPLATES)
+            step /= np.add(before, curvature, out=before)
+            step *= 2
+            step += table.take(distinct, axis=0, out=before, mode="clip")
+            table.view(_ROW).put(distinct, step.view(_ROW), mode="clip")
+
+
+def _number_rows(used: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first token of each row in use, all other tokens, and the number of each token's row.
+
+    This takes no sort, and its cost doesn't grow with the table, which has a slot for each row.
+    """
+    tokens = np.arange(len(used), dtype=slots.dtype)
+    slots.put(used[::-1], tokens[::-1], mode="clip")
+    leader = slots.take(used, mode="clip")
+    leaders, others = np.flatnonzero(leader == tokens), np.flatnonzero(leader != tokens)
+    numbers = np.empty(len(used), np.int64)
+    numbers[leaders] = np.arange(len(leaders))
+    return leaders, others, numbers.take(leader, mode="clip")
+
+
+def _add_rows(totals: np.ndarray, which: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to its total. As the parts of a complex number, two choices go in one step."""
+    places = _PAIRS.take(which, axis=0, mode="clip").ravel()
+    np.add.at(totals.view(np.complex64).ravel(), places, rows.view(np.complex64).ravel())

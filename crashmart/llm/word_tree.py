@@ -87,6 +87,8 @@ class WordTree:
             batch = slice(start, start + _BATCH_TOKENS)
             turns = self._turns(leaves[batch], nth[batch])
             tokens, forks, sides, scores = map(np.concatenate, zip(*turns))
+            # Pickled log odds would hand their slow type on to the steps: see ``working_copy``.
+            scores = scores.view(np.float32)
             rows = [feature.astype(np.int64)[tokens] for feature in features[:, batch]]
             for table, used in zip(weights[..., 0], rows):
                 used += forks

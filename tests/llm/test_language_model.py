@@ -5,6 +5,7 @@ import pickle
 import random
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -97,6 +98,36 @@ def test_a_training_task_gets_one_table_of_weights_at_a_time(spark, monkeypatch)
     assert max(sent) < 1.2 * max(table.nbytes for table in model.weights)
 
 
+def test_a_task_trains_on_aligned_tables_of_the_native_float_type():
+    tables = []
+    received = pickle.loads(pickle.dumps(zero_fork_weights(6)))
+    model = SimpleNamespace(value=(lambda *given: tables.extend(given[:2]), received))
+    list(language_model._local_update(model, 2.0, [None]))
+    assert [set(table.flat) for table in tables] == [{0}, {2}]
+    assert all(table.dtype is np.dtype(np.float32) for table in tables)
+    assert all(table.ctypes.data % 64 == 0 for table in tables)
+
+
+def test_a_step_sums_the_counts_of_all_tokens_that_share_a_row():
+    chance = np.random.default_rng(3)
+    weights = chance.normal(size=maxent.zero_weights(6).shape).astype(np.float32)
+    stiffness = chance.uniform(5, 20, weights.shape).astype(np.float32)
+    features = maxent.history_features(chance.zipf(1.5, 300), np.array([0, 300]))
+    masses = chance.uniform(0.5, 99, maxent.OUTCOMES)
+    events = masses, features, chance.integers(maxent.OUTCOMES, size=300)
+    observed, expected = np.zeros((2, *weights.shape))
+    for _, level, used, choices, chances in maxent._softmaxes(weights, *events):
+        for (template, token), row in np.ndenumerate(used):
+            observed[level, template, row, choices[token]] += 1
+            expected[level, template, row] += chances[:, token]
+    curvature = (observed + expected) / 2
+    moved = weights + (observed - expected) / (stiffness + len(maxent.TEMPLATES) * curvature)
+    stiffer = stiffness + curvature
+    maxent.ascend(weights, stiffness, *events)
+    assert weights == pytest.approx(moved, abs=1e-5)
+    assert stiffness == pytest.approx(stiffer, rel=1e-5)
+
+
 def test_the_words_of_each_group_sum_to_one():
     chance = np.random.default_rng(2)
     groups, sizes = np.array([0, 0, 0, 0, 1, 1, 2]), np.array([1, 7, 2, 300, 1, 5, 1])
