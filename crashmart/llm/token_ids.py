@@ -9,15 +9,68 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from crashmart.llm.words import Words, raw_bytes
+from crashmart.llm.words import Words, hash_each, raw_bytes
 
 _REMEMBERED_WORDS = 1_500_000
-_REMEMBERED_CHARS = 32
+_REMEMBERED_BYTES = 64 << 20
 _PROBE = " Two  words,\tit's\n\n12 3 … café ! "
 
 
+class _Values:
+    """A growing list of binary values, without a Python object for each."""
+
+    def __init__(self) -> None:
+        self._data, self._bounds = bytearray(), array("q", [0])
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._bounds) * self._bounds.itemsize
+
+    def extend(self, values: pa.Array) -> None:
+        data, bounds = raw_bytes(values)
+        self._bounds.frombytes((bounds[1:] + len(self._data)).tobytes())
+        self._data += data.data
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self._bounds) - 1, buffers).take(places)
+
+
+class _KnownWords:
+    """Words and their ``ids``. A word is looked up by its hash, and then compared in full."""
+
+    def __init__(self) -> None:
+        self._words, self.ids = _Values(), _Values()
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def __len__(self) -> int:
+        return len(self._places)
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in (self._words, self.ids, self._hashes, self._places))
+
+    def find(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Each word's place in ``ids``, or -1."""
+        if not len(self):
+            return np.full(len(words), -1)
+        places = self._places.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        same = pc.equal(self._words.take(places), words.cast(pa.large_binary()))
+        return np.where(same.to_numpy(zero_copy_only=False), places, -1)
+
+    def add(self, words: pa.Array, hashes: np.ndarray, ids: pa.Array) -> np.ndarray:
+        """Remember words that come in the order of their hashes, and return their places."""
+        places, before = len(self) + np.arange(len(words)), np.searchsorted(self._hashes, hashes)
+        self._words.extend(words)
+        self.ids.extend(ids)
+        self._hashes = np.insert(self._hashes, before, hashes)
+        self._places = np.insert(self._places, before, places)
+        return places
+
+
 class Encoder:
     """Encodes texts exactly as the tokenizer does, without special tokens.
 
@@ -29,38 +82,43 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known = _KnownWords()
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         # Spark's tasks use all cores already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._by_word = [b"".join(self._encode(_PROBE.split()))] == self._encode([_PROBE])
+        apart, whole = (raw_bytes(self._encode(texts))[0] for texts in (_PROBE.split(), [_PROBE]))
+        self._by_word = np.array_equal(apart, whole)
 
-    def _encode(self, texts: Sequence[str]) -> list[bytes]:
+    def _encode(self, texts: Sequence[str]) -> pa.Array:
         code = self.dtype.char
-        return [
+        encoded = [
             array(code, encoding.ids).tobytes()
             for some in batched(texts, 1024)
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
         ]
+        return pa.array(encoded, pa.large_binary())
 
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        new = [index for index, ids in enumerate(encoded) if ids is None]
-        for index, word, ids in zip(new, words[new], self._encode(words[new])):
-            encoded[index] = ids
-            if len(word) <= _REMEMBERED_CHARS:
-                self._known[word] = ids
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        hashes = hash_each(words)
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        places = np.empty(len(words), np.int64)
+        places[order] = found = self._known.find(words, hashes)
+        if len(new := np.flatnonzero(found < 0)):
+            words = words.take(new)
+            ids = self._encode(words.to_numpy(zero_copy_only=False))
+            places[order[new]] = self._known.add(words, hashes[new], ids)
+        encoded = self._known.ids.take(places)
+        if len(self._known) > _REMEMBERED_WORDS or self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = _KnownWords()
         return encoded
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
         if self._by_word:
             words = Words.of(texts)
-            encoded = self._encode_words(words.distinct.to_numpy(zero_copy_only=False))
-            data, ends = raw_bytes(pa.array(encoded, pa.large_binary()).take(words.codes))
+            data, ends = raw_bytes(self._encode_words(words.distinct).take(words.codes))
             ends = ends[words.bounds]
         else:
-            data, ends = raw_bytes(pa.array(self._encode(texts.to_pylist()), pa.large_binary()))
+            data, ends = raw_bytes(self._encode(texts.to_pylist()))
         return data.view(self.dtype), ends // self.dtype.itemsize

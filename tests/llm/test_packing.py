@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from itertools import pairwise, product
 from pathlib import Path
@@ -13,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from crashmart.llm import queries, token_ids
+from crashmart.llm import packing, queries, token_ids, words
 from crashmart.llm.frames import read_table
 from crashmart.llm.hilbert import hilbert_keys
 from crashmart.llm.packing import assemble_sequences, pack_along_curve
@@ -27,6 +28,17 @@ def tokenizer_file():
     return str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+@pytest.fixture
+def encoder(tokenizer_file):
+    return Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+
+
+def assert_same_ids(encoder, tokenizer, texts):
+    ids, bounds = encoder.encode(pa.array(texts, pa.large_string()))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
+
+
 def test_pieces_fill_sequences_and_add_up_to_each_document(spark, corpus_dir, tokenizer_file):
     docs = with_clashes(read_table(spark, corpus_dir, "documents"))
     pieces = queries.pack_for_training(docs).collect()
@@ -92,6 +104,39 @@ def test_remembering_words_changes_no_id(name, monkeypatch):
     agree()
 
 
+def test_a_remembered_word_takes_a_few_dozen_bytes(encoder):
+    stems = ["".join(letters) for letters in product("abcdefgh", repeat=5)]
+    texts = pa.array([" ".join(stems)], pa.large_string())
+    encoder.encode(pa.array(["first"], pa.large_string()))
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept < 60 * len(stems)
+
+
+def test_a_task_gets_its_texts_a_few_megabytes_at_a_time(spark, tokenizer_file, monkeypatch):
+    batches, slices = spark.sparkContext.accumulator(0), words.slices
+
+    def counted(texts):
+        batches.add(1)
+        return slices(texts)
+
+    monkeypatch.setattr(words, "slices", counted)
+    docs = spark.range(0, 120, 1, 1).selectExpr("id AS doc_id", "repeat('cat ', 25000) AS text")
+    pack_along_curve(docs, tokenizer_file, 1)
+    assert batches.value >= 3
+
+
+def test_words_with_equal_hashes_keep_their_own_ids(encoder, tokenizer_file, monkeypatch):
+    monkeypatch.setattr(token_ids, "hash_each", lambda stems: np.zeros(len(stems), np.uint64))
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    for text in ("cat dog", "dog bird cat"):
+        assert_same_ids(encoder, tokenizer, [text])
+
+
 @pytest.mark.parametrize(("dimensions", "bits"), [(2, 1), (2, 5), (3, 3), (4, 3)])
 def test_the_curve_visits_every_cell_once_and_never_jumps(dimensions, bits):
     cells = np.array(list(product(range(1 << bits), repeat=dimensions)))
