@@ -36,19 +36,21 @@ _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
 
 def curve_keys(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Each document's position on the curve. It depends on that document's ids alone."""
-    owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    pairs, counts = np.unique(owners << 32 | ids, return_counts=True)
-    starts = np.searchsorted(pairs, np.arange(len(bounds)) << 32)
+    # A pair of document and id is one number, of the narrowest type that holds them all.
+    id_bits = int(ids.max(initial=0)).bit_length()
+    owners = np.arange(len(bounds), dtype=np.min_scalar_type(len(bounds) << id_bits)) << id_bits
+    pairs, counts = np.unique(np.repeat(owners[:-1], np.diff(bounds)) | ids, return_counts=True)
+    starts = np.searchsorted(pairs, owners)
     # Damped counts keep a language's few commonest words from deciding everything.
     weights = 1 + np.log(counts, dtype=np.float32)
     length = np.sqrt(np.maximum(sums_between(weights * weights, starts), 1))
 
-    hashes = (np.arange(int(ids.max(initial=0)) + 1, dtype=np.uint64) + 1) * _MIXER
+    hashes = (np.arange(1 << id_bits, dtype=np.uint64) + 1) * _MIXER
     hashes = (hashes ^ hashes >> np.uint64(32)) * _MIXER
-    tokens, point = pairs & 0xFFFFFFFF, []
+    tokens, point = np.bitwise_and(pairs, len(hashes) - 1, out=counts), []
     for axis in range(_DIMENSIONS):
         signs = (hashes >> np.uint64(63 - axis) & 1).astype(np.float32) * 2 - 1
-        point.append(sums_between(weights * signs[tokens], starts) / length)
+        point.append(sums_between(weights * signs.take(tokens), starts) / length)
     # Coordinates are about standard normal, and this spreads them evenly over the grid.
     return hilbert_keys(sigmoid(1.7 * np.array(point)) * ((1 << _BITS) - 1), _BITS)
 

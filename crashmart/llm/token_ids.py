@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from collections.abc import Sequence
@@ -12,11 +13,59 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from crashmart.llm.words import Words, hash_each, raw_bytes
+from crashmart.llm.words import Words, bounds_of, from_raw_bytes, hash_each, raw_bytes
 
 _REMEMBERED_WORDS = 1_500_000
 _REMEMBERED_BYTES = 64 << 20
 _PROBE = " Two  words,\tit's\n\n12 3 … café ! "
+# A word that texts hardly ever have. Its id shows where a word ends in a run of them.
+_MARK = "\x01"
+_RUN_WORDS = 512
+
+# How CLIP's tokenizers prepare a text: in lower case, and cut wherever a run of letters ends.
+_CASELESS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_LETTER_RUNS = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+
+
+def _reads_letter_runs(settings: dict) -> bool:
+    normalizers = (settings.get("normalizer") or {}).get("normalizers")
+    splitters = (settings.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    added = settings.get("added_tokens", [])
+    return (
+        normalizers == _CASELESS
+        and splitters[:1] == [_LETTER_RUNS]
+        and all(splitter["type"] == "ByteLevel" for splitter in splitters[1:])
+        and not any(token["normalized"] or " " in token["content"] for token in added)
+    )
+
+
+def _plainly_spelled(texts: pa.Array, added_tokens: Sequence[bytes]) -> pa.Array:
+    """Texts with fewer distinct words and the same letter runs: ``Word,`` becomes ``word ,``.
+
+    Only ASCII letters before other ASCII are touched, which no accent can combine with. Added
+    tokens are matched as they are written, so where one may occur, nothing is.
+    """
+    data, bounds = raw_bytes(texts)
+    lowered = data.tobytes().lower()
+    if any(token in lowered for token in added_tokens):
+        return texts
+    plain = np.frombuffer(lowered, np.uint8).copy()
+    before_other = np.flatnonzero(data[1:] >= 0x80)
+    plain[before_other] = data[before_other]
+    letter = (plain >= ord("a")) & (plain <= ord("z"))
+    sign = (plain > ord(" ")) & (plain < ord("A"))
+    cuts = np.flatnonzero(letter[:-1] & sign[1:]) + 1
+    spaced = np.insert(plain, cuts, ord(" "))
+    return from_raw_bytes(spaced, bounds + np.searchsorted(cuts, bounds)).view(pa.large_string())
 
 
 class _Values:
@@ -79,6 +128,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        self._by_letter_run = _reads_letter_runs(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -88,6 +138,13 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         apart, whole = (raw_bytes(self._encode(texts))[0] for texts in (_PROBE.split(), [_PROBE]))
         self._by_word = np.array_equal(apart, whole)
+        self._mark = self._ids(_MARK)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = [token.content.encode().lower() for token in added]
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, self.dtype)
 
     def _encode(self, texts: Sequence[str]) -> pa.Array:
         code = self.dtype.char
@@ -98,6 +155,19 @@ class Encoder:
         ]
         return pa.array(encoded, pa.large_binary())
 
+    def _encode_run(self, words: Sequence[str]) -> pa.Array:
+        """Encode words as one text, since the tokenizer spends as long on a text as on a word.
+
+        Where the mark's id is ambiguous, as when a word has it too, they go one by one.
+        """
+        if len(self._mark) == 1:
+            ids = self._ids(f" {_MARK} ".join(words))
+            marks = np.flatnonzero(ids == self._mark[0])
+            if len(marks) == len(words) - 1:
+                counts = np.diff(marks, prepend=-1, append=len(ids)) - 1
+                return from_raw_bytes(np.delete(ids, marks), bounds_of(counts) * ids.itemsize)
+        return self._encode(words)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         hashes = hash_each(words)
         order = np.argsort(hashes)
@@ -106,7 +176,8 @@ class Encoder:
         places[order] = found = self._known.find(words, hashes)
         if len(new := np.flatnonzero(found < 0)):
             words = words.take(new)
-            ids = self._encode(words.to_numpy(zero_copy_only=False))
+            runs = batched(words.to_numpy(zero_copy_only=False), _RUN_WORDS)
+            ids = pa.concat_arrays([self._encode_run(run) for run in runs])
             places[order[new]] = self._known.add(words, hashes[new], ids)
         encoded = self._known.ids.take(places)
         if len(self._known) > _REMEMBERED_WORDS or self._known.nbytes > _REMEMBERED_BYTES:
@@ -116,7 +187,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
         if self._by_word:
-            words = Words.of(texts)
+            words = Words.of(_plainly_spelled(texts, self._added) if self._by_letter_run else texts)
             data, ends = raw_bytes(self._encode_words(words.distinct).take(words.codes))
             ends = ends[words.bounds]
         else:

@@ -6,6 +6,7 @@ import tracemalloc
 import zlib
 from itertools import pairwise, product
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 from crashmart.llm import packing, queries, token_ids, words
 from crashmart.llm.frames import read_table
 from crashmart.llm.hilbert import hilbert_keys
-from crashmart.llm.packing import assemble_sequences, pack_along_curve
+from crashmart.llm.packing import assemble_sequences, curve_keys, pack_along_curve
 from crashmart.llm.token_ids import Encoder
 from tests.llm.corpora import frame, stored, with_clashes
 from tests.support.compare import in_order, rows, sorted_rows
@@ -130,6 +131,33 @@ def test_a_task_gets_its_texts_a_few_megabytes_at_a_time(spark, tokenizer_file,
     assert batches.value >= 3
 
 
+def test_the_tokenizer_reads_new_words_in_runs_and_in_one_spelling(encoder):
+    stems = ["".join(letters) for letters in product("abcdefghij", repeat=3)]
+    spelled = [f"{word} {word.title()} {word.upper()}, {word}." for word in stems]
+    encoder._tokenizer = Mock(wraps=encoder._tokenizer)
+    encoder.encode(pa.array(spelled, pa.large_string()))
+    calls = encoder._tokenizer.encode_batch_fast.call_args_list
+    read = [text for call in calls for text in call.args[0]]
+    assert len(read) < 10
+    assert sorted(word for text in read for word in text.split() if len(word) > 1) == stems
+
+
+def test_case_signs_accents_and_added_tokens_keep_their_ids(encoder, tokenizer_file):
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    # Scraps of garbled text, made up for the test.
+    scraps = [*"JIAstÉİΣ .,'1=<_", *"\x00\x01\u030c\u0307\u0338\u0085", "'LL", " \x01 "]
+    scraps += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|endof", "text|>"]
+
+    @given(st.lists(st.lists(st.sampled_from(scraps), max_size=12).map("".join), max_size=3))
+    @settings(deadline=None, database=None, max_examples=500)
+    def agree(texts):
+        assert_same_ids(encoder, tokenizer, texts)
+
+    agree()
+    for text in ("J\u030c.", "İ. I\u0307.", "a=\u0338", "<|ENDOFTEXT|>", "a \x01 b\x01 c"):
+        assert_same_ids(encoder, tokenizer, [text, "A", "", "."])
+
+
 def test_words_with_equal_hashes_keep_their_own_ids(encoder, tokenizer_file, monkeypatch):
     monkeypatch.setattr(token_ids, "hash_each", lambda stems: np.zeros(len(stems), np.uint64))
     tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -137,6 +165,13 @@ def test_words_with_equal_hashes_keep_their_own_ids(encoder, tokenizer_file, mon
         assert_same_ids(encoder, tokenizer, [text])
 
 
+@pytest.mark.parametrize(("n_docs", "id_type"), [(3, "<u2"), (70_000, "<u2"), (70_000, "<u4")])
+def test_a_place_on_the_curve_does_not_depend_on_other_documents(n_docs, id_type):
+    ids = np.array([5, 5, 9, min(np.iinfo(id_type).max, 200_000)], id_type)
+    together = curve_keys(np.tile(ids, n_docs), np.arange(n_docs + 1) * len(ids))
+    assert set(together) == set(curve_keys(ids, np.array([0, len(ids)])))
+
+
 @pytest.mark.parametrize(("dimensions", "bits"), [(2, 1), (2, 5), (3, 3), (4, 3)])
 def test_the_curve_visits_every_cell_once_and_never_jumps(dimensions, bits):
     cells = np.array(list(product(range(1 << bits), repeat=dimensions)))
