@@ -13,7 +13,8 @@ weights travel to the tasks. A token beyond the head finds its last forks by a j
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -44,12 +45,13 @@ from crashmart.llm.words import (
     lists_of,
     per_text,
     raw_bytes,
+    slice_ranges,
     slices,
     sums_between,
 )
 
 Tables = list[np.ndarray]
-Learner = Callable[[np.ndarray, np.ndarray, pa.RecordBatch], None]
+Learner = Callable[["Head | Tail", np.ndarray, np.ndarray, pa.RecordBatch], None]
 
 SMOOTHING = 0.5
 
@@ -59,6 +61,7 @@ _PRIOR_STIFFNESS = 10.0
 _FORK_STIFFNESS = 2.0
 _TOKENS_PER_WORKER = 2_000_000
 _WEIGHT_PARTS = 64
+_ENCODED = "size BIGINT, ranks BINARY, keys BINARY"
 _RARE = "rare ARRAY<STRUCT<token: BIGINT, history: BINARY>>"
 
 
@@ -124,45 +127,71 @@ class Tail:
         return features, np.searchsorted(self.cells, cells), nth.to_numpy()
 
 
-def _rank_or_group(keys: np.ndarray, ranks: np.ndarray, limit: int) -> np.ndarray:
-    return np.where((ranks >= 0) & (ranks < limit), ranks, limit + keys % _GROUPS)
+def _rank_or_group(ranked: np.ndarray, limit: int) -> np.ndarray:
+    return np.concatenate([np.arange(min(limit, len(ranked))), limit + ranked[limit:] % _GROUPS])
+
+
+def _encode(head: Head, texts: pa.Array) -> dict[str, pa.Array]:
+    """Each text's ``size``, its tokens' ``ranks``, and the ``keys`` of those beyond the head."""
+    keys, codes, bounds = _tokenise(texts)
+    ranks = head.ranks(keys).astype(np.int32).take(codes)
+    rare = np.flatnonzero(ranks < 0)
+    rare_bounds = np.searchsorted(rare, bounds)
+    return {
+        "size": pc.binary_length(texts),
+        "ranks": from_raw_bytes(ranks, bounds * ranks.itemsize).cast(pa.binary()),
+        "keys": from_raw_bytes(keys[codes[rare]], rare_bounds * keys.itemsize).cast(pa.binary()),
+    }
 
 
 class _Events:
     """All tokens of some texts, with what the ``upper`` levels and the head's ``forks`` read."""
 
-    def __init__(self, head: Head, texts: pa.Array) -> None:
-        self._keys, self._codes, self.bounds = _tokenise(texts)
-        self._ranks, self._head_size = head.ranks(self._keys), len(head.tokens)
-        self._features = history_features(self._keys[self._codes], self.bounds)
-
-    @property
-    def ranks(self) -> np.ndarray:
-        return self._ranks[self._codes]
+    def __init__(self, head: Head, encoded: pa.RecordBatch) -> None:
+        ranks, bounds = raw_bytes(encoded["ranks"])
+        self.ranks, self._head = ranks.view(np.int32), head
+        self.bounds = bounds // self.ranks.itemsize
+        self._rare = np.flatnonzero(self.ranks < 0)
+        self._rare_keys = raw_bytes(encoded["keys"])[0].view(np.int64)
+        keys = self._per_token(head.tokens, self._rare_keys)
+        self._features = history_features(keys, self.bounds)
+
+    @classmethod
+    def in_slices(cls, head: Head, encoded: pa.RecordBatch) -> Iterator[_Events]:
+        for start, end in slice_ranges(encoded["size"].to_numpy()):
+            yield cls(head, encoded[start:end])
+
+    def _per_token(self, by_rank: np.ndarray, of_rare: np.ndarray) -> np.ndarray:
+        values = np.append(by_rank, 0).take(self.ranks)
+        values[self._rare] = of_rare
+        return values
+
+    def _places(self, limit: int) -> np.ndarray:
+        by_rank = _rank_or_group(self._head.tokens, limit)
+        return self._per_token(by_rank, limit + self._rare_keys % _GROUPS)
 
     @property
     def upper(self) -> tuple[np.ndarray, np.ndarray]:
-        return self._features, _rank_or_group(self._keys, self._ranks, _OWN_OUTCOMES)[self._codes]
+        return self._features, self._places(_OWN_OUTCOMES)
 
     @property
     def forks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        leaves = _rank_or_group(self._keys, self._ranks, self._head_size)[self._codes]
+        leaves = self._places(len(self._head.tokens))
         return fork_features(self._features), leaves, np.broadcast_to(0, leaves.shape)
 
     def rare(self) -> pa.Array:
         """Each text's tokens from beyond the head, with the features of their histories."""
-        rare = self.ranks < 0
-        features = fork_features(self._features)[:, rare]
+        features = fork_features(self._features)[:, self._rare]
         bounds = np.arange(features.shape[1] + 1) * len(features) * features.itemsize
         history = from_raw_bytes(features.T.tobytes(), bounds).cast(pa.binary())
-        listed = pa.record_batch({"token": self._keys[self._codes[rare]], "history": history})
-        return lists_of(listed.to_struct_array(), sums_between(rare, self.bounds))
+        listed = pa.record_batch({"token": self._rare_keys, "history": history})
+        return lists_of(listed.to_struct_array(), np.diff(np.searchsorted(self._rare, self.bounds)))
 
 
 def _measure(model: Broadcast, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
     """All of a text's score that needs no count from beyond the head, and the tokens that do."""
     head, (upper, forks) = model.value
-    events = _Events(head, texts)
+    events = _Events(head, pa.record_batch(_encode(head, texts)))
     predicted = log10_probabilities(upper, head.masses, *events.upper)
     predicted += head.tree.log10_probabilities(forks, *events.forks)
     log_counts = np.append(np.log10(head.counts + SMOOTHING), 0)[events.ranks]
@@ -272,25 +301,42 @@ def _summarise(vocabulary: DataFrame, head_size: int) -> tuple[int, int, Head, T
     in_cells = (cells // _GROUPS + SMOOTHING) * sizes
     tail = Tail(cells, WordTree.of(cells % _GROUPS, in_cells, sizes))
 
-    outcomes = _rank_or_group(keys, np.arange(len(keys)), _OWN_OUTCOMES)
+    outcomes = _rank_or_group(keys, _OWN_OUTCOMES)
     outcomes = np.concatenate([outcomes, _OWN_OUTCOMES + groups])
     masses = np.concatenate([counts + SMOOTHING, np.bincount(cells % _GROUPS, in_cells)])
     tree = WordTree.of(outcomes, masses, np.ones_like(outcomes))
     return tokens, distinct, Head(keys, counts, np.bincount(outcomes, masses), tree), tail
 
 
+def _rare_tokens(head: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rare = pa.concat_arrays([events.rare() for events in _Events.in_slices(head.value, batch)])
+        yield pa.record_batch({"lot": batch["lot"], "rare": rare})
+
+
+@contextmanager
+def _encoded(texts: DataFrame, head: Broadcast) -> Iterator[DataFrame]:
+    """The texts as numbers, kept while training goes over them again and again."""
+    columns = per_text(lambda part: _encode(head.value, part), _ENCODED)
+    encoded = texts.withColumns(columns).drop("text").persist()
+    try:
+        yield encoded
+    finally:
+        encoded.unpersist()
+
+
 def _learn_upper(
     head: Head, weights: np.ndarray, stiffness: np.ndarray, batch: pa.RecordBatch
 ) -> None:
-    for texts in slices(batch["text"]):
-        ascend(weights, stiffness, head.masses, *_Events(head, texts).upper)
+    for events in _Events.in_slices(head, batch):
+        ascend(weights, stiffness, head.masses, *events.upper)
 
 
 def _learn_forks(
     head: Head, weights: np.ndarray, stiffness: np.ndarray, batch: pa.RecordBatch
 ) -> None:
-    for texts in slices(batch["text"]):
-        head.tree.ascend(weights, stiffness, *_Events(head, texts).forks)
+    for events in _Events.in_slices(head, batch):
+        head.tree.ascend(weights, stiffness, *events.forks)
 
 
 def _learn_tail(
@@ -301,13 +347,19 @@ def _learn_tail(
 
 
 def _local_update(
-    model: Broadcast, prior: float, batches: Iterable[pa.RecordBatch]
+    model: Broadcast,
+    prior: float,
+    batches: Iterable[pa.RecordBatch],
+    fixed: Sequence[Broadcast] = (),
 ) -> Iterator[pa.RecordBatch]:
-    """Train a copy of the weights on one task's rows, and emit the change, cut into parts."""
+    """Train a copy of the weights on one task's rows, and emit the change, cut into parts.
+
+    ``fixed`` holds the learner's first arguments, which are sent once for all steps.
+    """
     learn, start = model.value
     weights, stiffness = working_copy(start), working_copy(np.broadcast_to(prior, start.shape))
     for batch in batches:
-        learn(weights, stiffness, batch)
+        learn(*(argument.value for argument in fixed), weights, stiffness, batch)
     for part, (old, new, seen) in enumerate(zip(*map(_parts, (start, weights, stiffness)))):
         change = (new - old).astype(np.float16)
         evidence = (seen - prior).sum(axis=1)
@@ -336,7 +388,13 @@ def _average_updates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _fit(
-    weights: np.ndarray, prior: float, learn: Learner, rows: DataFrame, tokens: int, steps: int
+    weights: np.ndarray,
+    prior: float,
+    learn: Learner,
+    lexicon: Broadcast,
+    rows: DataFrame,
+    tokens: int,
+    steps: int,
 ) -> None:
     """Train ``weights`` on rows that hold so many ``tokens``, and are dealt by their ``lot``.
 
@@ -346,7 +404,7 @@ def _fit(
     workers = min(math.ceil(tokens / steps / _TOKENS_PER_WORKER), shuffle_partitions(spark))
     for step in range(steps if tokens else 0):
         model = spark.sparkContext.broadcast((learn, weights))
-        update = partial(_local_update, model, prior * (step + 1))
+        update = partial(_local_update, model, prior * (step + 1), fixed=[lexicon])
         changes = (
             rows.where(f"pmod(lot, {steps}) = {step}")
             .repartitionById(workers, F.expr(f"int(pmod(lot DIV {steps}, {workers}))"))
@@ -378,6 +436,7 @@ def train_language_model(
     then train their own forks in the same way. Without documents, the model knows no token.
     """
     texts = docs.selectExpr("string(text) AS text", "xxhash64(doc_id, text) AS lot")
+    broadcast = docs.sparkSession.sparkContext.broadcast
     with workspace(docs.sparkSession) as scratch:
         counted = texts.select("text").mapInArrow(_count_tokens, "token BIGINT, seen BIGINT")
         counts = scratch.keep(counted.groupBy("token").agg(*named(seen="sum(seen)")))
@@ -386,16 +445,20 @@ def train_language_model(
 
         bits = table_bits or _table_bits(tokens)
         upper, forks = weights = [zero_weights(bits), zero_fork_weights(bits)]
-        _fit(upper, _PRIOR_STIFFNESS, partial(_learn_upper, head), texts, tokens, steps)
-        _fit(forks, _FORK_STIFFNESS, partial(_learn_forks, head), texts, tokens, steps)
+        n_rare = tokens - int(head.counts.sum())
+        shared = broadcast(head)
+        with _encoded(texts, shared) as encoded:
+            _fit(upper, _PRIOR_STIFFNESS, _learn_upper, shared, encoded, tokens, steps)
+            _fit(forks, _FORK_STIFFNESS, _learn_forks, shared, encoded, tokens, steps)
+            if n_rare:
+                rare = scratch.keep(
+                    encoded.mapInArrow(partial(_rare_tokens, shared), f"lot BIGINT, {_RARE}")
+                    .select("lot", F.posexplode("rare"))
+                    .selectExpr("xxhash64(lot, pos) AS lot", "col.*")
+                    .join(vocabulary.drop("cell").hint("merge"), "token")
+                )
 
         tail_forks = zero_fork_weights(bits)
-        if n_rare := tokens - int(head.counts.sum()):
-            columns = per_text(lambda part: {"rare": _Events(head, part).rare()}, _RARE)
-            rare = scratch.keep(
-                texts.select("lot", F.posexplode_outer(columns["rare"]))
-                .selectExpr("xxhash64(lot, pos) AS lot", "col.*")
-                .join(vocabulary.drop("cell").hint("merge"), "token")
-            )
-            _fit(tail_forks, _FORK_STIFFNESS, partial(_learn_tail, tail), rare, n_rare, steps)
+        if n_rare:
+            _fit(tail_forks, _FORK_STIFFNESS, _learn_tail, broadcast(tail), rare, n_rare, steps)
     return LanguageModel(vocabulary, tokens, distinct, head, weights, tail, [tail_forks])

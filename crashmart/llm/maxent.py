@@ -115,25 +115,27 @@ def ascend(
     the evidence that it has seen, which ``stiffness`` adds up. All templates answer the same
     error at once, so each takes only its share of a Newton step.
     """
-    slots = np.empty(weights.shape[-2], np.min_scalar_type(_BATCH_TOKENS))
-    buffers = working_copy(np.zeros((5, _BATCH_TOKENS, WIDTH), np.float32))
+    buffers = working_copy(np.zeros((4, _BATCH_TOKENS, WIDTH), np.float32))
     for _, level, rows, choices, chances in _softmaxes(weights, masses, features, outcomes):
         # All counts are halved, which makes their sum the curvature.
         halves = np.multiply(chances.T, np.float32(0.5), out=buffers[0, : len(choices)])
-        for table, seen, used in zip(weights[level], stiffness[level], rows):
-            leaders, others, which = _number_rows(used, slots)
-            distinct = used.take(leaders)
-            expected, observed, step, after = buffers[1:, : len(leaders)]
-
-            halves.take(leaders, axis=0, out=expected, mode="clip")
-            _add_rows(expected, which.take(others), halves.take(others, axis=0))
+        templates = zip(weights[level], stiffness[level], *_group_by_row(rows, weights.shape[-2]))
+        # The last template's weights are still in the processor's cache.
+        for table, seen, used, tokens, leads, which in reversed(list(templates)):
+            (leaders,), (others,) = leads.nonzero(), (~leads).nonzero()
+            distinct = used.take(leaders).astype(np.int64)
+            expected, observed, step = buffers[1:, : len(leaders)]
+
+            halves.take(tokens.take(leaders), axis=0, out=expected, mode="clip")
+            further = halves.take(tokens.take(others), 0, buffers[2, : len(others)], mode="clip")
+            _add_rows(expected, which.take(others), further)
             observed.fill(0)
-            np.add.at(observed.ravel(), which * WIDTH + choices, np.float32(0.5))
+            np.add.at(observed.ravel(), which * WIDTH + choices.take(tokens), np.float32(0.5))
 
             np.subtract(observed, expected, out=step)
             curvature = np.add(observed, expected, out=observed)
             before = seen.take(distinct, axis=0, out=expected, mode="clip")
-            np.add(before, curvature, out=after)
+            after = np.add(before, curvature, out=chances.reshape(-1, WIDTH)[: len(leaders)])
             seen.view(_ROW).put(distinct, after.view(_ROW), mode="clip")
             curvature *= len(TEMPLATES)
             step /= np.add(before, curvature, out=before)
@@ -142,18 +144,21 @@ def ascend(
             table.view(_ROW).put(distinct, step.view(_ROW), mode="clip")
 
 
-def _number_rows(used: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first token of each row in use, all other tokens, and the number of each token's row.
+def _group_by_row(rows: np.ndarray, table_rows: int) -> tuple[np.ndarray, ...]:
+    """Sort each template's tokens by their rows, keeping the order of those that share one.
 
-    This takes no sort, and its cost doesn't grow with the table, which has a slot for each row.
+    The result is the rows, the tokens, whether each is its row's first, and that row's number.
     """
-    tokens = np.arange(len(used), dtype=slots.dtype)
-    slots.put(used[::-1], tokens[::-1], mode="clip")
-    leader = slots.take(used, mode="clip")
-    leaders, others = np.flatnonzero(leader == tokens), np.flatnonzero(leader != tokens)
-    numbers = np.empty(len(used), np.int64)
-    numbers[leaders] = np.arange(len(leaders))
-    return leaders, others, numbers.take(leader, mode="clip")
+    bits = rows.shape[1].bit_length()
+    keys = rows.astype(np.uint32 if table_rows << bits <= 1 << 32 else np.uint64)
+    keys <<= bits
+    keys |= np.arange(rows.shape[1], dtype=keys.dtype)
+    keys.sort()
+    tokens = (keys & (1 << bits) - 1).astype(np.int64)
+    keys >>= bits
+    leads = np.ones(keys.shape, bool)
+    np.not_equal(keys[:, 1:], keys[:, :-1], out=leads[:, 1:])
+    return keys, tokens, leads, leads.cumsum(axis=1) - 1
 
 
 def _add_rows(totals: np.ndarray, which: np.ndarray, rows: np.ndarray) -> None:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from heapq import heapify, heappop, heapreplace
 
 import numpy as np
@@ -28,6 +29,11 @@ def fork_features(features: np.ndarray) -> np.ndarray:
     return features.astype("<u8", copy=False).view("<u4")[:, 1::2]
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` by the quickest way, for places that are known to exist."""
+    return values.take(places, mode="wrap")
+
+
 @dataclass(frozen=True)
 class WordTree:
     """Leaves and forks, each hanging from branch ``2 * fork + side``, or from -1 at a root.
@@ -61,15 +67,23 @@ class WordTree:
         first_halving = len(odds) + 2 * bounds_of(sizes)
         return cls(above_leaf, above_fork, np.log(odds, dtype=np.float32), sizes, first_halving)
 
+    @cached_property
+    def _forks(self) -> np.ndarray:
+        """Each fork's branch beside its log odds, so that one read from memory finds both."""
+        forks = np.empty(len(self.log_odds), [("above", np.int32), ("log_odds", np.float32)])
+        forks["above"], forks["log_odds"] = self.above_fork, self.log_odds
+        return forks
+
     def _turns(self, leaves: np.ndarray, nth: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Level by level: the tokens that pass a fork, its number, their side and its log odds."""
-        tokens, branches = np.arange(len(leaves)), self.above_leaf[leaves]
+        tokens, branches = np.arange(len(leaves)), _at(self.above_leaf, leaves)
         while len(tokens):
-            going = np.flatnonzero(branches >= 0)
-            tokens, branches = tokens[going], branches[going]
+            (going,) = (branches >= 0).nonzero()
+            tokens, branches = _at(tokens, going), _at(branches, going)
             forks = branches >> 1
-            yield tokens, forks, branches & 1, self.log_odds[forks]
-            branches = self.above_fork[forks]
+            found = _at(self._forks, forks)
+            yield tokens, forks, branches.astype(np.int8) & 1, found["log_odds"]
+            branches = found["above"].astype(np.int64)
 
         tokens, left, path = np.arange(len(leaves)), self.sizes[leaves], np.ones_like(leaves)
         while len(going := np.flatnonzero(left > 1)):
@@ -87,13 +101,11 @@ class WordTree:
             batch = slice(start, start + _BATCH_TOKENS)
             turns = self._turns(leaves[batch], nth[batch])
             tokens, forks, sides, scores = map(np.concatenate, zip(*turns))
-            # Pickled log odds would hand their slow type on to the steps: see ``working_copy``.
-            scores = scores.view(np.float32)
-            rows = [feature.astype(np.int64)[tokens] for feature in features[:, batch]]
+            rows = [_at(feature.astype(np.int64), tokens) for feature in features[:, batch]]
             for table, used in zip(weights[..., 0], rows):
                 used += forks
                 used &= len(table) - 1
-                scores += table.take(used, mode="clip")
+                scores += _at(table, used)
             yield batch, tokens, rows, sides.astype(np.float32), scores
 
     def log10_probabilities(
@@ -120,7 +132,10 @@ class WordTree:
             errors = sides - 0.5 - 0.5 * np.tanh(scores / 2)
             curvature = np.abs(errors) / 2
             for table, seen, used in zip(weights[..., 0], stiffness[..., 0], rows):
-                before = seen.take(used, mode="clip")
+                before = _at(seen, used)
                 np.add.at(seen, used, curvature)
-                added = seen.take(used, mode="clip") - before
-                np.add.at(table, used, errors / (before + len(TEMPLATES) * added))
+                step = _at(seen, used)
+                step -= before
+                step *= len(TEMPLATES)
+                step += before
+                np.add.at(table, used, np.divide(errors, step, out=step))

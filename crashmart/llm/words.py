@@ -24,11 +24,15 @@ _ALPHANUMERIC = bytes(
 ).lower()
 
 
+def slice_ranges(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where the slices of texts with so many bytes each begin and end."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
+    return pairwise([0, *cuts, len(sizes)])
+
+
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, with null as the empty text."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
-    for start, end in pairwise([0, *cuts, len(texts)]):
+    for start, end in slice_ranges(pc.binary_length(texts).fill_null(0).to_numpy()):
         # A copy, since some Arrow kernels misread a string array whose bytes don't start at 0.
         yield texts.take(np.arange(start, end)).cast(pa.large_string()).fill_null("")
 

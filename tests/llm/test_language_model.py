@@ -10,7 +10,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from crashmart.llm import language_model, maxent, queries
+from crashmart.llm import language_model, maxent, queries, words
 from crashmart.llm.language_model import train_language_model
 from crashmart.llm.word_tree import WordTree, zero_fork_weights
 from tests.llm.corpora import frame, lower_az, odd_documents, stored, with_clashes, words_of
@@ -98,6 +98,33 @@ def test_a_training_task_gets_one_table_of_weights_at_a_time(spark, monkeypatch)
     assert max(sent) < 1.2 * max(table.nbytes for table in model.weights)
 
 
+def test_training_turns_each_text_into_numbers_once_and_then_releases_them(spark, monkeypatch):
+    encoded, slices = spark.sparkContext.accumulator(0), words.slices
+
+    def counted(texts):
+        encoded.add(len(texts))
+        return slices(texts)
+
+    monkeypatch.setattr(words, "slices", counted)
+    kept = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(kept())
+    train_language_model(frame(spark, [f"a b{n} c" for n in range(30)]), steps=2, table_bits=6)
+    assert encoded.value == 30
+    assert set(kept()) <= before
+
+
+def test_the_frequent_tokens_are_sent_once_for_all_steps(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def recorded(value):
+        sent.append(pickle.dumps(value))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", recorded)
+    model = train_language_model(frame(spark, ["a b c", "b c d"]), steps=2, table_bits=6)
+    assert sum(model.head.tokens.tobytes() in value for value in sent) == 1
+
+
 def test_a_task_trains_on_aligned_tables_of_the_native_float_type():
     tables = []
     received = pickle.loads(pickle.dumps(zero_fork_weights(6)))
