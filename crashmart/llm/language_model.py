@@ -22,11 +22,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashmart.functions.expressions import literal, named
+from crashmart.llm import maxent, word_tree
 from crashmart.llm.frames import lasting, shuffle_partitions, workspace
 from crashmart.llm.maxent import (
     OUTCOMES,
@@ -39,6 +40,7 @@ from crashmart.llm.maxent import (
 )
 from crashmart.llm.word_tree import WordTree, fork_features, zero_fork_weights
 from crashmart.llm.words import (
+    SLICE_BYTES,
     Words,
     from_raw_bytes,
     hash_each,
@@ -49,6 +51,7 @@ from crashmart.llm.words import (
     slices,
     sums_between,
 )
+from crashmart.runtime.session import default_settings
 
 Tables = list[np.ndarray]
 Learner = Callable[["Head | Tail", np.ndarray, np.ndarray, pa.RecordBatch], None]
@@ -61,6 +64,10 @@ _PRIOR_STIFFNESS = 10.0
 _FORK_STIFFNESS = 2.0
 _TOKENS_PER_WORKER = 2_000_000
 _WEIGHT_PARTS = 64
+_BATCHES_PER_RUN = 8
+_HISTORY = max(map(max, TEMPLATES))
+# Spark would hand a task's texts to Python all at once, and both sides would keep that memory.
+_TEXT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 _ENCODED = "size BIGINT, ranks BINARY, keys BINARY"
 _RARE = "rare ARRAY<STRUCT<token: BIGINT, history: BINARY>>"
 
@@ -107,6 +114,10 @@ class Head:
         """Each key's place among the head's tokens, or -1."""
         return self._index.get_indexer(keys)
 
+    def keys(self, ranks: np.ndarray) -> np.ndarray:
+        """The key of each rank. That of rank -1 means nothing."""
+        return self.tokens.take(ranks) if len(self.tokens) else np.zeros(len(ranks), np.int64)
+
 
 @dataclass(frozen=True)
 class Tail:
@@ -145,7 +156,10 @@ def _encode(head: Head, texts: pa.Array) -> dict[str, pa.Array]:
 
 
 class _Events:
-    """All tokens of some texts, with what the ``upper`` levels and the head's ``forks`` read."""
+    """All tokens of some texts, with what the ``upper`` levels and the head's ``forks`` read.
+
+    That is many times larger than the texts, so it is made for one run of tokens at a time.
+    """
 
     def __init__(self, head: Head, encoded: pa.RecordBatch) -> None:
         ranks, bounds = raw_bytes(encoded["ranks"])
@@ -153,47 +167,54 @@ class _Events:
         self.bounds = bounds // self.ranks.itemsize
         self._rare = np.flatnonzero(self.ranks < 0)
         self._rare_keys = raw_bytes(encoded["keys"])[0].view(np.int64)
-        keys = self._per_token(head.tokens, self._rare_keys)
-        self._features = history_features(keys, self.bounds)
 
     @classmethod
     def in_slices(cls, head: Head, encoded: pa.RecordBatch) -> Iterator[_Events]:
         for start, end in slice_ranges(encoded["size"].to_numpy()):
             yield cls(head, encoded[start:end])
 
-    def _per_token(self, by_rank: np.ndarray, of_rare: np.ndarray) -> np.ndarray:
-        values = np.append(by_rank, 0).take(self.ranks)
-        values[self._rare] = of_rare
-        return values
-
-    def _places(self, limit: int) -> np.ndarray:
-        by_rank = _rank_or_group(self._head.tokens, limit)
-        return self._per_token(by_rank, limit + self._rare_keys % _GROUPS)
-
-    @property
-    def upper(self) -> tuple[np.ndarray, np.ndarray]:
-        return self._features, self._places(_OWN_OUTCOMES)
-
-    @property
-    def forks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        leaves = self._places(len(self._head.tokens))
-        return fork_features(self._features), leaves, np.broadcast_to(0, leaves.shape)
+    def _runs(self, batch_tokens: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The features, ranks and groups of the tokens, in runs of whole batches."""
+        length = batch_tokens * _BATCHES_PER_RUN
+        for start in range(0, len(self.ranks) or 1, length):
+            first, end = max(start - _HISTORY, 0), min(start + length, len(self.ranks))
+            ranks = self.ranks[first:end].astype(np.int64)
+            keys = self._head.keys(ranks)
+            rare = slice(*np.searchsorted(self._rare, [first, end]))
+            keys[self._rare[rare] - first] = self._rare_keys[rare]
+            within = self.bounds[slice(*np.searchsorted(self.bounds, [first + 1, end]))]
+            features = history_features(keys, np.concatenate([[first], within, [end]]) - first)
+            own = slice(start - first, None)
+            yield features[:, own], ranks[own], keys[own] & (_GROUPS - 1)
+
+    def upper(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for features, ranks, groups in self._runs(maxent.BATCH_TOKENS):
+            grouped = (ranks < 0) | (ranks >= _OWN_OUTCOMES)
+            yield features, np.where(grouped, _OWN_OUTCOMES + groups, ranks)
+
+    def forks(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for features, ranks, groups in self._runs(word_tree.BATCH_TOKENS):
+            leaves = np.where(ranks < 0, len(self._head.tokens) + groups, ranks)
+            yield fork_features(features), leaves, np.broadcast_to(0, leaves.shape)
 
     def rare(self) -> pa.Array:
         """Each text's tokens from beyond the head, with the features of their histories."""
-        features = fork_features(self._features)[:, self._rare]
-        bounds = np.arange(features.shape[1] + 1) * len(features) * features.itemsize
-        history = from_raw_bytes(features.T.tobytes(), bounds).cast(pa.binary())
+        runs = self._runs(word_tree.BATCH_TOKENS)
+        found = np.concatenate([fork_features(run).T[ranks < 0] for run, ranks, _ in runs])
+        bounds = np.arange(len(found) + 1) * len(TEMPLATES) * found.itemsize
+        history = from_raw_bytes(found.tobytes(), bounds).cast(pa.binary())
         listed = pa.record_batch({"token": self._rare_keys, "history": history})
         return lists_of(listed.to_struct_array(), np.diff(np.searchsorted(self._rare, self.bounds)))
 
 
-def _measure(model: Broadcast, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+def _measure(model: Sequence[Broadcast], texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
     """All of a text's score that needs no count from beyond the head, and the tokens that do."""
-    head, (upper, forks) = model.value
+    head, upper, forks = (part.value for part in model)
     events = _Events(head, pa.record_batch(_encode(head, texts)))
-    predicted = log10_probabilities(upper, head.masses, *events.upper)
-    predicted += head.tree.log10_probabilities(forks, *events.forks)
+    of_outcomes = partial(log10_probabilities, upper, head.masses)
+    of_leaves = partial(head.tree.log10_probabilities, forks)
+    predicted = np.concatenate([of_outcomes(*run) for run in events.upper()])
+    predicted += np.concatenate([of_leaves(*run) for run in events.forks()])
     log_counts = np.append(np.log10(head.counts + SMOOTHING), 0)[events.ranks]
     return {
         "n_tokens": np.diff(events.bounds),
@@ -203,21 +224,51 @@ def _measure(model: Broadcast, texts: pa.Array) -> dict[str, np.ndarray | pa.Arr
     }
 
 
+@dataclass(frozen=True)
+class _Aligned:
+    """A table that reaches the tasks as a working copy, which halves the time to look up rows."""
+
+    table: np.ndarray
+
+    def __reduce__(self) -> tuple[Callable, tuple[np.ndarray]]:
+        return working_copy, (self.table,)
+
+
+@contextmanager
+def _sent(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """A broadcast that the executors hold no longer than the block needs it."""
+    sent = spark.sparkContext.broadcast(value)
+    try:
+        yield sent
+    finally:
+        sent.destroy()
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model.
 
     ``vocabulary`` says how often each ``token`` was ``seen`` in training, and that it is the
-    ``nth`` of those with the same count and group.
+    ``nth`` of those with the same count and group. The weights are kept as broadcast ``tables``
+    alone: those of the upper levels, of the head's forks and of the tail's forks.
     """
 
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
     head: Head
-    weights: Tables
     tail: Tail
-    tail_weights: Tables
+    tables: Sequence[Broadcast]
+
+    @property
+    def weights(self) -> Tables:
+        """The weights of the upper levels and of the head's forks, loaded into this process."""
+        return [table.value for table in self.tables[:-1]]
+
+    @property
+    def tail_weights(self) -> Tables:
+        """The weights of the tail's forks, loaded into this process."""
+        return [self.tables[-1].value]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_tokens``, ``n_known`` and two scores.
@@ -226,20 +277,23 @@ class LanguageModel:
         the smoothed unigram model, to compare it with. A null or blank text is just an end mark.
         Rows with the same or no id are scored one by one, and other columns are left out.
         """
-        context = docs.sparkSession.sparkContext
-        head_model = context.broadcast((self.head, self.weights))
-        tail_model = context.broadcast((self.tail, self.tail_weights))
+        spark = docs.sparkSession
+        *head_tables, tail_table = self.tables
+        sent_tail = spark.sparkContext.broadcast(self.tail)
 
         def within_tail(*columns: pa.Array) -> pa.Array:
-            tail, (forks,) = tail_model.value
+            tail, forks = sent_tail.value, tail_table.value
             return pa.array(tail.tree.log10_probabilities(forks, *tail.events(*columns)))
 
         schema = f"n_tokens BIGINT, from_context DOUBLE, from_head DOUBLE, {_RARE}"
-        columns = per_text(partial(_measure, head_model), schema)
-        measured = docs.select("doc_id", "text").withColumns(columns).drop("text")
-        measured = lasting(
-            measured.selectExpr("*", "size(rare) AS n_rare", "monotonically_increasing_id() AS row")
-        )
+        added = named(n_rare="size(rare)", row="monotonically_increasing_id()")
+        with _sent(spark, self.head) as head:
+            columns = per_text(partial(_measure, [head, *head_tables]), schema)
+            measured = docs.select("doc_id", "text").withColumns(columns).drop("text")
+            with default_settings(spark, _TEXT_BATCHES):
+                measured = lasting(measured.select("*", *added))
+        for table in head_tables:
+            table.unpersist()
         place = named(seen="coalesce(seen, 0)", nth="coalesce(nth, 0)")
         predicted = F.arrow_udf(within_tail, "DOUBLE")("token", *place, "history")
         totals = named(
@@ -316,10 +370,12 @@ def _rare_tokens(head: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 @contextmanager
 def _encoded(texts: DataFrame, head: Broadcast) -> Iterator[DataFrame]:
-    """The texts as numbers, kept while training goes over them again and again."""
+    """The texts as numbers, kept on disk while training goes over them again and again."""
     columns = per_text(lambda part: _encode(head.value, part), _ENCODED)
-    encoded = texts.withColumns(columns).drop("text").persist()
+    encoded = texts.withColumns(columns).drop("text").persist(StorageLevel.DISK_ONLY)
     try:
+        with default_settings(texts.sparkSession, _TEXT_BATCHES):
+            encoded.count()
         yield encoded
     finally:
         encoded.unpersist()
@@ -329,14 +385,16 @@ def _learn_upper(
     head: Head, weights: np.ndarray, stiffness: np.ndarray, batch: pa.RecordBatch
 ) -> None:
     for events in _Events.in_slices(head, batch):
-        ascend(weights, stiffness, head.masses, *events.upper)
+        for run in events.upper():
+            ascend(weights, stiffness, head.masses, *run)
 
 
 def _learn_forks(
     head: Head, weights: np.ndarray, stiffness: np.ndarray, batch: pa.RecordBatch
 ) -> None:
     for events in _Events.in_slices(head, batch):
-        head.tree.ascend(weights, stiffness, *events.forks)
+        for run in events.forks():
+            head.tree.ascend(weights, stiffness, *run)
 
 
 def _learn_tail(
@@ -356,6 +414,8 @@ def _local_update(
 
     ``fixed`` holds the learner's first arguments, which are sent once for all steps.
     """
+    # Workers are reused, and Arrow keeps what it took for the texts of earlier tasks.
+    pa.default_memory_pool().release_unused()
     learn, start = model.value
     weights, stiffness = working_copy(start), working_copy(np.broadcast_to(prior, start.shape))
     for batch in batches:
@@ -395,10 +455,11 @@ def _fit(
     rows: DataFrame,
     tokens: int,
     steps: int,
-) -> None:
+) -> Broadcast:
     """Train ``weights`` on rows that hold so many ``tokens``, and are dealt by their ``lot``.
 
     No table's gradient depends on another table, so they take turns and a task holds only one.
+    So does this process, since the trained table is returned as a broadcast.
     """
     spark = rows.sparkSession
     workers = min(math.ceil(tokens / steps / _TOKENS_PER_WORKER), shuffle_partitions(spark))
@@ -417,6 +478,7 @@ def _fit(
         for part, change in changes.collect():
             parts[part] += np.frombuffer(change, np.float16).reshape(parts[part].shape)
         model.destroy()
+    return spark.sparkContext.broadcast(_Aligned(weights))
 
 
 def _table_bits(tokens: int) -> int:
@@ -436,20 +498,20 @@ def train_language_model(
     then train their own forks in the same way. Without documents, the model knows no token.
     """
     texts = docs.selectExpr("string(text) AS text", "xxhash64(doc_id, text) AS lot")
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    with workspace(docs.sparkSession) as scratch:
+    spark = docs.sparkSession
+    with workspace(spark) as scratch:
         counted = texts.select("text").mapInArrow(_count_tokens, "token BIGINT, seen BIGINT")
-        counts = scratch.keep(counted.groupBy("token").agg(*named(seen="sum(seen)")))
+        with default_settings(spark, _TEXT_BATCHES):
+            counts = scratch.keep(counted.groupBy("token").agg(*named(seen="sum(seen)")))
         vocabulary = lasting(_numbered(counts))
         tokens, distinct, head, tail = _summarise(vocabulary, head_size)
 
         bits = table_bits or _table_bits(tokens)
-        upper, forks = weights = [zero_weights(bits), zero_fork_weights(bits)]
         n_rare = tokens - int(head.counts.sum())
-        shared = broadcast(head)
-        with _encoded(texts, shared) as encoded:
-            _fit(upper, _PRIOR_STIFFNESS, _learn_upper, shared, encoded, tokens, steps)
-            _fit(forks, _FORK_STIFFNESS, _learn_forks, shared, encoded, tokens, steps)
+        with _sent(spark, head) as shared, _encoded(texts, shared) as encoded:
+            corpus = shared, encoded, tokens, steps
+            upper = _fit(zero_weights(bits), _PRIOR_STIFFNESS, _learn_upper, *corpus)
+            forks = _fit(zero_fork_weights(bits), _FORK_STIFFNESS, _learn_forks, *corpus)
             if n_rare:
                 rare = scratch.keep(
                     encoded.mapInArrow(partial(_rare_tokens, shared), f"lot BIGINT, {_RARE}")
@@ -458,7 +520,10 @@ def train_language_model(
                     .join(vocabulary.drop("cell").hint("merge"), "token")
                 )
 
-        tail_forks = zero_fork_weights(bits)
         if n_rare:
-            _fit(tail_forks, _FORK_STIFFNESS, _learn_tail, broadcast(tail), rare, n_rare, steps)
-    return LanguageModel(vocabulary, tokens, distinct, head, weights, tail, [tail_forks])
+            with _sent(spark, tail) as shared:
+                corpus = shared, rare, n_rare, steps
+                tail_forks = _fit(zero_fork_weights(bits), _FORK_STIFFNESS, _learn_tail, *corpus)
+        else:
+            tail_forks = spark.sparkContext.broadcast(zero_fork_weights(bits))
+    return LanguageModel(vocabulary, tokens, distinct, head, tail, (upper, forks, tail_forks))

@@ -16,10 +16,10 @@ OUTCOMES = WIDTH * WIDTH
 # How far back each feature looks: a bigram, a trigram and two skip-bigrams.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 
-_BATCH_TOKENS = 5_000
+BATCH_TOKENS = 5_000
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _ROW = np.dtype((np.void, 4 * WIDTH))
-_PAIRS = np.arange(_BATCH_TOKENS * WIDTH // 2).reshape(_BATCH_TOKENS, -1)
+_PAIRS = np.arange(BATCH_TOKENS * WIDTH // 2).reshape(BATCH_TOKENS, -1)
 
 
 def zero_weights(table_bits: int) -> np.ndarray:
@@ -69,9 +69,9 @@ def _softmaxes(
         class_prior = np.log([shares.sum(axis=1)]).astype(np.float32)
         member_prior = np.log(shares).astype(np.float32)
     shift = np.uint64(65 - weights.shape[-2].bit_length())
-    buffers = working_copy(np.zeros((2, _BATCH_TOKENS, WIDTH), np.float32))
-    for start in range(0, len(outcomes), _BATCH_TOKENS):
-        batch = slice(start, start + _BATCH_TOKENS)
+    buffers = working_copy(np.zeros((2, BATCH_TOKENS, WIDTH), np.float32))
+    for start in range(0, len(outcomes), BATCH_TOKENS):
+        batch = slice(start, start + BATCH_TOKENS)
         classes = outcomes[batch] // WIDTH
         members = outcomes[batch] - classes * WIDTH
         levels = (class_prior, np.zeros_like(classes), classes), (member_prior, classes, members)
@@ -115,7 +115,7 @@ def ascend(
     the evidence that it has seen, which ``stiffness`` adds up. All templates answer the same
     error at once, so each takes only its share of a Newton step.
     """
-    buffers = working_copy(np.zeros((4, _BATCH_TOKENS, WIDTH), np.float32))
+    buffers = working_copy(np.zeros((4, BATCH_TOKENS, WIDTH), np.float32))
     for _, level, rows, choices, chances in _softmaxes(weights, masses, features, outcomes):
         # All counts are halved, which makes their sum the curvature.
         halves = np.multiply(chances.T, np.float32(0.5), out=buffers[0, : len(choices)])

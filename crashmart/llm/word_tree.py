@@ -16,7 +16,7 @@ import numpy as np
 from crashmart.llm.maxent import TEMPLATES
 from crashmart.llm.words import bounds_of
 
-_BATCH_TOKENS = 1 << 13
+BATCH_TOKENS = 1 << 13
 
 
 def zero_fork_weights(table_bits: int) -> np.ndarray:
@@ -97,8 +97,8 @@ class WordTree:
         self, weights: np.ndarray, features: np.ndarray, leaves: np.ndarray, nth: np.ndarray
     ) -> Iterator[tuple[slice, np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
         """For each batch and turn: the token, the rows in use, the true side and side 1's score."""
-        for start in range(0, len(leaves), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
+        for start in range(0, len(leaves), BATCH_TOKENS):
+            batch = slice(start, start + BATCH_TOKENS)
             turns = self._turns(leaves[batch], nth[batch])
             tokens, forks, sides, scores = map(np.concatenate, zip(*turns))
             rows = [_at(feature.astype(np.int64), tokens) for feature in features[:, batch]]

@@ -3,11 +3,14 @@
 import math
 import pickle
 import random
+import tracemalloc
 import zlib
 from collections import Counter
+from contextlib import contextmanager
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crashmart.llm import language_model, maxent, queries, words
@@ -34,6 +37,28 @@ def assert_close(found, expected):
     assert [row[-1] for row in found] == pytest.approx([row[-1] for row in expected], abs=1e-7)
 
 
+@contextmanager
+def traced_memory():
+    """A function that gives the bytes allocated within the block: now, and at the peak."""
+    tracemalloc.start()
+    try:
+        yield tracemalloc.get_traced_memory
+    finally:
+        tracemalloc.stop()
+
+
+def encoded_texts(lengths):
+    """A head of 300 tokens, and texts of so many words, of which some are beyond the head."""
+    chance, spelled = random.Random(5), [f"{n}w" for n in range(320)]
+    tokens = language_model._tokenise(pa.array([" ".join(spelled[:299])]))[0]
+    outcomes = np.append(language_model._rank_or_group(tokens, 128), np.arange(128, 256))
+    ones = np.ones_like(outcomes)
+    tree = WordTree.of(outcomes, ones, ones)
+    head = language_model.Head(tokens, ones[:300], np.bincount(outcomes), tree)
+    texts = pa.array([" ".join(chance.choices(spelled, k=length)) for length in lengths])
+    return head, texts, pa.record_batch(language_model._encode(head, texts))
+
+
 def test_counts_and_base_scores_are_exact(spark, corpus_dir):
     docs = [
         (doc_id, doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 1, text)
@@ -125,6 +150,58 @@ def test_the_frequent_tokens_are_sent_once_for_all_steps(spark, monkeypatch):
     assert sum(model.head.tokens.tobytes() in value for value in sent) == 1
 
 
+def test_texts_reach_python_about_a_slice_at_a_time(spark, monkeypatch):
+    oversized, slices = spark.sparkContext.accumulator(0), words.slices
+
+    def measured(texts):
+        oversized.add(int(texts.nbytes > 1.2 * words.SLICE_BYTES))
+        return slices(texts)
+
+    monkeypatch.setattr(words, "slices", measured)
+    text = "repeat(concat(repeat('x', 200), id, ' '), 1000) AS text"
+    docs = spark.range(60, numPartitions=1).selectExpr("id AS doc_id", text)
+    scored = train_language_model(docs, steps=1, table_bits=6).score(docs)
+    assert rows(scored, "n_tokens", "n_known") == [(1001, 1001)] * 60
+    assert oversized.value == 0
+
+
+def test_training_holds_one_table_in_this_process_and_the_model_scores_repeatedly(spark):
+    docs = frame(spark, ["a b c", "b c d"])
+    with traced_memory() as traced:
+        model = train_language_model(docs, steps=1, table_bits=16, head_size=2)
+        held, peak = traced()
+    table = model.weights[0].nbytes
+    assert held < table and peak < 3 * table
+    first, second = (model.score(docs) for _ in range(2))
+    assert_close(rows(first, "doc_id", "score"), rows(second, "doc_id", "score"))
+
+
+@pytest.mark.parametrize(
+    ("learn", "zeros"),
+    [
+        (language_model._learn_upper, maxent.zero_weights),
+        (language_model._learn_forks, zero_fork_weights),
+    ],
+)
+def test_a_long_text_is_learned_without_holding_all_its_features(learn, zeros):
+    head, _, encoded = encoded_texts([1_000_000])
+    with traced_memory() as traced:
+        learn(head, zeros(6), zeros(6) + 2, encoded)
+        _, peak = traced()
+    assert peak < 20e6
+
+
+def test_runs_of_tokens_keep_every_history_across_their_borders(monkeypatch):
+    monkeypatch.setattr(maxent, "BATCH_TOKENS", 1)
+    head, texts, encoded = encoded_texts([*range(20), 0, 0, 300, *range(20)])
+    keys, codes, bounds = language_model._tokenise(texts)
+    features, outcomes = zip(*language_model._Events(head, encoded).upper())
+    assert len(features) > 50
+    assert (np.hstack(features) == maxent.history_features(keys[codes], bounds)).all()
+    own = {key: rank for rank, key in enumerate(head.tokens[:128])}
+    assert list(np.hstack(outcomes)) == [own.get(key, 128 + key % 128) for key in keys[codes]]
+
+
 def test_a_task_trains_on_aligned_tables_of_the_native_float_type():
     tables = []
     received = pickle.loads(pickle.dumps(zero_fork_weights(6)))
