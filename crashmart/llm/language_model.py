@@ -70,6 +70,7 @@ _HISTORY = max(map(max, TEMPLATES))
 _TEXT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 _ENCODED = "size BIGINT, ranks BINARY, keys BINARY"
 _RARE = "rare ARRAY<STRUCT<token: BIGINT, history: BINARY>>"
+_CELL = f"coalesce(seen, 0) * {_GROUPS} + pmod(token, {_GROUPS})"
 
 
 def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,12 +131,11 @@ class Tail:
     tree: WordTree
 
     def events(
-        self, token: pa.Array, seen: pa.Array, nth: pa.Array, history: pa.Array
+        self, cell: pa.Array, nth: pa.Array, history: pa.Array
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The features of rare tokens, and their places in the tree."""
         features = raw_bytes(history)[0].view(np.uint32).reshape(-1, len(TEMPLATES)).T
-        cells = seen.to_numpy() * _GROUPS + token.to_numpy() % _GROUPS
-        return features, np.searchsorted(self.cells, cells), nth.to_numpy()
+        return features, np.searchsorted(self.cells, cell.to_numpy()), nth.to_numpy()
 
 
 def _rank_or_group(ranked: np.ndarray, limit: int) -> np.ndarray:
@@ -294,8 +294,8 @@ class LanguageModel:
                 measured = lasting(measured.select("*", *added))
         for table in head_tables:
             table.unpersist()
-        place = named(seen="coalesce(seen, 0)", nth="coalesce(nth, 0)")
-        predicted = F.arrow_udf(within_tail, "DOUBLE")("token", *place, "history")
+        place = named(cell=_CELL, nth="coalesce(nth, 0)")
+        predicted = F.arrow_udf(within_tail, "DOUBLE")(*place, "history")
         totals = named(
             n_found="count(seen)",
             from_tail=f"sum(log10(seen + {SMOOTHING}D))",
@@ -326,8 +326,7 @@ class LanguageModel:
 
 def _numbered(counts: DataFrame) -> DataFrame:
     """Number the tokens of each ``cell`` from 0. A cell is sorted as several ranges of keys."""
-    cell = f"seen * {_GROUPS} + pmod(token, {_GROUPS}) AS cell"
-    ranged = counts.selectExpr("*", cell, "token >> 58 AS span")
+    ranged = counts.selectExpr("*", f"{_CELL} AS cell", "token >> 58 AS span")
     before = "sum(count) OVER (PARTITION BY cell ORDER BY span) - count AS before"
     spans = ranged.groupBy("cell", "span").count().selectExpr("cell", "span", before)
     nth = "before + row_number() OVER (PARTITION BY cell, span ORDER BY token) - 1 AS nth"
@@ -368,14 +367,21 @@ def _rare_tokens(head: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator
         yield pa.record_batch({"lot": batch["lot"], "rare": rare})
 
 
+def _dealt(rows: DataFrame, tokens: int, steps: int) -> DataFrame:
+    """Deal rows that hold so many ``tokens`` by their ``lot``, to the tasks that train on them."""
+    most = shuffle_partitions(rows.sparkSession)
+    workers = min(math.ceil(tokens / steps / _TOKENS_PER_WORKER), most) or 1
+    return rows.repartitionById(workers, F.expr(f"int(pmod(lot DIV {steps}, {workers}))"))
+
+
 @contextmanager
-def _encoded(texts: DataFrame, head: Broadcast) -> Iterator[DataFrame]:
-    """The texts as numbers, kept on disk while training goes over them again and again."""
+def _encoded(texts: DataFrame, head: Broadcast, tokens: int, steps: int) -> Iterator[DataFrame]:
+    """The texts as numbers, dealt once and kept on disk for all steps and tables."""
     columns = per_text(lambda part: _encode(head.value, part), _ENCODED)
-    encoded = texts.withColumns(columns).drop("text").persist(StorageLevel.DISK_ONLY)
+    encoded = _dealt(texts.withColumns(columns).drop("text"), tokens, steps)
     try:
         with default_settings(texts.sparkSession, _TEXT_BATCHES):
-            encoded.count()
+            encoded.persist(StorageLevel.DISK_ONLY).count()
         yield encoded
     finally:
         encoded.unpersist()
@@ -400,7 +406,7 @@ def _learn_forks(
 def _learn_tail(
     tail: Tail, weights: np.ndarray, stiffness: np.ndarray, batch: pa.RecordBatch
 ) -> None:
-    events = tail.events(batch["token"], batch["seen"], batch["nth"], batch["history"])
+    events = tail.events(batch["cell"], batch["nth"], batch["history"])
     tail.tree.ascend(weights, stiffness, *events)
 
 
@@ -452,23 +458,20 @@ def _fit(
     prior: float,
     learn: Learner,
     lexicon: Broadcast,
-    rows: DataFrame,
-    tokens: int,
+    dealt: DataFrame,
     steps: int,
 ) -> Broadcast:
-    """Train ``weights`` on rows that hold so many ``tokens``, and are dealt by their ``lot``.
+    """Train ``weights`` on rows that have been ``dealt`` to tasks. A row's ``lot`` gives its step.
 
     No table's gradient depends on another table, so they take turns and a task holds only one.
     So does this process, since the trained table is returned as a broadcast.
     """
-    spark = rows.sparkSession
-    workers = min(math.ceil(tokens / steps / _TOKENS_PER_WORKER), shuffle_partitions(spark))
-    for step in range(steps if tokens else 0):
+    spark = dealt.sparkSession
+    for step in range(steps):
         model = spark.sparkContext.broadcast((learn, weights))
         update = partial(_local_update, model, prior * (step + 1), fixed=[lexicon])
         changes = (
-            rows.where(f"pmod(lot, {steps}) = {step}")
-            .repartitionById(workers, F.expr(f"int(pmod(lot DIV {steps}, {workers}))"))
+            dealt.where(f"pmod(lot, {steps}) = {step}")
             .sortWithinPartitions("lot")
             .mapInArrow(update, "part BIGINT, change BINARY, evidence BINARY")
             .repartition("part")
@@ -508,21 +511,24 @@ def train_language_model(
 
         bits = table_bits or _table_bits(tokens)
         n_rare = tokens - int(head.counts.sum())
-        with _sent(spark, head) as shared, _encoded(texts, shared) as encoded:
-            corpus = shared, encoded, tokens, steps
+        with _sent(spark, head) as shared, _encoded(texts, shared, tokens, steps) as encoded:
+            corpus = shared, encoded, steps
             upper = _fit(zero_weights(bits), _PRIOR_STIFFNESS, _learn_upper, *corpus)
             forks = _fit(zero_fork_weights(bits), _FORK_STIFFNESS, _learn_forks, *corpus)
             if n_rare:
-                rare = scratch.keep(
+                placed = (
                     encoded.mapInArrow(partial(_rare_tokens, shared), f"lot BIGINT, {_RARE}")
                     .select("lot", F.posexplode("rare"))
                     .selectExpr("xxhash64(lot, pos) AS lot", "col.*")
                     .join(vocabulary.drop("cell").hint("merge"), "token")
+                    .selectExpr("lot", f"{_CELL} AS cell", "nth", "history")
                 )
+                with default_settings(spark, _TEXT_BATCHES):
+                    rare = scratch.keep(placed)
 
         if n_rare:
             with _sent(spark, tail) as shared:
-                corpus = shared, rare, n_rare, steps
+                corpus = shared, _dealt(rare, n_rare, steps), steps
                 tail_forks = _fit(zero_fork_weights(bits), _FORK_STIFFNESS, _learn_tail, *corpus)
         else:
             tail_forks = spark.sparkContext.broadcast(zero_fork_weights(bits))

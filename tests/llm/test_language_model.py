@@ -18,6 +18,7 @@ from crashmart.llm.language_model import train_language_model
 from crashmart.llm.word_tree import WordTree, zero_fork_weights
 from tests.llm.corpora import frame, lower_az, odd_documents, stored, with_clashes, words_of
 from tests.support.compare import in_order, rows
+from tests.support.work import counted_work
 
 
 def tokens_of(text):
@@ -138,6 +139,30 @@ def test_training_turns_each_text_into_numbers_once_and_then_releases_them(spark
     assert set(kept()) <= before
 
 
+def test_training_shuffles_each_text_once_for_all_steps_and_tables(spark):
+    docs = spark.range(5_000).selectExpr("id AS doc_id", "'a b c' AS text")
+    with counted_work(spark) as work:
+        train_language_model(docs, steps=2, table_bits=6)
+    assert 5_000 <= work.rows_shuffled < 6_000
+
+
+def test_null_empty_and_repeated_texts_train_each_table_once_and_in_order(spark, monkeypatch):
+    trained, update = spark.sparkContext.accumulator(0), language_model._local_update
+
+    def counted(model, prior, batches, fixed):
+        batches = list(batches)
+        lots = [lot for batch in batches for lot in batch["lot"].to_pylist()]
+        assert lots == sorted(lots) and len({lot % 2 for lot in lots}) <= 1
+        trained.add(len(lots))
+        return update(model, prior, batches, fixed)
+
+    monkeypatch.setattr(language_model, "_local_update", counted)
+    monkeypatch.setattr(language_model, "_TOKENS_PER_WORKER", 10)
+    docs = odd_documents()
+    model = train_language_model(frame(spark, docs), steps=2, table_bits=6)
+    assert trained.value == len(model.weights) * len(docs)
+
+
 def test_the_frequent_tokens_are_sent_once_for_all_steps(spark, monkeypatch):
     sent, broadcast = [], spark.sparkContext.broadcast
 
