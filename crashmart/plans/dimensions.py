stream_warehouse_build: stop repeating work within a batch

Symptom: Streaming 5 M records read 31.1 M rows and scanned the cached batches 24 times.
Evidence: Each dimension scanned the batch itself, new members were numbered again for every use (33 windows), and the waiting facts were read in full for both the fatal and the other files.
Fix: Keep what a batch has worked out: all dimensions' codes from one scan, the keyed members, and the waiting facts split by their fatal flag.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1075 -> 1171 s, shuffle 1.39 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 10.79 -> 6.34 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 4962 -> 4646 s, shuffle 8.20 -> 8.41 GB, spill 7.76 -> 7.76 GB, read 60.35 -> 35.57 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 1019 -> 986 MB; with hot keys, at 1 GB of input CPU 1145 -> 1133 s, shuffle 1.39 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 10.74 -> 6.31 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +20,12 @@ from crashmart.runtime.scratch import Scratch
 
 
 class Derivation(NamedTuple):
-    """How a raw record yields a member: if ``usable``, by ``natural_key``, with ``labels``."""
+    """How a raw record yields a member: if ``usable``, by ``natural_key``, with ``labels``.
 
+    ``codes`` lists all the columns of the record that this depends on.
+    """
+
+    codes: tuple[str, ...]
     usable: str
     natural_key: dict[str, str]
     labels: dict[str, str]
@@ -27,6 +33,7 @@ class Derivation(NamedTuple):
 
 DERIVATIONS = {
     TIME: Derivation(
+        ("anio", "mes", "dia", "hora", "diasemana"),
         HAS_TIME,
         {
             "anio": "anio",
@@ -42,21 +49,25 @@ DERIVATIONS = {
         },
     ),
     PLACE: Derivation(
+        ("edo", "mpio", "urbana", "suburbana"),
         HAS_PLACE,
         {"cve_edo": "edo", "cve_mpio": "mpio", "urbana": "urbana", "suburbana": "suburbana"},
         {"nom_estado": catalog_label("cve_edo", catalogs.STATES), "tipo_zona": zone_type()},
     ),
     ACCIDENT_TYPE: Derivation(
+        ("tipaccid",),
         "true",
         {"cve_tipaccid": cleaned("tipaccid")},
         {"desc_tipo": catalog_label("cve_tipaccid", catalogs.ACCIDENT_TYPES)},
     ),
     CAUSE: Derivation(
+        ("causaacci",),
         "true",
         {"cve_causaacci": cleaned("causaacci")},
         {"desc_causa": catalog_label("cve_causaacci", catalogs.CAUSES)},
     ),
     DRIVER: Derivation(
+        ("sexo", "edad", "aliento", "cinturon"),
         "true",
         {
             "cve_sexo": "sexo",
@@ -72,6 +83,26 @@ OBSERVED_DIMENSIONS = (TIME, PLACE, DRIVER)
 FIXED_DIMENSIONS = {ACCIDENT_TYPE: catalogs.ACCIDENT_TYPES, CAUSE: catalogs.CAUSES}
 
 
+def distinct_codes(
+    records: DataFrame, tables: Sequence[Table], scratch: Scratch
+) -> dict[Table, DataFrame]:
+    """Each dimension's distinct raw codes, from one scan. They yield the records' members.
+
+    The dimensions share their columns on the way, which keeps the grouped rows narrow.
+    """
+    codes = [DERIVATIONS[table].codes for table in tables]
+    shared = [f"code{n}" for n in range(max(map(len, codes)))]
+    stacked = inline_rows(
+        {"dimension": str(n), **dict(zip_longest(shared, own, fillvalue="NULL"))}
+        for n, own in enumerate(codes)
+    )
+    found = scratch.keep(records.selectExpr(stacked).distinct())
+    return {
+        table: found.where(f"dimension = {n}").select(*named(**dict(zip(codes[n], shared))))
+        for n, table in enumerate(tables)
+    }
+
+
 def natural_keys(records: DataFrame, table: Table) -> DataFrame:
     """The natural key of every record that has one, whether or not it becomes a fact."""
     derivation = DERIVATIONS[table]

@@ -16,10 +16,11 @@ from crashmart.model.tables import DIMENSIONS, FACT, PLACE, TABLES, Table
 from crashmart.operators.constraints import breaks_a_rule, require_sound_keys, require_valid_values
 from crashmart.operators.joins import join_lookup
 from crashmart.operators.unions import union_all, with_numbers
-from crashmart.plans.dimensions import key_members, natural_keys
+from crashmart.plans.dimensions import distinct_codes, key_members, natural_keys
 from crashmart.plans.facts import RECORD_ORDER
 from crashmart.runtime.concurrency import run_for_each, run_together
 from crashmart.runtime.scratch import Scratch
+from crashmart.sources.parquet import publish
 from crashmart.warehouse.batch import Batch
 from crashmart.warehouse.journal import APPEND
 from crashmart.warehouse.store import Warehouse
@@ -86,13 +87,14 @@ class Increment:
     def __init__(
         self, warehouse: Warehouse, records: DataFrame, order: Sequence[str], scratch: Scratch
     ) -> None:
-        self._warehouse, self._records, self._scratch = warehouse, records, scratch
-        self.batch, self.highest, matches = run_together(
+        self._warehouse, self._scratch = warehouse, scratch
+        self.batch, self.highest, self._codes = run_together(
             warehouse.spark,
             partial(Batch.inspect, records, order, scratch),
             warehouse.highest_keys,
-            partial(run_for_each, warehouse.spark, DIMENSIONS, self._match),
+            partial(distinct_codes, records, DIMENSIONS, scratch),
         )
+        matches = run_for_each(warehouse.spark, DIMENSIONS, self._match)
         self._members = {table: members for table, (members, _) in matches.items()}
         self.intake = {table: intake for table, (_, intake) in matches.items()}
         self.intake[FACT] = Intake(added=self.batch.size)
@@ -105,7 +107,7 @@ class Increment:
         key, is_new = table.key, f"{table.key} IS NULL"
         stored = self._warehouse.read(table).selectExpr(key, *table.natural_key)
         members = self._scratch.keep(
-            union_all([natural_keys(self._records, table), stored])
+            union_all([natural_keys(self._codes[table], table), stored])
             .groupBy(*table.natural_key)
             .agg(*named(**{key: f"min({key})"}, incoming=f"bool_or({is_new})"))
             .where("incoming")
@@ -139,7 +141,9 @@ class Increment:
         """
         members = run_for_each(self._warehouse.spark, DIMENSIONS, self._store_new)
         facts = self.batch.missing_facts(self._warehouse, members, self.highest[FACT.key], resumed)
-        facts = self._scratch.keep(facts.selectExpr(*FACT.casts))
+        # The warehouse writes fatal facts apart from the others, so it can read them apart too.
+        folder = self._scratch.path("batch")
+        facts = publish(facts.selectExpr(*FACT.casts), folder, "facts", partition_by=["es_fatal"])
         require_sound_keys({**members, FACT: facts})
         return facts
 
@@ -149,10 +153,12 @@ class Increment:
         if not self.intake[table].added:
             return members
         unknown = members.where(f"{table.key} IS NULL").drop(table.key)
-        new = key_members(unknown, table, self._scratch, self.highest[table.key])
-        self._warehouse.append(table, self._with_stored_names(new) if table is PLACE else new)
+        numbered = key_members(unknown, table, self._scratch, self.highest[table.key])
         known = members.where(f"{table.key} IS NOT NULL")
-        return known.unionByName(new.selectExpr(table.key, *table.natural_key))
+        keyed = self._scratch.keep(union_all([known, numbered.selectExpr("*", "true AS is_new")]))
+        new = keyed.where("is_new")
+        self._warehouse.append(table, self._with_stored_names(new) if table is PLACE else new)
+        return keyed.select(table.key, *table.natural_key)
 
     def _with_stored_names(self, places: DataFrame) -> DataFrame:
         """Spell a state as the warehouse does, since reports group by the name."""
